@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -43,16 +41,3 @@ def data_sets(folder: Path) -> dict[str, str]:
         "awkward": write_tables(folder / "awkward", **awkward_tables()),
         "empty": write_tables(folder / "empty"),
     }
-
-
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -2,15 +2,18 @@
 
 Every table is published in one step and every step can be repeated, so a build that stopped is finished by running it
 again. The steps are public, for runs that need only some of the tables.
+
+Staging is three views and stores nothing. A run stages only the transactions within the lookback, so the cost of its
+deduplication follows the day's data and not the whole history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +21,6 @@ from pyspark.sql import functions as F
 from tillhouse.entities import TRANSACTIONS, RawTables
 from tillhouse.functions.times import utc_day
 from tillhouse.jobs.load import FileOutcome, load_landing
-from tillhouse.operators.expectations import Suite, run_suites
 from tillhouse.operators.history import apply_snapshots
 from tillhouse.operators.merge import LOOKBACK, lookback_start, upsert
 from tillhouse.plans import star, suites
@@ -28,12 +30,12 @@ from tillhouse.plans.freshness import mart_freshness
 from tillhouse.plans.transactions import judged_transactions, staged_transactions, updated_since
 from tillhouse.session import in_parallel
 from tillhouse.sources.json_reports import write_build_report
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.table import Table
-from tillhouse.sources.warehouse import LAYERS, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
-# The column that identifies what each table is about.
-TABLE_KEYS = {
+# What the build makes, in dependency order, with the column that identifies what each is about.
+MODEL_KEYS = {
     "stg_transactions": "transaction_id",
     "stg_customers": "customer_id",
     "stg_branches": "branch_id",
@@ -61,6 +63,7 @@ class MergePolicy:
 
 
 INCREMENTAL = MergePolicy()
+FULL_REFRESH = MergePolicy(full_refresh=True)
 
 
 @dataclass(frozen=True)
@@ -71,153 +74,148 @@ class BuildResult:
     freshness: DataFrame
 
 
-def stored_dimensions(warehouse: Warehouse) -> star.Dimensions:
-    return star.Dimensions(*map(warehouse.read, ("dim_customer", "dim_branch", "dim_date", "dim_exchange_rate")))
-
-
 class Build:
-    """One run of the build at the time ``now``. ``statuses`` says how far it got with each table."""
+    """One run of the build at the time ``now``. ``statuses`` says how far it got with each model."""
 
     def __init__(
         self, warehouse: Warehouse, raw: RawTables, rates: DataFrame, now: datetime, policy: MergePolicy = INCREMENTAL
     ) -> None:
+        self.spark = warehouse.spark
         self.warehouse = warehouse
         self.raw = raw
         self.rates = rates
         self.now = now
         self.today = utc_day(now)
         self.policy = policy
-        self.statuses = dict.fromkeys(LAYERS, "skipped")
+        self.statuses = dict.fromkeys(["exchange_rates", *MODEL_KEYS], "skipped")
+        self._starts: dict[str, datetime | None] = {}
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, now: datetime, policy: MergePolicy = INCREMENTAL) -> Build:
+        """A run on the warehouse's own raw tables, with the rates of its last build."""
+        return cls(warehouse, warehouse.read_raw(), warehouse.read("exchange_rates"), now, policy)
 
     def run(self) -> BuildResult:
         """Build every table in dependency order, test them, and finish with the freshness report.
 
-        Failing tests are recorded and do not stop the build. Its JSON report is written even if a table fails.
+        Failing tests are recorded and do not stop the build. Its JSON report is written even if a step fails.
         """
-        spark, warehouse = self.warehouse.spark, self.warehouse
-        tests = []
+        tests = {"tests": "error"}
         try:
-            with self._building("exchange_rates") as table:
-                table.replace(self.rates)
-            in_parallel(spark, self.staging, self.dimensions)
-            in_parallel(spark, self.fact, self.quarantine)
-            results = self.tests()
-            tests = [(f"test.{r.model}.{r.column_name}.{r.test}", r.status) for r in results.collect()]
+            with scratch_folder(self.spark) as work_folder:
+                with self._building("exchange_rates") as table:
+                    table.replace(self.rates)
+                results = self.tests(self.marts(work_folder))
+            tests = {f"test.{r.model}.{r.column_name}.{r.test}": r.status for r in results.collect()}
         finally:
-            self._write_report([(f"model.{name}", status) for name, status in self.statuses.items()] + tests)
-        freshness = mart_freshness(warehouse.read("fact_transactions"), self.now)
-        return BuildResult(results, warehouse.write_report("freshness", freshness))
-
-    def staging(self) -> None:
-        """Replace the three staging tables."""
-        in_parallel(self.warehouse.spark, self.transaction_staging, self.customer_staging, self.branch_staging)
+            statuses = {f"model.{name}": status for name, status in self.statuses.items()} | tests
+            write_build_report(self.spark, self.warehouse.log_folder("builds"), self.now, statuses)
+        freshness = mart_freshness(self.warehouse.read("fact_transactions"), self.now)
+        return BuildResult(results, self.warehouse.write_report("freshness", freshness))
 
-    def transaction_staging(self) -> None:
-        """Store the staged transactions, so that the fact, the quarantine and the tests share one deduplication."""
-        with self._building("stg_transactions") as table:
-            table.replace(staged_transactions(self.raw.transactions, self.rates, self.today))
-
-    def customer_staging(self) -> None:
-        with self._building("stg_customers") as table:
-            table.replace(staged_customers(self.raw.customers))
-
-    def branch_staging(self) -> None:
-        with self._building("stg_branches") as table:
-            table.replace(staged_branches(self.raw.branches))
+    def marts(self, work_folder: str | None = None) -> DataFrame:
+        """Build the dimensions, then the fact and the quarantine from one staged increment, which is returned."""
+        staged, _ = in_parallel(self.spark, partial(self._stage_increment, work_folder), self.dimensions)
+        in_parallel(self.spark, partial(self.fact, staged), partial(self.quarantine, staged))
+        return staged
 
     def dimensions(self) -> None:
         """Continue the customer history, and replace the four dimensions."""
-        steps = (self.customer_dimension, self.branch_dimension, self.date_dimension, self.rate_dimension)
-        in_parallel(self.warehouse.spark, *steps)
-
-    def customer_history(self) -> None:
-        with self._building("snap_customers") as table:
-            apply_snapshots(table, snapshots_after_each_load(self.raw.customers))
+        in_parallel(self.spark, self.customer_dimension, self.branch_dimension, self.calendar, self.rate_dimension)
 
     def customer_dimension(self) -> None:
-        self.customer_history()
+        with self._building("snap_customers") as history:
+            apply_snapshots(history, snapshots_after_each_load(self.raw.customers))
         with self._building("dim_customer") as table:
-            table.replace(star.customer_dimension(self.warehouse.read("snap_customers")))
+            table.replace(star.customer_dimension(history.read()))
 
     def branch_dimension(self) -> None:
         with self._building("dim_branch") as table:
             table.replace(star.branch_dimension(self.raw.branches))
 
-    def date_dimension(self) -> None:
+    def calendar(self) -> None:
         with self._building("dim_date") as table:
-            table.replace(star.date_dimension(self.warehouse.spark))
+            table.replace(star.date_dimension(self.spark))
 
     def rate_dimension(self) -> None:
         with self._building("dim_exchange_rate") as table:
             table.replace(star.rate_dimension(self.rates))
 
-    def fact(self) -> None:
-        """Merge the increment into the fact, against the stored dimensions."""
+    def fact(self, staged: DataFrame | None = None) -> None:
+        """Merge the increment into the fact, against the stored dimensions. It is cut from ``staged``, if given."""
         with self._building("fact_transactions") as table:
-            start = self._increment_start(table)
-            sample = updated_since(self.raw.transactions, start)
-            dimensions = stored_dimensions(self.warehouse)
-            self._merge(table, star.fact_rows(self._staged_since(start), dimensions, self.now, sample))
+            arrivals = updated_since(self.raw.transactions, self._start(table))
+            if staged is None:
+                staged = staged_transactions(arrivals, self.rates, self.today)
+            increment = self._within_lookback(table, staged)
+            self._merge(table, star.fact_rows(increment, self.stored_dimensions(), self.now, key_sample=arrivals))
 
-    def quarantine(self) -> None:
+    def quarantine(self, staged: DataFrame | None = None) -> None:
         """Merge the increment's rejected rows into the quarantine. An entry stays even after the source fixes it."""
         with self._building("transactions_rejected") as table:
-            start = self._increment_start(table)
-            if self._is_staged:
-                judged = self._staged_since(start)
-            else:
-                increment = updated_since(self.raw.transactions, start)
-                judged = judged_transactions(increment, self.today, "source_file")
-            self._merge(table, star.quarantine_rows(judged, self.now))
-
-    def tests(self) -> DataFrame:
-        """Run all 71 dataset tests on the stored tables, and store their results."""
-        expectations = {
-            **suites.staging_expectations(),
-            **suites.dimension_expectations(),
-            **suites.mart_expectations(stored_dimensions(self.warehouse)),
+            if staged is None:
+                arrivals = updated_since(self.raw.transactions, self._start(table))
+                staged = judged_transactions(arrivals, self.today, "source_file")
+            self._merge(table, star.quarantine_rows(self._within_lookback(table, staged), self.now))
+
+    def tests(self, staged: DataFrame | None = None) -> DataFrame:
+        """Run all 71 dataset tests and store their results.
+
+        Stored tables are tested whole. So are the staged transactions, unless ``staged`` names the part to test.
+        """
+        return self.warehouse.write_report("test_results", suites.run_all_tests(self.models(staged), self.today))
+
+    def models(self, staged: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The staging views and the stored tables by name, with ``staged`` in place of all staged transactions."""
+        if staged is None:
+            staged = staged_transactions(self.raw.transactions, self.rates, self.today)
+        views = {
+            "stg_transactions": staged,
+            "stg_customers": staged_customers(self.raw.customers),
+            "stg_branches": staged_branches(self.raw.branches),
         }
-        expectations["fact_transactions"] += suites.invariant_expectations(self.today)
-        tables = {name: self.warehouse.read(name) for name in expectations}
-        results = run_suites([Suite(name, tables[name], tests) for name, tests in expectations.items()])
-        results = results.union(suites.volume_test(tables["fact_transactions"], self.today))
-        return self.warehouse.write_report("test_results", suites.with_severity(results))
-
-    @property
-    def _is_staged(self) -> bool:
-        return self.statuses["stg_transactions"] == "success"
-
-    def _staged_since(self, start: datetime | None) -> DataFrame:
-        """The staged increment: cut from the table that this run stored, or else staged from its raw rows alone."""
-        if not self._is_staged:
-            return staged_transactions(updated_since(self.raw.transactions, start), self.rates, self.today)
-        staged = self.warehouse.read("stg_transactions")
-        return staged.where(F.col("updated_at") >= start) if start else staged
+        return views | {name: self.warehouse.read(name) for name in MODEL_KEYS if name not in views}
+
+    def stored_dimensions(self) -> dict[str, DataFrame]:
+        return {name: self.warehouse.read(name) for name in star.DIMENSION_KEYS}
 
-    def _increment_start(self, table: Table) -> datetime | None:
+    def _stage_increment(self, work_folder: str | None) -> DataFrame:
+        """Stage, once, whatever either the fact or the quarantine will take."""
+        with self._recording("stg_transactions", "stg_customers", "stg_branches"):
+            starts = [self._start(self.warehouse.table(name)) for name in ("fact_transactions", "transactions_rejected")]
+            arrivals = updated_since(self.raw.transactions, min(starts) if all(starts) else None)
+            return materialize(staged_transactions(arrivals, self.rates, self.today), work_folder)
+
+    def _start(self, table: Table) -> datetime | None:
+        """The earliest update time that ``table`` takes in this run, or None if it takes everything."""
         if self.policy.full_refresh or not table.exists():
             return None
-        return lookback_start(table.read(), self.policy.lookback, self.now if self.policy.cap_watermark else None)
+        if table.name not in self._starts:
+            cap = self.now if self.policy.cap_watermark else None
+            self._starts[table.name] = lookback_start(table.read(), self.policy.lookback, cap)
+        return self._starts[table.name]
+
+    def _within_lookback(self, table: Table, staged: DataFrame) -> DataFrame:
+        start = self._start(table)
+        return staged.where(F.col("updated_at") >= start) if start else staged
 
     def _merge(self, table: Table, rows: DataFrame) -> None:
-        if self.policy.full_refresh:
+        if self.policy.full_refresh or not table.exists():
             table.replace(rows)
             return
-        with scratch_folder(table.spark) as work_folder:
+        with scratch_folder(self.spark) as work_folder:
             upsert(table, rows, TRANSACTIONS.key, work_folder=work_folder)
 
     @contextmanager
     def _building(self, name: str) -> Iterator[Table]:
-        self.statuses[name] = "error"
-        yield self.warehouse.table(name)
-        self.statuses[name] = "success"
-
-    def _write_report(self, entries: list[tuple[str, str]]) -> None:
-        report = {
-            "written_at": self.now.isoformat(),
-            "results": [{"unique_id": name, "status": status} for name, status in entries],
-        }
-        write_build_report(self.warehouse.spark, self.warehouse.log_folder("builds"), report)
+        with self._recording(name):
+            yield self.warehouse.table(name)
+
+    @contextmanager
+    def _recording(self, *names: str) -> Iterator[None]:
+        self.statuses.update(dict.fromkeys(names, "error"))
+        yield
+        self.statuses.update(dict.fromkeys(names, "success"))
 
 
 def landing_to_marts(
@@ -233,12 +231,7 @@ def landing_to_marts(
     return outcomes, Build(warehouse, warehouse.read_raw(), rates, now, policy).run()
 
 
-def table_inventory(warehouse: Warehouse) -> DataFrame:
-    """Per built table: its rows, and the distinct values of its key."""
-    counts = (
-        warehouse.read(name).agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.count_distinct(key).alias("distinct_keys")
-        )
-        for name, key in TABLE_KEYS.items()
-    )
-    return reduce(DataFrame.union, counts)
+def table_inventory(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Per model of the build: its rows, and the distinct values of its key."""
+    counts = (models[name].agg(F.lit(name), F.count("*"), F.count_distinct(key)) for name, key in MODEL_KEYS.items())
+    return reduce(DataFrame.union, counts).toDF("table_name", "row_count", "distinct_keys")

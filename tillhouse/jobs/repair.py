@@ -1,8 +1,8 @@
-"""Jobs that reach further back than the daily lookback: backfill, restatement and retention."""
+"""Jobs that reach further back than the daily lookback: backfill, repair, restatement and retention."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,31 +10,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import TRANSACTIONS
 from tillhouse.functions.keys import or_unknown
-from tillhouse.functions.times import utc_day
-from tillhouse.jobs.build import stored_dimensions
+from tillhouse.jobs.build import Build
 from tillhouse.jobs.load import FileOutcome, came_from, load_landing
-from tillhouse.operators.merge import upsert
-from tillhouse.plans.star import fact_rows, quarantine_rows, rate_key
-from tillhouse.plans.transactions import convert_to_idr, staged_transactions
+from tillhouse.operators.merge import distinct_days, upsert
+from tillhouse.plans.reconciliation import mart_gaps
+from tillhouse.plans.star import fact_rows, quarantine_rows, rate_dimension, rate_key
+from tillhouse.plans.transactions import KEY, convert_to_idr, staged_transactions
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
-KEY = TRANSACTIONS.key
 QUARANTINE_RETENTION = timedelta(days=365)
 
 
-def reload_range(warehouse: Warehouse, landing_folder: str, first: date, last: date) -> tuple[list[FileOutcome], DataFrame]:
-    """Load the transaction files of a range of drop dates, once, and return every raw row of the ids that they name.
-
-    Files that raw held already count too, so a backfill that stopped after its load is completed by running it again.
-    """
-    outcomes = load_landing(warehouse, landing_folder, first, last, entities=[TRANSACTIONS])
-    raw = warehouse.raw(TRANSACTIONS).read()
-    named = materialize(raw.where(came_from(outcomes, "loaded", "skipped")).select(KEY).distinct())
-    return outcomes, raw.join(named, KEY, "left_semi")
-
-
 def backfill_table(
     warehouse: Warehouse,
     target: Table,
@@ -43,54 +31,64 @@ def backfill_table(
     first: date,
     last: date,
 ) -> DataFrame:
-    """Merge the drops from ``first`` through ``last`` into ``target``, however old their update times are.
+    """Merge the transaction drops from ``first`` through ``last`` into ``target``, however old their update times are.
 
-    ``to_target_rows`` turns raw rows into the target's, one per id and with their source_file. Returns the stored row of
-    each id in the newly loaded files, with its ``action``: inserted, updated if a row of those files won, or unchanged.
+    ``to_target_rows`` turns raw rows into the target's, one per id and with their source_file. Returns the stored row
+    of each id in the newly loaded files, with its ``action``: inserted, updated if one of their rows won, or unchanged.
     """
-    outcomes, raw_rows = reload_range(warehouse, landing_folder, first, last)
-    is_new = came_from(outcomes, "loaded")
-    log = upsert(target, to_target_rows(raw_rows), KEY)
-    delivered = log.join(warehouse.raw(TRANSACTIONS).read().where(is_new), KEY, "left_semi")
-    action = F.when(F.col("action") == "inserted", "inserted").when(is_new, "updated").otherwise("unchanged")
-    return target.read().join(delivered.select(KEY, "action"), KEY).withColumn("action", action)
+    outcomes = load_landing(warehouse, landing_folder, first, last, entities=[TRANSACTIONS])
+    raw = warehouse.raw(TRANSACTIONS).read()
+    named = materialize(_ids_named_in(raw, outcomes))
+    log = upsert(target, _only(named, to_target_rows(raw)), KEY)
+    action = (
+        F.when(F.col("action") == "inserted", "inserted")
+        .when(came_from(outcomes, "loaded"), "updated")
+        .otherwise("unchanged")
+    )
+    delivered = _only(named.where("is_newly_loaded"), log.select(KEY, "action"))
+    return target.read().join(materialize(delivered), KEY).withColumn("action", action)
 
 
-def backfill_marts(
-    warehouse: Warehouse, rates: DataFrame, now: datetime, landing_folder: str, first: date, last: date
-) -> DataFrame:
-    """Merge the drops from ``first`` through ``last`` into the built fact and quarantine. Returns the fact's merge log."""
-    _, raw_rows = reload_range(warehouse, landing_folder, first, last)
-    staged = materialize(staged_transactions(raw_rows, rates, utc_day(now)))
-    upsert(warehouse.table("transactions_rejected"), quarantine_rows(staged, now), KEY)
-    return upsert(warehouse.table("fact_transactions"), fact_rows(staged, stored_dimensions(warehouse), now), KEY)
+def backfill_marts(warehouse: Warehouse, now: datetime, landing_folder: str, first: date, last: date) -> DataFrame:
+    """Load the drops from ``first`` through ``last`` and merge them into the marts. Returns the fact's merge log."""
+    outcomes = load_landing(warehouse, landing_folder, first, last)
+    build = Build.of(warehouse, now)
+    return _rebuild(build, _ids_named_in(build.raw.transactions, outcomes))
 
 
-def restate_amounts(fact: Table, old_rates: DataFrame, new_rates: DataFrame) -> DataFrame:
-    """Bring the rupiah amounts of a stored fact in line with corrected rates, and list the amounts that changed.
+def repair_marts(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Bring in the transactions that came too late for the lookback. Returns the fact's merge log."""
+    build = Build.of(warehouse, now)
+    return _rebuild(build, mart_gaps(build.raw.transactions, warehouse.read("fact_transactions")))
 
-    Days before the earliest changed rate are not read, and only days on which a row changes are rewritten.
-    """
-    day = fact.partitioning.column
 
-    def restated(rows: DataFrame) -> DataFrame:
-        before = rows.withColumns({"old_amount_idr": F.col("amount_idr"), "old_rate_sk": F.col("rate_sk")})
-        after = convert_to_idr(before, new_rates, "amount_original", day)
-        return after.withColumn("rate_sk", or_unknown(rate_key(F.col("currency"), F.col("rate_date"))))
+def restate_amounts(fact: Table, rates: DataFrame, since: date = date.min) -> DataFrame:
+    """Bring the rupiah amounts of a stored fact in line with corrected ``rates``, and list the amounts that changed.
 
-    corrections = old_rates.exceptAll(new_rates).union(new_rates.exceptAll(old_rates))
-    (since,) = corrections.agg(F.min("rate_date")).first()
+    Days before ``since`` are not read, and only days on which a row changes are rewritten.
+    """
     stored = fact.read()
+    before = stored.where(fact.day >= since).selectExpr("*", "amount_idr AS old_amount_idr", "rate_sk AS old_rate_sk")
+    restated = convert_to_idr(before, rates, "amount_original", fact.partitioning.column).withColumn(
+        "rate_sk", or_unknown(rate_key(F.col("currency"), F.col("rate_date")))
+    )
     amount_changed = ~F.col("amount_idr").eqNullSafe(F.col("old_amount_idr"))
+    reported = [KEY, "transaction_ts", "rate_date", "old_amount_idr"]
     changes = materialize(
-        restated(stored.where(F.col(day) >= since))
-        .where(amount_changed | (F.col("rate_sk") != F.col("old_rate_sk")))
-        .select(KEY, "transaction_ts", "rate_date", "old_amount_idr", "amount_idr", day)
+        restated.where(amount_changed | (F.col("rate_sk") != F.col("old_rate_sk"))).select(
+            *reported, "amount_idr", fact.day
+        )
     )
-    days = {row[day] for row in changes.select(day).distinct().collect()}
-    if days:
-        fact.replace_days(restated(stored.where(fact.on_days(days))).select(*stored.columns), days)
-    return changes.where(amount_changed).drop(day).withColumnRenamed("amount_idr", "new_amount_idr")
+    if days := distinct_days(changes.select(fact.day)):
+        fact.replace_days(restated.where(fact.on_days(days)).select(*stored.columns), days)
+    return changes.where(amount_changed).select(*reported, F.col("amount_idr").alias("new_amount_idr"))
+
+
+def correct_rates(warehouse: Warehouse, rates: DataFrame, since: date = date.min) -> DataFrame:
+    """Put corrected rates into the warehouse and restate its fact. Returns the amounts that changed."""
+    warehouse.table("exchange_rates").replace(rates)
+    warehouse.table("dim_exchange_rate").replace(rate_dimension(rates))
+    return restate_amounts(warehouse.table("fact_transactions"), rates, since)
 
 
 def expire_days(table: Table, today: date, retention: timedelta = QUARANTINE_RETENTION) -> set[date]:
@@ -99,3 +97,28 @@ def expire_days(table: Table, today: date, retention: timedelta = QUARANTINE_RET
     if expired:
         table.drop_days(expired)
     return expired
+
+
+def _ids_named_in(raw: DataFrame, outcomes: Sequence[FileOutcome]) -> DataFrame:
+    """Files that raw held already count too, so a backfill that stopped after its load is completed by a rerun."""
+    in_range = raw.where(came_from(outcomes, "loaded", "skipped"))
+    return in_range.groupBy(KEY).agg(F.bool_or(came_from(outcomes, "loaded")).alias("is_newly_loaded"))
+
+
+def _only(ids: DataFrame, current: DataFrame) -> DataFrame:
+    """The deduplicated rows with one of the stored ``ids``.
+
+    If the ids are few enough to broadcast, Spark moves this filter ahead of the deduplication. If not, it stays behind
+    it, where an id with very many raw rows has become one.
+    """
+    return current.join(ids, KEY, "left_semi")
+
+
+def _rebuild(build: Build, ids: DataFrame) -> DataFrame:
+    """Stage the given transactions afresh from raw, and merge them into the quarantine and the fact."""
+    build.dimensions()
+    everything = staged_transactions(build.raw.transactions, build.rates, build.today)
+    staged = materialize(_only(materialize(ids.select(KEY)), everything))
+    upsert(build.warehouse.table("transactions_rejected"), quarantine_rows(staged, build.now), KEY)
+    rows = fact_rows(staged, build.stored_dimensions(), build.now)
+    return upsert(build.warehouse.table("fact_transactions"), rows, KEY)

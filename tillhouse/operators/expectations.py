@@ -6,7 +6,7 @@ row-level test. One scan per table emits these and one aggregate counts them, fi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,15 +32,6 @@ class Expectation:
     cleared_by: DataFrame | None = None
 
 
-@dataclass(frozen=True)
-class Suite:
-    """The tests of one table, reported under the name ``model``."""
-
-    model: str
-    rows: DataFrame
-    expectations: Sequence[Expectation]
-
-
 def never(column: str, test: str, violation: Column) -> Expectation:
     """Fails once per row on which ``violation`` is true."""
     return Expectation(column, test, F.when(violation, test))
@@ -56,11 +47,6 @@ def unique(column: str) -> Expectation:
     return Expectation(column, "unique", F.col(column), counts="repeated")
 
 
-def primary_key(column: str) -> list[Expectation]:
-    """The two tests of a key: unique and not null."""
-    return [unique(column), not_null(column)]
-
-
 def accepted_values(column: str, values: Sequence[object]) -> Expectation:
     """Fails once per distinct non-null value outside ``values``, compared exactly."""
     return Expectation(column, "accepted_values", F.when(~F.col(column).isin(*values), F.col(column)), counts="values")
@@ -71,18 +57,18 @@ def relationship(column: str, parent: DataFrame, parent_column: str | None = Non
     return Expectation(column, "relationships", F.col(column), cleared_by=parent.select(parent_column or column))
 
 
-def run_suites(suites: Sequence[Suite]) -> DataFrame:
-    """One row per test: model, column_name, test, failures and passed."""
+def run_expectations(models: Mapping[str, DataFrame], expectations: Mapping[str, Sequence[Expectation]]) -> DataFrame:
+    """Run the tests listed for each model. One row per test: model, column_name, test, failures and passed."""
     catalog, suspects, links, parents = [], [], [], []
-    for suite in suites:
-        numbered = dict(enumerate(suite.expectations, start=len(catalog)))
-        catalog += [(number, suite.model, e.column, e.test, e.counts) for number, e in numbered.items()]
+    for model, listed in expectations.items():
+        numbered = dict(enumerate(listed, start=len(catalog)))
+        catalog += [(number, model, e.column, e.test, e.counts) for number, e in numbered.items()]
         alone = {number: e for number, e in numbered.items() if e.cleared_by is None}
         linked = {number: e for number, e in numbered.items() if e.cleared_by is not None}
         if alone:
-            suspects.append(_evidence(suite.rows, alone))
+            suspects.append(_evidence(models[model], alone))
         if linked:
-            links.append(_evidence(suite.rows, linked))
+            links.append(_evidence(models[model], linked))
             parents += [_parent_values(number, e.cleared_by) for number, e in linked.items()]
 
     counted = [_count_values(suspects)] if suspects else []
@@ -94,7 +80,7 @@ def run_suites(suites: Sequence[Suite]) -> DataFrame:
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("values"), F.count_if(F.col("rows") > 1).alias("repeated"))
     )
     tests = literal_frame(
-        suites[0].rows.sparkSession, catalog, "number int, model string, column_name string, test string, counts string"
+        tallies.sparkSession, catalog, "number int, model string, column_name string, test string, counts string"
     )
     chosen = (F.when(F.col("counts") == tally, F.col(tally)) for tally in ("rows", "values", "repeated"))
     failures = F.coalesce(*chosen, F.lit(0))

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import from_micros
+from tillhouse.operators.profiling import summarize_each
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 
@@ -40,16 +42,22 @@ def build_history(snapshots: Snapshots) -> DataFrame:
 
 
 def extend_history(history: DataFrame, snapshots: Snapshots) -> DataFrame:
-    """Continue ``history`` with the snapshots taken after its last change. Repeating a snapshot changes nothing."""
+    """Continue ``history`` with the snapshots taken after its last change. Repeating a snapshot changes nothing.
+
+    The past is never rewritten, because facts point to its versions. A state that turns up late takes effect just after
+    the last change instead, unless a newer one has replaced it. A late full extract is out of date, and is ignored.
+    """
     last_change = from_micros(history.agg(F.unix_micros(F.max(F.greatest("valid_from", "valid_to")))).first()[0])
     if last_change is None:
         return build_history(snapshots)
-    is_new = F.col("seen_at") > last_change
     still_open = history.where(F.col("valid_to").isNull()).drop("valid_to").withColumn("seen_at", F.lit(last_change))
-    states = still_open.unionByName(snapshots.states.where(is_new).withColumn("valid_from", F.col("seen_at")))
-    times = snapshots.extract_times
-    if times is not None:
-        times = times.select("seen_at").where(is_new).union(still_open.select("seen_at").limit(1))
+    if snapshots.extract_times is None:
+        pending, times = _in_force_from(last_change + timedelta(microseconds=1), snapshots), None
+    else:
+        is_new = F.col("seen_at") > last_change
+        pending = snapshots.states.where(is_new)
+        times = snapshots.extract_times.select("seen_at").where(is_new).union(still_open.select("seen_at").limit(1))
+    states = still_open.unionByName(pending.withColumn("valid_from", F.col("seen_at")))
     return history.where(F.col("valid_to").isNotNull()).unionByName(_versions(states, snapshots, times))
 
 
@@ -58,6 +66,37 @@ def apply_snapshots(table: Table, snapshots: Snapshots) -> None:
     table.replace(extend_history(table.read(), snapshots) if table.exists() else build_history(snapshots))
 
 
+def change_counts(history: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Per tracked column: the versions in which it changed, those in which nothing else did, and those that undid it."""
+    timeline = Window.partitionBy(key).orderBy("valid_from")
+
+    def is_as_it_was(name: str, versions_ago: int) -> Column:
+        exists = F.lag("valid_from", versions_ago).over(timeline).isNotNull()
+        return F.when(exists, F.col(name).eqNullSafe(F.lag(name, versions_ago).over(timeline)))
+
+    steps = history.select(
+        *((~is_as_it_was(name, 1)).alias(name) for name in tracked),
+        *(is_as_it_was(name, 2).alias(f"{name}_is_back") for name in tracked),
+    )
+    is_alone = sum(F.col(name).cast("int") for name in tracked) == 1
+    counts = {
+        name: {
+            "changes": F.count_if(name),
+            "sole_changes": F.count_if(F.col(name) & is_alone),
+            "reversals": F.count_if(F.col(name) & F.col(f"{name}_is_back")),
+        }
+        for name in tracked
+    }
+    return summarize_each(steps, "column_name", counts)
+
+
+def _in_force_from(moment: datetime, snapshots: Snapshots) -> DataFrame:
+    """Each key's state at ``moment``, as if first seen then, and its later states."""
+    replaced_at = F.lead("seen_at").over(Window.partitionBy(snapshots.key).orderBy("seen_at"))
+    states = snapshots.states.withColumn("is_outdated", (replaced_at <= moment).eqNullSafe(True))
+    return states.where("NOT is_outdated").drop("is_outdated").withColumn("seen_at", F.greatest("seen_at", F.lit(moment)))
+
+
 def _versions(states: DataFrame, snapshots: Snapshots, extract_times: DataFrame | None) -> DataFrame:
     key = snapshots.key
     values = [name for name in snapshots.states.columns if name not in (key, "seen_at")]

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import from_micros
-from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.table import Table
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.table import Day, Table
 
 LOOKBACK = timedelta(days=3)
 
@@ -30,51 +30,41 @@ def lookback_start(
 
 
 def upsert(
-    table: Table, incoming: DataFrame, key: str, only_if_greater: str | None = None, work_folder: str | None = None
+    table: Table, incoming: DataFrame, key: str, only_if_greater: Column | None = None, work_folder: str | None = None
 ) -> DataFrame:
     """Merge ``incoming``, which holds one row per non-null key, into ``table``. Nothing is ever deleted.
 
     A row replaces the stored row with its key in full, or is inserted. With ``only_if_greater`` it replaces only if
-    that column is strictly greater than the stored one. New columns join the table, and read as null in older rows.
+    that value is strictly greater than the stored row's. New columns join the table, and read as null in older rows.
 
     In a partitioned table only the days that gain or lose a row are rewritten. The others are searched for the incoming
     keys through the key column alone. The merge is published in one step, and repeating it changes no row.
 
-    Returns the merge log, which lives in ``work_folder``: per incoming key its ``action`` (inserted, updated or kept),
-    and for a partitioned table the ``old_day`` of the stored row and the ``new_day`` of the incoming one.
+    Returns the merge log, readable while ``work_folder`` lasts: per incoming key its ``action`` (inserted, updated or
+    kept), the ``old_day`` of the stored row and the ``new_day`` of the incoming one.
     """
-    day = F.col(table.partitioning.column) if table.partitioning else F.lit(None).cast("date")
-    if not table.exists():
-        table.replace(incoming)
-        no_day = F.lit(None).cast("date")
-        return table.with_day(incoming).select(
-            key, F.lit("inserted").alias("action"), no_day.alias("old_day"), day.alias("new_day")
-        )
-
-    work_folder = work_folder or scratch_folder(table.spark).path
-    incoming = materialize(table.with_day(incoming), work_folder)
-    stored = table.read()
-    rank = F.col(only_if_greater) if only_if_greater else F.lit(0)
-    old = stored.select(key, F.lit(True).alias("is_stored"), day.alias("old_day"), rank.alias("old_rank"))
-    new = incoming.select(key, day.alias("new_day"), rank.alias("new_rank"))
-    wins = F.col("new_rank") > F.col("old_rank") if only_if_greater else F.lit(True)
-    action = F.when(F.col("is_stored").isNull(), "inserted").when(wins, "updated").otherwise("kept")
-    # The semi-join comes first so that a small increment is broadcast and the table's keys are never shuffled.
-    paired = new.join(old.join(incoming.select(key), key, "left_semi"), key, "left")
-    log = materialize(paired.select(key, action.alias("action"), "old_day", "new_day"), work_folder)
-
-    applied = log.where(F.col("action") != "kept")
-    left_day = F.when(F.col("action") == "updated", F.col("old_day")).otherwise(F.col("new_day"))
-    days = {row[0] for row in applied.select(F.explode(F.array("new_day", left_day))).distinct().collect()}
-    if not days:
-        return log
-    winners = incoming.join(applied.select(key), key, "left_semi") if only_if_greater else incoming
-    affected = stored.where(table.on_days(days)) if table.partitioning else stored
-    merged = affected.join(applied.select(key), key, "left_anti").unionByName(winners, allowMissingColumns=True)
-    if table.partitioning:
-        table.replace_days(merged, days)
+    incoming = table.with_day(incoming)
+    if not table.days():
+        table.append(incoming)
+        return _merge_log(incoming.limit(0), incoming, key, table.day, only_if_greater)
+
+    incoming = materialize(incoming, work_folder)
+    days = _days_in_play(table, incoming, key)
+    log = _merge_log(table.read().where(table.on_days(days)), incoming, key, table.day, only_if_greater)
+    replaced_keys = incoming.select(key)
+    if only_if_greater is not None:
+        log = materialize(log, work_folder)
+        applied = log.where(F.col("action") != "kept")
+        left_days = applied.where(F.col("action") == "updated").select("old_day")
+        days = distinct_days(applied.select("new_day").union(left_days))
+        replaced_keys = applied.select(key)
+        incoming = incoming.join(replaced_keys, key, "left_semi")
+
+    if days:
+        staying = table.read().where(table.on_days(days)).join(replaced_keys, key, "left_anti")
+        table.replace_days(staying.unionByName(incoming, allowMissingColumns=True), days)
     else:
-        table.replace(merged.select(*dict.fromkeys([*stored.columns, *merged.columns])))
+        table.ensure_columns(incoming.schema)
     return log
 
 
@@ -83,10 +73,9 @@ def insert_unseen(table: Table, incoming: DataFrame, keys: Sequence[str], work_f
 
     The table must be partitioned by the day of one of the keys; only the days that ``incoming`` has are searched.
     """
-    if table.exists():
+    if table.days():
         incoming = materialize(table.with_day(incoming), work_folder)
-        days = {row[0] for row in incoming.select(table.partitioning.column).distinct().collect()}
-        seen = table.read(days)
+        seen = table.read().where(table.on_days(distinct_days(incoming.select(table.day))))
         incoming = incoming.join(seen, [incoming[key].eqNullSafe(seen[key]) for key in keys], "left_anti")
     table.append(incoming)
 
@@ -101,5 +90,36 @@ def refresh_rollup(source: Table, rollup: Table, per_day: Callable[[DataFrame],
     if not rollup.exists():
         rollup.replace(per_day(source.read()), source_version=version)
     elif days := source.days_changed_since(rollup.version().notes["source_version"]):
-        other_days = rollup.read().where(~source.on_days(days).eqNullSafe(True))
-        rollup.replace(other_days.unionByName(per_day(source.read(days))), source_version=version)
+        changed = source.on_days(days)
+        refreshed = rollup.read().where(~changed).unionByName(per_day(source.read().where(changed)))
+        rollup.replace(refreshed, source_version=version)
+
+
+def distinct_days(days: DataFrame) -> set[Day]:
+    """The values of a frame's only column, a date. The calendar bounds how many there are."""
+    return {day for (day,) in days.distinct().collect()}
+
+
+def _days_in_play(table: Table, incoming: DataFrame, key: str) -> set[Day]:
+    """The days that the incoming rows go to, and those on which their keys are stored now."""
+    if not table.partitioning:
+        return {None}
+    # Where keys are issued in order, their range lets Parquet skip all older days by its statistics.
+    least, greatest = incoming.agg(F.min(key), F.max(key)).first()
+    matched = table.read().where(F.col(key).between(least, greatest)).join(incoming.select(key), key, "left_semi")
+    return distinct_days(matched.select(table.day).union(incoming.select(table.day)))
+
+
+def _merge_log(stored: DataFrame, incoming: DataFrame, key: str, day: Column, rank: Column | None) -> DataFrame:
+    old_rank, new_rank = (F.lit(0), F.lit(1)) if rank is None else (rank, rank)
+    new = incoming.select(key, day.alias("new_day"), new_rank.alias("new_rank"))
+    # The semi-join comes first so that a small increment is broadcast and the stored rows are not shuffled.
+    old = stored.join(incoming.select(key), key, "left_semi").select(
+        key, F.lit(True).alias("is_stored"), day.alias("old_day"), old_rank.alias("old_rank")
+    )
+    action = (
+        F.when(F.col("is_stored").isNull(), "inserted")
+        .when(F.col("new_rank") > F.col("old_rank"), "updated")
+        .otherwise("kept")
+    )
+    return new.join(old, key, "left").select(key, action.alias("action"), "old_day", "new_day")

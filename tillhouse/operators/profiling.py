@@ -15,11 +15,15 @@ from tillhouse.sources.scratch import materialize
 
 def as_rows(label: str, rows: Mapping[object, Mapping[str, Column]]) -> Column:
     """Generator: turn one wide row into one row per entry of ``rows``, with the entry's key in the column ``label``."""
+    return F.inline(_labelled(label, rows))
+
+
+def _labelled(label: str, rows: Mapping[object, Mapping[str, Column]]) -> Column:
     structs = (
         F.struct(F.lit(key).alias(label), *(value.alias(name) for name, value in columns.items()))
         for key, columns in rows.items()
     )
-    return F.inline(F.array(*structs))
+    return F.array(*structs)
 
 
 def summarize(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
@@ -27,6 +31,11 @@ def summarize(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     return rows.agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
+def summarize_each(rows: DataFrame, label: str, measures: Mapping[object, Mapping[str, Column]]) -> DataFrame:
+    """One row per entry of ``measures``, with its key in the column ``label``. All share one pass over ``rows``."""
+    return rows.agg(_labelled(label, measures).alias("summaries")).select(F.inline("summaries"))
+
+
 def share_of_total(count: Column) -> Column:
     """Each row's part of the column's sum. Only for results with a fixed, small number of rows."""
     return F.try_divide(count, F.sum(count).over(Window.partitionBy()))

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.literals import literal_frame
 
 SALT = "_salt"
 
+# A hot key is cut into pieces well below the size of a shuffle partition, so that a few in one do not overload it.
+_PIECES_PER_PARTITION = 8
+
 # At most this many keys are salted. Any other key holds less than one in that many rows.
 _MAX_HOT_KEYS = 10_000
 
 
+def shuffle_pieces(spark: SparkSession) -> int:
+    """Into how many pieces to cut a key that holds every row."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+
+
 def frequent_values(column: Column, count: int) -> Column:
     """Aggregate: the ``count`` most frequent values as an array of (item, count), from a fixed-size mergeable sketch.
 
@@ -22,7 +30,7 @@ def frequent_values(column: Column, count: int) -> Column:
 
 
 class Salting:
-    """Splits each hot value of ``key`` into as many salts as it would fill shuffle partitions.
+    """Splits each hot value of ``key`` into salts, in proportion to its share of the rows.
 
     The hot values are measured on ``sample``, which can be any cheap frame with about the same distribution of the key.
     A wrong measure costs balance, never rows.
@@ -31,13 +39,13 @@ class Salting:
     def __init__(self, sample: DataFrame, key: str) -> None:
         spark = sample.sparkSession
         self._key = key
-        self._partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        top = frequent_values(F.col(key), min(self._partitions, _MAX_HOT_KEYS))
+        self._pieces = shuffle_pieces(spark)
+        top = frequent_values(F.col(key), min(self._pieces, _MAX_HOT_KEYS))
         hot = (
             sample.where(F.col(key).isNotNull())
             .agg(F.count("*").alias("rows"), top.alias("top"))
             .select("rows", F.inline("top"))
-            .select(F.col("item").alias(key), F.ceil(F.col("count") / F.col("rows") * self._partitions).alias("_salts"))
+            .select(F.col("item").alias(key), F.ceil(F.col("count") / F.col("rows") * self._pieces).alias("_salts"))
             .where(F.col("_salts") > 1)
         )
         # A sketch may differ between evaluations, and both sides of a join must agree. So its few rows are pinned.
@@ -48,7 +56,7 @@ class Salting:
 
         The salt is a hash of the row, so a task that is run again sends its rows to the same places.
         """
-        salts = F.when(F.col(self._key).isNull(), self._partitions).otherwise(F.col("_salts"))
+        salts = F.when(F.col(self._key).isNull(), self._pieces).otherwise(F.col("_salts"))
         salt = F.when(salts.isNotNull(), F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0)
         return rows.join(self._hot, self._key, "left").select(*rows.columns, salt.alias(SALT))
 

@@ -7,27 +7,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import LOAD_COLUMNS, Entity
 from tillhouse.functions.text import column_named, sorted_list, strip
-from tillhouse.operators.profiling import as_rows, summarize
+from tillhouse.operators.profiling import summarize_each
 
 
 def schema_drift(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Per column that is agreed or stored: expected, missing or unexpected, and how often and since when it is filled."""
-    stored = raw.columns
-    measures, report = {}, {}
-    for position, name in enumerate(dict.fromkeys([*entity.columns, *stored])):
-        if name in stored:
+    """Per agreed or stored column: expected, missing or unexpected, and how often and since when it is filled."""
+    report = {}
+    for name in (*entity.columns, *raw.columns):
+        if name in raw.columns:
             status = "expected" if name in entity.columns + LOAD_COLUMNS else "unexpected"
             is_filled = column_named(name).isNotNull()
         else:
             status, is_filled = "missing", F.lit(False)
-        measures[f"rows_{position}"] = F.count_if(is_filled)
-        measures[f"since_{position}"] = F.min(F.when(is_filled, F.col("ingestion_ts")))
         report[name] = {
             "status": F.lit(status),
-            "filled_rows": F.col(f"rows_{position}"),
-            "first_filled_at": F.col(f"since_{position}"),
+            "filled_rows": F.count_if(is_filled),
+            "first_filled_at": F.min(F.when(is_filled, F.col("ingestion_ts"))),
         }
-    return summarize(raw, measures).select(as_rows("column_name", report))
+    return summarize_each(raw, "column_name", report)
 
 
 def header_violations(files: DataFrame, entity: Entity) -> DataFrame:

@@ -6,13 +6,13 @@ from which a check could see it. That lets the same report judge the mart now, o
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.entities import ENTITIES, RawTables
 from tillhouse.functions.times import hours_between, parse_timestamp, whole_hours_between
 from tillhouse.operators.check_times import CheckTimes
 from tillhouse.operators.profiling import as_rows
@@ -77,13 +77,11 @@ def mart_freshness(
     )
 
 
-def source_freshness(
-    tables: Mapping[str, DataFrame], checks: CheckTimes, hours: Thresholds = SOURCE_HOURS
-) -> DataFrame:
+def source_freshness(raw: RawTables, checks: CheckTimes, hours: Thresholds = SOURCE_HOURS) -> DataFrame:
     """Per check and raw table: its last load by then, the age of that, and pass, warn or error."""
     loaded = F.col("ingestion_ts")
-    loads = (rows.select(loaded.alias("known_at"), loaded.alias(name)) for name, rows in tables.items())
-    last_loads = checks.running_max(*loads).unpivot("checked_at", list(tables), "table_name", "last_loaded_at")
+    loads = (raw.of(entity).select(loaded.alias("known_at"), loaded.alias(entity.raw_table)) for entity in ENTITIES)
+    last_loads = checks.running_max(*loads).unpivot("checked_at", None, "table_name", "last_loaded_at")
     age = hours_between(F.col("last_loaded_at"), F.col("checked_at"))
     status = F.when(age <= hours.warning, "pass").when(age <= hours.critical, "warn").otherwise("error")
     return last_loads.withColumns({"age_hours": age, "status": status})
@@ -92,21 +90,18 @@ def source_freshness(
 def classify_builds(reports: DataFrame) -> DataFrame:
     """Per JSON report: its nodes, the failed ones, and success, failed or unknown. An unreadable body is unknown."""
     # JSON parsers stop after the first value. Inside an envelope, the end is reached only if the whole body is valid.
-    envelope = F.try_parse_json(F.concat(F.lit('{"report":'), "body", F.lit(',"is_whole":true}')))
-    entries = F.when(
-        F.try_variant_get("envelope", "$.is_whole", "boolean"),
-        F.try_variant_get("envelope", "$.report.results", "array<variant>"),
+    envelope = F.from_json(
+        F.concat(F.lit('{"report":'), "body", F.lit(',"is_whole":true}')),
+        "report struct<results: array<string>>, is_whole boolean, unparsed string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"},
     )
-    failed = F.filter("entries", lambda entry: F.try_variant_get(entry, "$.status", "string").isin("error", "fail"))
-    counted = (
-        reports.withColumn("envelope", envelope)
-        .withColumn("entries", entries)
-        .select(
-            "run_id",
-            "written_at",
-            F.coalesce(F.array_size("entries"), F.lit(0)).cast("long").alias("nodes"),
-            F.coalesce(F.array_size(failed), F.lit(0)).cast("long").alias("failed_nodes"),
-        )
+    entries = F.when(F.col("is_whole") & F.col("unparsed").isNull(), F.col("report.results"))
+    failed = F.filter(entries, lambda entry: F.get_json_object(entry, "$.status").isin("error", "fail"))
+    counted = reports.select("run_id", "written_at", F.inline(F.array(envelope))).select(
+        "run_id",
+        "written_at",
+        F.coalesce(F.array_size(entries), F.lit(0)).cast("long").alias("nodes"),
+        F.coalesce(F.array_size(failed), F.lit(0)).cast("long").alias("failed_nodes"),
     )
     status = F.when(F.col("nodes") == 0, "unknown").when(F.col("failed_nodes") > 0, "failed").otherwise("success")
     return counted.withColumn("run_status", status)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import parse_timestamp
 from tillhouse.operators.dedup import aggregate_by_key
 from tillhouse.operators.merge import lookback_start
-from tillhouse.operators.profiling import as_rows, summarize
+from tillhouse.operators.profiling import summarize, summarize_each
 from tillhouse.plans.transactions import (
     JUDGED_COLUMNS,
     KEY,
@@ -56,21 +56,21 @@ def completeness_after_each_run(raw: DataFrame, first_run: datetime, recent_sinc
 
     A gap among recent rows lies between raw and the mart. If raw has no recent rows either, it lies at the source.
     """
-    measures = {}
-    for version in ("rebuilt", "first", "merged"):
-        measures[f"{version}_rows"] = F.count(version)
-        measures[f"{version}_recent"] = F.count_if(F.col(f"{version}.updated_ts") >= recent_since)
+
+    def recent(version: str) -> Column:
+        return F.count_if(F.col(f"{version}.updated_ts") >= recent_since)
+
     report = {
         run: {
-            "raw_unique_tx": F.col("rebuilt_rows"),
-            "mart_tx": F.col(f"{version}_rows"),
-            "missing_rows": F.col("rebuilt_rows") - F.col(f"{version}_rows"),
-            "raw_recent_tx": F.col("rebuilt_recent"),
-            "mart_recent_tx": F.col(f"{version}_recent"),
+            "raw_unique_tx": F.count("*"),
+            "mart_tx": F.count(version),
+            "missing_rows": F.count("*") - F.count(version),
+            "raw_recent_tx": recent("rebuilt"),
+            "mart_recent_tx": recent(version),
         }
         for run, version in enumerate(("first", "merged"), start=1)
     }
-    return summarize(two_run_outcome(raw, first_run), measures).select(as_rows("after_run", report))
+    return summarize_each(two_run_outcome(raw, first_run), "after_run", report)
 
 
 def merge_losses(raw: DataFrame, first_run: datetime) -> DataFrame:
@@ -83,6 +83,34 @@ def merge_losses(raw: DataFrame, first_run: datetime) -> DataFrame:
     return _explain(outcome.where(~F.col("merged.ingestion_ts").eqNullSafe(F.col("rebuilt.ingestion_ts"))))
 
 
+def mart_completeness(raw: DataFrame, mart: DataFrame, recent_since: datetime) -> DataFrame:
+    """One row: the transactions of a stored mart against those of raw, overall and the recently updated ones."""
+    is_recent = (F.col("updated_at") >= recent_since).alias("is_recent")
+    in_raw = current_transactions(raw).select(F.lit(True).alias("is_raw"), is_recent)
+    is_raw = F.col("is_raw")
+    return in_raw.union(mart.select(F.lit(False), is_recent)).agg(
+        F.count_if(is_raw).alias("raw_unique_tx"),
+        F.count_if(~is_raw).alias("mart_tx"),
+        (F.count_if(is_raw) - F.count_if(~is_raw)).alias("missing_rows"),
+        F.count_if(is_raw & F.col("is_recent")).alias("raw_recent_tx"),
+        F.count_if(~is_raw & F.col("is_recent")).alias("mart_recent_tx"),
+    )
+
+
+def mirror_differences(fact: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The transactions whose reasons differ between the fact and the quarantine, which each keep their own watermark.
+
+    ``not_mirrored`` is a flagged row that nobody triaging the quarantine will see. ``not_flagged`` is an entry that the
+    fact lacks or has since seen fixed.
+    """
+    flagged = fact.where("is_quarantined").select(KEY, F.col("dq_reason").alias("fact_reason"))
+    mirrored = quarantine.select(KEY, F.col("dq_reason").alias("quarantine_reason"))
+    in_fact, in_quarantine = F.col("fact_reason"), F.col("quarantine_reason")
+    problem = F.when(in_quarantine.isNull(), "not_mirrored").when(in_fact.isNull(), "not_flagged")
+    differing = flagged.join(mirrored, KEY, "full").where(~in_fact.eqNullSafe(in_quarantine))
+    return differing.select(KEY, problem.otherwise("other_reason").alias("problem"), in_fact, in_quarantine)
+
+
 def mart_gaps(raw: DataFrame, mart: DataFrame) -> DataFrame:
     """The transactions of raw that a stored mart lacks, or holds with another update time, with the cause."""
     rebuilt = aggregate_by_key(transaction_versions(raw, "source_file"), [KEY], F.max("version").alias("rebuilt"))

@@ -17,7 +17,7 @@ from tillhouse.entities import BRANCHES, CUSTOMERS, ENTITIES, MASTERS, TRANSACTI
 from tillhouse.functions.text import strip
 from tillhouse.functions.times import SECONDS_PER_DAY, parse_mixed_timestamp
 from tillhouse.operators.dedup import aggregate_by_key
-from tillhouse.operators.profiling import as_rows, histogram, summarize, value_counts
+from tillhouse.operators.profiling import histogram, summarize, summarize_each, value_counts
 
 Measures = dict[str, Column]
 
@@ -119,15 +119,14 @@ def future_date_profile(transactions: DataFrame, today: date) -> DataFrame:
     """Per time column: rows dated after ``today``, the latest time, and rows whose text is no time in any known form."""
     parsed = transactions.withColumns({f"{name}_ts": parse_mixed_timestamp(F.col(name)) for name in TIME_COLUMNS})
     measures = {
-        name: F.struct(
-            F.count_if(F.to_date(f"{name}_ts") > today).alias("future_rows"),
-            F.max(f"{name}_ts").alias("max_value"),
-            (F.count(name) - F.count(f"{name}_ts")).alias("unparsed_rows"),
-        )
+        name: {
+            "future_rows": F.count_if(F.to_date(f"{name}_ts") > today),
+            "max_value": F.max(f"{name}_ts"),
+            "unparsed_rows": F.count(name) - F.count(f"{name}_ts"),
+        }
         for name in TIME_COLUMNS
     }
-    per_column = summarize(parsed, measures).unpivot([], list(measures), "column_name", "profile")
-    return per_column.select("column_name", "profile.*")
+    return summarize_each(parsed, "column_name", measures)
 
 
 def category_counts(transactions: DataFrame) -> DataFrame:
@@ -226,10 +225,9 @@ def _total(column: str) -> Column:
 def _metrics(scopes: Iterable[str], rows: DataFrame, measures: Callable[[str], Measures]) -> DataFrame:
     """Evaluate ``measures(scope)`` for every scope in one aggregate, and return a row per metric."""
     by_scope = {scope: measures(scope) for scope in scopes}
-    wide = {f"{scope}_{name}": value for scope, named in by_scope.items() for name, value in named.items()}
     names = next(iter(by_scope.values()))
-    long = {name: {scope: F.col(f"{scope}_{name}").cast("double") for scope in by_scope} for name in names}
-    return summarize(rows, wide).select(as_rows("metric", long))
+    by_metric = {name: {scope: named[name].cast("double") for scope, named in by_scope.items()} for name in names}
+    return summarize_each(rows, "metric", by_metric)
 
 
 def _transaction_metrics(raw: RawTables, scopes: Mapping[str, Column]) -> Iterator[DataFrame]:

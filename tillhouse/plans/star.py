@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,14 @@ from tillhouse.sources.literals import day_spine
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
 
+# Each dimension with its surrogate key, under which the fact points to it.
+DIMENSION_KEYS = {
+    "dim_customer": "customer_sk",
+    "dim_branch": "branch_sk",
+    "dim_date": "date_sk",
+    "dim_exchange_rate": "rate_sk",
+}
+
 # The staged columns that the fact carries unchanged.
 _FACT_ATTRIBUTES = (
     "amount_original",
@@ -36,16 +44,6 @@ _FACT_ATTRIBUTES = (
 )
 
 
-@dataclass(frozen=True)
-class Dimensions:
-    """The four dimensions that a fact row points to."""
-
-    customer: DataFrame
-    branch: DataFrame
-    date: DataFrame
-    exchange_rate: DataFrame
-
-
 def is_weekend(day: Column) -> Column:
     """Saturday or Sunday."""
     return F.dayofweek(day).isin(1, 7)
@@ -110,20 +108,19 @@ def rate_dimension(rates: DataFrame) -> DataFrame:
 
 
 def fact_rows(
-    staged: DataFrame, dimensions: Dimensions, loaded_at: datetime, key_sample: DataFrame | None = None
+    staged: DataFrame, dimensions: Mapping[str, DataFrame], loaded_at: datetime, key_sample: DataFrame | None = None
 ) -> DataFrame:
     """One fact row per staged transaction. A key without a match is -1, and flagged rows stay, marked as such.
 
     The customer is resolved to the version valid at the time of the sale. If ``staged`` is not a stored table, pass the
     raw transactions as ``key_sample``, so that finding the hot customers does not stage them a second time.
     """
-    branches = known_members(dimensions.branch, "branch_sk").select("branch_id", "branch_sk")
-    days = known_members(dimensions.date, "date_sk").select(F.col("full_date").alias("transaction_date"), "date_sk")
+    members = {name: known_members(dimensions[name], key) for name, key in DIMENSION_KEYS.items()}
+    versions = members["dim_customer"].select("customer_id", "customer_sk", "valid_from", "valid_to")
+    branches = members["dim_branch"].select("branch_id", "branch_sk")
+    days = members["dim_date"].select(F.col("full_date").alias("transaction_date"), "date_sk")
     # Rates whose currencies differ only in case share a key, and must not double a row.
-    rates = known_members(dimensions.exchange_rate, "rate_sk").select("currency", "rate_date", "rate_sk").distinct()
-    versions = known_members(dimensions.customer, "customer_sk").select(
-        "customer_id", "customer_sk", "valid_from", "valid_to"
-    )
+    rates = members["dim_exchange_rate"].select("currency", "rate_date", "rate_sk").distinct()
     resolved = (
         point_in_time_join(staged, versions, "customer_id", "transaction_ts", key_sample)
         .join(branches, "branch_id", "left")

@@ -1,15 +1,24 @@
-"""The dataset tests of the warehouse: 25 on staging, 19 on dimensions, 23 on fact and quarantine, and 4 invariants."""
+"""The warehouse's dataset tests: 25 on staging, 19 on dimensions, 23 on fact and quarantine, and 4 invariants."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.expectations import Expectation, accepted_values, never, not_null, primary_key, relationship
+from tillhouse.operators.expectations import (
+    Expectation,
+    accepted_values,
+    never,
+    not_null,
+    relationship,
+    run_expectations,
+    unique,
+)
 from tillhouse.plans.monitors import volume_baseline
-from tillhouse.plans.star import Dimensions
+from tillhouse.plans.star import DIMENSION_KEYS
 
 # The values that the source has agreed to use in each categorical column, as staging spells them.
 ACCEPTED_VALUES = {
@@ -28,11 +37,11 @@ ACCEPTED_VALUES = {
 }
 
 
-def _expect(keys: list[str], filled: list[str] | None = None, listed: list[str] | None = None) -> list[Expectation]:
+def _expect(keys: Sequence[str], filled: Sequence[str] = (), listed: Sequence[str] = ()) -> list[Expectation]:
     return [
-        *(test for key in keys for test in primary_key(key)),
-        *(not_null(column) for column in filled or []),
-        *(accepted_values(column, ACCEPTED_VALUES[column]) for column in listed or []),
+        *map(unique, keys),
+        *map(not_null, [*keys, *filled]),
+        *(accepted_values(column, ACCEPTED_VALUES[column]) for column in listed),
     ]
 
 
@@ -71,21 +80,15 @@ def dimension_expectations() -> dict[str, list[Expectation]]:
     }
 
 
-def mart_expectations(dimensions: Dimensions) -> dict[str, list[Expectation]]:
+def mart_expectations(dimensions: Mapping[str, DataFrame]) -> dict[str, list[Expectation]]:
     """The tests of the fact, which include its links to ``dimensions``, and of the quarantine."""
-    parents = {
-        "customer_sk": dimensions.customer,
-        "branch_sk": dimensions.branch,
-        "date_sk": dimensions.date,
-        "rate_sk": dimensions.exchange_rate,
-    }
     fact = _expect(
         keys=["transaction_pk", "transaction_id"],
-        filled=[*parents, "currency", "transaction_ts", "updated_at", "is_quarantined", "loaded_at"],
+        filled=[*DIMENSION_KEYS.values(), "currency", "transaction_ts", "updated_at", "is_quarantined", "loaded_at"],
         listed=["currency", "transaction_status"],
     )
     return {
-        "fact_transactions": fact + [relationship(key, parent) for key, parent in parents.items()],
+        "fact_transactions": fact + [relationship(key, dimensions[name]) for name, key in DIMENSION_KEYS.items()],
         "transactions_rejected": _expect(keys=["transaction_id"], filled=["dq_reason", "rejected_at"]),
     }
 
@@ -100,11 +103,6 @@ def _invariants(today: date) -> dict[str, tuple[str, Column]]:
     }
 
 
-def invariant_expectations(today: date) -> list[Expectation]:
-    """The row-level invariants of the fact, as tests."""
-    return [never(column, test, broken) for test, (column, broken) in _invariants(today).items()]
-
-
 def invariant_violations(fact: DataFrame, today: date) -> DataFrame:
     """One row per invariant and fact row that breaks it, from a single scan."""
     broken = F.array(*(F.when(condition, test) for test, (_, condition) in _invariants(today).items()))
@@ -116,23 +114,21 @@ def invariant_violations(fact: DataFrame, today: date) -> DataFrame:
     )
 
 
-def volume_test(fact: DataFrame, today: date) -> DataFrame:
-    """The result row of the test that today's volume is within half and twice the trailing average."""
-    return volume_baseline(fact, today, today).select(
+def run_all_tests(models: Mapping[str, DataFrame], today: date) -> DataFrame:
+    """One row per test of the warehouse, with its ``severity`` and its ``status``: pass, warn or fail.
+
+    The test of today's volume only warns, because a quiet or busy day can be real.
+    """
+    expectations = staging_expectations() | dimension_expectations() | mart_expectations(models)
+    expectations["fact_transactions"] += [never(column, test, bad) for test, (column, bad) in _invariants(today).items()]
+    volume = volume_baseline(models["fact_transactions"], today, today).select(
         F.lit("fact_transactions").alias("model"),
         F.lit("transaction_ts").alias("column_name"),
         F.lit("volume_in_range").alias("test"),
         (~F.col("test_passed")).cast("long").alias("failures"),
         F.col("test_passed").alias("passed"),
+        F.lit("warn").alias("severity"),
     )
-
-
-def with_severity(results: DataFrame) -> DataFrame:
-    """Add ``severity`` and ``status`` (pass, warn or fail). A quiet or busy day can be real, so volume only warns."""
-    only_warns = F.col("test") == "volume_in_range"
-    return results.withColumns(
-        {
-            "severity": F.when(only_warns, "warn").otherwise("error"),
-            "status": F.when(F.col("passed"), "pass").when(only_warns, "warn").otherwise("fail"),
-        }
-    )
+    results = run_expectations(models, expectations).withColumn("severity", F.lit("error")).unionByName(volume)
+    status = F.when(F.col("passed"), "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
+    return results.withColumn("status", status)

@@ -19,6 +19,9 @@ KEY = TRANSACTIONS.key
 # The raw columns that the quality rules look at.
 JUDGED_COLUMNS = ("customer_id", "branch_id", "transaction_date", "amount", "transaction_status")
 
+# Typing changes these raw columns, while their source text still decides ties between versions.
+_RETYPED_COLUMNS = ("transaction_date", "updated_at", "currency", "fraud_flag")
+
 STAGED_COLUMNS = (
     "transaction_id",
     "customer_id",
@@ -75,6 +78,17 @@ def typed(versions: DataFrame, struct: str = "version") -> DataFrame:
     return rows.withColumns(conversions).drop("updated_ts")
 
 
+def storable(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """Typed rows without their ``version``, and an expression that ranks them just as it did.
+
+    Most fields of a version are columns already. The source text of the others is kept as ``NAME_text``.
+    """
+    fields = rows.schema["version"].dataType.names
+    texts = {name: f"{name}_text" for name in fields if name in _RETYPED_COLUMNS}
+    flat = rows.withColumns({stored: F.col("version")[name] for name, stored in texts.items()}).drop("version")
+    return flat, F.struct("updated_at", *(texts.get(name, name) for name in fields if name != "updated_ts"))
+
+
 def current_transactions(raw: DataFrame, *columns: str) -> DataFrame:
     """The typed current version of each transaction: its id, updated_at, ingestion_ts and the raw ``columns``.
 
@@ -124,10 +138,14 @@ def judged_transactions(raw: DataFrame, today: date | Column, *columns: str) ->
     return with_verdict(current_transactions(raw, *JUDGED_COLUMNS, *columns), quality_rules(today))
 
 
-def top_rejected_versions(raw: DataFrame, *columns: str) -> DataFrame:
-    """Per transaction, the best ``version`` that failed on the day it arrived, even if a clean one outranks it."""
-    failing = typed(transaction_versions(raw, *JUDGED_COLUMNS, *columns)).where(is_rejected(ingestion_day()))
-    judged = with_verdict(typed(top_versions(failing)), quality_rules(ingestion_day()))
+def versions_rejected_on_arrival(raw: DataFrame) -> DataFrame:
+    """The versions that failed a rule on the day of their load."""
+    return typed(transaction_versions(raw, *JUDGED_COLUMNS)).where(is_rejected(ingestion_day())).select(KEY, "version")
+
+
+def top_rejections(rejected_versions: DataFrame) -> DataFrame:
+    """Per transaction, the best of its rejected versions with its reasons, whether or not a clean one outranks it."""
+    judged = with_verdict(typed(top_versions(rejected_versions)), quality_rules(ingestion_day()))
     return judged.withColumn("rejected_at", F.col("ingestion_ts"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_label
-from tillhouse.jobs.build import INCREMENTAL, Build, MergePolicy
+from tillhouse.jobs.build import FULL_REFRESH, INCREMENTAL, Build, MergePolicy
 from tillhouse.jobs.repair import QUARANTINE_RETENTION, expire_days
 from tillhouse.operators.merge import LOOKBACK, lookback_start, upsert
 from tillhouse.plans import lateness, reconciliation
@@ -20,6 +20,7 @@ from tillhouse.plans.star import quarantine_rows
 from tillhouse.plans.transactions import KEY, current_transactions, ingestion_day, judged_transactions, updated_since
 from tillhouse.queries.defaults import BUILD_TIME, FIRST_RUN, TODAY
 from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import BY_TRANSACTION_DAY, BY_UPDATE_DAY, Warehouse
 
 
@@ -27,7 +28,7 @@ def _two_builds(
     inputs: Inputs, warehouse: Warehouse, first_run: datetime, now: datetime, policy: MergePolicy
 ) -> tuple[Build, Build]:
     raw, rates = inputs.read_raw(), inputs.read("exchange_rates")
-    full = Build(warehouse, raw.ingested_before(first_run), rates, first_run, MergePolicy(full_refresh=True))
+    full = Build(warehouse, raw.ingested_before(first_run), rates, first_run, FULL_REFRESH)
     return full, Build(warehouse, raw, rates, now, policy)
 
 
@@ -67,6 +68,23 @@ def merge_quarantine_incremental(
     return warehouse.read("transactions_rejected").select(KEY, *columns, "dq_reason", "rejected_at")
 
 
+def check_quarantine_mirror(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_run: datetime = FIRST_RUN,
+    now: datetime = BUILD_TIME,
+    policy: MergePolicy = INCREMENTAL,
+) -> DataFrame:
+    """The transactions on which the fact's flags and the quarantine have come apart after the two builds."""
+    warehouse = Warehouse(spark, output_dir)
+    for build in _two_builds(Inputs(spark, data_dir), warehouse, first_run, now, policy):
+        with scratch_folder(spark) as work_folder:
+            build.marts(work_folder)
+    fact, quarantine = warehouse.read("fact_transactions"), warehouse.read("transactions_rejected")
+    return reconciliation.mirror_differences(fact, quarantine)
+
+
 def recover_merge_newer_wins(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run: datetime = FIRST_RUN
 ) -> DataFrame:
@@ -80,8 +98,8 @@ def recover_merge_newer_wins(
 
     target.replace(target_rows(_loaded_before(raw, first_run)))
     increment = target_rows(updated_since(raw, lookback_start(target.read())))
-    log = upsert(target, increment, KEY, only_if_greater="updated_at")
-    return target.read().join(log, KEY, "left").select(KEY, F.coalesce("action", F.lit("kept")).alias("action"), *columns)
+    log = upsert(target, increment, KEY, only_if_greater=F.col("updated_at"))
+    return target.read().join(log, KEY, "left").select(KEY, "action", *columns).fillna("kept", "action")
 
 
 def merge_with_promoted_column(

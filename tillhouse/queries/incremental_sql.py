@@ -12,6 +12,14 @@ SELECT transaction_id, customer_id, branch_id, transaction_date, amount, updated
 FROM {sql.merged(sql.quarantine(sql.FIRST_RUN, sql.CURRENT_AT_FIRST_RUN), sql.quarantine(), "updated_at")}
 """
 
+MIRROR_DIFFERENCES = f"""
+SELECT transaction_id,
+    if(entry.dq_reason IS NULL, 'not_mirrored', if(fact.dq_reason IS NULL, 'not_flagged', 'other_reason')) AS problem,
+    fact.dq_reason AS fact_reason, entry.dq_reason AS quarantine_reason
+FROM ({MERGED_FACT}) fact FULL JOIN ({MERGED_QUARANTINE}) entry USING (transaction_id)
+WHERE fact.dq_reason IS DISTINCT FROM entry.dq_reason
+"""
+
 RECOVERED_TRANSACTIONS = f"""
 WITH old AS {sql.CURRENT_AT_FIRST_RUN}, winners AS (
     SELECT new.*, if(old.transaction_id IS NULL, 'inserted', 'updated') AS action
@@ -80,7 +88,7 @@ REPLAYED_CAPPED_MERGES = _replay("least(watermark, run_at)")
 LOOKBACK_COVERAGE = f"""
 WITH versions AS {sql.VERSIONS}, loads AS (
     SELECT run_at, (SELECT max(updated_ts) FROM versions WHERE ingestion_ts < run_at) AS watermark,
-        least(watermark, lag(run_at) OVER (ORDER BY run_at)) AS capped
+        lag(run_at) OVER (ORDER BY run_at) AS previous
     FROM (SELECT DISTINCT ingestion_ts AS run_at FROM versions)
 ), judged AS (
     FROM versions JOIN loads ON run_at = ingestion_ts WHERE updated_ts IS NOT NULL AND watermark IS NOT NULL
@@ -88,7 +96,7 @@ WITH versions AS {sql.VERSIONS}, loads AS (
 SELECT *, caught_rows / nullif(judged_rows, 0) AS caught_share FROM (
     SELECT n::INTEGER AS lookback_days, (SELECT count(*) FROM judged) AS judged_rows,
         (SELECT count(*) FROM judged WHERE updated_ts >= watermark - to_days(n)) AS caught_rows,
-        (SELECT count(*) FROM judged WHERE updated_ts >= capped - to_days(n)) AS caught_rows_capped
+        (SELECT count(*) FROM judged WHERE updated_ts >= least(watermark, previous) - to_days(n)) AS caught_rows_capped
     FROM range(15) lookbacks (n)
 )
 """

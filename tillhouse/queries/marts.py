@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ENTITIES
 from tillhouse.functions.keys import or_unknown
 from tillhouse.functions.times import day_label, day_number
-from tillhouse.jobs.build import Build, landing_to_marts, table_inventory
+from tillhouse.jobs.build import FULL_REFRESH, INCREMENTAL, MergePolicy, landing_to_marts, table_inventory
 from tillhouse.operators.asof import point_in_time_join
 from tillhouse.operators.dimensions import known_members
 from tillhouse.operators.history import build_history
@@ -24,7 +24,7 @@ from tillhouse.plans.transactions import (
     staged_transactions,
 )
 from tillhouse.queries.defaults import BUILD_TIME, LANDING_BUILD_TIME, TODAY
-from tillhouse.queries.ingestion import open_landing, open_warehouse
+from tillhouse.queries.workspace import open_build, open_landing, open_warehouse
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.seeds import RATE_SCHEMA, export_seed, read_seed
@@ -32,49 +32,48 @@ from tillhouse.sources.table import DayPartitioning
 from tillhouse.sources.warehouse import Warehouse
 
 
-def plan_build(spark: SparkSession, data_dir: str, output_dir: str | None, now: datetime = BUILD_TIME) -> Build:
-    """A build from the input's raw tables and rates, of which no step has run yet."""
-    inputs = Inputs(spark, data_dir)
-    return Build(Warehouse(spark, output_dir), inputs.read_raw(), inputs.read("exchange_rates"), now)
-
-
 def run_daily_warehouse_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = BUILD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = BUILD_TIME,
+    policy: MergePolicy = INCREMENTAL,
 ) -> DataFrame:
     """Run the whole build from raw, with its tests and freshness report, and say what each table holds."""
-    build = plan_build(spark, data_dir, output_dir, now)
+    build = open_build(Inputs(spark, data_dir), output_dir, now, policy)
     build.run()
-    return table_inventory(build.warehouse)
+    return table_inventory(build.models())
 
 
 def run_landing_to_marts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = LANDING_BUILD_TIME
 ) -> DataFrame:
-    """Load the new landing files into raw, run the whole build, and summarize the fact per day."""
+    """Load the new landing files into raw, rebuild and test the star schema, and summarize the fact per day."""
     inputs = Inputs(spark, data_dir)
     warehouse = open_warehouse(inputs, output_dir, ENTITIES)
-    landing_to_marts(warehouse, open_landing(inputs, warehouse, ENTITIES), inputs.read("exchange_rates"), now)
+    landing = open_landing(inputs, warehouse, ENTITIES)
+    landing_to_marts(warehouse, landing, inputs.read("exchange_rates"), now, policy=FULL_REFRESH)
     return revenue.daily_fact_summary(warehouse.read("fact_transactions"))
 
 
 def build_dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Continue the customer history and replace the customer dimension with it."""
-    build = plan_build(spark, data_dir, output_dir)
+    build = open_build(Inputs(spark, data_dir), output_dir)
     build.customer_dimension()
     return build.warehouse.read("dim_customer")
 
 
 def build_dim_branch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the branch dimension with each branch's latest record."""
-    build = plan_build(spark, data_dir, output_dir)
+    build = open_build(Inputs(spark, data_dir), output_dir)
     build.branch_dimension()
     return build.warehouse.read("dim_branch")
 
 
 def build_dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the calendar dimension, and return it with the number of transactions that resolve to each row."""
-    build = plan_build(spark, data_dir, output_dir)
-    build.date_dimension()
+    build = open_build(Inputs(spark, data_dir), output_dir)
+    build.calendar()
     calendar = build.warehouse.read("dim_date")
     day = F.col("transaction_date")
     date_sk = or_unknown(F.when(day.between(star.CALENDAR_START, star.CALENDAR_END), day_number(day)))
@@ -99,7 +98,7 @@ def build_fact_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = BUILD_TIME
 ) -> DataFrame:
     """Build the dimensions and then the fact, partitioned by day and clustered by customer and branch."""
-    build = plan_build(spark, data_dir, output_dir, now)
+    build = open_build(Inputs(spark, data_dir), output_dir, now)
     build.dimensions()
     build.fact()
     return build.warehouse.read("fact_transactions").drop("transaction_day")
@@ -109,7 +108,7 @@ def build_quarantine_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = BUILD_TIME
 ) -> DataFrame:
     """Mirror the transactions that fail a hard rule into the quarantine, with their reasons."""
-    build = plan_build(spark, data_dir, output_dir, now)
+    build = open_build(Inputs(spark, data_dir), output_dir, now)
     build.quarantine()
     return build.warehouse.read("transactions_rejected").drop("rejected_day")
 
@@ -138,9 +137,9 @@ def _converted_sales(inputs: Inputs, today: date) -> DataFrame:
     """The fact's rows that count as revenue, with natural keys and only the columns that the reports need."""
     current = current_transactions(inputs.read("raw_transactions"), "currency")
     sales = revenue.clean_sales(current.withColumn("is_quarantined", is_rejected(today)))
-    return convert_to_idr(sales, inputs.read("exchange_rates")).select(
-        "transaction_id", "customer_id", "branch_id", "transaction_ts", "amount_idr", "transaction_status", "is_quarantined"
-    )
+    keys = ("transaction_id", "customer_id", "branch_id")
+    converted = convert_to_idr(sales, inputs.read("exchange_rates"))
+    return converted.select(*keys, "transaction_ts", "amount_idr", "transaction_status", "is_quarantined")
 
 
 def revenue_by_region_month(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

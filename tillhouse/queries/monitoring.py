@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, MASTERS
+from tillhouse.entities import MASTERS
 from tillhouse.jobs.watch import raise_alerts, refresh_dashboard
 from tillhouse.operators.check_times import CheckTimes
 from tillhouse.plans import estimates, freshness, monitors
@@ -15,8 +15,9 @@ from tillhouse.plans.transactions import (
     current_transactions,
     ingestion_day,
     judged_transactions,
-    top_rejected_versions,
+    top_rejections,
     updated_since,
+    versions_rejected_on_arrival,
 )
 from tillhouse.queries.defaults import BUILD_TIME, CHECKS, DASHBOARD_TIME, FIRST_DAY, TODAY
 from tillhouse.sources.inputs import Inputs
@@ -79,8 +80,7 @@ def check_mart_freshness(spark: SparkSession, data_dir: str, now: datetime = DAS
 
 def check_source_freshness(spark: SparkSession, data_dir: str, checks: CheckTimes = CHECKS) -> DataFrame:
     """At each check, how long ago each raw table was last loaded."""
-    inputs = Inputs(spark, data_dir)
-    return freshness.source_freshness({entity.raw_table: inputs.read(entity.raw_table) for entity in ENTITIES}, checks)
+    return freshness.source_freshness(Inputs(spark, data_dir).read_raw(), checks)
 
 
 def diagnose_stale_mart(spark: SparkSession, data_dir: str, checks: CheckTimes = CHECKS) -> DataFrame:
@@ -127,7 +127,7 @@ def quarantine_rate_by_build_day(spark: SparkSession, data_dir: str) -> DataFram
     """Rejected rows as a share of loaded rows per build day, against the alert line."""
     raw = _raw(spark, data_dir)
     fact = current_transactions(raw).withColumnRenamed("ingestion_ts", "loaded_at")
-    return monitors.quarantine_rate(fact, top_rejected_versions(raw))
+    return monitors.quarantine_rate(fact, top_rejections(versions_rejected_on_arrival(raw)))
 
 
 def approx_distinct_keys_by_load(spark: SparkSession, data_dir: str) -> DataFrame:

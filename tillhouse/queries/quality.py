@@ -2,58 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import TRANSACTIONS
-from tillhouse.jobs.build import stored_dimensions
-from tillhouse.operators.expectations import Expectation, Suite, run_suites
-from tillhouse.plans import drift, integrity, reconciliation, suites
-from tillhouse.plans.transactions import current_transactions
+from tillhouse.entities import ENTITIES, TRANSACTIONS
+from tillhouse.operators.expectations import run_expectations
+from tillhouse.plans import blind_spots, drift, integrity, reconciliation, suites
+from tillhouse.plans.transactions import convert_to_idr, current_transactions
 from tillhouse.queries import staging
 from tillhouse.queries.defaults import BUILD_TIME, TODAY
-from tillhouse.queries.marts import plan_build
-from tillhouse.session import in_parallel
+from tillhouse.queries.workspace import open_build
 from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 
 
-def _run_on_stored(warehouse: Warehouse, report: str, expectations: Mapping[str, Sequence[Expectation]]) -> DataFrame:
-    results = run_suites([Suite(name, warehouse.read(name), tests) for name, tests in expectations.items()])
-    return warehouse.write_report(report, results)
-
-
 def run_staging_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the 25 tests of the staging models and store the results."""
+    """Run the 25 tests of the staging queries and store the results."""
+    models = {
+        "stage_transactions": staging.stage_transactions(spark, data_dir),
+        "stage_customers": staging.stage_customers(spark, data_dir),
+        "stage_branches": staging.stage_branches(spark, data_dir),
+    }
     tests = suites.staging_expectations()
-    results = run_suites(
-        [
-            Suite("stage_transactions", staging.stage_transactions(spark, data_dir), tests["stg_transactions"]),
-            Suite("stage_customers", staging.stage_customers(spark, data_dir), tests["stg_customers"]),
-            Suite("stage_branches", staging.stage_branches(spark, data_dir), tests["stg_branches"]),
-        ]
-    )
+    results = run_expectations(models, {f"stage_{entity.name}": tests[f"stg_{entity.name}"] for entity in ENTITIES})
     return Warehouse(spark, output_dir).write_report("staging_tests", results)
 
 
 def run_dimension_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the four dimensions, run their 19 tests and store the results."""
-    build = plan_build(spark, data_dir, output_dir)
+    build = open_build(Inputs(spark, data_dir), output_dir)
     build.dimensions()
-    return _run_on_stored(build.warehouse, "dimension_tests", suites.dimension_expectations())
+    results = run_expectations(build.stored_dimensions(), suites.dimension_expectations())
+    return build.warehouse.write_report("dimension_tests", results)
 
 
 def run_fact_and_quarantine_tests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = BUILD_TIME
 ) -> DataFrame:
     """Build the star and the quarantine, run the 23 tests of fact and quarantine and store the results."""
-    build = plan_build(spark, data_dir, output_dir, now)
-    in_parallel(spark, build.transaction_staging, build.dimensions)
-    in_parallel(spark, build.fact, build.quarantine)
-    return _run_on_stored(build.warehouse, "mart_tests", suites.mart_expectations(stored_dimensions(build.warehouse)))
+    build = open_build(Inputs(spark, data_dir), output_dir, now)
+    with scratch_folder(spark) as work_folder:
+        build.marts(work_folder)
+    tests = suites.mart_expectations(build.stored_dimensions())
+    results = run_expectations({name: build.warehouse.read(name) for name in tests}, tests)
+    return build.warehouse.write_report("mart_tests", results)
+
+
+def preview_stricter_rules(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """What each of some stricter quality rules would add to the quarantine, such as one against unreadable times."""
+    return blind_spots.rule_impact(staging.stage_transactions(spark, data_dir, today), blind_spots.stricter_rules())
+
+
+def check_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per currency and month, whether the hand-kept rate list has a recent rate for every transaction."""
+    inputs = Inputs(spark, data_dir)
+    current = current_transactions(inputs.read("raw_transactions"), "transaction_date", "currency")
+    return blind_spots.rate_coverage(convert_to_idr(current, inputs.read("exchange_rates")))
 
 
 def find_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

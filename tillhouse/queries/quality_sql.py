@@ -99,6 +99,36 @@ MART_TEST_RESULTS = sql.union_all(
     ]
 )
 
+_STRICTER_RULES = {
+    "no_sale_time": "transaction_ts IS NULL",
+    "no_update_time": "updated_at IS NULL",
+    "updated_before_sale": "updated_at < transaction_ts",
+    "no_customer": "customer_id IS NULL",
+    "no_branch": "branch_id IS NULL",
+    "no_exchange_rate": "rate_date IS NULL",
+    "zero_amount": "amount_original = 0",
+    "unlisted_value": " OR ".join(f"{c} NOT IN {v}" for c, v in ACCEPTED_VALUES.items() if c in TRANSACTIONS.columns),
+}
+
+RULE_IMPACT = f"WITH staged AS ({staging_sql.STAGED_TRANSACTIONS}) " + sql.union_all(
+    [
+        f"""
+        SELECT '{rule}' AS rule, count(*) FILTER (fails) AS failing_rows,
+            count(*) FILTER (fails AND dq_reason IS NULL) AS newly_rejected,
+            (count(dq_reason) + newly_rejected) / nullif(count(*), 0) AS quarantine_rate
+        FROM (SELECT dq_reason, {fails} AS fails FROM staged)
+        """
+        for rule, fails in (_STRICTER_RULES | {"any": " OR ".join(_STRICTER_RULES.values())}).items()
+    ]
+)
+
+RATE_COVERAGE = f"""
+SELECT currency_code AS currency, date_trunc('month', sale_day)::DATE AS month, count(*) AS transactions,
+    count(*) - count(rate_date) AS without_rate, max(sale_day - rate_date)::INTEGER AS max_rate_age_days,
+    bool_or(coalesce(sale_day - rate_date > 31, true)) AS needs_rate
+FROM {sql.converted(sql.CURRENT)} GROUP BY 1, 2
+"""
+
 ORPHAN_KEYS = sql.union_all(
     [
         f"""

@@ -5,19 +5,20 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.operators.asof import asof_join, point_in_time_join
-from tillhouse.operators.dedup import keep_latest
-from tillhouse.operators.dimensions import backdate_first_version
-from tillhouse.operators.history import apply_snapshots, build_history
+from tillhouse.operators.history import apply_snapshots, build_history, change_counts
 from tillhouse.plans.branches import staged_branches
-from tillhouse.plans.customers import snapshots_after_each_load, snapshots_of_extracts, staged_customers
+from tillhouse.plans.customers import (
+    TRACKED_COLUMNS,
+    snapshots_after_each_load,
+    snapshots_of_extracts,
+    staged_customers,
+)
 from tillhouse.plans.identity import customer_groups
-from tillhouse.plans.transactions import current_transactions, staged_transactions
+from tillhouse.plans.lookups import record_at_time_of_sale, version_at_time_of_sale
+from tillhouse.plans.transactions import staged_transactions
 from tillhouse.queries.defaults import TODAY
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -46,40 +47,27 @@ def snapshot_customer_history(spark: SparkSession, data_dir: str, output_dir: st
 
 def snapshot_with_hard_deletes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the full customer extracts to a stored history, closing who vanishes and reopening who returns."""
-    history = Warehouse(spark, output_dir).extra("snapshots", "snap_customer_extracts")
+    history = Warehouse(spark, output_dir).table_in("snapshots", "snap_customer_extracts")
     apply_snapshots(history, snapshots_of_extracts(Inputs(spark, data_dir).read("customer_extracts")))
     return history.read()
 
 
-def _sales(raw: DataFrame) -> DataFrame:
-    return current_transactions(raw, "transaction_date").select("transaction_id", "customer_id", "transaction_ts")
+def summarize_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customer versions each tracked attribute is behind, to judge which are worth their history."""
+    history = build_history(snapshots_after_each_load(Inputs(spark, data_dir).read("raw_customers")))
+    return change_counts(history, "customer_id", TRACKED_COLUMNS)
 
 
 def asof_customer_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the customer record that had been loaded last at the time of the sale."""
-    raw = Inputs(spark, data_dir).read_raw()
-    records = keep_latest(raw.customers, ["customer_id", "ingestion_ts"], order_by=[]).select(
-        "customer_id", F.col("ingestion_ts").alias("record_loaded_at"), "customer_segment", "income_band", "kyc_status"
-    )
-    return asof_join(
-        _sales(raw.transactions),
-        materialize(records),
-        "customer_id",
-        left_time="transaction_ts",
-        right_time="record_loaded_at",
-        key_sample=raw.transactions,
-    )
+    return record_at_time_of_sale(Inputs(spark, data_dir).read_raw(), ["customer_segment", "income_band", "kyc_status"])
 
 
 def lookup_history_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the customer version valid at its time, or why there is none: deleted then, or unknown."""
     inputs = Inputs(spark, data_dir)
-    raw = inputs.read("raw_transactions")
-    history = backdate_first_version(build_history(snapshots_of_extracts(inputs.read("customer_extracts"))), "customer_id")
-    versions = materialize(history.select("customer_id", "valid_from", "valid_to", "kyc_status"))
-    found = point_in_time_join(_sales(raw), versions, "customer_id", "transaction_ts", key_sample=raw)
-    outcome = F.when(F.col("valid_from").isNotNull(), "matched").when(F.col("in_gap"), "deleted").otherwise("unknown")
-    return found.select("transaction_id", "customer_id", outcome.alias("outcome"), "valid_from", "kyc_status")
+    history = build_history(snapshots_of_extracts(inputs.read("customer_extracts")))
+    return version_at_time_of_sale(inputs.read("raw_transactions"), history, ["kyc_status"])
 
 
 def link_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:

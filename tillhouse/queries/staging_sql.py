@@ -27,6 +27,21 @@ STAGED_BRANCHES = f"SELECT * FROM {sql.typed_branches('raw_branches')}"
 
 CUSTOMER_HISTORY = f"SELECT * FROM {sql.customer_history()}"
 
+CUSTOMER_CHANGES = f"""
+WITH cells AS (
+    FROM (SELECT customer_id, valid_from, COLUMNS({sql.TRACKED_VALUES.split(", ")})::VARCHAR FROM ({CUSTOMER_HISTORY}))
+    UNPIVOT INCLUDE NULLS (content FOR column_name IN ({sql.TRACKED_VALUES}))
+), changed AS (
+    SELECT *, list(content) OVER (PARTITION BY customer_id, column_name ORDER BY valid_from) AS so_far
+    FROM cells QUALIFY len(so_far) > 1 AND content IS DISTINCT FROM so_far[-2]
+)
+SELECT column_name, count(so_far) AS changes, count(*) FILTER (together = 1) AS sole_changes,
+    count(*) FILTER (len(so_far) > 2 AND content IS NOT DISTINCT FROM so_far[-3]) AS reversals
+FROM (SELECT unnest(string_split('{sql.TRACKED_VALUES}', ', ')) AS column_name)
+LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY customer_id, valid_from) AS together FROM changed) USING (column_name)
+GROUP BY column_name
+"""
+
 # Every customer gets a state at every extract, in which being absent is a state like any other.
 HISTORY_OF_EXTRACTS = f"""
 WITH grid AS (

@@ -13,7 +13,7 @@ from tillhouse.entities import CUSTOMERS, TRANSACTIONS
 from tillhouse.plans.customers import TRACKED_COLUMNS
 from tillhouse.plans.transactions import KEY
 from tillhouse.queries.defaults import TODAY
-from tillhouse.queries.ingestion import open_landing
+from tillhouse.queries.workspace import open_landing
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.warehouse import BY_REJECTION_DAY, BY_TRANSACTION_DAY, BY_UPDATE_DAY, Warehouse
 from tillhouse.streaming import transactions
@@ -46,7 +46,7 @@ def stream_fact_upsert(
 def stream_quarantine_mirror(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge raw transactions as they arrive, and keep the latest rejected version of each."""
     warehouse = Warehouse(spark, output_dir)
-    quarantine = warehouse.extra("quarantine", "live_rejections", BY_REJECTION_DAY)
+    quarantine = warehouse.table_in("quarantine", "live_rejections", BY_REJECTION_DAY)
     raw = Inputs(spark, data_dir).stream("raw_transactions")
     transactions.start_quarantine_mirror(raw, quarantine, warehouse.progress_folder(quarantine.name)).awaitTermination()
     return quarantine.read().select(KEY, "customer_id", "branch_id", "amount", "updated_at", "dq_reason", "rejected_at")
@@ -55,8 +55,8 @@ def stream_quarantine_mirror(spark: SparkSession, data_dir: str, output_dir: str
 def stream_customer_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the type 2 customer history current as customer loads arrive, and return its tracked columns."""
     warehouse = Warehouse(spark, output_dir)
-    records = warehouse.extra("staging", "customer_records")
-    history = warehouse.extra("snapshots", "live_customers")
+    records = warehouse.table_in("staging", "customer_records")
+    history = warehouse.table_in("snapshots", "live_customers")
     raw = Inputs(spark, data_dir).stream("raw_customers")
     start_customer_history(raw, records, history, warehouse.progress_folder(history.name)).awaitTermination()
     return history.read().select(CUSTOMERS.key, "valid_from", "valid_to", *TRACKED_COLUMNS)
@@ -65,7 +65,7 @@ def stream_customer_history(spark: SparkSession, data_dir: str, output_dir: str
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass each version of a transaction on once, however often and however late the source repeats it."""
     warehouse = Warehouse(spark, output_dir)
-    versions = warehouse.extra("staging", "transaction_versions", BY_UPDATE_DAY)
+    versions = warehouse.table_in("staging", "transaction_versions", BY_UPDATE_DAY)
     raw = Inputs(spark, data_dir).stream("raw_transactions")
     transactions.start_resend_filter(raw, versions, warehouse.progress_folder(versions.name)).awaitTermination()
     return versions.read().select(KEY, "updated_at", "amount", "source_file")
@@ -74,7 +74,7 @@ def stream_drop_resent_rows(spark: SparkSession, data_dir: str, output_dir: str
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily totals per currency right while later versions change a sale's amount, status or day."""
     warehouse = Warehouse(spark, output_dir)
-    current = warehouse.extra("staging", "live_sales", BY_TRANSACTION_DAY)
+    current = warehouse.table_in("staging", "live_sales", BY_TRANSACTION_DAY)
     totals = warehouse.mart("daily_revenue")
     raw = Inputs(spark, data_dir).stream("raw_transactions")
     transactions.start_daily_totals(raw, current, totals, warehouse.progress_folder(totals.name)).awaitTermination()

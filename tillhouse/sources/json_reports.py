@@ -22,11 +22,16 @@ def write_json_rows(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).options(**_OPTIONS).json(path)
 
 
-def write_build_report(spark: SparkSession, folder: str, report: Mapping[str, object]) -> None:
-    """Add the report of one attempt of the build to ``folder``. Run ids count up, so a retry outranks its failure."""
+def write_build_report(spark: SparkSession, folder: str, now: datetime, statuses: Mapping[str, str]) -> None:
+    """Add the status of each model and test of one build to ``folder``. Run ids count up, so a retry ranks last."""
+    report = {
+        "written_at": now.isoformat(),
+        "results": [{"unique_id": name, "status": status} for name, status in statuses.items()],
+    }
     fs = FileSystem(spark, folder)
-    last = max((int(name[4:-5]) for name in fs.names_in(folder) if re.fullmatch(r"run-\d+\.json", name)), default=0)
-    fs.publish_line(f"{folder}/run-{last + 1:08d}.json", json.dumps(report))
+    earlier = (re.fullmatch(r"run-(\d+)\.json", name) for name in fs.names_in(folder))
+    number = max((int(match[1]) for match in earlier if match), default=0) + 1
+    fs.publish_line(f"{folder}/run-{number:08d}.json", json.dumps(report))
 
 
 def read_build_reports(spark: SparkSession, folder: str) -> DataFrame:

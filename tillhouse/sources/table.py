@@ -4,7 +4,7 @@ Plain Parquet has no atomic overwrite. So every write goes to a new folder, and
 folders that make up the table. Readers see only published versions, a stopped write leaves the earlier version as it
 was, and a DataFrame keeps reading the version it was made from::
 
-    TABLE/data/write=w-1f3a.../transaction_day=2026-06-01/part-....parquet
+    TABLE/data/table_write=w-1f3a.../transaction_day=2026-06-01/part-....parquet
     TABLE/versions/0000000002.json
 
 A table has one writer at a time.
@@ -25,9 +25,10 @@ from pyspark.sql.types import StructType
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.literals import literal_frame
 
+# None stands for the rows without a day, which in an unpartitioned table are all of them.
 Day = date | None
 
-_WRITE_COLUMN = "write"
+_WRITE_COLUMN = "table_write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -50,18 +51,23 @@ class Version:
     adopted: str | None = None
     notes: dict = field(default_factory=dict)
 
+    def with_columns(self, incoming: StructType) -> Version:
+        """Schemas only grow: new columns are added, absent ones stay, and a change of type is refused."""
+        stored = StructType.fromJson(self.schema)
+        for column in incoming:
+            if column.name not in stored.names:
+                stored.add(column)
+            elif column.simpleString() != stored[column.name].simpleString():
+                raise TypeError(f"cannot store {column.simpleString()} in {stored[column.name].simpleString()}")
+        return replace(self, schema=stored.toNullable().jsonValue())
 
-def _day_of(folder: str) -> Day:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+    def without_days(self, days: Collection[Day]) -> Version:
+        return replace(self, folders=[folder for folder in self.folders if _day_of(folder) not in days])
 
 
-def _with_new_columns(stored: StructType, incoming: StructType) -> StructType:
-    """Schemas only grow: new columns are added, absent ones stay, and a change of type is refused."""
-    for column in incoming:
-        if column.name in stored.names and column.simpleString() != stored[column.name].simpleString():
-            raise TypeError(f"cannot store {column.simpleString()} in {stored[column.name].simpleString()}")
-    return StructType([*stored, *(column for column in incoming if column.name not in stored.names)]).toNullable()
+def _day_of(folder: str) -> Day:
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", _NULL_PARTITION) else date.fromisoformat(value)
 
 
 class Table:
@@ -72,65 +78,65 @@ class Table:
         self.path = path
         self.partitioning = partitioning
         self._fs = FileSystem(spark, path)
+        self._last_read: dict[int, DataFrame] = {}
 
     @property
     def name(self) -> str:
         return posixpath.basename(self.path)
 
+    @property
+    def day(self) -> Column:
+        """The day of a stored row."""
+        return F.col(self.partitioning.column) if self.partitioning else F.lit(None).cast("date")
+
+    def with_day(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the partition column that they would be stored under."""
+        layout = self.partitioning
+        return rows.withColumn(layout.column, F.to_date(layout.day_of)) if layout else rows
+
+    def on_days(self, days: Collection[Day]) -> Column:
+        """Whether a stored row is on one of ``days``. As a filter, it keeps the other partitions from being read."""
+        return F.when(self.day.isNull(), None in days).otherwise(self.day.isin([day for day in days if day]))
+
     def exists(self) -> bool:
         return self._fs.exists(self._version_file(1))
 
     def version(self, number: int | None = None) -> Version:
         """The given version, or the latest."""
-        if number is None:
-            number = len(self._fs.names_in(f"{self.path}/versions"))
+        number = self._latest_number() if number is None else number
         return Version(**json.loads(self._fs.first_line(self._version_file(number)))) if number else Version()
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The table, or only some of its days. Columns that an older write lacked are null in its rows."""
-        version = self.version()
-        if not version.number:
-            raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        paths = [f"{self.path}/data/{f}" for f in version.folders if days is None or _day_of(f) in days]
-        if paths:
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-            rows = reader.parquet(*paths).drop(_WRITE_COLUMN)
-        else:
-            rows = literal_frame(self.spark, [], schema)
-        return rows.unionByName(self.spark.read.schema(schema).parquet(version.adopted)) if version.adopted else rows
-
     def days(self) -> set[Day]:
-        """The days that hold rows. None is the partition of rows without a day."""
+        """The days that hold rows."""
         return {_day_of(folder) for folder in self.version().folders}
 
     def days_changed_since(self, number: int) -> set[Day]:
         """The days that were added, rewritten or dropped after version ``number``."""
         return {_day_of(folder) for folder in set(self.version().folders) ^ set(self.version(number).folders)}
 
-    def with_day(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the partition column that they would be stored under."""
-        layout = self.partitioning
-        return rows.withColumn(layout.column, F.to_date(layout.day_of)) if layout else rows
-
-    def on_days(self, days: Collection[Day]) -> Column:
-        """A filter on the partition column that keeps ``days``, for a frame that was already read."""
-        day = F.col(self.partitioning.column)
-        listed = day.isin([known for known in days if known])
-        return listed | day.isNull() if None in days else listed
+    def read(self) -> DataFrame:
+        """The latest version, whose files are listed only once. Columns that an older write lacked are null in it."""
+        number = self._latest_number()
+        if not number:
+            raise FileNotFoundError(f"no table at {self.path}")
+        if number not in self._last_read:
+            self._last_read = {number: self._scan(self.version(number))}
+        return self._last_read[number]
 
-    def create(self, schema: StructType) -> None:
-        """Start the table without rows."""
-        self._publish(Version(1, schema.jsonValue()))
+    def ensure_columns(self, schema: StructType) -> None:
+        """Add the columns that the table lacks, or start it without rows."""
+        version = self.version()
+        if not set(schema.names) <= set(StructType.fromJson(version.schema).names):
+            self._publish_after(version.with_columns(schema))
 
     def adopt(self, location: str) -> None:
-        """Start the table from existing Parquet data, which is neither copied nor ever changed."""
+        """Start an append-only table from existing Parquet data, which is neither copied nor ever changed."""
         schema = self.spark.read.option("mergeSchema", True).parquet(location).schema
-        self._publish(Version(1, schema.jsonValue(), adopted=location))
+        self._publish_after(Version(adopted=location).with_columns(schema))
 
     def replace(self, rows: DataFrame, **notes: object) -> None:
         """Make ``rows`` the whole table. ``notes`` are published with them, in the same step."""
-        self._commit(Version(self.version().number, notes=notes), rows)
+        self._commit(Version(self._latest_number(), notes=notes), rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if need be."""
@@ -138,30 +144,31 @@ class Table:
 
     def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Swap the content of ``days`` for ``rows``. Days left empty go; the files of other days are not touched."""
-        self._commit(self._without(days), rows)
+        self._commit(self.version().without_days(days), rows)
 
     def drop_days(self, days: Collection[Day]) -> None:
         """Take whole days out of the table, without reading or writing a row."""
-        kept = self._without(days)
-        self._publish(replace(kept, number=kept.number + 1))
+        self._publish_after(self.version().without_days(days))
 
     def retired_folders(self) -> list[str]:
         """Folders that the latest version does not use, for the storage's own clean-up to reclaim."""
         data = f"{self.path}/data"
-        found = self._fs.names_in(data)
-        if self.partitioning:
-            found = [f"{write}/{day}" for write in found for day in self._fs.names_in(f"{data}/{write}")]
-        return [f"{data}/{folder}" for folder in sorted(set(found) - set(self.version().folders))]
+        found = {folder for write in self._fs.names_in(data) for folder in self._folders_of(write)}
+        return [f"{data}/{folder}" for folder in sorted(found - set(self.version().folders))]
 
-    def _without(self, days: Collection[Day]) -> Version:
-        version = self.version()
-        return replace(version, folders=[folder for folder in version.folders if _day_of(folder) not in days])
+    def _scan(self, version: Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if version.folders:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+            rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in version.folders)).drop(_WRITE_COLUMN)
+        else:
+            rows = literal_frame(self.spark, [], schema)
+        return rows.unionByName(self.spark.read.schema(schema).parquet(version.adopted)) if version.adopted else rows
 
     def _commit(self, kept: Version, rows: DataFrame) -> None:
         rows = self.with_day(rows)
-        schema = _with_new_columns(StructType.fromJson(kept.schema), rows.schema)
-        folders = kept.folders + self._write(rows)
-        self._publish(replace(kept, number=kept.number + 1, schema=schema.jsonValue(), folders=folders))
+        widened = kept.with_columns(rows.schema)
+        self._publish_after(replace(widened, folders=kept.folders + self._write(rows)))
 
     def _write(self, rows: DataFrame) -> list[str]:
         layout = self.partitioning
@@ -176,11 +183,27 @@ class Table:
         except BaseException:
             target.discard()
             raise
-        write = posixpath.basename(target.path)
-        return [f"{write}/{day}" for day in self._fs.names_in(target.path)] if layout else [write]
-
-    def _publish(self, version: Version) -> None:
-        self._fs.publish_line(self._version_file(version.number), json.dumps(asdict(version)))
+        return self._folders_of(posixpath.basename(target.path))
+
+    def _folders_of(self, write: str) -> list[str]:
+        if not self.partitioning:
+            return [write]
+        return [f"{write}/{day}" for day in self._fs.names_in(f"{self.path}/data/{write}")]
+
+    def _publish_after(self, changed: Version) -> None:
+        """Publish a changed copy of a version as its successor."""
+        successor = replace(changed, number=changed.number + 1)
+        self._fs.publish_line(self._version_file(successor.number), json.dumps(asdict(successor)))
+
+    def _latest_number(self) -> int:
+        """Versions count up without gaps, so a few probes find the last one however many a stream has left."""
+        number, step = 0, 1
+        while step:
+            if self._fs.exists(self._version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"

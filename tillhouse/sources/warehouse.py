@@ -14,12 +14,10 @@ BY_TRANSACTION_DAY = DayPartitioning("transaction_day", day_of="transaction_ts")
 BY_UPDATE_DAY = DayPartitioning("updated_day", day_of="updated_at")
 BY_REJECTION_DAY = DayPartitioning("rejected_day", day_of="rejected_at")
 
-# The layer of each table that the daily build makes, in dependency order.
+# The layer of each table that the daily load and build store.
 LAYERS = {
+    **{entity.raw_table: "raw" for entity in ENTITIES},
     "exchange_rates": "seeds",
-    "stg_transactions": "staging",
-    "stg_customers": "staging",
-    "stg_branches": "staging",
     "snap_customers": "snapshots",
     "dim_customer": "marts",
     "dim_branch": "marts",
@@ -37,29 +35,32 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = configure(spark)
         self.root = root.rstrip("/") if root else scratch_folder(spark).path
-
-    def raw(self, entity: Entity) -> Table:
-        return Table(self.spark, f"{self.root}/raw/{entity.raw_table}")
-
-    def read_raw(self) -> RawTables:
-        return RawTables(*(self.raw(entity).read() for entity in ENTITIES))
+        self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
-        """One of the tables of the daily build."""
-        return Table(self.spark, f"{self.root}/{LAYERS[name]}/{name}", _PARTITIONING.get(name))
+        """One of the tables of the daily load and build."""
+        if name not in self._tables:
+            self._tables[name] = self.table_in(LAYERS[name], name, _PARTITIONING.get(name))
+        return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def extra(self, layer: str, name: str, partitioning: DayPartitioning | None = None) -> Table:
-        """A table that is not part of the daily build."""
+    def raw(self, entity: Entity) -> Table:
+        return self.table(entity.raw_table)
+
+    def read_raw(self) -> RawTables:
+        return RawTables(*(self.raw(entity).read() for entity in ENTITIES))
+
+    def table_in(self, layer: str, name: str, partitioning: DayPartitioning | None = None) -> Table:
+        """Any table, such as the target of a stream."""
         return Table(self.spark, f"{self.root}/{layer}/{name}", partitioning)
 
     def mart(self, name: str, partitioning: DayPartitioning | None = None) -> Table:
-        return self.extra("marts", name, partitioning)
+        return self.table_in("marts", name, partitioning)
 
     def report(self, name: str) -> Table:
-        return self.extra("reports", name)
+        return self.table_in("reports", name)
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report in place of its last edition, and return it as stored."""

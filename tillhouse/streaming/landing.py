@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import TRANSACTIONS
 from tillhouse.jobs.load import came_from, load_files, log_outcomes
-from tillhouse.operators.merge import upsert
-from tillhouse.plans.transactions import KEY, ingestion_day
+from tillhouse.plans.transactions import ingestion_day, is_rejected, storable, top_versions, transaction_versions, typed
 from tillhouse.sources.inputs import ANY_FILE_AGE
 from tillhouse.sources.landing import LandingArea, LandingFile
+from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sink import start_batches
-from tillhouse.streaming.transactions import flagged_versions
+from tillhouse.streaming.transactions import merge_versions
 
 PARTS_PER_BATCH = 10_000
 
@@ -31,22 +31,29 @@ def start_landing_to_fact(
     A CSV stream has one schema, whereas these files each have their own header. So the stream only watches for paths,
     and the batch loader reads the files. One that fails goes to the load log and does not stop the stream.
     """
-    landing = LandingArea(warehouse.spark, landing_folder)
+    spark = warehouse.spark
+    landing = LandingArea(spark, landing_folder)
     raw = warehouse.raw(TRANSACTIONS)
+    no_rows, _ = storable(_flagged(literal_frame(spark, [], TRANSACTIONS.raw_schema)))
+    fact.ensure_columns(fact.with_day(no_rows).schema)
 
     def carry(batch: DataFrame, work_folder: str) -> None:
         files = sorted({LandingFile.at(row.path) for row in batch.collect()} - {None})
         outcomes = load_files(landing, files, TRANSACTIONS, raw)
         log_outcomes(warehouse, outcomes)
         # A replayed batch finds its files in raw already, and still has to merge them.
-        rows = raw.read().where(came_from(outcomes, "loaded", "skipped"))
-        upsert(fact, flagged_versions(rows, ingestion_day(), "source_file"), KEY, "version", work_folder)
+        merge_versions(fact, _flagged(raw.read().where(came_from(outcomes, "loaded", "skipped"))), work_folder)
 
     paths = (
-        warehouse.spark.readStream.format("binaryFile")
+        spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(recursiveFileLookup=True, maxFilesPerTrigger=parts_per_batch, **ANY_FILE_AGE)
         .load(f"{landing.folder}/[0-9]*/*/*/{TRANSACTIONS.name}.csv")
         .select("path")
     )
-    return start_batches(paths, carry, warehouse.progress_folder(f"landing_to_{fact.name}"), every)
+    return start_batches(paths, carry, warehouse.progress_folder(fact.name), every)
+
+
+def _flagged(raw: DataFrame) -> DataFrame:
+    best = typed(top_versions(transaction_versions(raw, "source_file")))
+    return best.withColumn("is_quarantined", is_rejected(ingestion_day()))

@@ -1,26 +1,33 @@
-"""Streams over raw transactions, which may arrive late, repeated and in any order."""
+"""Streams over raw transactions, which may arrive late, repeated and in any order.
+
+Columns are picked and rows filtered on the stream itself. Spark cannot push either from a batch into the file scan.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.times import parse_timestamp
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.merge import insert_unseen, refresh_rollup, upsert
 from tillhouse.plans.monitors import hourly_reject_rate
 from tillhouse.plans.revenue import daily_currency_totals
 from tillhouse.plans.transactions import (
-    JUDGED_COLUMNS,
     KEY,
     convert_to_idr,
     is_rejected,
-    top_rejected_versions,
+    storable,
+    top_rejections,
     top_versions,
     transaction_versions,
     typed,
+    versions_rejected_on_arrival,
 )
+from tillhouse.session import changed_settings
 from tillhouse.sources.table import Table
 from tillhouse.streaming.sink import start_batches
 
@@ -28,21 +35,22 @@ from tillhouse.streaming.sink import start_batches
 _HOURLY_STATE_PARTITIONS = 4
 
 
-def flagged_versions(raw: DataFrame, today: date | Column, *columns: str) -> DataFrame:
-    """The best version of each transaction, typed and flagged, with the ``version`` that ranks it against others."""
-    best = typed(top_versions(transaction_versions(raw, *JUDGED_COLUMNS, *columns)))
-    return best.withColumn("is_quarantined", is_rejected(today))
+def merge_versions(table: Table, rows: DataFrame, work_folder: str) -> None:
+    """Merge typed ``rows`` that still have their version. A lower version never overwrites a higher one."""
+    stored, rank = storable(rows)
+    upsert(table, stored, KEY, only_if_greater=rank, work_folder=work_folder)
 
 
 def start_fact_upserts(
     raw: DataFrame, rates: DataFrame, today: date | Column, fact: Table, progress_folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one converted, flagged row per transaction in ``fact``. A lower version never overwrites a higher one."""
+    """Keep the current version of each transaction in ``fact``, converted and flagged."""
 
-    def merge(batch: DataFrame, work_folder: str) -> None:
-        upsert(fact, convert_to_idr(flagged_versions(batch, today, "currency"), rates), KEY, "version", work_folder)
+    def merge(versions: DataFrame, work_folder: str) -> None:
+        flagged = typed(top_versions(versions)).withColumn("is_quarantined", is_rejected(today))
+        merge_versions(fact, convert_to_idr(flagged, rates), work_folder)
 
-    return start_batches(raw, merge, progress_folder, every)
+    return start_batches(transaction_versions(raw, "currency"), merge, progress_folder, every)
 
 
 def start_quarantine_mirror(
@@ -50,10 +58,10 @@ def start_quarantine_mirror(
 ) -> StreamingQuery:
     """Keep each transaction's best rejected version in ``quarantine``. Rows are judged on the day they arrive."""
 
-    def merge(batch: DataFrame, work_folder: str) -> None:
-        upsert(quarantine, top_rejected_versions(batch), KEY, "version", work_folder)
+    def merge(rejected: DataFrame, work_folder: str) -> None:
+        merge_versions(quarantine, top_rejections(rejected), work_folder)
 
-    return start_batches(raw, merge, progress_folder, every)
+    return start_batches(versions_rejected_on_arrival(raw), merge, progress_folder, every)
 
 
 def start_resend_filter(
@@ -62,11 +70,11 @@ def start_resend_filter(
     """Append each pair of transaction and update time to ``versions`` once, however often the source sends it."""
     identity = [KEY, "updated_at"]
 
-    def append(batch: DataFrame, work_folder: str) -> None:
-        copies = typed(transaction_versions(batch, "source_file")).select(*identity, "amount", "source_file")
+    def append(copies: DataFrame, work_folder: str) -> None:
         insert_unseen(versions, keep_latest(copies, identity, ["source_file"]), identity, work_folder)
 
-    return start_batches(raw, append, progress_folder, every)
+    updated_at = parse_timestamp(F.col("updated_at")).alias("updated_at")
+    return start_batches(raw.select(KEY, updated_at, "amount", "source_file"), append, progress_folder, every)
 
 
 def start_daily_totals(
@@ -78,12 +86,11 @@ def start_daily_totals(
     rewrote there are computed afresh, which withdraws a superseded share without any bookkeeping.
     """
 
-    def merge(batch: DataFrame, work_folder: str) -> None:
-        best = typed(top_versions(transaction_versions(batch, "currency")))
-        upsert(current, best.select(KEY, "transaction_ts", "version"), KEY, "version", work_folder)
-        refresh_rollup(current, totals, lambda rows: daily_currency_totals(typed(rows)))
+    def merge(versions: DataFrame, work_folder: str) -> None:
+        merge_versions(current, typed(top_versions(versions)), work_folder)
+        refresh_rollup(current, totals, daily_currency_totals)
 
-    return start_batches(raw, merge, progress_folder, every)
+    return start_batches(transaction_versions(raw, "currency"), merge, progress_folder, every)
 
 
 def start_hourly_reject_rate(
@@ -98,10 +105,5 @@ def start_hourly_reject_rate(
         upsert(hours, changed_hours, "hour_start", work_folder=work_folder)
 
     # A stream takes its number of state partitions from this setting when it starts, and keeps it.
-    settings = raw.sparkSession.conf
-    partitions = settings.get("spark.sql.shuffle.partitions")
-    settings.set("spark.sql.shuffle.partitions", _HOURLY_STATE_PARTITIONS)
-    try:
+    with changed_settings(raw.sparkSession, {"spark.sql.shuffle.partitions": _HOURLY_STATE_PARTITIONS}):
         return start_batches(hourly_reject_rate(raw), merge, progress_folder, every, output_mode="update")
-    finally:
-        settings.set("spark.sql.shuffle.partitions", partitions)
