@@ -37,6 +37,11 @@ def from_micros(micros: int | None) -> datetime | None:
     return None if micros is None else utc(1970, 1, 1) + timedelta(microseconds=micros)
 
 
+def day_literal(day: date) -> Column:
+    """Any date as a column. ``lit`` fails on years before 1000, which a source's placeholder dates often have."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def parse_timestamp(text: Column) -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss``. Other forms and impossible times are null."""
     return F.when(text.rlike(_TIMESTAMP_FORM), text.try_cast("timestamp"))

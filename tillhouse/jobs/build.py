@@ -155,7 +155,7 @@ class Build:
         with self._building("transactions_rejected") as table:
             if staged is None:
                 arrivals = updated_since(self.raw.transactions, self._start(table))
-                staged = judged_transactions(arrivals, self.today, "source_file")
+                staged = judged_transactions(arrivals, self.today, through="source_file")
             self._merge(table, star.quarantine_rows(self._within_lookback(table, staged), self.now))
 
     def tests(self, staged: DataFrame | None = None) -> DataFrame:
@@ -182,7 +182,8 @@ class Build:
     def _stage_increment(self, work_folder: str | None) -> DataFrame:
         """Stage, once, whatever either the fact or the quarantine will take."""
         with self._recording("stg_transactions", "stg_customers", "stg_branches"):
-            starts = [self._start(self.warehouse.table(name)) for name in ("fact_transactions", "transactions_rejected")]
+            targets = map(self.warehouse.table, ("fact_transactions", "transactions_rejected"))
+            starts = [self._start(table) for table in targets]
             arrivals = updated_since(self.raw.transactions, min(starts) if all(starts) else None)
             return materialize(staged_transactions(arrivals, self.rates, self.today), work_folder)
 

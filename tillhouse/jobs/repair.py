@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import TRANSACTIONS
 from tillhouse.functions.keys import or_unknown
+from tillhouse.functions.times import day_literal
 from tillhouse.jobs.build import Build
 from tillhouse.jobs.load import FileOutcome, came_from, load_landing
+from tillhouse.operators.dedup import prefilter_by_key
 from tillhouse.operators.merge import distinct_days, upsert
 from tillhouse.plans.reconciliation import mart_gaps
 from tillhouse.plans.star import fact_rows, quarantine_rows, rate_dimension, rate_key
@@ -39,13 +42,13 @@ def backfill_table(
     outcomes = load_landing(warehouse, landing_folder, first, last, entities=[TRANSACTIONS])
     raw = warehouse.raw(TRANSACTIONS).read()
     named = materialize(_ids_named_in(raw, outcomes))
-    log = upsert(target, _only(named, to_target_rows(raw)), KEY)
+    log = upsert(target, _current_rows_of(named, raw, to_target_rows), KEY)
     action = (
         F.when(F.col("action") == "inserted", "inserted")
         .when(came_from(outcomes, "loaded"), "updated")
         .otherwise("unchanged")
     )
-    delivered = _only(named.where("is_newly_loaded"), log.select(KEY, "action"))
+    delivered = log.select(KEY, "action").join(named.where("is_newly_loaded"), KEY, "left_semi")
     return target.read().join(materialize(delivered), KEY).withColumn("action", action)
 
 
@@ -67,8 +70,8 @@ def restate_amounts(fact: Table, rates: DataFrame, since: date = date.min) -> Da
 
     Days before ``since`` are not read, and only days on which a row changes are rewritten.
     """
-    stored = fact.read()
-    before = stored.where(fact.day >= since).selectExpr("*", "amount_idr AS old_amount_idr", "rate_sk AS old_rate_sk")
+    stored = fact.read().where(fact.day >= day_literal(since))
+    before = stored.selectExpr("*", "amount_idr AS old_amount_idr", "rate_sk AS old_rate_sk")
     restated = convert_to_idr(before, rates, "amount_original", fact.partitioning.column).withColumn(
         "rate_sk", or_unknown(rate_key(F.col("currency"), F.col("rate_date")))
     )
@@ -105,20 +108,16 @@ def _ids_named_in(raw: DataFrame, outcomes: Sequence[FileOutcome]) -> DataFrame:
     return in_range.groupBy(KEY).agg(F.bool_or(came_from(outcomes, "loaded")).alias("is_newly_loaded"))
 
 
-def _only(ids: DataFrame, current: DataFrame) -> DataFrame:
-    """The deduplicated rows with one of the stored ``ids``.
-
-    If the ids are few enough to broadcast, Spark moves this filter ahead of the deduplication. If not, it stays behind
-    it, where an id with very many raw rows has become one.
-    """
-    return current.join(ids, KEY, "left_semi")
+def _current_rows_of(ids: DataFrame, raw: DataFrame, to_current_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The exact join comes after the deduplication, where an id with very many raw rows has become one."""
+    return to_current_rows(prefilter_by_key(raw, ids, KEY)).join(ids, KEY, "left_semi")
 
 
 def _rebuild(build: Build, ids: DataFrame) -> DataFrame:
     """Stage the given transactions afresh from raw, and merge them into the quarantine and the fact."""
     build.dimensions()
-    everything = staged_transactions(build.raw.transactions, build.rates, build.today)
-    staged = materialize(_only(materialize(ids.select(KEY)), everything))
+    stage = partial(staged_transactions, rates=build.rates, today=build.today)
+    staged = materialize(_current_rows_of(materialize(ids.select(KEY)), build.raw.transactions, stage))
     upsert(build.warehouse.table("transactions_rejected"), quarantine_rows(staged, build.now), KEY)
     rows = fact_rows(staged, build.stored_dimensions(), build.now)
     return upsert(build.warehouse.table("fact_transactions"), rows, KEY)

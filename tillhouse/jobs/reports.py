@@ -117,3 +117,6 @@ class Reports:
     @property
     def _quarantine(self) -> DataFrame:
         return self._warehouse.read("transactions_rejected")
+
+
+REPORTS = {name: report for name, report in vars(Reports).items() if not name.startswith("_")}

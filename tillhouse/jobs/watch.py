@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import TRANSACTIONS
 from tillhouse.operators.check_times import CheckTimes
 from tillhouse.plans import freshness, monitors
+from tillhouse.plans.transactions import current_transactions
 from tillhouse.session import in_parallel
 from tillhouse.sources.json_reports import read_build_reports, write_json_rows
 from tillhouse.sources.literals import literal_frame
@@ -87,5 +87,5 @@ def refresh_dashboard(
 
 def dashboard_of_warehouse(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Refresh the dashboard from the tables of the last build."""
-    built = map(warehouse.read, ("stg_transactions", "fact_transactions", "transactions_rejected"))
-    return refresh_dashboard(warehouse, warehouse.raw(TRANSACTIONS).read(), *built, now)
+    raw, fact, quarantine = map(warehouse.read, ("raw_transactions", "fact_transactions", "transactions_rejected"))
+    return refresh_dashboard(warehouse, raw, current_transactions(raw), fact, quarantine, now)

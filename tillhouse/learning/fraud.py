@@ -1,7 +1,7 @@
 """A fraud score, learned from the source's own flag with logistic regression.
 
-Every feature is a category, so the training rows collapse to one weighted row per combination before the optimizer sees
-them. Its passes then cost the same for a million transactions as for a trillion.
+Every feature is a category, so the training rows collapse to one weighted row per combination before they are fitted.
+The cost of the fit then follows the number of combinations, not of transactions.
 """
 
 from __future__ import annotations
@@ -9,20 +9,20 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize, scratch_folder
 
-# The raw columns that features and label are made from.
-MODEL_COLUMNS = ("transaction_date", "amount", "payment_method", "channel", "merchant_category", "currency", "fraud_flag")
+# The columns of a typed transaction that features and label are made from.
+MODEL_COLUMNS = ("transaction_ts", "amount", "payment_method", "channel", "merchant_category", "currency", "fraud_flag")
 
 # The model keeps a weight for this many of the most common traits. Rarer and unseen ones are neutral.
 _MAX_TRAITS = 512
 
-# The prior standard deviation of a trait's weight, in log-odds. It keeps rare traits from being fitted to noise.
+# Roughly the prior standard deviation of a trait's weight in log-odds. It keeps rare traits from fitting noise.
 _WEIGHT_SPREAD = 0.5
 
 
@@ -71,8 +71,10 @@ def train_fraud_model(transactions: DataFrame) -> FraudModel:
         if frauds in (0, rows):
             return FraudModel(math.log((frauds + 1) / (rows - frauds + 1)), {})
         encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS).fit(cells)
-        regression = LogisticRegression(
-            weightCol="count", regParam=1 / (rows * _WEIGHT_SPREAD**2), standardization=False, tol=1e-4
+        # With so few weights, reweighted least squares converges in a handful of passes where gradients need dozens.
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", regParam=1 / (frauds * _WEIGHT_SPREAD**2), tol=0.01
         )
         fitted = regression.fit(encoder.transform(cells))
-    return FraudModel(fitted.intercept, dict(zip(encoder.vocabulary, fitted.coefficients.toArray().tolist(), strict=True)))
+    weights = zip(encoder.vocabulary, fitted.coefficients.toArray().tolist(), strict=True)
+    return FraudModel(fitted.intercept, dict(weights))

@@ -55,8 +55,8 @@ def load_metrics(raw: DataFrame) -> DataFrame:
     values = {"volume": F.log(F.count("*"))} | {name: F.count_if(t) / F.count("*") for name, t in _traits().items()}
     metrics = (
         timed.groupBy(ingestion_day().alias("load_day"))
-        .agg(F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(values)), F.array(*values.values())).alias("m"))
-        .select("load_day", rows, F.explode("m").alias("metric", "value"))
+        .agg(F.count("*").alias("row_count"), *(value.alias(name) for name, value in values.items()))
+        .unpivot(["load_day", "row_count"], None, "metric", "value")
     )
     is_volume = F.col("metric") == "volume"
     peers = Window.partitionBy("metric", F.when(is_volume, F.dayofweek("load_day")))

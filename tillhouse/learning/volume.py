@@ -50,7 +50,9 @@ def _typical(same_weekday: np.ndarray, all_days: np.ndarray) -> float:
     return float(np.median(same_weekday if len(same_weekday) else all_days))
 
 
-def branch_volume_baseline(transactions: DataFrame, branches: DataFrame, training: Period, forecast: Period) -> DataFrame:
+def branch_volume_baseline(
+    transactions: DataFrame, branches: DataFrame, training: Period, forecast: Period
+) -> DataFrame:
     """Per branch and day of ``forecast``: its actual_rows, and the expected_rows learned from ``training`` alone."""
     day = F.col("day")
     known = branches.select("branch_id").distinct()
@@ -65,8 +67,7 @@ def branch_volume_baseline(transactions: DataFrame, branches: DataFrame, trainin
     expected = (
         known.join(learned.groupBy("branch_id").agg(F.sum("actual_rows").alias("sales")), "branch_id", "left")
         .select("branch_id", "sales", F.posexplode(F.lit(totals)).alias("offset", "total"))
-        .select("branch_id", F.date_add(F.lit(forecast.first), "offset").alias("day"), (share * F.col("total")).alias("e"))
-    )
-    return expected.join(counts.where(forecast.holds(day)), ["branch_id", "day"], "left").select(
-        "branch_id", "day", F.coalesce("actual_rows", F.lit(0)).alias("actual_rows"), F.col("e").alias("expected_rows")
+        .withColumns({"day": F.date_add(F.lit(forecast.first), "offset"), "expected_rows": share * F.col("total")})
     )
+    compared = expected.join(counts.where(forecast.holds(day)), ["branch_id", "day"], "left")
+    return compared.select("branch_id", "day", "actual_rows", "expected_rows").fillna(0, "actual_rows")

@@ -26,7 +26,7 @@ def asof_join(
     No left row is dropped or multiplied; without a match, or with a null key or time, the added columns are null.
     ``right`` must hold one row per key and time, share no column name with ``left`` but the key, and be cheap to read
     twice, because it is measured first. If it is small it is broadcast and ``left`` is not shuffled. Otherwise both
-    sides are sorted together once, with hot keys split. They are found in ``key_sample``, if ``left`` is costly to read.
+    sides are sorted together once, with hot keys split. They are found in ``key_sample``, or else in ``left``.
     """
     right = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
     if _fits_broadcast(right, key):

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The size of the key filter, and so the most rows that it ever broadcasts.
+_FILTER_SLOTS = 2**21
+
 
 def aggregate_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)`` for aggregates over text or structs, which Spark computes by sorting.
@@ -29,3 +32,14 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     others = [name for name in rows.columns if name not in (*keys, *order_by)]
     winners = aggregate_by_key(rows, keys, F.max(F.struct(*order_by, *others)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*rows.columns)
+
+
+def prefilter_by_key(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows of the keys in ``wanted``, and all rows of some other keys, without shuffling ``rows``.
+
+    Use it to deduplicate only a few keys of a large table, and join exactly afterwards. Keys are hashed into a fixed
+    number of slots, so the more are wanted the less is left out, but the broadcast never outgrows the slots.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(_FILTER_SLOTS))
+    taken = wanted.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")

@@ -67,7 +67,7 @@ def apply_snapshots(table: Table, snapshots: Snapshots) -> None:
 
 
 def change_counts(history: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Per tracked column: the versions in which it changed, those in which nothing else did, and those that undid it."""
+    """Per tracked column: the versions that changed it, those that changed nothing else, and those that undid it."""
     timeline = Window.partitionBy(key).orderBy("valid_from")
 
     def is_as_it_was(name: str, versions_ago: int) -> Column:
@@ -94,7 +94,8 @@ def _in_force_from(moment: datetime, snapshots: Snapshots) -> DataFrame:
     """Each key's state at ``moment``, as if first seen then, and its later states."""
     replaced_at = F.lead("seen_at").over(Window.partitionBy(snapshots.key).orderBy("seen_at"))
     states = snapshots.states.withColumn("is_outdated", (replaced_at <= moment).eqNullSafe(True))
-    return states.where("NOT is_outdated").drop("is_outdated").withColumn("seen_at", F.greatest("seen_at", F.lit(moment)))
+    in_force = states.where("NOT is_outdated").drop("is_outdated")
+    return in_force.withColumn("seen_at", F.greatest("seen_at", F.lit(moment)))
 
 
 def _versions(states: DataFrame, snapshots: Snapshots, extract_times: DataFrame | None) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from tillhouse.entities import CUSTOMERS, LOAD_COLUMNS
 from tillhouse.functions.times import parse_date, parse_timestamp
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.history import Snapshots
-from tillhouse.sources.literals import literal_frame
 
 KEY = CUSTOMERS.key
 
@@ -49,12 +46,6 @@ def snapshots_of_extracts(extracts: DataFrame) -> Snapshots:
     return Snapshots(_typed(best_record_per_load(timed, "seen_at")), KEY, TRACKED_COLUMNS, extract_times=timed)
 
 
-def snapshot_at(staged: DataFrame, now: datetime) -> Snapshots:
-    """The staged customers as one full snapshot, for a history that follows the clock of the runs, not the loads."""
-    states = staged.select(*CUSTOMERS.columns, F.lit(now).alias("seen_at"))
-    return Snapshots(states, KEY, TRACKED_COLUMNS, literal_frame(staged.sparkSession, [(now,)], "seen_at timestamp"))
-
-
 def _with_registration_day(records: DataFrame) -> DataFrame:
     return records.withColumn("registration_day", F.to_date(parse_timestamp(F.col("registration_date"))))
 

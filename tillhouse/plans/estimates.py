@@ -51,7 +51,7 @@ def delivery_delay_percentiles(raw: DataFrame, percents: tuple[int, ...] = (50,
 
 
 def hot_values(rows: DataFrame, columns: list[str], share: float) -> DataFrame:
-    """Per text column: every value that at least ``share`` of the rows hold, and none that less than half of that do."""
+    """Per text column: every value that at least ``share`` of the rows hold, and none with under half that share."""
     cut = 0.75 * share
     candidates = math.ceil(1 / cut) + 1
     tops = rows.agg(F.count("*").alias("rows"), *(frequent_values(F.col(c), candidates).alias(c) for c in columns))

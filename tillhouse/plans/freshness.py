@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ENTITIES, RawTables
 from tillhouse.functions.times import hours_between, parse_timestamp, whole_hours_between
 from tillhouse.operators.check_times import CheckTimes
-from tillhouse.operators.profiling import as_rows
 
 
 @dataclass(frozen=True)
@@ -26,7 +25,7 @@ class Thresholds:
     critical: float
 
 
-# The dashboard warns before the 24-hour service level is missed, the pager starts at it, and raw allows for a late load.
+# The dashboard warns before the 24-hour service level is missed, the pager starts at it, and raw may load late.
 DASHBOARD_HOURS = Thresholds(18, 24)
 ALERT_HOURS = Thresholds(24, 48)
 SOURCE_HOURS = Thresholds(26, 48)
@@ -184,7 +183,7 @@ def staleness_diagnosis(
 def slo_attainment(
     updates: DataFrame, job_runs: DataFrame, first: date, last: date, objectives: Objectives = DAILY_BUILD
 ) -> DataFrame:
-    """On how many of the days ``first`` through ``last`` the data was fresh, every run succeeded, and one ran on time."""
+    """On how many of the days ``first`` through ``last`` data was fresh, every run succeeded, and one was on time."""
     checks = CheckTimes(*(datetime.combine(day, objectives.freshness_judged_at, timezone.utc) for day in (first, last)))
     lag = hours_between(F.col("updated_at"), F.col("checked_at"))
     freshness_days = checks.running_max(updates).select((lag <= objectives.max_lag_hours).alias("freshness"))

@@ -117,7 +117,7 @@ def inner_join_fanout(raw: RawTables) -> DataFrame:
 
 
 def unknown_member_check(transactions: DataFrame, raw: RawTables) -> DataFrame:
-    """One row: look ``transactions`` up in both deduplicated masters, and compare the outcome with raw's distinct ids."""
+    """One row: look ``transactions`` up in both deduplicated masters, and compare with raw's distinct ids."""
 
     def resolve(rows: DataFrame, entity: Entity) -> DataFrame:
         members = raw.of(entity).select(F.col(entity.key).alias("member")).distinct()

@@ -22,7 +22,7 @@ _NEVER = 2**31 - 1
 
 
 def late_arrivals(fact: DataFrame, later_than_days: float = 1) -> DataFrame:
-    """One row: how many transactions were updated that long after the sale, by whole hours, and their mean and worst."""
+    """One row: the transactions updated that long after the sale, by whole hours, and their mean and worst lag."""
     lag = F.col("lag_days")
     lags = fact.select((whole_hours_between(F.col("transaction_ts"), F.col("updated_at")) / 24).alias("lag_days"))
     late = F.when(lag > later_than_days, lag)
@@ -93,8 +93,8 @@ def replayed_merges(raw: DataFrame, lookback: timedelta = LOOKBACK, cap_watermar
     """Per load: what an incremental merge run after it takes, inserts, holds and is missing.
 
     The runs need not be executed one by one. The newest update is always taken, so each run's watermark is known from
-    raw alone, and it never falls. An arriving row is therefore taken by one unbroken series of runs: from its own, if it
-    is inside that run's lookback, until the lookback moves past it. Counting where such series start and stop gives
+    raw alone, and it never falls. An arriving row is therefore taken by one unbroken series of runs: from its own, if
+    it is inside that run's lookback, until the lookback moves past it. Counting where such series start and stop gives
     every run at once. With ``cap_watermark``, a run looks back from its own time if the watermark is later.
     """
     runs = materialize(_runs(raw, lookback, cap_watermark))

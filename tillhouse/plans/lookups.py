@@ -32,7 +32,8 @@ def version_at_time_of_sale(raw_transactions: DataFrame, history: DataFrame, col
     versions = materialize(backdated.select(CUSTOMERS.key, "valid_from", "valid_to", *columns))
     # A sale older than even the back-dated version is looked up at its start, to learn that the customer is known.
     sold = F.col("transaction_ts")
-    sales = _sales(raw_transactions).withColumn("at", F.when(sold < BEGINNING_OF_TIME, BEGINNING_OF_TIME).otherwise(sold))
+    looked_up_at = F.when(sold < BEGINNING_OF_TIME, BEGINNING_OF_TIME).otherwise(sold)
+    sales = _sales(raw_transactions).withColumn("at", looked_up_at)
     nearest = asof_join(sales, versions, CUSTOMERS.key, "at", "valid_from", key_sample=raw_transactions)
 
     holds = (sold >= F.col("valid_from")) & (F.col("valid_to").isNull() | (sold < F.col("valid_to")))
@@ -42,5 +43,5 @@ def version_at_time_of_sale(raw_transactions: DataFrame, history: DataFrame, col
 
 
 def _sales(raw_transactions: DataFrame) -> DataFrame:
-    current = current_transactions(raw_transactions, CUSTOMERS.key, "transaction_date")
+    current = current_transactions(raw_transactions, through="transaction_date")
     return current.select(TRANSACTIONS.key, CUSTOMERS.key, "transaction_ts")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.profiling import as_rows, share_of_total
 from tillhouse.operators.rules import each_reason
-from tillhouse.plans.transactions import JUDGED_COLUMNS, ingestion_day, is_rejected, transaction_versions, typed
+from tillhouse.plans.transactions import LAST_JUDGED_COLUMN, ingestion_day, is_rejected, transaction_versions, typed
 from tillhouse.sources.literals import day_spine
 
 # Alert when more than this share of the rows is rejected.
@@ -107,7 +107,7 @@ def quarantine_rate(fact: DataFrame, quarantine: DataFrame, limit: float = MAX_R
 
 def hourly_reject_rate(raw: DataFrame, limit: float = MAX_REJECT_RATE) -> DataFrame:
     """Per hour of update time: the raw rows, and the share rejected on arrival. Works on a stream as on a table."""
-    rows = typed(transaction_versions(raw, *JUDGED_COLUMNS)).where(F.col("updated_at").isNotNull())
+    rows = typed(transaction_versions(raw, through=LAST_JUDGED_COLUMN)).where(F.col("updated_at").isNotNull())
     per_hour = rows.groupBy(F.date_trunc("hour", "updated_at").alias("hour_start")).agg(
         F.count("*").alias("row_count"), F.count_if(is_rejected(ingestion_day())).alias("rejected_rows")
     )

@@ -12,11 +12,12 @@ from tillhouse.operators.dedup import aggregate_by_key
 from tillhouse.operators.merge import lookback_start
 from tillhouse.operators.profiling import summarize, summarize_each
 from tillhouse.plans.transactions import (
-    JUDGED_COLUMNS,
     KEY,
+    LAST_JUDGED_COLUMN,
     current_transactions,
     ingestion_day,
     is_rejected,
+    top_versions,
     transaction_versions,
     typed,
 )
@@ -32,7 +33,7 @@ def _with_verdict_on(rows: DataFrame, struct: str, **verdicts: Column) -> DataFr
     return typed(rows, struct).select(*rows.columns, *(verdict.alias(name) for name, verdict in verdicts.items()))
 
 
-def two_run_outcome(raw: DataFrame, first_run: datetime, *columns: str) -> DataFrame:
+def two_run_outcome(raw: DataFrame, first_run: datetime, through: str | None = None) -> DataFrame:
     """What a full load at ``first_run`` and one incremental merge of everything later would store, in one shuffle.
 
     Per transaction: its ``raw_rows`` and three version structs, each null where the mart lacks it. ``first`` is stored
@@ -41,7 +42,7 @@ def two_run_outcome(raw: DataFrame, first_run: datetime, *columns: str) -> DataF
     early = raw.where(F.col("ingestion_ts") < first_run)
     start = lookback_start(early.select(parse_timestamp(F.col("updated_at")).alias("updated_at")))
     outcome = aggregate_by_key(
-        transaction_versions(raw, *columns),
+        transaction_versions(raw, through),
         [KEY],
         F.count("*").alias("raw_rows"),
         F.max(F.when(F.col("version.ingestion_ts") < first_run, F.col("version"))).alias("first"),
@@ -79,7 +80,7 @@ def merge_losses(raw: DataFrame, first_run: datetime) -> DataFrame:
     is_early = F.col("ingestion_ts") < first_run
     stamps_only = raw.where(is_early).select(KEY, "updated_at", "ingestion_ts")
     rows = raw.where(~is_early).unionByName(stamps_only, allowMissingColumns=True)
-    outcome = two_run_outcome(rows, first_run, "source_file")
+    outcome = two_run_outcome(rows, first_run, through="source_file")
     return _explain(outcome.where(~F.col("merged.ingestion_ts").eqNullSafe(F.col("rebuilt.ingestion_ts"))))
 
 
@@ -113,7 +114,7 @@ def mirror_differences(fact: DataFrame, quarantine: DataFrame) -> DataFrame:
 
 def mart_gaps(raw: DataFrame, mart: DataFrame) -> DataFrame:
     """The transactions of raw that a stored mart lacks, or holds with another update time, with the cause."""
-    rebuilt = aggregate_by_key(transaction_versions(raw, "source_file"), [KEY], F.max("version").alias("rebuilt"))
+    rebuilt = top_versions(transaction_versions(raw, through="source_file")).withColumnRenamed("version", "rebuilt")
     stored = mart.select(KEY, F.struct(F.col("updated_at").alias("updated_ts")).alias("merged"))
     differs = F.col("merged").isNull() | ~F.col("merged.updated_ts").eqNullSafe(F.col("rebuilt.updated_ts"))
     return _explain(rebuilt.join(stored, KEY, "left").where(differs))
@@ -131,8 +132,8 @@ def _explain(differences: DataFrame) -> DataFrame:
 
 
 def layer_counts_after_merge(raw: DataFrame, first_run: datetime, today: date) -> DataFrame:
-    """Rows per layer after a full load at ``first_run`` and one merge. Fact and quarantine keep their own watermarks."""
-    outcome = two_run_outcome(raw, first_run, *JUDGED_COLUMNS)
+    """Rows per layer after a full load at ``first_run`` and one merge. Fact and quarantine each have a watermark."""
+    outcome = two_run_outcome(raw, first_run, through=LAST_JUDGED_COLUMN)
     for version in ("first", "rebuilt"):
         fails = F.col(version).isNotNull() & is_rejected(today)
         outcome = _with_verdict_on(outcome, version, **{f"{version}_fails": fails})
@@ -180,7 +181,7 @@ def merge_effect_by_day(before: DataFrame, log: DataFrame, after: DataFrame, day
 
 def source_file_ledger(raw: DataFrame, today: date) -> DataFrame:
     """Per source file: its raw rows, split into current and clean, current and quarantined, and superseded."""
-    current = current_transactions(raw, *JUDGED_COLUMNS, "source_file")
+    current = current_transactions(raw, through="source_file")
     entries = current.select("source_file", is_rejected(today).alias("rejected")).unionByName(
         raw.select("source_file"), allowMissingColumns=True
     )
@@ -195,9 +196,9 @@ def source_file_ledger(raw: DataFrame, today: date) -> DataFrame:
 def stale_quarantine_entries(raw: DataFrame, today: date) -> DataFrame:
     """The transactions that were rejected on arrival but whose current version passes ``today``.
 
-    The cause is ``date_passed`` if that very version was rejected, which only the calendar can mend, else ``corrected``.
+    The cause is ``date_passed`` if that very version was rejected, since only time can mend it, else ``corrected``.
     """
-    versions = typed(transaction_versions(raw, *JUDGED_COLUMNS))
+    versions = typed(transaction_versions(raw, through=LAST_JUDGED_COLUMN))
     rejection = F.when(is_rejected(ingestion_day()), F.struct("updated_at", "ingestion_ts"))
     quarantined = aggregate_by_key(
         versions.select(KEY, "version", rejection.alias("entry")),

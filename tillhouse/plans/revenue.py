@@ -1,4 +1,4 @@
-"""Revenue reports. Sales are summed per key before they meet a dimension, so busy branches and customers cost nothing."""
+"""Revenue reports. Sales are summed per key before they meet a dimension, so busy keys skew no join."""
 
 from __future__ import annotations
 

@@ -88,7 +88,7 @@ def is_inactive(entity: Entity) -> Column:
 
 
 def began_inactive(entity: Entity, scope: Column) -> Column:
-    """Aggregate: whether an id's first record is inactive. Within a load the least status counts, and null comes last."""
+    """Aggregate: whether an id's first record is inactive. Within a load the least status counts, null last."""
     status = F.upper(entity.status_column)
     record = F.struct("ingestion_ts", status.isNull().alias("is_blank"), status.alias("status"))
     return F.min(F.when(scope, record))["status"] == "INACTIVE"
@@ -116,7 +116,7 @@ def lag_histogram(transactions: DataFrame, bins: int) -> DataFrame:
 
 
 def future_date_profile(transactions: DataFrame, today: date) -> DataFrame:
-    """Per time column: rows dated after ``today``, the latest time, and rows whose text is no time in any known form."""
+    """Per time column: rows dated after ``today``, the latest time, and rows whose text has no known form."""
     parsed = transactions.withColumns({f"{name}_ts": parse_mixed_timestamp(F.col(name)) for name in TIME_COLUMNS})
     measures = {
         name: {

@@ -120,7 +120,8 @@ def run_all_tests(models: Mapping[str, DataFrame], today: date) -> DataFrame:
     The test of today's volume only warns, because a quiet or busy day can be real.
     """
     expectations = staging_expectations() | dimension_expectations() | mart_expectations(models)
-    expectations["fact_transactions"] += [never(column, test, bad) for test, (column, bad) in _invariants(today).items()]
+    for test, (column, is_broken) in _invariants(today).items():
+        expectations["fact_transactions"].append(never(column, test, is_broken))
     volume = volume_baseline(models["fact_transactions"], today, today).select(
         F.lit("fact_transactions").alias("model"),
         F.lit("transaction_ts").alias("column_name"),

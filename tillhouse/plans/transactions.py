@@ -16,8 +16,8 @@ from tillhouse.operators.rules import Rule, fails_any, with_verdict
 
 KEY = TRANSACTIONS.key
 
-# The raw columns that the quality rules look at.
-JUDGED_COLUMNS = ("customer_id", "branch_id", "transaction_date", "amount", "transaction_status")
+# The quality rules look at no raw column after this one.
+LAST_JUDGED_COLUMN = "transaction_status"
 
 # Typing changes these raw columns, while their source text still decides ties between versions.
 _RETYPED_COLUMNS = ("transaction_date", "updated_at", "currency", "fraud_flag")
@@ -46,14 +46,15 @@ STAGED_COLUMNS = (
 )
 
 
-def transaction_versions(raw: DataFrame, *columns: str) -> DataFrame:
-    """Each raw row as transaction_id and ``version``, a struct that sorts by rank and holds at least ``columns``.
+def transaction_versions(raw: DataFrame, through: str | None = None) -> DataFrame:
+    """Each raw row as transaction_id and ``version``, a struct that sorts by rank.
 
-    Versions rank by parsed update time, then load time, then by the raw columns in their order. Columns after the last
-    wanted one could only decide between rows that agree on everything wanted, so they are neither read nor shuffled.
+    Versions rank by parsed update time, then load time, then by the raw columns in their order. The struct holds those
+    columns only ``through`` the named one. Later ones could merely decide between rows that agree on everything wanted,
+    so they are neither read nor shuffled.
     """
     tie_breakers = [name for name in raw.columns if name not in (KEY, "ingestion_ts")]
-    needed = tie_breakers[: max((tie_breakers.index(name) + 1 for name in columns), default=0)]
+    needed = tie_breakers[: tie_breakers.index(through) + 1] if through else []
     updated = parse_timestamp(F.col("updated_at")).alias("updated_ts")
     return raw.select(KEY, F.struct(updated, "ingestion_ts", *map(column_named, needed)).alias("version"))
 
@@ -89,12 +90,12 @@ def storable(rows: DataFrame) -> tuple[DataFrame, Column]:
     return flat, F.struct("updated_at", *(texts.get(name, name) for name in fields if name != "updated_ts"))
 
 
-def current_transactions(raw: DataFrame, *columns: str) -> DataFrame:
-    """The typed current version of each transaction: its id, updated_at, ingestion_ts and the raw ``columns``.
+def current_transactions(raw: DataFrame, through: str | None = None) -> DataFrame:
+    """The typed current version of each transaction: id, updated_at, ingestion_ts, and the raw columns ``through`` one.
 
-    Asking for transaction_date gives both the time of the sale, ``transaction_ts``, and its day.
+    From transaction_date come both the time of the sale, ``transaction_ts``, and its day.
     """
-    return typed(top_versions(transaction_versions(raw, *columns))).drop("version")
+    return typed(top_versions(transaction_versions(raw, through))).drop("version")
 
 
 def updated_since(raw: DataFrame, start: datetime | None) -> DataFrame:
@@ -133,14 +134,15 @@ def is_rejected(today: date | Column) -> Column:
     return fails_any(quality_rules(today))
 
 
-def judged_transactions(raw: DataFrame, today: date | Column, *columns: str) -> DataFrame:
+def judged_transactions(raw: DataFrame, today: date | Column, through: str = LAST_JUDGED_COLUMN) -> DataFrame:
     """Current transactions with their rule flags and ``dq_reason``."""
-    return with_verdict(current_transactions(raw, *JUDGED_COLUMNS, *columns), quality_rules(today))
+    return with_verdict(current_transactions(raw, through), quality_rules(today))
 
 
 def versions_rejected_on_arrival(raw: DataFrame) -> DataFrame:
     """The versions that failed a rule on the day of their load."""
-    return typed(transaction_versions(raw, *JUDGED_COLUMNS)).where(is_rejected(ingestion_day())).select(KEY, "version")
+    versions = typed(transaction_versions(raw, through=LAST_JUDGED_COLUMN))
+    return versions.where(is_rejected(ingestion_day())).select(KEY, "version")
 
 
 def top_rejections(rejected_versions: DataFrame) -> DataFrame:
@@ -160,6 +162,6 @@ def convert_to_idr(
 def staged_transactions(raw: DataFrame, rates: DataFrame, today: date) -> DataFrame:
     """The staging model: one typed, converted and judged row per transaction. Only agreed columns pass."""
     rules = quality_rules(today)
-    converted = convert_to_idr(current_transactions(raw, *TRANSACTIONS.columns[1:], "source_file"), rates)
-    judged = with_verdict(converted, rules).withColumnRenamed("amount", "amount_original")
+    current = current_transactions(raw.select(*TRANSACTIONS.raw_schema.names), through="source_file")
+    judged = with_verdict(convert_to_idr(current, rates), rules).withColumnRenamed("amount", "amount_original")
     return judged.select(*STAGED_COLUMNS, *(rule.flag for rule in rules), "dq_reason")

@@ -13,7 +13,7 @@ from tillhouse.sources.inputs import Inputs
 
 
 def _dated_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_transactions(Inputs(spark, data_dir).read("raw_transactions"), "transaction_date")
+    return current_transactions(Inputs(spark, data_dir).read("raw_transactions"), through="transaction_date")
 
 
 def measure_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +51,4 @@ def list_rows_with_unknown_branch(spark: SparkSession, data_dir: str) -> DataFra
 def verify_unknown_member_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that deduplicated masters and unknown members keep one row per transaction, and count the unresolved."""
     raw = Inputs(spark, data_dir).read_raw()
-    return integrity.unknown_member_check(current_transactions(raw.transactions, "customer_id", "branch_id"), raw)
+    return integrity.unknown_member_check(current_transactions(raw.transactions, through="branch_id"), raw)

@@ -44,7 +44,7 @@ def merge_fact_incremental(
     now: datetime = BUILD_TIME,
     policy: MergePolicy = INCREMENTAL,
 ) -> DataFrame:
-    """The stored fact after a full build and an incremental one. Rows outside the lookback keep their keys and flags."""
+    """The stored fact after a full build and an incremental one. Rows outside the lookback stay as they were."""
     warehouse = Warehouse(spark, output_dir)
     for build in _two_builds(Inputs(spark, data_dir), warehouse, first_run, now, policy):
         build.dimensions()
@@ -94,7 +94,7 @@ def recover_merge_newer_wins(
     columns = ["updated_at", "amount", "transaction_status", "ingestion_ts"]
 
     def target_rows(seen: DataFrame) -> DataFrame:
-        return current_transactions(seen, "transaction_status").select(KEY, "transaction_ts", *columns)
+        return current_transactions(seen, through="transaction_status").select(KEY, "transaction_ts", *columns)
 
     target.replace(target_rows(_loaded_before(raw, first_run)))
     increment = target_rows(updated_since(raw, lookback_start(target.read())))
@@ -113,8 +113,8 @@ def merge_with_promoted_column(
     raw = Inputs(spark, data_dir).read_as_stored("raw_transactions")
     target = Warehouse(spark, output_dir).mart("promotions", BY_UPDATE_DAY)
     columns = [KEY, "updated_at", "amount", "promo_code"]
-    target.replace(current_transactions(_loaded_before(raw, first_run), "promo_code").select(*columns))
-    increment = current_transactions(updated_since(raw, lookback_start(target.read())), "promo_code", promoted)
+    target.replace(current_transactions(_loaded_before(raw, first_run), through="promo_code").select(*columns))
+    increment = current_transactions(updated_since(raw, lookback_start(target.read())), through=promoted)
     upsert(target, increment.select(*columns, promoted, F.lit(2).alias("written_by")), KEY)
     return target.read().select(*columns, promoted, "written_by").fillna(1, "written_by")
 
@@ -126,9 +126,10 @@ def merge_rewrites_changed_days(
     raw = Inputs(spark, data_dir).read("raw_transactions")
     target = Warehouse(spark, output_dir).mart("dated_transactions", BY_TRANSACTION_DAY)
     day = BY_TRANSACTION_DAY.column
-    target.replace(current_transactions(_loaded_before(raw, first_run), "transaction_date"))
+    target.replace(current_transactions(_loaded_before(raw, first_run), through="transaction_date"))
     before = target.read()
-    log = upsert(target, current_transactions(updated_since(raw, lookback_start(before)), "transaction_date"), KEY)
+    increment = current_transactions(updated_since(raw, lookback_start(before)), through="transaction_date")
+    log = upsert(target, increment, KEY)
     effect = reconciliation.merge_effect_by_day(before, log, target.read(), day)
     return effect.withColumn(day, day_label(F.col(day))).withColumnRenamed(day, "day_key")
 
@@ -143,7 +144,8 @@ def expire_quarantine_partitions(
     """Store the quarantine by the day each row arrived, apply the retention, and account for every partition."""
     raw = Inputs(spark, data_dir).read("raw_transactions")
     quarantine = Warehouse(spark, output_dir).table("transactions_rejected")
-    quarantine.replace(quarantine_rows(judged_transactions(raw, ingestion_day(), "source_file"), F.col("ingestion_ts")))
+    judged = judged_transactions(raw, ingestion_day(), through="source_file")
+    quarantine.replace(quarantine_rows(judged, rejected_at=F.col("ingestion_ts")))
     before = quarantine.read().select("rejected_day", F.lit(False).alias("is_after"))
     expired = expire_days(quarantine, today, retention)
     return (

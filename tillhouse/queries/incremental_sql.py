@@ -3,7 +3,9 @@
 from tillhouse.entities import TRANSACTIONS
 from tillhouse.queries import shared_sql as sql
 
-_FIRST_FACT = sql.fact(sql.FIRST_RUN, *map(sql.seen_by_first_run, ("raw_transactions", "raw_customers", "raw_branches")))
+_FIRST_FACT = sql.fact(
+    sql.FIRST_RUN, *map(sql.seen_by_first_run, ("raw_transactions", "raw_customers", "raw_branches"))
+)
 
 MERGED_FACT = f"SELECT * EXCLUDE (written_by) FROM {sql.merged(_FIRST_FACT, sql.FACT, 'updated_at')}"
 
@@ -124,12 +126,12 @@ MART_COMPLETENESS = sql.union_all(
     ]
 )
 
-_REJECTED_BY_RUN = [f"(FROM {rows} WHERE {sql.rejected(sql.TODAY)})" for rows in (sql.CURRENT_AT_FIRST_RUN, sql.CURRENT)]
+_REJECTIONS = [f"(FROM {rows} WHERE {sql.rejected(sql.TODAY)})" for rows in (sql.CURRENT_AT_FIRST_RUN, sql.CURRENT)]
 
 LAYER_ROW_COUNTS = f"""
 SELECT 'raw' AS layer, count(*) AS row_count FROM raw_transactions
 UNION ALL SELECT 'staging', count(*) FROM {sql.CURRENT}
 UNION ALL SELECT 'fact', count(*) FROM {sql.MERGED}
 UNION ALL SELECT 'fact_quarantined', count(*) FROM {sql.MERGED} WHERE {sql.rejected(sql.TODAY)}
-UNION ALL SELECT 'quarantine', count(*) FROM {sql.merged(*_REJECTED_BY_RUN)}
+UNION ALL SELECT 'quarantine', count(*) FROM {sql.merged(*_REJECTIONS)}
 """

@@ -22,8 +22,8 @@ VOLUME_FORECAST = Period(date(2026, 5, 11), date(2026, 5, 24))
 
 def learn_fraud_score(spark: SparkSession, data_dir: str, score_from: datetime = SCORE_FROM) -> DataFrame:
     """Train on the flagged sales before ``score_from``, and score every sale from then on."""
-    current = current_transactions(Inputs(spark, data_dir).read("raw_transactions"), *MODEL_COLUMNS)
-    sales = materialize(current.select("transaction_id", "transaction_ts", *MODEL_COLUMNS))
+    current = current_transactions(Inputs(spark, data_dir).read("raw_transactions"), through="fraud_flag")
+    sales = materialize(current.select("transaction_id", *MODEL_COLUMNS))
     model = train_fraud_model(sales.where(F.col("transaction_ts") < score_from))
     return sales.where(F.col("transaction_ts") >= score_from).select(
         "transaction_id", F.col("fraud_flag").alias("is_fraud"), model.score().alias("fraud_score")
@@ -35,7 +35,7 @@ def learn_branch_volume_baseline(
 ) -> DataFrame:
     """Each branch's expected and actual number of transactions on each day of the forecast."""
     raw = Inputs(spark, data_dir).read_raw()
-    sales = current_transactions(raw.transactions, "transaction_date")
+    sales = current_transactions(raw.transactions, through="transaction_date")
     return branch_volume_baseline(sales, raw.branches, training, forecast)
 
 

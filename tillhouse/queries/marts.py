@@ -77,7 +77,7 @@ def build_dim_date(spark: SparkSession, data_dir: str, output_dir: str | None =
     calendar = build.warehouse.read("dim_date")
     day = F.col("transaction_date")
     date_sk = or_unknown(F.when(day.between(star.CALENDAR_START, star.CALENDAR_END), day_number(day)))
-    per_day = current_transactions(build.raw.transactions, "transaction_date").groupBy(day).count()
+    per_day = current_transactions(build.raw.transactions, through="transaction_date").groupBy(day).count()
     usage = per_day.groupBy(date_sk.alias("date_sk")).agg(F.sum("count").alias("transactions"))
     return calendar.join(usage, "date_sk", "left").fillna(0, "transactions")
 
@@ -135,7 +135,7 @@ def write_partitioned_fact(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _converted_sales(inputs: Inputs, today: date) -> DataFrame:
     """The fact's rows that count as revenue, with natural keys and only the columns that the reports need."""
-    current = current_transactions(inputs.read("raw_transactions"), "currency")
+    current = current_transactions(inputs.read("raw_transactions"), through="currency")
     sales = revenue.clean_sales(current.withColumn("is_quarantined", is_rejected(today)))
     keys = ("transaction_id", "customer_id", "branch_id")
     converted = convert_to_idr(sales, inputs.read("exchange_rates"))

@@ -30,7 +30,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dated_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_transactions(_raw(spark, data_dir), "transaction_date")
+    return current_transactions(_raw(spark, data_dir), through="transaction_date")
 
 
 def _fact_of_daily_builds(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ _LOADS = f"(SELECT ingestion_ts, max(updated_ts) AS newest FROM {sql.VERSIONS} G
 _LAST_UPDATE_BY_THEN = f"(SELECT max(newest) FROM {_LOADS} WHERE ingestion_ts <= checked_at)"
 
 BUILD_STATUSES = """
-SELECT run_id, written_at::TIMESTAMP AS written_at, coalesce(json_array_length(report, '$.results'), 0)::BIGINT AS nodes,
+SELECT run_id, written_at::TIMESTAMP AS written_at,
+    coalesce(json_array_length(report, '$.results'), 0)::BIGINT AS nodes,
     coalesce(len([s FOR s IN json_extract_string(report, '$.results[*].status') IF s IN ('error', 'fail')]), 0)
         AS failed_nodes,
     CASE WHEN nodes = 0 THEN 'unknown' WHEN failed_nodes > 0 THEN 'failed' ELSE 'success' END AS run_status
@@ -21,14 +22,17 @@ WITH builds AS ({BUILD_STATUSES}), seen AS (
         (SELECT last(run_status ORDER BY written_at, run_id) FROM builds WHERE written_at <= checked_at) AS build
     FROM {_CHECKS}
 ), verdicts (matching_case, status, signal, alert_team, exit_code) AS (
-    VALUES (1, 'CRITICAL', 'pipeline_failure', 'data_engineering', 2), (2, 'CRITICAL', 'no_data', 'data_engineering', 2),
-        (3, 'CRITICAL', 'source_delay', 'operations', 2), (4, 'WARNING', 'source_delay', 'operations', 1),
+    VALUES (1, 'CRITICAL', 'pipeline_failure', 'data_engineering', 2),
+        (2, 'CRITICAL', 'no_data', 'data_engineering', 2),
+        (3, 'CRITICAL', 'source_delay', 'operations', 2),
+        (4, 'WARNING', 'source_delay', 'operations', 1),
         (5, 'OK', 'healthy', 'none', 0)
 )
 SELECT * EXCLUDE (matching_case) FROM (
     SELECT checked_at, last_updated_at, {sql.hours("last_updated_at", "checked_at")} AS lag_hours,
         coalesce(build, 'unknown') AS run_status,
-        list_position([build = 'failed', lag_hours IS NULL, lag_hours > 48, lag_hours > 24, true], true) AS matching_case
+        list_position([build = 'failed', lag_hours IS NULL, lag_hours > 48, lag_hours > 24, true], true)
+            AS matching_case
     FROM seen
 ) JOIN verdicts USING (matching_case)
 """

@@ -84,8 +84,8 @@ _LAGS = f"""(
 )"""
 
 LAG_PROFILE = f"""
-SELECT count(*) AS rows_with_lag, min(lag) / 86400 AS lag_min, avg(lag) / 86400 AS lag_mean, max(lag) / 86400 AS lag_max,
-    count(*) FILTER (lag > 86400) AS lag_gt_1day
+SELECT count(*) AS rows_with_lag, min(lag) / 86400 AS lag_min, avg(lag) / 86400 AS lag_mean,
+    max(lag) / 86400 AS lag_max, count(*) FILTER (lag > 86400) AS lag_gt_1day
 FROM {_LAGS}
 """
 
@@ -122,7 +122,8 @@ INACTIVE_REFERENCES = sql.union_all(
             SELECT {master.key} FROM records GROUP BY ALL
             HAVING first(status ORDER BY ingestion_ts, status NULLS LAST) = 'INACTIVE'
         )
-        SELECT '{master.name}' AS entity, count(*) AS master_rows, count(*) FILTER (status = 'INACTIVE') AS inactive_rows,
+        SELECT '{master.name}' AS entity, count(*) AS master_rows,
+            count(*) FILTER (status = 'INACTIVE') AS inactive_rows,
             inactive_rows / nullif(master_rows, 0) AS inactive_share,
             (SELECT count(*) FROM raw_transactions WHERE {master.key} IN (FROM inactive)) AS transaction_rows
         FROM records

@@ -59,14 +59,14 @@ def preview_stricter_rules(spark: SparkSession, data_dir: str, today: date = TOD
 def check_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per currency and month, whether the hand-kept rate list has a recent rate for every transaction."""
     inputs = Inputs(spark, data_dir)
-    current = current_transactions(inputs.read("raw_transactions"), "transaction_date", "currency")
+    current = current_transactions(inputs.read("raw_transactions"), through="currency")
     return blind_spots.rate_coverage(convert_to_idr(current, inputs.read("exchange_rates")))
 
 
 def find_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and branch ids of current transactions that no master knows. The rules catch only the markers."""
     raw = Inputs(spark, data_dir).read_raw()
-    return integrity.orphan_keys(current_transactions(raw.transactions, "customer_id", "branch_id"), raw)
+    return integrity.orphan_keys(current_transactions(raw.transactions, through="branch_id"), raw)
 
 
 def check_raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

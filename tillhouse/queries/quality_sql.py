@@ -29,7 +29,9 @@ def _results(model: str, table: str, **columns_by_test: str) -> str:
         for test, columns in columns_by_test.items()
         for column in columns.split()
     ]
-    return f"WITH tested AS ({table}) SELECT '{model}' AS model, *, failures = 0 AS passed FROM ({sql.union_all(counts)})"
+    return f"""
+    WITH tested AS ({table}) SELECT '{model}' AS model, *, failures = 0 AS passed FROM ({sql.union_all(counts)})
+    """
 
 
 STAGING_TEST_RESULTS = sql.union_all(

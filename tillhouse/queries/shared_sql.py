@@ -146,8 +146,8 @@ def customer_history(raw: str = "raw_customers") -> str:
         FROM {raw} JOIN (SELECT DISTINCT ingestion_ts::TIMESTAMP AS valid_from FROM {raw}) ON ingestion_ts <= valid_from
     )"""
     return f"""(
-        SELECT customer_id, valid_from, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
-            {CUSTOMER_VALUES}
+        SELECT customer_id, valid_from,
+            lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to, {CUSTOMER_VALUES}
         FROM (
             FROM {best_customer_records(visible, "customer_id, valid_from", "ingestion_ts")}
             QUALIFY row({TRACKED_VALUES})

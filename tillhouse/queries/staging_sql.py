@@ -51,8 +51,8 @@ WITH grid AS (
     SELECT *, true AS is_present FROM {sql.best_customer_records("customer_extracts", "customer_id, extract_date")}
 ), changes AS (
     SELECT *, extract_date::TIMESTAMP AS valid_from FROM grid LEFT JOIN present USING (customer_id, extract_date)
-    QUALIFY row(is_present, {sql.TRACKED_VALUES})
-        IS DISTINCT FROM lag(row(is_present, {sql.TRACKED_VALUES})) OVER (PARTITION BY customer_id ORDER BY extract_date)
+    QUALIFY row(is_present, {sql.TRACKED_VALUES}) IS DISTINCT FROM
+        lag(row(is_present, {sql.TRACKED_VALUES})) OVER (PARTITION BY customer_id ORDER BY extract_date)
 )
 SELECT customer_id, valid_from, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
     {sql.CUSTOMER_VALUES}

@@ -29,6 +29,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The length of a file in bytes."""
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden. Empty if it does not exist."""
         if not self.exists(folder):

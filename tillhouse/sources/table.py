@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.times import day_literal
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.literals import literal_frame
 
@@ -96,7 +97,8 @@ class Table:
 
     def on_days(self, days: Collection[Day]) -> Column:
         """Whether a stored row is on one of ``days``. As a filter, it keeps the other partitions from being read."""
-        return F.when(self.day.isNull(), None in days).otherwise(self.day.isin([day for day in days if day]))
+        is_listed = self.day.isin([day_literal(day) for day in days if day])
+        return F.when(self.day.isNull(), None in days).otherwise(is_listed)
 
     def exists(self) -> bool:
         return self._fs.exists(self._version_file(1))
@@ -151,9 +153,9 @@ class Table:
         self._publish_after(self.version().without_days(days))
 
     def retired_folders(self) -> list[str]:
-        """Folders that the latest version does not use, for the storage's own clean-up to reclaim."""
+        """Folders that the latest version does not use. They can be reclaimed while no job runs."""
         data = f"{self.path}/data"
-        found = {folder for write in self._fs.names_in(data) for folder in self._folders_of(write)}
+        found = {folder for write in self._fs.names_in(data) for folder in self._folders_of(write) or [write]}
         return [f"{data}/{folder}" for folder in sorted(found - set(self.version().folders))]
 
     def _scan(self, version: Version) -> DataFrame:
@@ -186,9 +188,9 @@ class Table:
         return self._folders_of(posixpath.basename(target.path))
 
     def _folders_of(self, write: str) -> list[str]:
-        if not self.partitioning:
-            return [write]
-        return [f"{write}/{day}" for day in self._fs.names_in(f"{self.path}/data/{write}")]
+        """The day folders of a write, or the write's own folder if it holds its files directly."""
+        names = self._fs.names_in(f"{self.path}/data/{write}")
+        return sorted({f"{write}/{name}" if "=" in name else write for name in names})
 
     def _publish_after(self, changed: Version) -> None:
         """Publish a changed copy of a version as its successor."""

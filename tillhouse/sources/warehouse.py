@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import ENTITIES, Entity, RawTables
 from tillhouse.session import configure
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.table import DayPartitioning, Table
 
@@ -68,6 +69,13 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def retired_folders(self) -> list[str]:
+        """The data folders that no table of any layer uses any more."""
+        fs = FileSystem(self.spark, self.root)
+        layers = fs.names_in(self.root)
+        tables = (self.table_in(layer, name) for layer in layers for name in fs.names_in(f"{self.root}/{layer}"))
+        return [folder for table in tables if table.exists() for folder in table.retired_folders()]
+
     def log_folder(self, name: str) -> str:
         """The folder of an append-only series of JSON reports."""
         return f"{self.root}/logs/{name}"

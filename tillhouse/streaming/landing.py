@@ -55,5 +55,5 @@ def start_landing_to_fact(
 
 
 def _flagged(raw: DataFrame) -> DataFrame:
-    best = typed(top_versions(transaction_versions(raw, "source_file")))
+    best = typed(top_versions(transaction_versions(raw, through="source_file")))
     return best.withColumn("is_quarantined", is_rejected(ingestion_day()))

@@ -50,7 +50,7 @@ def start_fact_upserts(
         flagged = typed(top_versions(versions)).withColumn("is_quarantined", is_rejected(today))
         merge_versions(fact, convert_to_idr(flagged, rates), work_folder)
 
-    return start_batches(transaction_versions(raw, "currency"), merge, progress_folder, every)
+    return start_batches(transaction_versions(raw, through="currency"), merge, progress_folder, every)
 
 
 def start_quarantine_mirror(
@@ -90,7 +90,7 @@ def start_daily_totals(
         merge_versions(current, typed(top_versions(versions)), work_folder)
         refresh_rollup(current, totals, daily_currency_totals)
 
-    return start_batches(transaction_versions(raw, "currency"), merge, progress_folder, every)
+    return start_batches(transaction_versions(raw, through="currency"), merge, progress_folder, every)
 
 
 def start_hourly_reject_rate(
