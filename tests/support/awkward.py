@@ -1,7 +1,7 @@
 """A small set of input tables in which the awkward cases are the usual ones. All of it is made up for the tests.
 
-Values are drawn from short lists, so that rows tie on everything that ranks them. Times sit on and around every boundary
-that the queries use. One transaction id holds a third of the rows, and so does one customer.
+Values are drawn from short lists, so that rows tie on everything that ranks them. Times sit on and around every
+boundary that the queries use. One transaction id holds a third of the rows, and so does one customer.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ LOADS = (
     "06-03 09:00",
 )
 
+EXTRACTS = ("03-01", "04-01", "04-15", "05-22", "06-01")
+
 BAD_TIMES = (
     None,
     "",
@@ -63,7 +65,8 @@ EDGE_TIMES = (
     "2026-06-03 23:59:59",
     "2026-06-04 00:00:00",
     "1899-12-31 23:59:59",
-    "1500-01-01 00:00:00",
+    "1582-10-10 00:00:00",
+    "0001-01-01 00:00:00",
     "2019-12-31 23:59:59",
     "2031-01-01 00:00:00",
     "9999-12-31 23:59:59",
@@ -88,6 +91,7 @@ ODD_TEXT = (
     "\n",
     "#hash",
     "tab\t",
+    "nul\0byte",
     "日本語 🙂",
     "x" * 5_000,
 )
@@ -176,7 +180,7 @@ def _customer(random: Random) -> dict:
 
 
 def _extract_row(random: Random) -> dict:
-    return _customer(random) | {"extract_date": day(random.choice(["03-01", "04-01", "04-15", "05-22", "06-01"]))}
+    return _customer(random) | {"extract_date": day(random.choice(EXTRACTS))}
 
 
 def _branch(random: Random) -> dict:

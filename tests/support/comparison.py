@@ -46,7 +46,6 @@ def values(frame: DataFrame, *columns: str) -> list:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    types = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
-    exact = [(name, "ascending") for name, kind in types if not (pa.types.is_floating(kind) or pa.types.is_nested(kind))]
-    table = table.cast(pa.schema(types))
-    return table.sort_by(exact) if exact else table
+    types = {f.name: pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type for f in table.schema}
+    exact_first = sorted(types, key=lambda name: pa.types.is_floating(types[name]))
+    return table.cast(pa.schema(types)).sort_by([(name, "ascending") for name in exact_first])

@@ -15,11 +15,14 @@ DATA_SETS = ("sample", "awkward", "empty")
 
 
 def start_session(folder: Path) -> SparkSession:
+    """A local session that, like a cluster, tries a failed task again. Its JVM is set up for many short queries."""
     spark = create_session(
-        "local[*]",
+        "local[*,2]",
         {
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "6g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.enabled": "false",

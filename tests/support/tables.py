@@ -145,10 +145,10 @@ def csv_line(fields: Iterable[object], quoting: int = csv.QUOTE_MINIMAL) -> str:
     return text.getvalue().removesuffix("\r\n")
 
 
-def land(folder: Path, dropped: str, entity: str, columns: Sequence[str], *records: dict | str, end: str = "\n") -> Path:
+def land(folder: Path, dropped: str, entity: str, columns: Sequence[str], *records: dict | str) -> Path:
     """Put a CSV file into a landing area. A record is a row to take ``columns`` from, or a ready line."""
     path = folder / f"{at(dropped):%Y/%m/%d}" / f"{entity}.csv"
     path.parent.mkdir(parents=True, exist_ok=True)
     lines = [r if isinstance(r, str) else csv_line(r.get(name.strip()) for name in columns) for r in records]
-    path.write_bytes("".join(line + end for line in [",".join(columns), *lines]).encode())
+    path.write_bytes("".join(f"{line}\n" for line in [",".join(columns), *lines]).encode())
     return path
