@@ -76,6 +76,12 @@ def test_the_profile_is_compared_with_recorded_metrics(root, output_of, tmp_path
     assert values(compared.where("is_match"), "metric") == ["txn_unique"]
 
 
+def test_a_mistyped_landing_area_is_an_error_and_not_an_empty_load(root, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["load", root, str(tmp_path / "nowhere")])
+    assert "no landing area" in capsys.readouterr().err
+
+
 def test_a_query_runs_by_name(data, output_of):
     assert output_of("query", "profile_amounts", data["awkward"]).count() == 1
 

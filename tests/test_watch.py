@@ -1,4 +1,5 @@
 import json
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -29,6 +30,17 @@ def test_an_alert_escalates_only_beyond_each_threshold_and_every_check_is_writte
     assert sorted(report["exit_code"] for report in written_alerts(warehouse)) == [0, 0, 1, 2, 2]
 
 
+def test_alerts_do_not_depend_on_the_time_zone_of_the_machine(spark, data, monkeypatch):
+    try:
+        with monkeypatch.context() as patch:
+            patch.setenv("TZ", "WIB-7")
+            time.tzset()
+            alerts = monitoring.freshness_alert(spark, data["awkward"])
+    finally:
+        time.tzset()
+    assert_matches_sql(alerts, data["awkward"], monitoring_sql.FRESHNESS_ALERTS)
+
+
 def test_a_mart_that_cannot_be_read_is_a_critical_alert_with_its_cause(warehouse):
     alert_on_warehouse(warehouse, at("05-02"))
     (report,) = written_alerts(warehouse)

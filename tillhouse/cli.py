@@ -26,6 +26,7 @@ from tillhouse.plans import source_profile
 from tillhouse.plans.freshness import ALERT_HOURS, Thresholds
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.session import create_session
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.landing import LandingArea
 from tillhouse.sources.seeds import RATE_SCHEMA, read_seed
@@ -41,6 +42,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> int:
     """Append the landing files that raw does not hold yet."""
+    if not FileSystem(spark, args.landing).exists(args.landing):
+        raise FileNotFoundError(f"no landing area at {args.landing}")
     policy = LoadPolicy(args.fixed_schema, loaded_at=args.now if args.stamp_now else None)
     outcomes = load_landing(Warehouse(spark, args.warehouse), args.landing, args.first, args.last, policy=policy)
     _output(outcome_frame(spark, outcomes), args)
@@ -220,5 +223,9 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    args = _parser().parse_args(argv)
-    return args.run(create_session(), args) or 0
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        return args.run(create_session(), args) or 0
+    except FileNotFoundError as error:
+        parser.error(str(error))

@@ -15,7 +15,7 @@ from tillhouse.plans import freshness, monitors
 from tillhouse.plans.transactions import current_transactions
 from tillhouse.session import in_parallel
 from tillhouse.sources.json_reports import read_build_reports, write_json_rows
-from tillhouse.sources.literals import literal_frame
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,8 +35,7 @@ def raise_alerts(
     """
     error = None
     try:
-        alerts = freshness.freshness_alerts(read_updates(), build_reports, checks, hours)
-        alerts = literal_frame(warehouse.spark, alerts.collect(), alerts.schema)
+        alerts = materialize(freshness.freshness_alerts(read_updates(), build_reports, checks, hours))
     except Exception as cause:
         log.exception("the mart could not be read")
         error = str(cause)
@@ -46,7 +45,7 @@ def raise_alerts(
         "critical_hours": F.lit(float(hours.critical)),
         "error": F.lit(error).cast("string"),
     }
-    return write_json_rows(alerts.withColumns(context).coalesce(1), warehouse.log_folder("freshness_alerts"))
+    return write_json_rows(alerts.withColumns(context), warehouse.log_folder("freshness_alerts"))
 
 
 def alert_on_warehouse(

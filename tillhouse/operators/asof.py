@@ -25,7 +25,7 @@ def asof_join(
 
     No left row is dropped or multiplied; without a match, or with a null key or time, the added columns are null.
     ``right`` must hold one row per key and time, share no column name with ``left`` but the key, and be cheap to read
-    twice, because it is measured first. If it is small it is broadcast and ``left`` is not shuffled. Otherwise both
+    again, because it is measured first. If it is small it is broadcast and ``left`` is not shuffled. Otherwise both
     sides are sorted together once, with hot keys split. They are found in ``key_sample``, or else in ``left``.
     """
     right = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
@@ -49,11 +49,13 @@ def point_in_time_join(
 
 
 def _fits_broadcast(right: DataFrame, key: str) -> bool:
+    """Measures the size with a plain scan, so that a large table is never shuffled just to be turned down."""
     as_text = F.concat_ws("", *(F.col(name).cast("string") for name in right.columns))
-    row_bytes = F.octet_length(as_text) + 8 * len(right.columns)
-    per_key = right.groupBy(key).agg(F.count("*").alias("entries"), F.sum(row_bytes).alias("bytes"))
-    entries, size = per_key.agg(F.max("entries"), F.sum("bytes")).first()
-    return (entries or 0) <= BROADCAST_ENTRIES_PER_KEY and (size or 0) <= BROADCAST_BYTES
+    rows, size = right.agg(F.count("*"), F.sum(F.octet_length(as_text) + 8 * len(right.columns))).first()
+    if (size or 0) > BROADCAST_BYTES:
+        return False
+    crowded_keys = right.groupBy(key).count().where(F.col("count") > BROADCAST_ENTRIES_PER_KEY)
+    return rows <= BROADCAST_ENTRIES_PER_KEY or crowded_keys.isEmpty()
 
 
 def _probe_intervals(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str) -> DataFrame:

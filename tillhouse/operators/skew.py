@@ -2,54 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.literals import literal_frame
+from tillhouse.sources.scratch import materialize
 
 SALT = "_salt"
 
 # A hot key is cut into pieces well below the size of a shuffle partition, so that a few in one do not overload it.
 _PIECES_PER_PARTITION = 8
 
-# At most this many keys are salted. Any other key holds less than one in that many rows.
-_MAX_HOT_KEYS = 10_000
-
-
-def shuffle_pieces(spark: SparkSession) -> int:
-    """Into how many pieces to cut a key that holds every row."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
-
-
-def frequent_values(column: Column, count: int) -> Column:
-    """Aggregate: the ``count`` most frequent values as an array of (item, count), from a fixed-size mergeable sketch.
-
-    A count is off by at most a twentieth of ``rows / count``.
-    """
-    return F.call_function("approx_top_k", column, F.lit(count), F.lit(max(100 * count, 10_000)))
+# With this many sampled rows for each piece, a hot key's share is known to about a tenth.
+_SAMPLED_ROWS_PER_PIECE = 100
 
 
 class Salting:
     """Splits each hot value of ``key`` into salts, in proportion to its share of the rows.
 
-    The hot values are measured on ``sample``, which can be any cheap frame with about the same distribution of the key.
-    A wrong measure costs balance, never rows.
+    Shares are estimated from ``typical_rows``, which can be any cheap frame with about the same distribution of the
+    key. A wrong estimate costs balance, never rows. There are no more hot keys than pieces, so they are broadcast.
     """
 
-    def __init__(self, sample: DataFrame, key: str) -> None:
-        spark = sample.sparkSession
+    def __init__(self, typical_rows: DataFrame, key: str) -> None:
         self._key = key
-        self._pieces = shuffle_pieces(spark)
-        top = frequent_values(F.col(key), min(self._pieces, _MAX_HOT_KEYS))
-        hot = (
-            sample.where(F.col(key).isNotNull())
-            .agg(F.count("*").alias("rows"), top.alias("top"))
-            .select("rows", F.inline("top"))
-            .select(F.col("item").alias(key), F.ceil(F.col("count") / F.col("rows") * self._pieces).alias("_salts"))
-            .where(F.col("_salts") > 1)
-        )
-        # A sketch may differ between evaluations, and both sides of a join must agree. So its few rows are pinned.
-        self._hot = F.broadcast(literal_frame(spark, hot.collect(), hot.schema))
+        self._pieces = int(typical_rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+        wanted = self._pieces * _SAMPLED_ROWS_PER_PIECE
+        sample = typical_rows.select(key).sample(wanted / max(typical_rows.count(), wanted), seed=0)
+        salts = sample.groupBy(key).agg(F.ceil(F.count(key) / _SAMPLED_ROWS_PER_PIECE).alias("_salts"))
+        # Both sides of a join must agree on the salts, also when a lost task is run again. So they are stored.
+        self._hot = F.broadcast(materialize(salts.where(F.col("_salts") > 1)))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt of its key. Rows without a key match nothing and are spread over all partitions.

@@ -3,31 +3,34 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import UNKNOWN_ID
 from tillhouse.functions.times import hours_between, parse_timestamp
-from tillhouse.operators.skew import frequent_values
 from tillhouse.plans.transactions import ingestion_day
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
-_SKETCH_BITS = 14
+_DISTINCT_SKETCH_BITS = 14
 
-# A percentile's rank is off by at most the row count divided by this.
-_RANK_ACCURACY = 10_000
+# At this size a percentile's rank is off by less than 0.1% of the rows.
+_QUANTILE_SKETCH_SIZE = 4096
+
+# A scan can have a million tasks. Their sketches are merged in this many groups first, so that no task merges them all.
+_MERGE_GROUPS = 1024
 
 
 def distinct_keys_by_load(raw: DataFrame) -> DataFrame:
     """Per load day: its rows, and estimates of its distinct transactions and customers, that day and so far."""
     keys = {"transactions": F.col("transaction_id"), "customers": F.col("customer_id")}
     # The sketch would ignore empty text, which is an id like any other. Its hash is not ignored.
-    sketches = (
-        F.hll_sketch_agg(F.when(key.isNotNull(), F.xxhash64(key)), _SKETCH_BITS).alias(name)
+    sketches = {
+        name: F.hll_sketch_agg(F.when(key.isNotNull(), F.xxhash64(key)), _DISTINCT_SKETCH_BITS)
         for name, key in keys.items()
-    )
-    per_day = raw.groupBy(ingestion_day().alias("load_day")).agg(F.count("*").alias("row_count"), *sketches)
+    }
+    per_day = _sketch_by(raw.withColumn("load_day", ingestion_day()), "load_day", sketches, F.hll_union_agg)
     so_far = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.select(
         "load_day",
@@ -43,21 +46,39 @@ def delivery_delay_percentiles(raw: DataFrame, percents: tuple[int, ...] = (50,
         F.coalesce("channel", F.lit(UNKNOWN_ID)).alias("channel"),
         hours_between(parse_timestamp(F.col("updated_at")), F.col("ingestion_ts")).alias("delay"),
     )
-    estimates = F.percentile_approx("delay", [percent / 100 for percent in percents], _RANK_ACCURACY)
-    per_channel = delays.groupBy("channel").agg(F.count("delay").alias("row_count"), estimates.alias("hours"))
-    return per_channel.where(F.col("row_count") > 0).select(
-        "channel", "row_count", *(F.col("hours")[i].alias(f"p{percent}_hours") for i, percent in enumerate(percents))
+    sketches = {"delays": F.kll_sketch_agg_double("delay", _QUANTILE_SKETCH_SIZE)}
+    return _sketch_by(delays.dropna(), "channel", sketches, F.kll_merge_agg_double).select(
+        "channel",
+        "row_count",
+        *(F.kll_sketch_get_quantile_double("delays", F.lit(p / 100)).alias(f"p{p}_hours") for p in percents),
     )
 
 
 def hot_values(rows: DataFrame, columns: list[str], share: float) -> DataFrame:
     """Per text column: every value that at least ``share`` of the rows hold, and none with under half that share."""
     cut = 0.75 * share
-    candidates = math.ceil(1 / cut) + 1
-    tops = rows.agg(F.count("*").alias("rows"), *(frequent_values(F.col(c), candidates).alias(c) for c in columns))
+    # A sketch that tracks this many values miscounts each by less than a tenth of the share.
+    tracked = F.lit(math.ceil(30 / share))
+    per_column = _sketch_by(
+        rows.unpivot([], columns, "column_name", "key_value"),
+        "column_name",
+        {"counts": F.call_function("approx_top_k_accumulate", "key_value", tracked)},
+        lambda sketch: F.call_function("approx_top_k_combine", sketch, tracked),
+    )
+    candidates = F.call_function("approx_top_k_estimate", "counts", F.lit(math.ceil(1 / cut) + 1))
     return (
-        tops.unpivot("rows", columns, "column_name", "top")
-        .select("rows", "column_name", F.inline("top"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * cut))
+        per_column.select("row_count", "column_name", F.inline(candidates))
+        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("row_count") * cut))
         .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("approx_rows"))
     )
+
+
+def _sketch_by(rows: DataFrame, key: str, sketches: Mapping[str, Column], merge: Callable[[str], Column]) -> DataFrame:
+    """Per ``key``: its exact row_count, and each of the named sketches."""
+    in_groups = (
+        rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(key, "_group")
+        .agg(F.count("*").alias("row_count"), *(sketch.alias(name) for name, sketch in sketches.items()))
+    )
+    merged = (merge(name).alias(name) for name in sketches)
+    return in_groups.groupBy(key).agg(F.sum("row_count").alias("row_count"), *merged)
