@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparison import values
 from tillhouse.operators.profiling import histogram
-from tillhouse.plans.source_profile import compare_metrics
+from tillhouse.plans.source_metrics import compare_metrics
 from tillhouse.sources.literals import literal_frame
 
 

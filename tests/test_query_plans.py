@@ -5,8 +5,11 @@ import inspect
 import pytest
 
 from tests.support.plans import details, plan_of, shuffles
+from tests.support.tables import at, transaction, write_tables
+from tillhouse.plans.transactions import increment_since
 from tillhouse.queries import incidents, monitoring, staging
 from tillhouse.queries.catalog import QUERIES
+from tillhouse.sources.inputs import Inputs
 
 READ_ONLY = [query for query in QUERIES.values() if "output_dir" not in inspect.signature(query).parameters]
 
@@ -33,3 +36,10 @@ def test_columns_that_cannot_change_the_result_are_not_read(spark, data):
 def test_a_window_of_update_times_reaches_the_parquet_scan(spark, data):
     pushed = details(monitoring.show_daily_arrivals(spark, data["sample"]), "PushedFilters")
     assert "GreaterThanOrEqual(updated_at,2026-05-20 12:00:00)" in pushed
+
+
+def test_an_increment_reads_only_the_source_files_that_hold_its_rows(spark, tmp_path):
+    rows = [transaction("old"), transaction("odd", updated_at="n/a"), transaction("new", "05-20", "05-20", "05-21")]
+    raw = Inputs(spark, write_tables(tmp_path, raw_transactions=rows)).read("raw_transactions")
+    pushed = details(increment_since(raw, at("05-18")), "PushedFilters")
+    assert "EqualTo(source_file,landing/2026/05/21/transactions.csv)" in pushed

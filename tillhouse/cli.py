@@ -22,7 +22,7 @@ from tillhouse.jobs.load import LoadPolicy, load_landing, outcome_frame
 from tillhouse.jobs.publish import publish_deliveries
 from tillhouse.jobs.reports import REPORTS, Reports, register_views
 from tillhouse.operators.merge import LOOKBACK
-from tillhouse.plans import source_profile
+from tillhouse.plans import source_metrics
 from tillhouse.plans.freshness import ALERT_HOURS, Thresholds
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.session import create_session
@@ -86,10 +86,10 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
     raw = Warehouse(spark, args.warehouse).read_raw()
     if args.expected:
         recorded = read_seed(spark, args.expected, "metric string, expected double")
-        _output(source_profile.metrics_against_record(raw, recorded), args)
+        _output(source_metrics.metrics_against_record(raw, recorded), args)
     else:
         midnight = datetime.combine(utc_day(args.now), time.min, timezone.utc)
-        _output(source_profile.metrics_against_earlier(raw, midnight), args)
+        _output(source_metrics.metrics_against_earlier(raw, midnight), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:

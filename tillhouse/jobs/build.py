@@ -27,7 +27,7 @@ from tillhouse.plans import star, suites
 from tillhouse.plans.branches import staged_branches
 from tillhouse.plans.customers import snapshots_after_each_load, staged_customers
 from tillhouse.plans.freshness import mart_freshness
-from tillhouse.plans.transactions import judged_transactions, staged_transactions, updated_since
+from tillhouse.plans.transactions import increment_since, judged_transactions, staged_transactions
 from tillhouse.session import in_parallel
 from tillhouse.sources.json_reports import write_build_report
 from tillhouse.sources.scratch import materialize, scratch_folder
@@ -144,19 +144,22 @@ class Build:
     def fact(self, staged: DataFrame | None = None) -> None:
         """Merge the increment into the fact, against the stored dimensions. It is cut from ``staged``, if given."""
         with self._building("fact_transactions") as table:
-            arrivals = updated_since(self.raw.transactions, self._start(table))
             if staged is None:
-                staged = staged_transactions(arrivals, self.rates, self.today)
-            increment = self._within_lookback(table, staged)
-            self._merge(table, star.fact_rows(increment, self.stored_dimensions(), self.now, key_sample=arrivals))
+                key_sample = increment_since(self.raw.transactions, self._start(table))
+                increment = staged_transactions(key_sample, self.rates, self.today)
+            else:
+                key_sample = increment = self._within_lookback(table, staged)
+            self._merge(table, star.fact_rows(increment, self.stored_dimensions(), self.now, key_sample))
 
     def quarantine(self, staged: DataFrame | None = None) -> None:
         """Merge the increment's rejected rows into the quarantine. An entry stays even after the source fixes it."""
         with self._building("transactions_rejected") as table:
             if staged is None:
-                arrivals = updated_since(self.raw.transactions, self._start(table))
-                staged = judged_transactions(arrivals, self.today, through="source_file")
-            self._merge(table, star.quarantine_rows(self._within_lookback(table, staged), self.now))
+                arrivals = increment_since(self.raw.transactions, self._start(table))
+                increment = judged_transactions(arrivals, self.today, through="source_file")
+            else:
+                increment = self._within_lookback(table, staged)
+            self._merge(table, star.quarantine_rows(increment, self.now))
 
     def tests(self, staged: DataFrame | None = None) -> DataFrame:
         """Run all 71 dataset tests and store their results.
@@ -184,7 +187,7 @@ class Build:
         with self._recording("stg_transactions", "stg_customers", "stg_branches"):
             targets = map(self.warehouse.table, ("fact_transactions", "transactions_rejected"))
             starts = [self._start(table) for table in targets]
-            arrivals = updated_since(self.raw.transactions, min(starts) if all(starts) else None)
+            arrivals = increment_since(self.raw.transactions, min(starts) if all(starts) else None)
             return materialize(staged_transactions(arrivals, self.rates, self.today), work_folder)
 
     def _start(self, table: Table) -> datetime | None:

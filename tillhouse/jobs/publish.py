@@ -105,5 +105,5 @@ def _write_sheets(sheets: Sequence[Row], rows: DataFrame, folder: str) -> None:
     records = rows.join(layout, ["delivery_id", "sheet_no"]).select(
         "file_id", F.col("row_id").alias("record_id"), sheet_record(F.col("cells"), F.col("width")).alias("record")
     )
-    files = [CsvFile(number, _sheet_path(s), s.header_line or "", s.row_count) for number, s in enumerate(sheets)]
+    files = [CsvFile(number, _sheet_path(s), s.header_line or '""', s.row_count) for number, s in enumerate(sheets)]
     write_csv_files(files, records, folder)

@@ -1,4 +1,4 @@
-"""Exact profiles of any table. Each is an aggregate that starts inside the tasks, so frequent values cost nothing."""
+"""Exact profiles of any table. Each aggregates inside the tasks first, so frequent values cause no skew."""
 
 from __future__ import annotations
 
@@ -36,6 +36,11 @@ def summarize_each(rows: DataFrame, label: str, measures: Mapping[object, Mappin
     return rows.agg(_labelled(label, measures).alias("summaries")).select(F.inline("summaries"))
 
 
+def total(column: Column | str) -> Column:
+    """Aggregate: the sum, which is 0 where there is nothing to add."""
+    return F.coalesce(F.sum(column), F.lit(0))
+
+
 def share_of_total(count: Column) -> Column:
     """Each row's part of the column's sum. Only for results with a fixed, small number of rows."""
     return F.try_divide(count, F.sum(count).over(Window.partitionBy()))

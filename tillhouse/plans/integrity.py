@@ -8,69 +8,52 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import BRANCHES, CUSTOMERS, MASTERS, TRANSACTIONS, Entity, RawTables
 from tillhouse.functions.keys import UNKNOWN_ID
 from tillhouse.operators.dedup import aggregate_by_key
-from tillhouse.operators.profiling import most_repeated_keys, summarize
+from tillhouse.operators.profiling import most_repeated_keys, summarize, summarize_each, total
 
 
-def key_usage(transactions: DataFrame, master: DataFrame, entity: Entity) -> DataFrame:
-    """Per key_value in either table, null too: the transactions that hold it, since when, and whether it is known."""
-    uses = transactions.select(F.col(entity.key).alias("key_value"), "ingestion_ts", F.lit(False).alias("in_master"))
-    records = master.select(F.col(entity.key).alias("key_value"), F.lit(True).alias("in_master"))
+def key_usage(transactions: DataFrame, raw: RawTables) -> DataFrame:
+    """Per linking column_name and key_value on either side of it, null too: its transactions and if it is known."""
+    links = transactions.unpivot("ingestion_ts", [entity.key for entity in MASTERS], "column_name", "key_value")
+    members = reduce(DataFrame.union, (raw.of(e).select(F.lit(e.key), e.key, F.lit(True)) for e in MASTERS))
+    marker = F.create_map(*(F.lit(text) for e in MASTERS for text in (e.key, e.broken_marker)))[F.col("column_name")]
     return (
-        uses.unionByName(records, allowMissingColumns=True)
-        .groupBy("key_value")
+        links.withColumn("is_member", F.lit(False))
+        .unionByName(members.toDF("column_name", "key_value", "is_member"), allowMissingColumns=True)
+        .groupBy("column_name", "key_value")
         .agg(
-            F.count_if(~F.col("in_master")).alias("transactions"),
+            F.count_if(~F.col("is_member")).alias("transactions"),
+            F.col("key_value").eqNullSafe(marker).alias("is_marker"),
             F.min("ingestion_ts").alias("first_ingested_at"),
-            F.bool_or("in_master").alias("in_master"),
+            (F.bool_or("is_member") & F.col("key_value").isNotNull()).alias("in_master"),
         )
-        .withColumn("is_marker", F.col("key_value").eqNullSafe(entity.broken_marker))
     )
 
 
 def orphan_keys(transactions: DataFrame, raw: RawTables) -> DataFrame:
     """The customer and branch ids of ``transactions`` that their master lacks, with how many rows hold each."""
-    links = transactions.unpivot("ingestion_ts", [entity.key for entity in MASTERS], "column_name", "key_value")
-    known = reduce(
-        DataFrame.union,
-        (raw.of(e).select(F.lit(e.key).alias("column_name"), F.col(e.key).alias("key_value")) for e in MASTERS),
-    )
-    marker = F.create_map(*(F.lit(text) for e in MASTERS for text in (e.key, e.broken_marker)))[F.col("column_name")]
-    return (
-        links.where(F.col("key_value").isNotNull())
-        .unionByName(known.withColumn("in_master", F.lit(True)), allowMissingColumns=True)
-        .groupBy("column_name", "key_value")
-        .agg(
-            F.count("*").alias("transactions"),
-            (F.col("key_value") == marker).alias("is_marker"),
-            F.min("ingestion_ts").alias("first_ingested_at"),
-            F.bool_or("in_master").alias("in_master"),
-        )
-        .where(F.col("in_master").isNull())
-        .drop("in_master")
-    )
+    return key_usage(transactions, raw).where("key_value IS NOT NULL AND NOT in_master").drop("in_master")
 
 
 def broken_keys(raw: RawTables) -> DataFrame:
     """Per linking column of the raw transactions: rows with the marker, with null, and with no match in the master."""
 
-    def profile(entity: Entity) -> DataFrame:
-        rows = F.col("transactions")
-        measures = {
-            "column_name": F.lit(entity.key),
-            "marker_rows": F.sum(F.when(F.col("is_marker"), rows)),
-            "marker_in_master": F.count_if(F.col("is_marker") & F.col("in_master")) > 0,
-            "null_rows": F.sum(F.when(F.col("key_value").isNull(), rows)),
-            "unmatched_rows": F.sum(F.when(F.col("key_value").isNull() | ~F.col("in_master"), rows)),
+    def measures(is_column: Column) -> dict[str, Column]:
+        rows = F.when(is_column, F.col("transactions"))
+        return {
+            "marker_rows": total(F.when(F.col("is_marker"), rows)),
+            "marker_in_master": F.count_if(is_column & F.col("is_marker") & F.col("in_master")) > 0,
+            "null_rows": total(F.when(F.col("key_value").isNull(), rows)),
+            "unmatched_rows": total(F.when(~F.col("in_master"), rows)),
         }
-        return summarize(key_usage(raw.transactions, raw.of(entity), entity), measures).fillna(0)
 
-    return reduce(DataFrame.union, map(profile, MASTERS))
+    per_column = {entity.key: measures(F.col("column_name") == entity.key) for entity in MASTERS}
+    return summarize_each(key_usage(raw.transactions, raw), "column_name", per_column)
 
 
 def rows_not_in(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Late arrivals: how late rows come, how wide a lookback they call for, and what a given lookback loses."""
+"""Late arrivals: how late rows come, and how wide a lookback they call for."""
 
 from __future__ import annotations
 
@@ -17,9 +17,6 @@ from tillhouse.functions.times import (
 from tillhouse.operators.merge import LOOKBACK
 from tillhouse.sources.scratch import materialize
 
-# A run number after every real one.
-_NEVER = 2**31 - 1
-
 
 def late_arrivals(fact: DataFrame, later_than_days: float = 1) -> DataFrame:
     """One row: the transactions updated that long after the sale, by whole hours, and their mean and worst lag."""
@@ -38,14 +35,15 @@ def rows_beyond_lookback(fact: DataFrame, lookback: timedelta = LOOKBACK) -> Dat
     return lags.where(F.col("lag_days") > lookback.days)
 
 
-def _arrivals(raw: DataFrame) -> DataFrame:
+def arrivals(raw: DataFrame) -> DataFrame:
+    """Each raw row as its transaction_id, its ingestion_ts and its parsed updated_at."""
     return raw.select("transaction_id", "ingestion_ts", parse_timestamp(F.col("updated_at")).alias("updated_at"))
 
 
 def load_watermarks(raw: DataFrame) -> DataFrame:
     """One row per load: the ``watermark`` that earlier loads left, and the time of the ``previous_load``."""
     earlier = Window.orderBy("ingestion_ts").rowsBetween(Window.unboundedPreceding, -1)
-    loads = _arrivals(raw).groupBy("ingestion_ts").agg(F.max("updated_at").alias("newest"))
+    loads = arrivals(raw).groupBy("ingestion_ts").agg(F.max("updated_at").alias("newest"))
     return loads.select(
         "ingestion_ts",
         F.max("newest").over(earlier).alias("watermark"),
@@ -66,7 +64,7 @@ def lookback_coverage(raw: DataFrame, max_days: int) -> DataFrame:
 
     loads = materialize(load_watermarks(raw)).where(F.col("watermark").isNotNull())
     needs = (
-        _arrivals(raw)
+        arrivals(raw)
         .join(loads, "ingestion_ts")
         .groupBy(
             days_needed(F.col("watermark")).alias("needed"),
@@ -87,92 +85,3 @@ def lookback_coverage(raw: DataFrame, max_days: int) -> DataFrame:
         )
         .withColumn("caught_share", F.try_divide("caught_rows", "judged_rows"))
     )
-
-
-def replayed_merges(raw: DataFrame, lookback: timedelta = LOOKBACK, cap_watermark: bool = False) -> DataFrame:
-    """Per load: what an incremental merge run after it takes, inserts, holds and is missing.
-
-    The runs need not be executed one by one. The newest update is always taken, so each run's watermark is known from
-    raw alone, and it never falls. An arriving row is therefore taken by one unbroken series of runs: from its own, if
-    it is inside that run's lookback, until the lookback moves past it. Counting where such series start and stop gives
-    every run at once. With ``cap_watermark``, a run looks back from its own time if the watermark is later.
-    """
-    runs = materialize(_runs(raw, lookback, cap_watermark))
-    arrivals = _arrivals(raw).groupBy("transaction_id", "ingestion_ts").agg(F.max("updated_at").alias("updated_at"))
-    takes = _with_expiry(arrivals.join(runs.select("ingestion_ts", "run", "watermark", "start"), "ingestion_ts"), runs)
-
-    earlier = (
-        Window.partitionBy(F.xxhash64("transaction_id"), "transaction_id")
-        .orderBy("run")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    series = takes.select(
-        "run",
-        "expiry",
-        F.max("expiry").over(earlier).alias("covered_until"),
-        F.max("run").over(earlier).isNull().alias("is_new"),
-    )
-    # Series of one transaction overlap, so each counts only from where the earlier ones stop.
-    starts = F.greatest("run", "covered_until")
-    rows = F.col("count")
-    counted = F.when(F.col("expiry") > starts, rows)
-    first_take = F.when(F.col("expiry").isNotNull() & F.col("covered_until").isNull(), rows)
-    nothing = F.lit(None).cast("long")
-    steps = (
-        series.groupBy(*series.columns)
-        .count()
-        .select(
-            F.stack(
-                F.lit(3),
-                *(F.col("run"), nothing, first_take, F.when(F.col("is_new"), rows)),
-                *(starts, counted, nothing, nothing),
-                *(F.col("expiry"), -counted, nothing, nothing),
-            ).alias("run", "taken", "inserted", "arrived")
-        )
-    )
-    per_run = steps.groupBy("run").agg(*(F.sum(name).alias(name) for name in ("taken", "inserted", "arrived")))
-
-    so_far = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        runs.join(per_run, "run", "left")
-        .fillna(0)
-        .select(
-            F.col("ingestion_ts").alias("run_at"),
-            "watermark",
-            F.sum("taken").over(so_far).alias("taken"),
-            "inserted",
-            F.sum("inserted").over(so_far).alias("target_rows"),
-            F.sum(F.col("arrived") - F.col("inserted")).over(so_far).alias("missing"),
-        )
-    )
-
-
-def _runs(raw: DataFrame, lookback: timedelta, cap_watermark: bool) -> DataFrame:
-    """Per load: its ``run`` number, its watermark, and the ``start`` of its lookback.
-
-    A run without a watermark takes everything. It gets a nominal start just before the first real one.
-    """
-    origin = F.least("watermark", "ingestion_ts") if cap_watermark else F.col("watermark")
-    start = F.when(F.col("watermark").isNotNull(), origin - lookback)
-    nominal = F.min(start).over(Window.partitionBy()) - timedelta(seconds=1)
-    number = F.row_number().over(Window.orderBy("ingestion_ts"))
-    return load_watermarks(raw).withColumns({"run": number, "start": F.coalesce(start, nominal)})
-
-
-def _with_expiry(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add ``expiry``, the first run that no longer takes the row. Null if its own run does not take it either.
-
-    Each run gives up the update times between the previous start and its own. These spans are disjoint and are joined
-    through their days, so a row meets only the few spans that touch its day.
-    """
-    previous = F.lag("start").over(Window.orderBy("run"))
-    spans = (
-        runs.select(F.col("run").alias("given_up_by"), previous.alias("span_from"), F.col("start").alias("span_to"))
-        .where(F.col("span_from") < F.col("span_to"))
-        .withColumn("span_day", F.explode(F.sequence(F.to_date("span_from"), F.to_date("span_to"))))
-    )
-    is_taken = F.col("watermark").isNull() | (F.col("updated_at") >= F.col("start"))
-    at = F.greatest("updated_at", "start")
-    inside = (F.to_date(at) == F.col("span_day")) & (at >= F.col("span_from")) & (at < F.col("span_to"))
-    expiry = F.when(is_taken, F.coalesce("given_up_by", F.lit(_NEVER)))
-    return arrivals.join(spans, inside, "left").select("transaction_id", "run", expiry.alias("expiry"))

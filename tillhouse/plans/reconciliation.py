@@ -1,16 +1,15 @@
-"""Reconciliation: does every raw row end up where it should, and where does an incremental mart fall behind?"""
+"""Reconciliation: does every raw row end up where it should, and what did a job do to a stored table?"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import parse_timestamp
+from tillhouse.functions.times import day_label
 from tillhouse.operators.dedup import aggregate_by_key
-from tillhouse.operators.merge import lookback_start
-from tillhouse.operators.profiling import summarize, summarize_each
 from tillhouse.plans.transactions import (
     KEY,
     LAST_JUDGED_COLUMN,
@@ -21,71 +20,13 @@ from tillhouse.plans.transactions import (
     transaction_versions,
     typed,
 )
-from tillhouse.sources.scratch import materialize
 
 
-def _within(start: datetime | None, updated_at: Column) -> Column:
-    return F.lit(True) if start is None else (updated_at >= start).eqNullSafe(True)
-
-
-def _with_verdict_on(rows: DataFrame, struct: str, **verdicts: Column) -> DataFrame:
-    """Add verdicts that are written for typed columns, evaluated on the version in ``struct``."""
-    return typed(rows, struct).select(*rows.columns, *(verdict.alias(name) for name, verdict in verdicts.items()))
-
-
-def two_run_outcome(raw: DataFrame, first_run: datetime, through: str | None = None) -> DataFrame:
-    """What a full load at ``first_run`` and one incremental merge of everything later would store, in one shuffle.
-
-    Per transaction: its ``raw_rows`` and three version structs, each null where the mart lacks it. ``first`` is stored
-    by the full load, ``merged`` is there after the merge, and ``rebuilt`` is what a rebuild gives.
-    """
-    early = raw.where(F.col("ingestion_ts") < first_run)
-    start = lookback_start(early.select(parse_timestamp(F.col("updated_at")).alias("updated_at")))
-    outcome = aggregate_by_key(
-        transaction_versions(raw, through),
-        [KEY],
-        F.count("*").alias("raw_rows"),
-        F.max(F.when(F.col("version.ingestion_ts") < first_run, F.col("version"))).alias("first"),
-        F.max("version").alias("rebuilt"),
-    )
-    is_taken = _within(start, F.col("rebuilt.updated_ts"))
-    return outcome.withColumn("merged", F.when(is_taken, F.col("rebuilt")).otherwise(F.col("first")))
-
-
-def completeness_after_each_run(raw: DataFrame, first_run: datetime, recent_since: datetime) -> DataFrame:
-    """After the full load and after the merge: the mart's transactions against raw's, overall and the recent ones.
+def mart_completeness(raw: DataFrame, mart: DataFrame, recent_since: datetime) -> DataFrame:
+    """One row: the transactions of a stored mart against those of raw, overall and the recently updated ones.
 
     A gap among recent rows lies between raw and the mart. If raw has no recent rows either, it lies at the source.
     """
-
-    def recent(version: str) -> Column:
-        return F.count_if(F.col(f"{version}.updated_ts") >= recent_since)
-
-    report = {
-        run: {
-            "raw_unique_tx": F.count("*"),
-            "mart_tx": F.count(version),
-            "missing_rows": F.count("*") - F.count(version),
-            "raw_recent_tx": recent("rebuilt"),
-            "mart_recent_tx": recent(version),
-        }
-        for run, version in enumerate(("first", "merged"), start=1)
-    }
-    return summarize_each(two_run_outcome(raw, first_run), "after_run", report)
-
-
-def merge_losses(raw: DataFrame, first_run: datetime) -> DataFrame:
-    """The transactions that a full load at ``first_run`` and one merge leave missing or stale, with the cause."""
-    # Only a row that came after the full load can be lost, so the earlier ones go through the shuffle without content.
-    is_early = F.col("ingestion_ts") < first_run
-    stamps_only = raw.where(is_early).select(KEY, "updated_at", "ingestion_ts")
-    rows = raw.where(~is_early).unionByName(stamps_only, allowMissingColumns=True)
-    outcome = two_run_outcome(rows, first_run, through="source_file")
-    return _explain(outcome.where(~F.col("merged.ingestion_ts").eqNullSafe(F.col("rebuilt.ingestion_ts"))))
-
-
-def mart_completeness(raw: DataFrame, mart: DataFrame, recent_since: datetime) -> DataFrame:
-    """One row: the transactions of a stored mart against those of raw, overall and the recently updated ones."""
     is_recent = (F.col("updated_at") >= recent_since).alias("is_recent")
     in_raw = current_transactions(raw).select(F.lit(True).alias("is_raw"), is_recent)
     is_raw = F.col("is_raw")
@@ -98,6 +39,27 @@ def mart_completeness(raw: DataFrame, mart: DataFrame, recent_since: datetime) -
     )
 
 
+def mart_gaps(raw: DataFrame, mart: DataFrame) -> DataFrame:
+    """The transactions of raw that a stored mart lacks, or holds with another update time, with the cause."""
+    held = mart.select(KEY, F.struct(F.col("updated_at").alias("updated_ts")).alias("stored"))
+    paired = top_versions(transaction_versions(raw, through="source_file")).join(held, KEY, "left")
+    stored, current = F.col("stored"), F.col("version")
+    differs = stored.isNull() | ~stored["updated_ts"].eqNullSafe(current["updated_ts"])
+    return explain_gaps(paired.where(differs), stored, current)
+
+
+def explain_gaps(transactions: DataFrame, stored: Column, current: Column) -> DataFrame:
+    """Say why each transaction's ``stored`` version, null if there is none, is not its ``current`` one."""
+    return transactions.select(
+        KEY,
+        F.when(stored.isNull(), "missing").otherwise("stale").alias("problem"),
+        F.when(current["updated_ts"].isNull(), "no_update_time").otherwise("before_lookback").alias("cause"),
+        stored["updated_ts"].alias("stored_updated_at"),
+        current["updated_ts"].alias("rebuilt_updated_at"),
+        current["source_file"].alias("source_file"),
+    )
+
+
 def mirror_differences(fact: DataFrame, quarantine: DataFrame) -> DataFrame:
     """The transactions whose reasons differ between the fact and the quarantine, which each keep their own watermark.
 
@@ -112,73 +74,6 @@ def mirror_differences(fact: DataFrame, quarantine: DataFrame) -> DataFrame:
     return differing.select(KEY, problem.otherwise("other_reason").alias("problem"), in_fact, in_quarantine)
 
 
-def mart_gaps(raw: DataFrame, mart: DataFrame) -> DataFrame:
-    """The transactions of raw that a stored mart lacks, or holds with another update time, with the cause."""
-    rebuilt = top_versions(transaction_versions(raw, through="source_file")).withColumnRenamed("version", "rebuilt")
-    stored = mart.select(KEY, F.struct(F.col("updated_at").alias("updated_ts")).alias("merged"))
-    differs = F.col("merged").isNull() | ~F.col("merged.updated_ts").eqNullSafe(F.col("rebuilt.updated_ts"))
-    return _explain(rebuilt.join(stored, KEY, "left").where(differs))
-
-
-def _explain(differences: DataFrame) -> DataFrame:
-    return differences.select(
-        KEY,
-        F.when(F.col("merged").isNull(), "missing").otherwise("stale").alias("problem"),
-        F.when(F.col("rebuilt.updated_ts").isNull(), "no_update_time").otherwise("before_lookback").alias("cause"),
-        F.col("merged.updated_ts").alias("stored_updated_at"),
-        F.col("rebuilt.updated_ts").alias("rebuilt_updated_at"),
-        F.col("rebuilt.source_file"),
-    )
-
-
-def layer_counts_after_merge(raw: DataFrame, first_run: datetime, today: date) -> DataFrame:
-    """Rows per layer after a full load at ``first_run`` and one merge. Fact and quarantine each have a watermark."""
-    outcome = two_run_outcome(raw, first_run, through=LAST_JUDGED_COLUMN)
-    for version in ("first", "rebuilt"):
-        fails = F.col(version).isNotNull() & is_rejected(today)
-        outcome = _with_verdict_on(outcome, version, **{f"{version}_fails": fails})
-    holds_rebuilt = F.col("merged.ingestion_ts") == F.col("rebuilt.ingestion_ts")
-    # Only rejected rows keep their update times, for the quarantine's watermark. All the others collapse to a few rows.
-    kinds = materialize(
-        outcome.groupBy(
-            "first_fails",
-            "rebuilt_fails",
-            F.col("merged").isNotNull().alias("in_fact"),
-            F.when(holds_rebuilt, F.col("rebuilt_fails")).otherwise(F.col("first_fails")).alias("flagged_in_fact"),
-            F.when(F.col("first_fails"), F.col("first.updated_ts")).alias("first_updated_at"),
-            F.when(F.col("rebuilt_fails"), F.col("rebuilt.updated_ts")).alias("rebuilt_updated_at"),
-        ).agg(F.count("*").alias("transactions"), F.sum("raw_rows").alias("raw_rows"))
-    )
-    start = lookback_start(kinds, column="first_updated_at")
-    layers = {
-        "staging": F.lit(True),
-        "fact": F.col("in_fact"),
-        "fact_quarantined": F.col("flagged_in_fact"),
-        "quarantine": F.col("first_fails") | (F.col("rebuilt_fails") & _within(start, F.col("rebuilt_updated_at"))),
-    }
-    counts = {"raw": F.sum("raw_rows")}
-    counts |= {layer: F.sum(F.when(holds, F.col("transactions"))) for layer, holds in layers.items()}
-    return summarize(kinds, counts).unpivot([], list(counts), "layer", "row_count").fillna(0)
-
-
-def merge_effect_by_day(before: DataFrame, log: DataFrame, after: DataFrame, day: str) -> DataFrame:
-    """Per ``day`` partition: its rows before and after a merge, and what the merge log says happened in between."""
-    updated = F.col("action") == "updated"
-    stays = F.col("old_day").eqNullSafe(F.col("new_day"))
-    arrival = F.when(updated & stays, "replaced").when(updated, "moved_in").otherwise(F.col("action"))
-    events = (
-        before.select(day, F.lit("rows_before").alias("event"))
-        .union(log.select("new_day", arrival))
-        .union(log.where(updated & ~stays).select("old_day", F.lit("moved_out")))
-        .union(after.select(day, F.lit("rows_after")))
-    )
-    changes = ["inserted", "replaced", "moved_in", "moved_out"]
-    return events.groupBy(day).agg(
-        *(F.count_if(F.col("event") == name).alias(name) for name in ["rows_before", *changes, "rows_after"]),
-        F.bool_or(F.col("event").isin(changes)).alias("is_touched"),
-    )
-
-
 def source_file_ledger(raw: DataFrame, today: date) -> DataFrame:
     """Per source file: its raw rows, split into current and clean, current and quarantined, and superseded."""
     current = current_transactions(raw, through="source_file")
@@ -217,3 +112,43 @@ def stale_quarantine_entries(raw: DataFrame, today: date) -> DataFrame:
             F.col("amount").alias("current_amount"),
         )
     )
+
+
+def partition_totals(transactions: DataFrame, day: Column) -> DataFrame:
+    """Per ``day`` partition of stored transactions: its rows, customers, branches and amount in rupiah."""
+    totals = transactions.groupBy(day.alias("day_key")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("branch_id").alias("branches"),
+        F.sum("amount_idr").alias("total_idr"),
+    )
+    return totals.withColumn("day_key", day_label(F.col("day_key")))
+
+
+def merge_effect_by_day(before: DataFrame, log: DataFrame, after: DataFrame, day: Column) -> DataFrame:
+    """Per ``day`` partition: its rows before and after a merge, and what the merge log says happened in between."""
+    updated = F.col("action") == "updated"
+    stays = F.col("old_day").eqNullSafe(F.col("new_day"))
+    arrival = F.when(updated & stays, "replaced").when(updated, "moved_in").otherwise(F.col("action"))
+    events = (
+        before.select(day.alias("day_key"), F.lit("rows_before").alias("event"))
+        .union(log.select("new_day", arrival))
+        .union(log.where(updated & ~stays).select("old_day", F.lit("moved_out")))
+        .union(after.select(day, F.lit("rows_after")))
+    )
+    changes = ["inserted", "replaced", "moved_in", "moved_out"]
+    effect = events.groupBy("day_key").agg(
+        *(F.count_if(F.col("event") == name).alias(name) for name in ["rows_before", *changes, "rows_after"]),
+        F.bool_or(F.col("event").isin(changes)).alias("is_touched"),
+    )
+    return effect.withColumn("day_key", day_label(F.col("day_key")))
+
+
+def retention_effect_by_day(before: DataFrame, expired: Collection[date], after: DataFrame, day: Column) -> DataFrame:
+    """Per ``day`` partition: its rows before and after a retention, and whether it was among the expired."""
+    both = before.select(day, F.lit(False).alias("is_after")).union(after.select(day, F.lit(True)))
+    return both.groupBy(day).agg(
+        F.count_if(~F.col("is_after")).alias("rows_before"),
+        day.isin(sorted(expired)).alias("is_expired"),
+        F.count_if("is_after").alias("rows_after"),
+    )

@@ -96,6 +96,14 @@ def date_dimension(spark: SparkSession, first: date = CALENDAR_START, last: date
     return with_unknown_member(members, "date_sk")
 
 
+def calendar_usage(dim_date: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The date dimension with the number of typed ``transactions`` that resolve to each of its rows."""
+    per_day = transactions.groupBy(F.col("transaction_date").alias("full_date")).count()
+    resolved = per_day.join(dim_date, "full_date", "left")
+    usage = resolved.groupBy(or_unknown(F.col("date_sk")).alias("date_sk")).agg(F.sum("count").alias("transactions"))
+    return dim_date.join(usage, "date_sk", "left").fillna(0, "transactions")
+
+
 def rate_dimension(rates: DataFrame) -> DataFrame:
     """One row per exchange rate."""
     members = rates.select(

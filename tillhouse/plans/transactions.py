@@ -102,7 +102,7 @@ def updated_since(raw: DataFrame, start: datetime | None) -> DataFrame:
     """The raw rows updated at or after ``start``, or all of them for None.
 
     Versions rank by update time first, so staging these rows gives just what staging all and filtering afterwards
-    would. Valid time text sorts like time, and the comparison of text lets Parquet skip the older loads unread.
+    would. Valid time text sorts like time, so most older rows are turned down without being parsed.
     """
     if start is None:
         return raw
@@ -110,6 +110,19 @@ def updated_since(raw: DataFrame, start: datetime | None) -> DataFrame:
     return raw.where((F.col("updated_at") >= as_text) & (parse_timestamp(F.col("updated_at")) >= start))
 
 
+def increment_since(raw: DataFrame, start: datetime | None) -> DataFrame:
+    """The same rows as :func:`updated_since`, for jobs that read them in full width.
+
+    Parquet cannot skip old loads by their update times, since one unreadable value spoils the statistics of its block.
+    So a narrow scan first finds the few source files that hold such rows, and the others are skipped by name.
+    """
+    if start is None:
+        return raw
+    recent = updated_since(raw, start)
+    files = [name for (name,) in recent.select("source_file").distinct().collect()]
+    return recent.where(F.col("source_file").isin(files))
+
+
 def ingestion_day() -> Column:
     """The day of a row's load. Pass it as ``today`` to judge each row as of its arrival."""
     return F.to_date("ingestion_ts")

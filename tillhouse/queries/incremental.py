@@ -11,11 +11,11 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_label
 from tillhouse.jobs.build import FULL_REFRESH, INCREMENTAL, Build, MergePolicy
 from tillhouse.jobs.repair import QUARANTINE_RETENTION, expire_days
 from tillhouse.operators.merge import LOOKBACK, lookback_start, upsert
-from tillhouse.plans import lateness, reconciliation
+from tillhouse.plans import lateness, merge_preview, reconciliation
+from tillhouse.plans.replay import replayed_merges
 from tillhouse.plans.star import quarantine_rows
 from tillhouse.plans.transactions import KEY, current_transactions, ingestion_day, judged_transactions, updated_since
 from tillhouse.queries.defaults import BUILD_TIME, FIRST_RUN, TODAY
@@ -125,13 +125,11 @@ def merge_rewrites_changed_days(
     """Merge an increment into a day-partitioned table, and show per day what it inserted, replaced and moved."""
     raw = Inputs(spark, data_dir).read("raw_transactions")
     target = Warehouse(spark, output_dir).mart("dated_transactions", BY_TRANSACTION_DAY)
-    day = BY_TRANSACTION_DAY.column
     target.replace(current_transactions(_loaded_before(raw, first_run), through="transaction_date"))
     before = target.read()
     increment = current_transactions(updated_since(raw, lookback_start(before)), through="transaction_date")
     log = upsert(target, increment, KEY)
-    effect = reconciliation.merge_effect_by_day(before, log, target.read(), day)
-    return effect.withColumn(day, day_label(F.col(day))).withColumnRenamed(day, "day_key")
+    return reconciliation.merge_effect_by_day(before, log, target.read(), target.day)
 
 
 def expire_quarantine_partitions(
@@ -146,27 +144,19 @@ def expire_quarantine_partitions(
     quarantine = Warehouse(spark, output_dir).table("transactions_rejected")
     judged = judged_transactions(raw, ingestion_day(), through="source_file")
     quarantine.replace(quarantine_rows(judged, rejected_at=F.col("ingestion_ts")))
-    before = quarantine.read().select("rejected_day", F.lit(False).alias("is_after"))
+    before = quarantine.read()
     expired = expire_days(quarantine, today, retention)
-    return (
-        before.union(quarantine.read().select("rejected_day", F.lit(True)))
-        .groupBy("rejected_day")
-        .agg(
-            F.count_if(~F.col("is_after")).alias("rows_before"),
-            F.col("rejected_day").isin(sorted(expired)).alias("is_expired"),
-            F.count_if("is_after").alias("rows_after"),
-        )
-    )
+    return reconciliation.retention_effect_by_day(before, expired, quarantine.read(), quarantine.day)
 
 
 def replay_daily_merges(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Per load: what a merge with the watermark that the last one left takes, and how many transactions it has lost."""
-    return lateness.replayed_merges(Inputs(spark, data_dir).read("raw_transactions"), lookback)
+    return replayed_merges(Inputs(spark, data_dir).read("raw_transactions"), lookback)
 
 
 def replay_capped_merges(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:
     """The same replay with the watermark capped at the time of each run, to show what that setting would save."""
-    return lateness.replayed_merges(Inputs(spark, data_dir).read("raw_transactions"), lookback, cap_watermark=True)
+    return replayed_merges(Inputs(spark, data_dir).read("raw_transactions"), lookback, cap_watermark=True)
 
 
 def size_lookback_window(spark: SparkSession, data_dir: str, max_days: int = 14) -> DataFrame:
@@ -176,7 +166,7 @@ def size_lookback_window(spark: SparkSession, data_dir: str, max_days: int = 14)
 
 def diff_incremental_against_rebuild(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN) -> DataFrame:
     """The transactions that the two runs leave missing or stale compared with a rebuild, and why."""
-    return reconciliation.merge_losses(Inputs(spark, data_dir).read("raw_transactions"), first_run)
+    return merge_preview.merge_losses(Inputs(spark, data_dir).read("raw_transactions"), first_run)
 
 
 def check_mart_completeness(
@@ -184,11 +174,11 @@ def check_mart_completeness(
 ) -> DataFrame:
     """After each of the two runs: the mart against raw, overall and for the last 48 hours."""
     raw = Inputs(spark, data_dir).read("raw_transactions")
-    return reconciliation.completeness_after_each_run(raw, first_run, recent_since=now - timedelta(hours=48))
+    return merge_preview.completeness_after_each_run(raw, first_run, recent_since=now - timedelta(hours=48))
 
 
 def audit_layer_row_counts(
     spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN, today: date = TODAY
 ) -> DataFrame:
     """The rows of raw, staging, the fact and the quarantine after the two runs."""
-    return reconciliation.layer_counts_after_merge(Inputs(spark, data_dir).read("raw_transactions"), first_run, today)
+    return merge_preview.layer_counts_after_merge(Inputs(spark, data_dir).read("raw_transactions"), first_run, today)

@@ -5,17 +5,15 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES
-from tillhouse.functions.keys import or_unknown
-from tillhouse.functions.times import day_label, day_number
 from tillhouse.jobs.build import FULL_REFRESH, INCREMENTAL, MergePolicy, landing_to_marts, table_inventory
 from tillhouse.operators.asof import point_in_time_join
 from tillhouse.operators.dimensions import known_members
 from tillhouse.operators.history import build_history
 from tillhouse.plans import revenue, star
 from tillhouse.plans.customers import snapshots_after_each_load
+from tillhouse.plans.reconciliation import partition_totals
 from tillhouse.plans.transactions import (
     STAGED_COLUMNS,
     convert_to_idr,
@@ -74,12 +72,8 @@ def build_dim_date(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the calendar dimension, and return it with the number of transactions that resolve to each row."""
     build = open_build(Inputs(spark, data_dir), output_dir)
     build.calendar()
-    calendar = build.warehouse.read("dim_date")
-    day = F.col("transaction_date")
-    date_sk = or_unknown(F.when(day.between(star.CALENDAR_START, star.CALENDAR_END), day_number(day)))
-    per_day = current_transactions(build.raw.transactions, through="transaction_date").groupBy(day).count()
-    usage = per_day.groupBy(date_sk.alias("date_sk")).agg(F.sum("count").alias("transactions"))
-    return calendar.join(usage, "date_sk", "left").fillna(0, "transactions")
+    current = current_transactions(build.raw.transactions, through="transaction_date")
+    return star.calendar_usage(build.warehouse.read("dim_date"), current)
 
 
 def build_dim_exchange_rate(
@@ -120,17 +114,7 @@ def write_partitioned_fact(spark: SparkSession, data_dir: str, output_dir: str |
     inputs = Inputs(spark, data_dir)
     staged = staged_transactions(inputs.read("raw_transactions"), inputs.read("exchange_rates"), TODAY)
     table.replace(staged.select(*STAGED_COLUMNS))
-    partitions = (
-        table.read()
-        .groupBy(F.col(layout.column).alias("day_key"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.count_distinct("branch_id").alias("branches"),
-            F.sum("amount_idr").alias("total_idr"),
-        )
-    )
-    return partitions.withColumn("day_key", day_label(F.col("day_key")))
+    return partition_totals(table.read(), table.day)
 
 
 def _converted_sales(inputs: Inputs, today: date) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CUSTOMERS, ENTITIES, LOAD_COLUMNS
 from tillhouse.functions.times import utc
 from tillhouse.operators.profiling import table_shapes
-from tillhouse.plans import integrity, source_profile
+from tillhouse.plans import integrity, source_metrics, source_profile
 from tillhouse.plans.customers import TRACKED_COLUMNS
 from tillhouse.queries.defaults import TODAY
 from tillhouse.sources.inputs import Inputs
@@ -30,7 +30,7 @@ def profile_against_baseline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, baseline_before: datetime = BEFORE_LATEST_LOAD
 ) -> DataFrame:
     """Compare the source's 31 metrics with what they were before the latest load, and store the comparison."""
-    comparison = source_profile.metrics_against_earlier(Inputs(spark, data_dir).read_raw(), baseline_before)
+    comparison = source_metrics.metrics_against_earlier(Inputs(spark, data_dir).read_raw(), baseline_before)
     warehouse = Warehouse(spark, output_dir)
     report = warehouse.write_report("source_profile", comparison)
     score = report.agg(F.count_if("is_match").alias("matching"), F.count("*").alias("metrics"))
