@@ -113,6 +113,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             rate("usd", "03-01", 7),
             rate("USD", "04-17", 15_000),
             rate("SGD", "05-24", 10_000),
+            rate(" USD", "05-01", 0),
+            rate("", "05-01", "99999999999999.9999"),
         ],
         **_landing(random),
         **_workbooks(random),
@@ -246,10 +248,10 @@ def _workbooks(random: Random) -> dict[str, list[dict]]:
         ("06-17", True, complete),
         ("06-17", True, []),
     ]
+    headers = [["only"], [""], ["id", "a, b", " padded ", "id"], ["id", "two\nlines"]]
     workbooks, rows = [], []
     for delivery_id, (dropped, overwrite, names) in enumerate(deliveries, start=8):
-        headers = [random.choice([["only"], ["id", "a, b", " padded ", "id"], ["id", "two\nlines"]]) for _ in names]
-        sheets = [{"name": name, "header": header} for name, header in zip(names, headers, strict=True)]
+        sheets = [{"name": name, "header": random.choice(headers)} for name in names]
         workbooks.append(
             {"delivery_id": delivery_id, "drop_date": day(dropped), "allow_overwrite": overwrite, "sheets": sheets}
         )

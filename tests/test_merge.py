@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparison import values
 from tests.support.tables import at, day
-from tillhouse.operators.merge import lookback_start, refresh_rollup, upsert
+from tillhouse.operators.merge import changed_rows, lookback_start, refresh_rollup, upsert
 from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.table import DayPartitioning
 
@@ -59,6 +59,13 @@ def test_a_merge_survives_the_loss_of_its_tasks(spark, table):
     assert values(table.read(), "id", "revision") == [("a", 2), ("b", 1), ("c", 1), ("d", None), ("e", 2)]
 
 
+def test_a_value_that_moved_to_another_column_is_a_change(spark):
+    schema = "id int, first string, second string, stamp int"
+    stored = literal_frame(spark, [(1, "a", None, 0), (2, "a", None, 0)], schema)
+    rows = literal_frame(spark, [(1, "a", None, 9), (2, None, "a", 9), (3, None, None, 9)], schema)
+    assert values(changed_rows(rows, stored, "id", ignoring=["stamp"]), "id") == [2, 3]
+
+
 def test_the_lookback_counts_from_the_watermark_unless_that_is_capped(table):
     stored = table.read()
     assert lookback_start(stored, column="sold") == at("04-30")

@@ -51,6 +51,7 @@ SQL_OF = {
     incremental.check_mart_completeness: incremental_sql.MART_COMPLETENESS,
     incremental.size_lookback_window: incremental_sql.LOOKBACK_COVERAGE,
     incremental.replay_capped_merges: incremental_sql.REPLAYED_CAPPED_MERGES,
+    incremental.repair_incremental_fact: incremental_sql.REPAIRED_TRANSACTIONS,
     incremental.check_quarantine_mirror: incremental_sql.MIRROR_DIFFERENCES,
     ingestion.split_workbook_by_entity: ingestion_sql.SPLIT_COLUMNS,
     ingestion.publish_landing_drops: ingestion_sql.DELIVERY_OUTCOMES,

@@ -4,6 +4,7 @@ from tests.support.comparison import assert_same_frame, values
 from tests.support.tables import at, customer, day, frame, rate, transaction
 from tillhouse.entities import CUSTOMERS, TRANSACTIONS
 from tillhouse.jobs import repair
+from tillhouse.jobs.build import Build
 from tillhouse.jobs.load import load_landing
 from tillhouse.jobs.reports import Reports
 from tillhouse.queries.ingestion import backfill_from_landing
@@ -33,10 +34,22 @@ def test_a_repair_closes_the_gaps_that_the_lookback_left(built):
     assert values(reports.gaps(), "transaction_id", "problem") == [("april", "stale"), ("late", "missing")]
     assert values(reports.completeness()) == [(3, 2, 1, 1, 1)]
 
-    repair.repair_marts(built.warehouse, at("05-22"))
+    repair.repair_marts(Build.of(built.warehouse, at("05-22")))
     assert reports.gaps().isEmpty() and reports.duplicate_keys().isEmpty()
 
 
+def test_a_repair_rekeys_a_sale_whose_customer_came_later_and_touches_nothing_else(shop):
+    shop.deliver("05-02", TRANSACTIONS, transaction("early", customer_id="C2"), transaction("sound"))
+    shop.run("05-02 06:00")
+    shop.deliver("05-20", CUSTOMERS, customer("C2"))
+    load_landing(shop.warehouse, str(shop.landing))
+    repair.repair_marts(Build.of(shop.warehouse, at("05-22")))
+    assert values(shop.fact.where("customer_sk != -1"), "transaction_id", "loaded_at") == [
+        ("early", at("05-22")),
+        ("sound", at("05-02 06:00")),
+    ]
+
+
 def test_a_corrected_rate_restates_only_the_days_that_it_serves(spark, built):
     rows = [rate("USD", "01-01", 100), rate("USD", "05-01", 125)]
     changes = repair.correct_rates(built.warehouse, frame(spark, "exchange_rates", rows))

@@ -105,8 +105,9 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
-    """Merge in the transactions that came too late for the lookback."""
-    _output(repair.repair_marts(Warehouse(spark, args.warehouse), args.now).groupBy("action").count(), args)
+    """Merge whatever the daily builds missed: late transactions, and keys of late customers and branches."""
+    log = repair.repair_marts(Build.of(Warehouse(spark, args.warehouse), args.now))
+    _output(log.groupBy("action").count(), args)
 
 
 def _restate(spark: SparkSession, args: Namespace) -> None:

@@ -15,10 +15,10 @@ from tillhouse.functions.times import day_literal
 from tillhouse.jobs.build import Build
 from tillhouse.jobs.load import FileOutcome, came_from, load_landing
 from tillhouse.operators.dedup import prefilter_by_key
-from tillhouse.operators.merge import distinct_days, upsert
-from tillhouse.plans.reconciliation import mart_gaps
+from tillhouse.operators.merge import changed_rows, distinct_days, upsert
 from tillhouse.plans.star import fact_rows, quarantine_rows, rate_dimension, rate_key
 from tillhouse.plans.transactions import KEY, convert_to_idr, staged_transactions
+from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -56,13 +56,18 @@ def backfill_marts(warehouse: Warehouse, now: datetime, landing_folder: str, fir
     """Load the drops from ``first`` through ``last`` and merge them into the marts. Returns the fact's merge log."""
     outcomes = load_landing(warehouse, landing_folder, first, last)
     build = Build.of(warehouse, now)
-    return _rebuild(build, _ids_named_in(build.raw.transactions, outcomes))
+    named = materialize(_ids_named_in(build.raw.transactions, outcomes))
+    stage = partial(staged_transactions, rates=build.rates, today=build.today)
+    return _merge_differences(build, _current_rows_of(named, build.raw.transactions, stage))
 
 
-def repair_marts(warehouse: Warehouse, now: datetime) -> DataFrame:
-    """Bring in the transactions that came too late for the lookback. Returns the fact's merge log."""
-    build = Build.of(warehouse, now)
-    return _rebuild(build, mart_gaps(build.raw.transactions, warehouse.read("fact_transactions")))
+def repair_marts(build: Build) -> DataFrame:
+    """Make the fact equal to a rebuild by merging only what differs, and return its merge log.
+
+    That brings in the rows that came too late for the lookback, and re-keys those whose customer or branch did. Unlike
+    a full refresh, it leaves sound rows with their load times and the quarantine with its earlier entries.
+    """
+    return _merge_differences(build, staged_transactions(build.raw.transactions, build.rates, build.today))
 
 
 def restate_amounts(fact: Table, rates: DataFrame, since: date = date.min) -> DataFrame:
@@ -113,11 +118,11 @@ def _current_rows_of(ids: DataFrame, raw: DataFrame, to_current_rows: Callable[[
     return to_current_rows(prefilter_by_key(raw, ids, KEY)).join(ids, KEY, "left_semi")
 
 
-def _rebuild(build: Build, ids: DataFrame) -> DataFrame:
-    """Stage the given transactions afresh from raw, and merge them into the quarantine and the fact."""
-    build.dimensions()
-    stage = partial(staged_transactions, rates=build.rates, today=build.today)
-    staged = materialize(_current_rows_of(materialize(ids.select(KEY)), build.raw.transactions, stage))
-    upsert(build.warehouse.table("transactions_rejected"), quarantine_rows(staged, build.now), KEY)
+def _merge_differences(build: Build, staged: DataFrame) -> DataFrame:
+    """Bring the quarantine and the fact in line with the ``staged`` transactions and the latest dimensions."""
+    staged, _ = in_parallel(build.spark, partial(materialize, staged), build.dimensions)
+    quarantine, fact = map(build.warehouse.table, ("transactions_rejected", "fact_transactions"))
+    entries = quarantine_rows(staged, build.now)
+    upsert(quarantine, changed_rows(entries, quarantine.read(), KEY, ignoring=["rejected_at"]), KEY)
     rows = fact_rows(staged, build.stored_dimensions(), build.now)
-    return upsert(build.warehouse.table("fact_transactions"), rows, KEY)
+    return upsert(fact, changed_rows(rows, fact.read(), KEY, ignoring=["loaded_at"]), KEY)

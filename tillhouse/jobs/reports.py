@@ -94,6 +94,10 @@ class Reports:
         """The columns of the raw transactions against the agreed ones."""
         return drift.schema_drift(self._raw, TRANSACTIONS)
 
+    def loaded_files(self) -> DataFrame:
+        """Each loaded file's rows, distinct transactions and null amounts."""
+        return reconciliation.loaded_files(self._raw)
+
     def source_files(self) -> DataFrame:
         """Each loaded file's rows as clean, quarantined or superseded."""
         return reconciliation.source_file_ledger(self._raw, self._today)

@@ -68,6 +68,15 @@ def upsert(
     return log
 
 
+def changed_rows(rows: DataFrame, stored: DataFrame, key: str, ignoring: Sequence[str] = ()) -> DataFrame:
+    """The ``rows`` that ``stored`` lacks or holds with other values. Only a hash of each stored row is shuffled."""
+    compared = [F.col(name) for name in rows.columns if name not in ignoring]
+    # A hash passes over nulls, so where they are has to be hashed as well.
+    content = F.xxhash64(*compared, *(column.isNull() for column in compared)).alias("_content")
+    differing = rows.select("*", content).join(stored.select(key, content), [key, "_content"], "left_anti")
+    return differing.select(*rows.columns)
+
+
 def insert_unseen(table: Table, incoming: DataFrame, keys: Sequence[str], work_folder: str | None = None) -> None:
     """Append the rows of ``incoming`` whose ``keys`` the table does not hold yet. Null equals null.
 

@@ -74,6 +74,15 @@ def mirror_differences(fact: DataFrame, quarantine: DataFrame) -> DataFrame:
     return differing.select(KEY, problem.otherwise("other_reason").alias("problem"), in_fact, in_quarantine)
 
 
+def loaded_files(raw: DataFrame) -> DataFrame:
+    """Per source file: its raw rows, distinct ids and null amounts. A file loaded twice or in part stands out here."""
+    return raw.groupBy("source_file").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(KEY).alias("distinct_ids"),
+        F.count_if(F.col("amount").isNull()).alias("null_amounts"),
+    )
+
+
 def source_file_ledger(raw: DataFrame, today: date) -> DataFrame:
     """Per source file: its raw rows, split into current and clean, current and quarantined, and superseded."""
     current = current_transactions(raw, through="source_file")

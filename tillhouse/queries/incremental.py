@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.build import FULL_REFRESH, INCREMENTAL, Build, MergePolicy
-from tillhouse.jobs.repair import QUARANTINE_RETENTION, expire_days
+from tillhouse.jobs.repair import QUARANTINE_RETENTION, expire_days, repair_marts
 from tillhouse.operators.merge import LOOKBACK, lookback_start, upsert
 from tillhouse.plans import lateness, merge_preview, reconciliation
 from tillhouse.plans.replay import replayed_merges
@@ -32,6 +32,15 @@ def _two_builds(
     return full, Build(warehouse, raw, rates, now, policy)
 
 
+def _marts_after_two_builds(
+    inputs: Inputs, warehouse: Warehouse, first_run: datetime, now: datetime, policy: MergePolicy
+) -> Build:
+    for build in _two_builds(inputs, warehouse, first_run, now, policy):
+        with scratch_folder(inputs.spark) as work_folder:
+            build.marts(work_folder)
+    return build
+
+
 def _loaded_before(raw: DataFrame, moment: datetime) -> DataFrame:
     return raw.where(F.col("ingestion_ts") < moment)
 
@@ -78,13 +87,23 @@ def check_quarantine_mirror(
 ) -> DataFrame:
     """The transactions on which the fact's flags and the quarantine have come apart after the two builds."""
     warehouse = Warehouse(spark, output_dir)
-    for build in _two_builds(Inputs(spark, data_dir), warehouse, first_run, now, policy):
-        with scratch_folder(spark) as work_folder:
-            build.marts(work_folder)
+    _marts_after_two_builds(Inputs(spark, data_dir), warehouse, first_run, now, policy)
     fact, quarantine = warehouse.read("fact_transactions"), warehouse.read("transactions_rejected")
     return reconciliation.mirror_differences(fact, quarantine)
 
 
+def repair_incremental_fact(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_run: datetime = FIRST_RUN,
+    now: datetime = BUILD_TIME,
+) -> DataFrame:
+    """Make the fact of the two builds equal to a rebuild, and list each transaction that had to be added or mended."""
+    warehouse = Warehouse(spark, output_dir)
+    return repair_marts(_marts_after_two_builds(Inputs(spark, data_dir), warehouse, first_run, now, INCREMENTAL))
+
+
 def recover_merge_newer_wins(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run: datetime = FIRST_RUN
 ) -> DataFrame:

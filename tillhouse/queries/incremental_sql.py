@@ -22,6 +22,14 @@ FROM ({MERGED_FACT}) fact FULL JOIN ({MERGED_QUARANTINE}) entry USING (transacti
 WHERE fact.dq_reason IS DISTINCT FROM entry.dq_reason
 """
 
+REPAIRED_TRANSACTIONS = f"""
+WITH old AS (SELECT * EXCLUDE (loaded_at) FROM ({MERGED_FACT}))
+SELECT new.transaction_id, if(old.transaction_id IS NULL, 'inserted', 'updated') AS action,
+    old.transaction_ts::DATE AS old_day, new.transaction_ts::DATE AS new_day
+FROM (SELECT * EXCLUDE (loaded_at) FROM {sql.FACT} EXCEPT FROM old) new
+LEFT JOIN old ON old.transaction_id = new.transaction_id
+"""
+
 RECOVERED_TRANSACTIONS = f"""
 WITH old AS {sql.CURRENT_AT_FIRST_RUN}, winners AS (
     SELECT new.*, if(old.transaction_id IS NULL, 'inserted', 'updated') AS action

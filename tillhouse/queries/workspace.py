@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
+from tillhouse.functions.times import day_literal
 from tillhouse.jobs.build import FULL_REFRESH, Build, MergePolicy
 from tillhouse.queries.defaults import BUILD_TIME
 from tillhouse.sources.inputs import Inputs
@@ -24,11 +25,14 @@ def open_warehouse(inputs: Inputs, output_dir: str | None, entities: Sequence[En
     return warehouse
 
 
-def open_landing(inputs: Inputs, warehouse: Warehouse, entities: Sequence[Entity]) -> str:
+def open_landing(
+    inputs: Inputs, warehouse: Warehouse, entities: Sequence[Entity], first: date = date.min, last: date = date.max
+) -> str:
     """Unpack the entities' landing files, which the input holds as two tables, and return their folder."""
     landing = LandingArea(inputs.spark, f"{warehouse.root}/landing")
     files = inputs.read("landing_files").where(F.col("entity").isin([entity.name for entity in entities]))
-    landing.restore(files, inputs.read("landing_records"))
+    dropped = F.col("drop_date").between(day_literal(first), day_literal(last))
+    landing.restore(files.where(dropped), inputs.read("landing_records"))
     return landing.folder
 
 

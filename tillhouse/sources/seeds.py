@@ -11,7 +11,9 @@ RATE_SCHEMA = "currency string, rate_date date, rate_to_idr decimal(18,4)"
 
 def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a seed with declared types. A wrong header or a value of the wrong type is an error, never a null."""
-    return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, mode="FAILFAST", enforceSchema=False)
+    # With a marker of its own for null, a quoted empty field stays empty text.
+    reader = spark.read.options(**CSV_DIALECT, nullValue=r"\N")
+    return reader.csv(path, schema=schema, mode="FAILFAST", enforceSchema=False)
 
 
 def export_seed(rows: DataFrame, path: str) -> None:
