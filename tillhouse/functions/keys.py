@@ -23,3 +23,12 @@ def row_key(*parts: Column) -> Column:
 def or_unknown(key: Column) -> Column:
     """A looked-up surrogate key, or the unknown member's where the lookup found nothing."""
     return F.coalesce(key, F.lit(UNKNOWN_SK))
+
+
+def key_tail(key: str) -> Column:
+    """The last eight characters of a key, to put in front of it wherever Spark has to sort by it.
+
+    Spark's sort is fast while the first eight bytes of its rows differ, and business ids differ only at their end.
+    Unlike a hash, the tail keeps neighbouring ids together, so the sorted rows still compress well in a shuffle.
+    """
+    return F.substring(F.col(key).cast("string"), -8, 8)

@@ -11,17 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import key_tail
+
 # The size of the key filter, and so the most rows that it ever broadcasts.
 _FILTER_SLOTS = 2**21
 
 
 def aggregate_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``groupBy(keys).agg(...)`` for aggregates over text or structs, which Spark computes by sorting.
-
-    Its sort is fast while the first eight bytes of the keys differ, and business ids share long prefixes. Leading with
-    a hash of the key changes no group and makes the sort about a third faster.
-    """
-    return rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys).agg(*aggregates).drop("_key_hash")
+    """A faster ``groupBy(keys).agg(...)`` for aggregates over text or structs, which Spark computes by sorting."""
+    return rows.groupBy(key_tail(keys[0]).alias("_key_tail"), *keys).agg(*aggregates).drop("_key_tail")
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import key_tail
 from tillhouse.operators.merge import LOOKBACK
 from tillhouse.plans.lateness import arrivals, load_watermarks
 from tillhouse.plans.transactions import KEY
@@ -80,7 +81,7 @@ def _changes_per_run(series: DataFrame) -> DataFrame:
 
     Series of one transaction overlap, so each counts only from where the earlier ones stop.
     """
-    earlier = Window.partitionBy(F.xxhash64(KEY), KEY).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key_tail(KEY), KEY).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     described = series.select(
         "run",
         "expiry",

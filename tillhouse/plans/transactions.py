@@ -53,10 +53,13 @@ def transaction_versions(raw: DataFrame, through: str | None = None) -> DataFram
     columns only ``through`` the named one. Later ones could merely decide between rows that agree on everything wanted,
     so they are neither read nor shuffled.
     """
-    tie_breakers = [name for name in raw.columns if name not in (KEY, "ingestion_ts")]
+    agreed_then_added = dict.fromkeys([*TRANSACTIONS.raw_schema.names, *raw.columns])
+    tie_breakers = [name for name in agreed_then_added if name not in (KEY, "ingestion_ts")]
     needed = tie_breakers[: tie_breakers.index(through) + 1] if through else []
-    updated = parse_timestamp(F.col("updated_at")).alias("updated_ts")
-    return raw.select(KEY, F.struct(updated, "ingestion_ts", *map(column_named, needed)).alias("version"))
+    # The text of the update time can only decide between rows in which it does not parse.
+    unparsed = F.when(F.col("updated_ts").isNull(), F.col("updated_at"))
+    timed = raw.withColumn("updated_ts", parse_timestamp(F.col("updated_at"))).withColumn("updated_at", unparsed)
+    return timed.select(KEY, F.struct("updated_ts", "ingestion_ts", *map(column_named, needed)).alias("version"))
 
 
 def top_versions(versions: DataFrame) -> DataFrame:
@@ -175,6 +178,6 @@ def convert_to_idr(
 def staged_transactions(raw: DataFrame, rates: DataFrame, today: date) -> DataFrame:
     """The staging model: one typed, converted and judged row per transaction. Only agreed columns pass."""
     rules = quality_rules(today)
-    current = current_transactions(raw.select(*TRANSACTIONS.raw_schema.names), through="source_file")
+    current = current_transactions(raw, through="source_file")
     judged = with_verdict(convert_to_idr(current, rates), rules).withColumnRenamed("amount", "amount_original")
     return judged.select(*STAGED_COLUMNS, *(rule.flag for rule in rules), "dq_reason")

@@ -17,6 +17,7 @@ import posixpath
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ class Table:
         self.path = path
         self.partitioning = partitioning
         self._fs = FileSystem(spark, path)
-        self._last_read: dict[int, DataFrame] = {}
+        self._scan_once = lru_cache(maxsize=1)(self._scan)
 
     @property
     def name(self) -> str:
@@ -121,9 +122,7 @@ class Table:
         number = self._latest_number()
         if not number:
             raise FileNotFoundError(f"no table at {self.path}")
-        if number not in self._last_read:
-            self._last_read = {number: self._scan(self.version(number))}
-        return self._last_read[number]
+        return self._scan_once(number)
 
     def ensure_columns(self, schema: StructType) -> None:
         """Add the columns that the table lacks, or start it without rows."""
@@ -158,7 +157,8 @@ class Table:
         found = {folder for write in self._fs.names_in(data) for folder in self._folders_of(write) or [write]}
         return [f"{data}/{folder}" for folder in sorted(found - set(self.version().folders))]
 
-    def _scan(self, version: Version) -> DataFrame:
+    def _scan(self, number: int) -> DataFrame:
+        version = self.version(number)
         schema = StructType.fromJson(version.schema)
         if version.folders:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
