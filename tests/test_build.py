@@ -61,6 +61,19 @@ def test_a_stopped_build_raises_the_alert_and_is_finished_by_running_it_again(sh
     assert (rows["stg_transactions"], rows["transactions_rejected"], rows["snap_customers"]) == (2, 1, 1)
 
 
+def test_a_daily_run_tests_what_it_wrote_and_a_full_test_everything(shop):
+    def failing_columns(results):
+        return values(results.where("status = 'fail'"), "column_name")
+
+    sets_both_watermarks = transaction("recent", amount=None)
+    shop.deliver("05-02", TRANSACTIONS, transaction("old", "04-01", "04-01", currency="EUR"), sets_both_watermarks)
+    shop.run("05-02 06:00")
+    shop.deliver("05-03", TRANSACTIONS, transaction("new", transaction_status="LOST"))
+    assert failing_columns(shop.run("05-03 06:00").test_results) == ["transaction_status"] * 2
+    everything = Build.of(shop.warehouse, at("05-03 07:00")).tests()
+    assert failing_columns(everything) == ["currency"] * 2 + ["transaction_status"] * 2
+
+
 @pytest.mark.parametrize(("cap_watermark", "expected"), [(False, ["ahead"]), (True, ["ahead", "honest"])])
 def test_a_future_dated_row_hides_later_ones_unless_the_watermark_is_capped(shop, cap_watermark, expected):
     shop.deliver("05-02", TRANSACTIONS, transaction("ahead", updated="05-20"))

@@ -59,7 +59,7 @@ def _build(spark: SparkSession, args: Namespace) -> int:
 
 
 def _test(spark: SparkSession, args: Namespace) -> int:
-    """Run the dataset tests, with those of staging on the whole of raw."""
+    """Run the dataset tests on the whole history, where a build tests only what it changed."""
     return _report_tests(Build.of(Warehouse(spark, args.warehouse), args.now).tests(), args)
 
 

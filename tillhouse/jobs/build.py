@@ -3,8 +3,8 @@
 Every table is published in one step and every step can be repeated, so a build that stopped is finished by running it
 again. The steps are public, for runs that need only some of the tables.
 
-Staging is three views and stores nothing. A run stages only the transactions within the lookback, so the cost of its
-deduplication follows the day's data and not the whole history.
+Staging is three views and stores nothing. A run stages, merges and tests only the transactions within the lookback and
+their days, so it shuffles the day's data and not the whole history.
 """
 
 from __future__ import annotations
@@ -164,9 +164,16 @@ class Build:
     def tests(self, staged: DataFrame | None = None) -> DataFrame:
         """Run all 71 dataset tests and store their results.
 
-        Stored tables are tested whole. So are the staged transactions, unless ``staged`` names the part to test.
+        Given a run's ``staged`` increment, the two largest models are tested only where they changed: in that
+        increment, and on the days of the fact written since its last test. Without it, everything is tested.
         """
-        return self.warehouse.write_report("test_results", suites.run_all_tests(self.models(staged), self.today))
+        results, fact = self.warehouse.report("test_results"), self.warehouse.table("fact_transactions")
+        untested = F.lit(True)
+        if staged is not None and results.exists():
+            untested = fact.on_days(fact.days_changed_since(results.version().notes["fact_version"]))
+        tested = suites.run_all_tests(self.models(staged), self.today, fact_scope=untested)
+        results.replace(tested, fact_version=fact.version().number)
+        return results.read()
 
     def models(self, staged: DataFrame | None = None) -> dict[str, DataFrame]:
         """The staging views and the stored tables by name, with ``staged`` in place of all staged transactions."""
@@ -183,7 +190,7 @@ class Build:
         return {name: self.warehouse.read(name) for name in star.DIMENSION_KEYS}
 
     def _stage_increment(self, work_folder: str | None) -> DataFrame:
-        """Stage, once, whatever either the fact or the quarantine will take."""
+        """Stage, once, whatever the fact or the quarantine will take. While either is empty, that is everything."""
         with self._recording("stg_transactions", "stg_customers", "stg_branches"):
             targets = map(self.warehouse.table, ("fact_transactions", "transactions_rejected"))
             starts = [self._start(table) for table in targets]

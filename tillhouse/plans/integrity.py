@@ -1,7 +1,7 @@
 """Key integrity: repeated ids, ids that no master knows, and what both do to a join.
 
-Transactions are counted per id before they meet a master, so no report here forms the joined rows that it measures, and
-a customer with a third of all sales is one row in the shuffle.
+No report here forms the joined rows that it measures. Transactions are counted per customer before they meet that
+master, so a customer with a third of all sales is one row in the join.
 """
 
 from __future__ import annotations

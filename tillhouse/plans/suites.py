@@ -114,10 +114,11 @@ def invariant_violations(fact: DataFrame, today: date) -> DataFrame:
     )
 
 
-def run_all_tests(models: Mapping[str, DataFrame], today: date) -> DataFrame:
+def run_all_tests(models: Mapping[str, DataFrame], today: date, fact_scope: Column) -> DataFrame:
     """One row per test of the warehouse, with its ``severity`` and its ``status``: pass, warn or fail.
 
-    The test of today's volume only warns, because a quiet or busy day can be real.
+    Of the fact's rows, those in ``fact_scope`` are tested. The test of today's volume counts them all, and it only
+    warns, because a quiet or busy day can be real.
     """
     expectations = staging_expectations() | dimension_expectations() | mart_expectations(models)
     for test, (column, is_broken) in _invariants(today).items():
@@ -130,6 +131,7 @@ def run_all_tests(models: Mapping[str, DataFrame], today: date) -> DataFrame:
         F.col("test_passed").alias("passed"),
         F.lit("warn").alias("severity"),
     )
-    results = run_expectations(models, expectations).withColumn("severity", F.lit("error")).unionByName(volume)
+    scoped = {**models, "fact_transactions": models["fact_transactions"].where(fact_scope)}
+    results = run_expectations(scoped, expectations).withColumn("severity", F.lit("error")).unionByName(volume)
     status = F.when(F.col("passed"), "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
     return results.withColumn("status", status)
