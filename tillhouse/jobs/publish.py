@@ -32,18 +32,18 @@ def split_deliveries(workbooks: DataFrame, rows: DataFrame, folder: str) -> list
 def measure_split_files(spark: SparkSession, sheets: Sequence[Row], folder: str) -> DataFrame:
     """Read split files back. Per file and column: the rows, the cells that are not blank, and their characters."""
     written = [sheet for sheet in sheets if not sheet.missing_sheets and sheet.header]
-    paths_by_width = defaultdict(list)
+    paths_by_header = defaultdict(list)
     for sheet in written:
-        paths_by_width[len(sheet.header)].append(f"{folder}/{_sheet_path(sheet)}")
+        paths_by_header[tuple(sheet.header)].append(f"{folder}/{_sheet_path(sheet)}")
 
-    def lengths(width: int, paths: list[str]) -> DataFrame:
-        cells = F.array(*(F.length(field_name(position)) for position in range(width)))
-        return read_fields(spark, paths, width).select("file_path", F.posexplode(cells))
+    def lengths(header: tuple[str, ...], paths: list[str]) -> DataFrame:
+        cells = F.array(*(F.length(field_name(position)) for position in range(len(header))))
+        return read_fields(spark, paths, header).select("file_path", F.posexplode(cells))
 
     nothing = literal_frame(spark, [], "file_path string, column_no int, length int")
     measures = {"row_count": F.count("*"), "filled_cells": F.count("length"), "characters": F.sum("length")}
     per_part = (
-        reduce(DataFrame.union, (lengths(*files) for files in paths_by_width.items()), nothing)
+        reduce(DataFrame.union, (lengths(*files) for files in paths_by_header.items()), nothing)
         .groupBy("file_path", "column_no")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
