@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import TRANSACTIONS
-from tillhouse.functions.keys import or_unknown
 from tillhouse.functions.times import day_literal
 from tillhouse.jobs.build import Build
 from tillhouse.jobs.load import FileOutcome, came_from, load_landing
 from tillhouse.operators.dedup import prefilter_by_key
 from tillhouse.operators.merge import changed_rows, distinct_days, upsert
-from tillhouse.plans.star import fact_rows, quarantine_rows, rate_dimension, rate_key
-from tillhouse.plans.transactions import KEY, convert_to_idr, staged_transactions
+from tillhouse.plans.star import fact_rows, quarantine_rows, rate_dimension, repriced
+from tillhouse.plans.transactions import KEY, staged_transactions
 from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
@@ -77,16 +76,11 @@ def restate_amounts(fact: Table, rates: DataFrame, since: date = date.min) -> Da
     """
     stored = fact.read().where(fact.day >= day_literal(since))
     before = stored.selectExpr("*", "amount_idr AS old_amount_idr", "rate_sk AS old_rate_sk")
-    restated = convert_to_idr(before, rates, "amount_original", fact.partitioning.column).withColumn(
-        "rate_sk", or_unknown(rate_key(F.col("currency"), F.col("rate_date")))
-    )
+    restated = repriced(before, rates, fact.partitioning.column)
     amount_changed = ~F.col("amount_idr").eqNullSafe(F.col("old_amount_idr"))
+    changing = restated.where(amount_changed | (F.col("rate_sk") != F.col("old_rate_sk")))
     reported = [KEY, "transaction_ts", "rate_date", "old_amount_idr"]
-    changes = materialize(
-        restated.where(amount_changed | (F.col("rate_sk") != F.col("old_rate_sk"))).select(
-            *reported, "amount_idr", fact.day
-        )
-    )
+    changes = materialize(changing.select(*reported, "amount_idr", fact.day))
     if days := distinct_days(changes.select(fact.day)):
         fact.replace_days(restated.where(fact.on_days(days)).select(*stored.columns), days)
     return changes.where(amount_changed).select(*reported, F.col("amount_idr").alias("new_amount_idr"))

@@ -40,12 +40,11 @@ def point_in_time_join(
 ) -> DataFrame:
     """Add to each left row the columns of the version whose ``[valid_from, valid_to)`` holds its time.
 
-    ``in_gap`` is true where the key's latest earlier version had already been closed. The added columns are null there,
-    as they are where no version had opened yet.
+    Versions must not overlap. The added columns are null before a key's first version, and after a closed one.
     """
-    found = asof_join(left, history, key, left_time, "valid_from", key_sample)
-    found = found.withColumn("in_gap", F.coalesce(F.col("valid_to") <= F.col(left_time), F.lit(False)))
-    return found.withColumns({name: F.when(~F.col("in_gap"), F.col(name)) for name in history.columns if name != key})
+    nearest = asof_join(left, history, key, left_time, "valid_from", key_sample)
+    holds = F.col("valid_to").isNull() | (F.col(left_time) < F.col("valid_to"))
+    return nearest.withColumns({name: F.when(holds, F.col(name)) for name in history.columns if name != key})
 
 
 def _fits_broadcast(right: DataFrame, key: str) -> bool:

@@ -99,6 +99,11 @@ def _in_force_from(moment: datetime, snapshots: Snapshots) -> DataFrame:
 
 
 def _versions(states: DataFrame, snapshots: Snapshots, extract_times: DataFrame | None) -> DataFrame:
+    """Keep the states that open a version, and close each at its key's next turning point.
+
+    A state ``opens`` a version if it differs from the one before, or follows an absence. It has a ``gone_at`` if the
+    next extract lacks its key. A state with neither is no turning point.
+    """
     key = snapshots.key
     values = [name for name in snapshots.states.columns if name not in (key, "seen_at")]
     timeline = Window.partitionBy(key).orderBy("seen_at")

@@ -14,6 +14,7 @@ from tillhouse.functions.times import day_number
 from tillhouse.operators.asof import point_in_time_join
 from tillhouse.operators.dimensions import BEGINNING_OF_TIME, backdate_first_version, known_members, with_unknown_member
 from tillhouse.plans.branches import current_branches
+from tillhouse.plans.transactions import convert_to_idr
 from tillhouse.sources.literals import day_spine
 
 CALENDAR_START = date(2020, 1, 1)
@@ -49,11 +50,6 @@ def is_weekend(day: Column) -> Column:
     return F.dayofweek(day).isin(1, 7)
 
 
-def rate_key(currency: Column, rate_date: Column) -> Column:
-    """The surrogate key of an exchange rate. Null if either part is."""
-    return surrogate_key(F.concat(F.upper(currency), F.lit("|"), rate_date.cast("string")))
-
-
 def customer_dimension(history: DataFrame) -> DataFrame:
     """Type 2: one row per version of the customer history. A version's keys depend only on its id and opening time."""
     identified = history.withColumn("scd_id", row_key(F.col(CUSTOMERS.key), F.col("valid_from")))
@@ -107,7 +103,7 @@ def calendar_usage(dim_date: DataFrame, transactions: DataFrame) -> DataFrame:
 def rate_dimension(rates: DataFrame) -> DataFrame:
     """One row per exchange rate."""
     members = rates.select(
-        rate_key(F.col("currency"), F.col("rate_date")).alias("rate_sk"),
+        _rate_key().alias("rate_sk"),
         F.upper("currency").alias("currency"),
         "rate_date",
         "rate_to_idr",
@@ -148,7 +144,18 @@ def fact_rows(
     )
 
 
+def repriced(rows: DataFrame, rates: DataFrame, day: str) -> DataFrame:
+    """Fact rows with ``amount_idr`` and ``rate_sk`` worked out afresh from ``rates``, and with the rate's columns."""
+    keyed_rates = rates.withColumn("rate_sk", _rate_key())
+    converted = convert_to_idr(rows.drop("rate_sk"), keyed_rates, "amount_original", day)
+    return converted.withColumn("rate_sk", or_unknown(F.col("rate_sk")))
+
+
 def quarantine_rows(judged: DataFrame, rejected_at: datetime | Column) -> DataFrame:
     """The staged or judged transactions that fail a rule, typed but under their source names, with the reasons."""
     failing = judged.where(F.col("dq_reason").isNotNull()).withColumnRenamed("amount_original", "amount")
     return failing.select(*TRANSACTIONS.columns, *LOAD_COLUMNS, "dq_reason", F.lit(rejected_at).alias("rejected_at"))
+
+
+def _rate_key() -> Column:
+    return surrogate_key(F.concat(F.upper("currency"), F.lit("|"), F.col("rate_date").cast("string")))

@@ -170,8 +170,8 @@ def top_rejections(rejected_versions: DataFrame) -> DataFrame:
 def convert_to_idr(
     rows: DataFrame, rates: DataFrame, amount: str = "amount", day: str = "transaction_date"
 ) -> DataFrame:
-    """Add the currency's latest rate on or before ``day`` (rate_date, rate_to_idr) and the exact ``amount_idr``."""
-    with_rate = asof_join(rows, rates.select("currency", "rate_date", "rate_to_idr"), "currency", day, "rate_date")
+    """Add the columns of the currency's latest rate on or before ``day``, and the exact ``amount_idr``."""
+    with_rate = asof_join(rows, rates, "currency", day, "rate_date")
     return with_rate.withColumn("amount_idr", (F.col(amount) * F.col("rate_to_idr")).cast(CONVERTED_MONEY))
 
 
