@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparison import values
-from tests.support.tables import frame, transaction
+from tests.support.tables import day, frame, transaction
 from tillhouse.operators import dedup
-from tillhouse.plans.transactions import current_transactions
+from tillhouse.plans.transactions import current_transactions, rejected_transactions
 from tillhouse.sources.literals import literal_frame
 
 
@@ -27,6 +27,18 @@ def test_update_time_ranks_before_load_time_and_unreadable_times_rank_last(spark
     assert values(current_transactions(frame(spark, "raw_transactions", rows), through="amount"), "amount") == [0]
 
 
+def test_ties_between_clean_and_failing_versions_are_decided_as_in_staging(spark):
+    rows = [
+        transaction("clean wins", amount=Decimal(-1), promo_code="Z"),
+        transaction("clean wins", amount=Decimal(1), promo_code="A"),
+        transaction("failing wins", customer_id="C1", promo_code="Z"),
+        transaction("failing wins", customer_id="C99999", promo_code="A"),
+        transaction("failing wins", customer_id="C99999", promo_code="B"),
+    ]
+    rejected = rejected_transactions(frame(spark, "raw_transactions", rows), day("06-03"))
+    assert values(rejected, "transaction_id", "promo_code") == [("failing wins", "B")]
+
+
 def test_the_prefilter_keeps_keys_whole_even_when_its_slots_collide(spark, monkeypatch):
     monkeypatch.setattr(dedup, "_FILTER_SLOTS", 16)
     rows = spark.range(300).select((F.col("id") % 100).alias("key"))

@@ -27,7 +27,7 @@ from tillhouse.plans import star, suites
 from tillhouse.plans.branches import staged_branches
 from tillhouse.plans.customers import snapshots_after_each_load, staged_customers
 from tillhouse.plans.freshness import mart_freshness
-from tillhouse.plans.transactions import increment_since, judged_transactions, staged_transactions
+from tillhouse.plans.transactions import increment_since, rejected_transactions, staged_transactions
 from tillhouse.session import in_parallel
 from tillhouse.sources.json_reports import write_build_report
 from tillhouse.sources.scratch import materialize, scratch_folder
@@ -156,7 +156,7 @@ class Build:
         with self._building("transactions_rejected") as table:
             if staged is None:
                 arrivals = increment_since(self.raw.transactions, self._start(table))
-                increment = judged_transactions(arrivals, self.today, through="source_file")
+                increment = rejected_transactions(arrivals, self.today)
             else:
                 increment = self._within_lookback(table, staged)
             self._merge(table, star.quarantine_rows(increment, self.now))

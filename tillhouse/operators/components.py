@@ -6,9 +6,10 @@ number of passes grows with the logarithm of a component's size, not with the le
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import with_group_aggregate
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 
@@ -36,15 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _with_least(rows: DataFrame, group: str, member: str) -> DataFrame:
-    """Add ``least``, the least member of each row's group, without ever gathering a group in one task.
-
-    Members are dealt into slices by their hash. Only the minimum of each slice meets the others.
-    """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(member), F.lit(slices))).repartition(group, "slice")
-    minima = sliced.groupBy(group, "slice").agg(F.min(member).alias("least"))
-    minima = minima.withColumn("least", F.min("least").over(Window.partitionBy(group)))
-    return sliced.join(minima, [group, "slice"]).drop("slice")
+    return with_group_aggregate(rows, group, member, "least", F.min(member), combine=F.min)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
@@ -16,6 +18,21 @@ _PIECES_PER_PARTITION = 8
 _SAMPLED_ROWS_PER_PIECE = 100
 
 
+def with_group_aggregate(
+    rows: DataFrame, group: str, member: str, name: str, aggregate: Column, combine: Callable[[str], Column]
+) -> DataFrame:
+    """Add ``name``, an aggregate of each row's whole group. Unlike a window, this never gathers a group in one task.
+
+    Rows are dealt into slices by the hash of ``member``. Only the ``aggregate`` of each slice meets those of the other
+    slices, and ``combine`` merges them.
+    """
+    slices = _shuffle_partitions(rows)
+    sliced = rows.withColumn(SALT, F.pmod(F.xxhash64(member), F.lit(slices))).repartition(group, SALT)
+    per_slice = sliced.groupBy(group, SALT).agg(aggregate.alias(name))
+    per_group = per_slice.withColumn(name, combine(name).over(Window.partitionBy(group)))
+    return sliced.join(per_group, [group, SALT]).drop(SALT)
+
+
 class Salting:
     """Splits each hot value of ``key`` into salts, in proportion to its share of the rows.
 
@@ -25,7 +42,7 @@ class Salting:
 
     def __init__(self, typical_rows: DataFrame, key: str) -> None:
         self._key = key
-        self._pieces = int(typical_rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+        self._pieces = _shuffle_partitions(typical_rows) * _PIECES_PER_PARTITION
         wanted = self._pieces * _SAMPLED_ROWS_PER_PIECE
         sample = typical_rows.select(key).sample(wanted / max(typical_rows.count(), wanted), seed=0)
         salts = sample.groupBy(key).agg(F.ceil(F.count(key) / _SAMPLED_ROWS_PER_PIECE).alias("_salts"))
@@ -45,3 +62,7 @@ class Salting:
         """Repeat each row once for every salt of its key."""
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
         return rows.join(self._hot, self._key, "left").select(*rows.columns, every_salt.alias(SALT))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -23,7 +23,10 @@ _MERGE_GROUPS = 1024
 
 
 def distinct_keys_by_load(raw: DataFrame) -> DataFrame:
-    """Per load day: its rows, and estimates of its distinct transactions and customers, that day and so far."""
+    """Per load day: its rows, and estimates of its distinct transactions and customers, that day and so far.
+
+    The running estimate merges one sketch per day, so it needs no second look at the rows.
+    """
     keys = {"transactions": F.col("transaction_id"), "customers": F.col("customer_id")}
     # The sketch would ignore empty text, which is an id like any other. Its hash is not ignored.
     sketches = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components, link_by_shared_value
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.skew import with_group_aggregate
 
 
 def customer_groups(raw_customers: DataFrame) -> DataFrame:
@@ -19,9 +19,8 @@ def customer_groups(raw_customers: DataFrame) -> DataFrame:
     members = raw_customers.select(F.explode(F.array(*tagged)).alias("value"), F.col("customer_id").alias("node"))
     followers = connected_components(link_by_shared_value(members.dropna()))
 
-    # Stored on their own, the sizes are broadcast if few. Otherwise Spark can split a huge group across the join.
-    sizes = materialize(followers.groupBy("root").agg((F.count("*") + 1).alias("group_size")))
-    grouped = followers.join(sizes, "root").unionByName(sizes.withColumn("node", F.col("root")))
+    linked = followers.union(followers.select(F.col("root").alias("node"), "root").distinct())
+    grouped = with_group_aggregate(linked, "root", "node", "group_size", F.count("*"), combine=F.sum)
     everyone = raw_customers.select(F.col("customer_id").alias("node")).distinct()
     return everyone.join(grouped, "node", "left").select(
         F.col("node").alias("customer_id"),

@@ -41,7 +41,10 @@ def arrivals(raw: DataFrame) -> DataFrame:
 
 
 def load_watermarks(raw: DataFrame) -> DataFrame:
-    """One row per load: the ``watermark`` that earlier loads left, and the time of the ``previous_load``."""
+    """One row per load: the ``watermark`` that earlier loads left, and the time of the ``previous_load``.
+
+    Rows are reduced to their load first, so the unpartitioned window sees a few hundred rows a year.
+    """
     earlier = Window.orderBy("ingestion_ts").rowsBetween(Window.unboundedPreceding, -1)
     loads = arrivals(raw).groupBy("ingestion_ts").agg(F.max("updated_at").alias("newest"))
     return loads.select(

@@ -3,6 +3,8 @@
 The runs need not be executed one by one. The newest update is always taken, so each run's watermark is known from raw
 alone, and it never falls. An arriving row is therefore taken by one unbroken series of runs: from its own, if it is
 inside that run's lookback, until the lookback moves past it. Counting where such series start and stop gives every run.
+
+No window here is large: those without a partition hold one row per load, and a transaction's holds at most as many.
 """
 
 from __future__ import annotations

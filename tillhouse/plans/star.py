@@ -152,7 +152,7 @@ def repriced(rows: DataFrame, rates: DataFrame, day: str) -> DataFrame:
 
 
 def quarantine_rows(judged: DataFrame, rejected_at: datetime | Column) -> DataFrame:
-    """The staged or judged transactions that fail a rule, typed but under their source names, with the reasons."""
+    """The judged transactions that fail a rule, typed but under their source names, with the reasons."""
     failing = judged.where(F.col("dq_reason").isNotNull()).withColumnRenamed("amount_original", "amount")
     return failing.select(*TRANSACTIONS.columns, *LOAD_COLUMNS, "dq_reason", F.lit(rejected_at).alias("rejected_at"))
 

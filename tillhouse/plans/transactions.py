@@ -150,9 +150,23 @@ def is_rejected(today: date | Column) -> Column:
     return fails_any(quality_rules(today))
 
 
-def judged_transactions(raw: DataFrame, today: date | Column, through: str = LAST_JUDGED_COLUMN) -> DataFrame:
-    """Current transactions with their rule flags and ``dq_reason``."""
-    return with_verdict(current_transactions(raw, through), quality_rules(today))
+def judged_transactions(raw: DataFrame, today: date | Column) -> DataFrame:
+    """The judged columns of every current transaction, with its rule flags and ``dq_reason``."""
+    return with_verdict(current_transactions(raw, through=LAST_JUDGED_COLUMN), quality_rules(today))
+
+
+def rejected_transactions(raw: DataFrame, today: date | Column) -> DataFrame:
+    """All agreed columns of the current transactions that fail a rule, with their rule flags and ``dq_reason``.
+
+    A clean version matters only for whether it outranks a failing one, and the judged columns decide that. So just the
+    failing versions take their other columns through the shuffle.
+    """
+    versions = typed(transaction_versions(raw, through="source_file"))
+    version, fields = F.col("version"), versions.schema["version"].dataType.names
+    judged_part = (version[name].alias(name) for name in fields[: fields.index(LAST_JUDGED_COLUMN) + 1])
+    lean = F.struct(*judged_part, F.when(is_rejected(today), version).alias("if_rejected"))
+    best = top_versions(versions.withColumn("version", lean)).withColumn("version", version["if_rejected"])
+    return with_verdict(typed(best.where(version.isNotNull())), quality_rules(today)).drop("version")
 
 
 def versions_rejected_on_arrival(raw: DataFrame) -> DataFrame:

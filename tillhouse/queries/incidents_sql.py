@@ -15,9 +15,8 @@ FROM {_LAGS} WHERE lag_hours >= 96
 """
 
 MOST_REPEATED_TRANSACTIONS = """
-SELECT transaction_id, len(times) AS row_count, len(list_distinct(times)) AS distinct_updated_at
-FROM (SELECT transaction_id, list(updated_at) AS times FROM raw_transactions GROUP BY ALL)
-WHERE len(times) > 1 ORDER BY 2 DESC, 1 LIMIT 50
+SELECT transaction_id, count(*) AS row_count, count(DISTINCT updated_at) AS distinct_updated_at
+FROM raw_transactions GROUP BY ALL HAVING row_count > 1 ORDER BY 2 DESC, 1 LIMIT 50
 """
 
 INNER_JOIN_FANOUT = """
@@ -34,9 +33,8 @@ FROM (
 AMBIGUOUS_ATTRIBUTES = """
 SELECT * FROM (SELECT DISTINCT transaction_id, customer_id FROM raw_transactions)
 JOIN (
-    SELECT customer_id, len(list_distinct(list(email))) AS distinct_emails,
-        len(list_distinct(list(income_band))) AS distinct_income_bands,
-        len(list_distinct(list(kyc_status))) AS distinct_kyc_statuses
+    SELECT customer_id, count(DISTINCT email) AS distinct_emails, count(DISTINCT income_band) AS distinct_income_bands,
+        count(DISTINCT kyc_status) AS distinct_kyc_statuses
     FROM raw_customers GROUP BY customer_id
 ) USING (customer_id)
 WHERE greatest(distinct_emails, distinct_income_bands, distinct_kyc_statuses) > 1

@@ -17,7 +17,7 @@ from tillhouse.operators.merge import LOOKBACK, lookback_start, upsert
 from tillhouse.plans import lateness, merge_preview, reconciliation
 from tillhouse.plans.replay import replayed_merges
 from tillhouse.plans.star import quarantine_rows
-from tillhouse.plans.transactions import KEY, current_transactions, ingestion_day, judged_transactions, updated_since
+from tillhouse.plans.transactions import KEY, current_transactions, ingestion_day, rejected_transactions, updated_since
 from tillhouse.queries.defaults import BUILD_TIME, FIRST_RUN, TODAY
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import scratch_folder
@@ -161,8 +161,7 @@ def expire_quarantine_partitions(
     """Store the quarantine by the day each row arrived, apply the retention, and account for every partition."""
     raw = Inputs(spark, data_dir).read("raw_transactions")
     quarantine = Warehouse(spark, output_dir).table("transactions_rejected")
-    judged = judged_transactions(raw, ingestion_day(), through="source_file")
-    quarantine.replace(quarantine_rows(judged, rejected_at=F.col("ingestion_ts")))
+    quarantine.replace(quarantine_rows(rejected_transactions(raw, ingestion_day()), rejected_at=F.col("ingestion_ts")))
     before = quarantine.read()
     expired = expire_days(quarantine, today, retention)
     return reconciliation.retention_effect_by_day(before, expired, quarantine.read(), quarantine.day)
