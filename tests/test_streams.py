@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import assert_matches_sql, run_sql, values
-from tests.support.tables import add_rows
+from tests.support.tables import add_rows, land, transaction
 from tillhouse.entities import TRANSACTIONS
 from tillhouse.queries import shared_sql, streams, streams_sql
 from tillhouse.queries.workspace import open_landing
@@ -93,3 +93,17 @@ def test_landing_files_reach_the_fact_although_the_stream_died_between_raw_and_f
     sound_records = run_sql(data["awkward"], f"FROM {shared_sql.sound_records(TRANSACTIONS)}")
     assert warehouse.read("raw_transactions").count() == sound_records.num_rows
     assert "failed" in values(warehouse.report("load_log").read(), "status")
+
+
+def test_a_running_stream_picks_up_a_file_that_lands_later(tmp_path, warehouse):
+    fact = warehouse.mart("landed_transactions", BY_TRANSACTION_DAY)
+    stream = start_landing_to_fact(warehouse, str(tmp_path / "landing"), fact, every="200 milliseconds")
+    try:
+        land(tmp_path / "upload", "05-02", "transactions", TRANSACTIONS.columns, transaction("T1"))
+        (tmp_path / "upload").rename(tmp_path / "landing")
+        # The first wait may end with a trigger that began before the file was there.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert values(fact.read(), "transaction_id") == ["T1"]

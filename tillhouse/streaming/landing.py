@@ -30,6 +30,7 @@ def start_landing_to_fact(
 
     A CSV stream has one schema, whereas these files each have their own header. So the stream only watches for paths,
     and the batch loader reads the files. One that fails goes to the load log and does not stop the stream.
+    Each path is looked at once, so files must be moved into place complete.
     """
     spark = warehouse.spark
     landing = LandingArea(spark, landing_folder)
