@@ -5,24 +5,33 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.comparison import run_sql, values
 from tests.support.environment import sample_folder
 from tests.support.tables import at, branch, transaction, write_tables
+from tillhouse.learning.fraud import train_fraud_model
+from tillhouse.plans.transactions import current_transactions
 from tillhouse.queries import learning
 from tillhouse.queries import shared_sql as sql
+from tillhouse.sources.inputs import Inputs
 
 
 def days_from_march(count):
     return [f"{at('03-01') + timedelta(days=offset):%m-%d}" for offset in range(count)]
 
 
-def test_fraud_scores_rank_later_frauds_above_honest_sales(spark, data):
-    scored = learning.learn_fraud_score(spark, data["sample"]).toArrow().to_pandas().dropna()
-    is_fraud = scored.is_fraud.astype(bool)
-    area_under_curve = (scored.fraud_score.rank()[is_fraud].mean() - (is_fraud.sum() + 1) / 2) / (~is_fraud).sum()
+@pytest.mark.parametrize("copies", [1, 1_000])
+def test_fraud_scores_rank_later_frauds_first_however_much_there_is_to_learn_from(spark, data, copies):
+    sales = current_transactions(Inputs(spark, data["sample"]).read("raw_transactions"), through="fraud_flag")
+    is_earlier = F.col("transaction_ts") < learning.SCORE_FROM
+    earlier = sales.where(is_earlier).repartition(8)
+    model = train_fraud_model(earlier.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))))
+    later = sales.where(~is_earlier).select("fraud_flag", model.score().alias("score")).dropna().toArrow().to_pandas()
+    is_fraud = later.fraud_flag
+    area_under_curve = (later.score.rank()[is_fraud].mean() - (is_fraud.sum() + 1) / 2) / (~is_fraud).sum()
     assert area_under_curve >= 0.70
-    assert scored.fraud_score.mean() == pytest.approx(is_fraud.mean(), rel=0.25)
+    assert later.score.mean() == pytest.approx(is_fraud.mean(), rel=0.25)
 
 
 @pytest.mark.parametrize("data_set", ["awkward", "empty"])

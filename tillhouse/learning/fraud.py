@@ -14,6 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.profiling import total
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 # The columns of a typed transaction that features and label are made from.
@@ -25,6 +26,9 @@ _MAX_TRAITS = 512
 # Roughly the prior standard deviation of a trait's weight in log-odds. It keeps rare traits from fitting noise.
 _WEIGHT_SPREAD = 0.5
 
+# The traits of one feature add up to the intercept, so the fit has a single solution only while some penalty remains.
+_LEAST_PENALTY = 1e-5
+
 
 def _features() -> dict[str, Column]:
     magnitude = F.floor(F.log2(F.abs(F.col("amount").cast("double")) + 1))
@@ -59,22 +63,28 @@ class FraudModel:
 def train_fraud_model(transactions: DataFrame) -> FraudModel:
     """Fit the model to the typed transactions that have a ``fraud_flag``."""
     features = _features()
-    cells = (
+    traits = F.array(*(F.concat(F.lit(f"{name}="), name) for name in features))
+    combinations = (
         transactions.where(F.col("fraud_flag").isNotNull())
-        .groupBy(F.col("fraud_flag").cast("double").alias("label"), *(v.alias(name) for name, v in features.items()))
-        .count()
-        .select("label", "count", F.array(*(F.concat(F.lit(f"{name}="), name) for name in features)).alias("traits"))
+        .groupBy(*(value.alias(name) for name, value in features.items()))
+        .agg(F.count("*").alias("sales"), F.count_if("fraud_flag").alias("frauds"))
+        .select(traits.alias("traits"), "sales", "frauds")
     )
     with scratch_folder(transactions.sparkSession) as folder:
-        cells = materialize(cells, folder)
-        rows, frauds = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).fillna(0).first()
-        if frauds in (0, rows):
-            return FraudModel(math.log((frauds + 1) / (rows - frauds + 1)), {})
-        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS).fit(cells)
-        # With so few weights, reweighted least squares converges in a handful of passes where gradients need dozens.
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=1 / (frauds * _WEIGHT_SPREAD**2), tol=0.01
-        )
-        fitted = regression.fit(encoder.transform(cells))
+        return _fit(materialize(combinations, folder))
+
+
+def _fit(combinations: DataFrame) -> FraudModel:
+    """With so few weights, reweighted least squares converges in a handful of passes where gradients need dozens."""
+    sales, frauds = combinations.agg(total("sales"), total("frauds")).first()
+    if frauds in (0, sales):
+        return FraudModel(math.log((frauds + 1) / (sales - frauds + 1)), {})
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS).fit(combinations)
+    # Rows weigh in by share, not by count. The solver's first guess grows with the weights, and it diverges from there.
+    examples = encoder.transform(combinations).withColumns(
+        {"label": F.col("frauds") / F.col("sales"), "share": F.col("sales") / sales}
+    )
+    penalty = max(1 / (frauds * _WEIGHT_SPREAD**2), _LEAST_PENALTY)
+    fitted = GeneralizedLinearRegression(family="binomial", weightCol="share", regParam=penalty, tol=0.01).fit(examples)
     weights = zip(encoder.vocabulary, fitted.coefficients.toArray().tolist(), strict=True)
     return FraudModel(fitted.intercept, dict(weights))
