@@ -56,7 +56,7 @@ def odd_documents() -> list[tuple]:
         repeated,
         repeated,
         document(None, prose(8, 30)),
-        document(9, "Ünï code 😀 İß\x00  text\x1fend"),
+        document(9, "Ünï\u00a0code 😀 İß\x00 \u2028text\x1fend"),
         (None, None, None, None, None),
     ]
 

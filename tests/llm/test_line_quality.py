@@ -31,7 +31,7 @@ JUNK = {
 
 
 def test_measures_equal_their_sql(spark, tmp_path):
-    parts = ["a", "b", "A", "é😀", "#|", " ", " ", " ", "\n", "\r\n", "\t", " "]
+    parts = ["a", "b", "A", "é😀", "#|", " ", " ", " ", "\n", "\r\n", "\t", "\u00a0"]
     texts = ["".join(random.Random(seed).choices(parts, k=seed)) for seed in range(150)]
     texts += [prose(seed, 10 + seed, vocabulary=2) for seed in range(60)]
     texts += [text for _, text, *_ in odd_documents()] + [row["text"] for row in sample_rows("documents")]

@@ -32,8 +32,8 @@ _HELD_COUNTS = 1 << 20
 class AdditiveModel:
     """``keys_of`` gives the 64-bit keys of a UTF-8 text, at least one.
 
-    ``weights`` is a stored table with a row for every ``key`` of the corpus to score: its ``uses`` there, and the double
-    columns to add up.
+    ``weights`` is a stored table with a row for every ``key`` of the corpus to score: its ``uses`` there, and the
+    double columns to add up.
     """
 
     keys_of: KeysOf

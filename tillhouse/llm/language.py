@@ -1,8 +1,8 @@
 """Language identification by rank-order profiles of character n-grams.
 
-See Cavnar and Trenkle, "N-Gram-Based Text Categorization" (SDAIR 1994). A profile lists the most frequent runs of one to
-three characters within blank-padded, lower-cased words. A document gets the language in whose profile its own n-grams
-are least out of place.
+See Cavnar and Trenkle, "N-Gram-Based Text Categorization" (SDAIR 1994). A profile lists the most frequent runs of one
+to three characters within blank-padded, lower-cased words. A document gets the language in whose profile its own
+n-grams are least out of place.
 """
 
 from __future__ import annotations

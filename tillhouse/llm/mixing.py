@@ -57,10 +57,11 @@ def plan_copies(
 ) -> DataFrame:
     """Add each document's ``size``, its source's ``source_size`` and ``target``, and the ``copies`` that the mix takes.
 
-    Sources share ``budget`` times the size of the corpus by ``weight``, an expression over ``source``. No target exceeds
-    ``most_copies`` times its source; the excess goes to the others by weight. ``size`` defaults to the number of words.
-    Within a source, a document's chance to be in the sample is proportional to ``priority``, up to certainty. That
-    defaults to ``favour_longer``; pass a quality score, or a constant for equal chances. Runs with one ``seed`` agree.
+    Sources share ``budget`` times the size of the corpus by ``weight``, an expression over ``source``. No target
+    exceeds ``most_copies`` times its source; the excess goes to the others by weight. ``size`` defaults to the number
+    of words. Within a source, a document's chance to be in the sample is proportional to ``priority``, up to certainty.
+    That defaults to ``favour_longer``; pass a quality score, or a constant for equal chances. Runs with one ``seed``
+    agree.
 
     Null is a source like any other. A null text has size 0, and a null or negative weight, size or priority counts as
     0. Rows of a source that agree in id, size and priority, as repeats do, tie and are taken or left together. No rows

@@ -1,7 +1,7 @@
 """Groups of near copies: bands propose pairs, b-bit signatures screen them, and the full shingle sets decide.
 
-Only connectivity is wanted, so pairs never become rows. Documents meet in tiles of bounded size, where a pair is skipped
-once its ends are connected, and a tile returns at most one link per document. There are three steps:
+Only connectivity is wanted, so pairs never become rows. Documents meet in tiles of bounded size, where a pair is
+skipped once its ends are connected, and a tile returns at most one link per document. There are three steps:
 
 1. Documents with equal sets collapse into one.
 2. Each document meets others that have the same least bucket mate. This takes linear work, and connects nearly all of a

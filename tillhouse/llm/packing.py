@@ -56,8 +56,8 @@ def pack_documents(
 
     Every token is placed once. A long document fills whole bins and leaves one shorter piece. A null or empty text is
     its end token, while a null or non-positive ``length`` leaves nothing to place. Null is a source like any other, and
-    a null cluster conflicts with nothing. Of equally tight bins the oldest is taken, and equal lengths are placed in the
-    order of the other columns, so runs agree. Other columns are ignored; no rows give no rows.
+    a null cluster conflicts with nothing. Of equally tight bins the oldest is taken, and equal lengths are placed in
+    the order of the other columns, so runs agree. Other columns are ignored; no rows give no rows.
     """
     length = word_count(text_or_empty()) + 1 if length is None else length.cast("long")
     cluster = F.col("text") if cluster is None else cluster
@@ -87,7 +87,7 @@ def pack_documents(
 
 
 def assemble_sequences(docs: DataFrame, pieces: DataFrame, end_token: str = "<|endoftext|>") -> DataFrame:
-    """Each ``bin_id`` with its ``tokens``, for ``pieces`` packed by the default length from docs with one text per id."""
+    """Each ``bin_id`` with its ``tokens``, for ``pieces`` of the default length and docs with one text per id."""
     placed = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("bin_id", "offset", "start", "length")).alias("at"))
     texts = docs.groupBy("doc_id").agg(F.max("text").alias("text"))
 

@@ -52,9 +52,10 @@ _RESULT = pa.schema(
 def extract_main_text(pages: DataFrame, reach: int = 2, use_markup: bool = True) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html), with its main ``text``: one block to a line, in page order.
 
-    The partner is one of the ``reach`` different pages on either side in the host's URL order: the one whose path begins
-    most like the page's own and that is no copy of it, the earlier if two are equally near. ``partner_path`` names it
-    and ``n_shared_lines`` counts the lines deleted for it. With ``use_markup`` off, nothing else is deleted or spared.
+    The partner is one of the ``reach`` different pages on either side in the host's URL order: the one whose path
+    begins most like the page's own and that is no copy of it, the earlier if two are equally near. ``partner_path``
+    names it and ``n_shared_lines`` counts the lines deleted for it. With ``use_markup`` off, nothing else is deleted or
+    spared.
 
     Null html gives an empty text, and long pages are read whole. A page with no host, or alone on its host with its
     copies, has no partner. Repeated rows get the same text each. Other columns are ignored; no rows give no rows.

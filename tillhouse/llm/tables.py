@@ -11,7 +11,7 @@ _ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All of ``NAME.parquet``. A single small file is dealt over the cores, as work on text far outweighs reading it."""
+    """All of ``NAME.parquet``. A single small file is dealt over the cores, as work on text outweighs reading it."""
     path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
     table, files = spark.read.parquet(path), FileSystem(spark, path)
     if files.is_file(path) and files.size(path) <= _ROW_GROUP_BYTES:

@@ -31,9 +31,9 @@ def search_top_k(
 ) -> DataFrame:
     """For each of the ``queries``, its ``k`` best ``vectors``: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both frames have a ``vec_id`` and an ``embedding``. Each component x becomes floor(``scale`` * x), so the score is an
-    integer and does not depend on the order of addition. A query never finds its own id. Ties go to the lesser id, and
-    a query with fewer than ``k`` candidates gets them all.
+    Both frames have a ``vec_id`` and an ``embedding``. Each component x becomes floor(``scale`` * x), so the score is
+    an integer and does not depend on the order of addition. A query never finds its own id. Ties go to the lesser id,
+    and a query with fewer than ``k`` candidates gets them all.
 
     Rows take no part if the id or vector is null, or a component null or not finite. A shorter vector counts as filled
     with zeros. A repeated id counts once, with its greatest vector. Scores stop just short of the limits of a long.
