@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import pytest
@@ -5,10 +6,13 @@ from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_matches_sql, values
 from tests.support.plans import plan_of
+from tests.support.tables import day
 from tillhouse.operators import asof
 from tillhouse.operators.skew import SALT, Salting
+from tillhouse.plans.transactions import staged_transactions
 from tillhouse.queries import marts, marts_sql, staging, staging_sql
 from tillhouse.session import changed_settings
+from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.literals import literal_frame
 
 
@@ -51,11 +55,16 @@ def test_a_version_holds_from_its_start_until_just_before_its_end(spark, strateg
     ]
 
 
-def test_a_key_with_very_many_entries_is_not_probed_one_by_one(spark):
-    right = spark.range(asof.BROADCAST_ENTRIES_PER_KEY + 1).select(F.lit("a").alias("key"), F.col("id").alias("since"))
-    joined = asof.asof_join(right.withColumnRenamed("since", "at"), right, "key", "at", "since")
-    assert SALT in plan_of(joined)
-    assert joined.where("at = since").count() == right.count()
+def test_ten_years_of_daily_rates_leave_staging_with_one_shuffle_of_the_transactions(spark, data):
+    raw = Inputs(spark, data["sample"]).read("raw_transactions")
+    rates = spark.range(3653).selectExpr(
+        "'USD' AS currency", "DATE '2020-01-01' + int(id) AS rate_date", "CAST(id AS DECIMAL(18, 4)) AS rate_to_idr"
+    )
+    staged = staged_transactions(raw, rates, day("06-03"))
+    shuffled_by = re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan_of(staged))
+    assert ["transaction_id" in keys for keys in shuffled_by if not keys.startswith("_key#")] == [True]
+    expected = "if(year(transaction_date) >= 2020, least(datediff(transaction_date, '2020-01-01'), 3652), NULL)"
+    assert staged.where(f"currency = 'USD' AND NOT rate_to_idr <=> {expected}").isEmpty()
 
 
 def test_hot_and_null_keys_are_spread_and_rare_ones_left_whole(spark):

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from tillhouse.operators.skew import SALT, Salting
 
 BROADCAST_BYTES = 64 * 2**20
 
-# A broadcast probe looks at every entry of its key. Beyond this many, sorting the rows is the cheaper way.
-BROADCAST_ENTRIES_PER_KEY = 512
+# A key's time is cut into one period for about so many entries. A broadcast probe meets only those of its period.
+_ENTRIES_PER_PERIOD = 8
+
+_FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampType)
 
 
 def asof_join(
@@ -29,7 +32,7 @@ def asof_join(
     sides are sorted together once, with hot keys split. They are found in ``key_sample``, or else in ``left``.
     """
     right = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
-    if _fits_broadcast(right, key):
+    if _fits_broadcast(right):
         return _probe_intervals(left, right, key, left_time, right_time)
     salting = Salting(left if key_sample is None else key_sample, key)
     return _carry_forward(left, right, key, left_time, right_time, salting)
@@ -47,23 +50,52 @@ def point_in_time_join(
     return nearest.withColumns({name: F.when(holds, F.col(name)) for name in history.columns if name != key})
 
 
-def _fits_broadcast(right: DataFrame, key: str) -> bool:
-    """Measures the size with a plain scan, so that a large table is never shuffled just to be turned down."""
-    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in right.columns))
-    rows, size = right.agg(F.count("*"), F.sum(F.octet_length(as_text) + 8 * len(right.columns))).first()
-    if (size or 0) > BROADCAST_BYTES:
-        return False
-    crowded_keys = right.groupBy(key).count().where(F.col("count") > BROADCAST_ENTRIES_PER_KEY)
-    return rows <= BROADCAST_ENTRIES_PER_KEY or crowded_keys.isEmpty()
+def _fits_broadcast(right: DataFrame) -> bool:
+    """Measures the size with a plain scan, and of the columns reads only those whose width varies."""
+    varying = (field.name for field in right.schema if not isinstance(field.dataType, _FIXED_WIDTH_TYPES))
+    rows, *sizes = right.agg(F.count("*"), *(F.sum(F.octet_length(F.col(n).cast("string"))) for n in varying)).first()
+    return 8 * len(right.columns) * rows + sum(filter(None, sizes)) <= BROADCAST_BYTES
 
 
 def _probe_intervals(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str) -> DataFrame:
-    """Turn the right rows into disjoint intervals, so that a hash join finds at most one for each left row."""
-    until = F.lead(right_time).over(Window.partitionBy(key).orderBy(right_time))
-    intervals = right.withColumn("_until", until).withColumnRenamed(key, "_key")
-    at = F.col(left_time)
+    """Turn the right rows into disjoint intervals, so that a hash join finds at most one for each left row.
+
+    The join is on the key and a period of its time, so a key with very many entries costs a probe no more than others.
+    """
+    is_number = isinstance(right.schema[right_time].dataType, NumericType)
+
+    def as_number(time: str) -> Column:
+        return (F.col(time) if is_number else F.col(time).cast("timestamp")).cast("double")
+
+    def period_of(time: str) -> Column:
+        """Times outside the key's changes belong to its first or last period. An open end belongs to the last."""
+        periods = F.col("_periods")
+        passed = F.try_divide(as_number(time) - periods.first, periods.last - periods.first) * periods.number
+        return F.floor(F.greatest(F.least(passed, periods.number - 1), F.lit(0)))
+
+    of_key = Window.partitionBy("_key")
+    periods = F.struct(
+        F.min(as_number("_until")).over(of_key).alias("first"),
+        F.max(as_number("_until")).over(of_key).alias("last"),
+        F.ceil(F.count("*").over(of_key) / _ENTRIES_PER_PERIOD).alias("number"),
+    )
+    intervals = (
+        right.withColumnRenamed(key, "_key")
+        .withColumn("_until", F.lead(right_time).over(of_key.orderBy(right_time)))
+        .withColumn("_periods", periods)
+    )
+    crowded_keys = intervals.where("_until IS NULL AND _periods.number > 1").select("_key", "_periods")
+    by_period = intervals.withColumn("_period", F.explode(F.sequence(period_of(right_time), period_of("_until"))))
+
+    at, same_key = F.col(left_time), F.col(key) == F.col("_key")
     inside = (at >= F.col(right_time)) & (F.col("_until").isNull() | (at < F.col("_until")))
-    return left.join(F.broadcast(intervals), (F.col(key) == F.col("_key")) & inside, "left").drop("_key", "_until")
+    return (
+        left.join(F.broadcast(crowded_keys), same_key, "left")
+        .withColumn("_own_period", period_of(left_time))
+        .drop("_key", "_periods")
+        .join(F.broadcast(by_period), same_key & (F.col("_own_period") == F.col("_period")) & inside, "left")
+        .drop("_key", "_until", "_periods", "_period", "_own_period")
+    )
 
 
 def _carry_forward(
