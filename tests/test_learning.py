@@ -56,6 +56,15 @@ def test_the_flags_of_scored_sales_do_not_reach_the_model(spark, tmp_path):
     assert scores["05-01-WEB-0"] > 0.5 > scores["05-01-BRANCH-0"]
 
 
+def test_a_rare_value_among_thousands_still_moves_the_score(spark, tmp_path):
+    rows = [transaction(f"{n}-{c}", "04-01", merchant_category=f"K{n}", channel=c) for n in range(2_000) for c in "AB"]
+    rows += [transaction(f"rare-{n}", "04-01", merchant_category="RARE", channel="A", fraud_flag="Y") for n in range(9)]
+    rows += [transaction(name, "05-01", merchant_category=name, channel="A") for name in ("K1", "RARE")]
+    scored = learning.learn_fraud_score(spark, write_tables(tmp_path, raw_transactions=rows))
+    scores = dict(values(scored, "transaction_id", "fraud_score"))
+    assert scores["RARE"] > 5 * scores["K1"]
+
+
 @pytest.mark.parametrize(("scale", "limit"), [("sf0.001", 1.1), ("sf0.1", 0.85)])
 def test_branch_volumes_are_predicted_better_than_by_each_branch_s_mean(spark, scale, limit):
     folder = sample_folder(scale)
@@ -91,13 +100,14 @@ def test_exactly_the_loads_with_a_planted_fault_are_flagged(spark, tmp_path):
         fault = faults.get(loaded, {}) if number % 2 else {}
         return transaction(f"{loaded}-{number}", loaded=loaded, **usual | fault)
 
-    sizes = {loaded: random.randrange(190, 210) for loaded in days_from_march(35)} | {"03-15": 20}
+    sizes = {loaded: random.randrange(190, 210) for loaded in days_from_march(35)} | {"03-15": 20, "03-18": 0}
     rows = [sale(loaded, number) for loaded, size in sizes.items() for number in range(size)]
     judged = learning.learn_load_anomalies(spark, write_tables(tmp_path, raw_transactions=rows))
     flagged = values(judged.where("is_anomaly"), "load_day", "top_metric")
     assert [(f"{day:%m-%d}", metric.partition(":")[0]) for day, metric in flagged] == [
         ("03-10", "null"),
         ("03-15", "volume"),
+        ("03-18", "volume"),
         ("03-20", "mix"),
         ("03-25", "lag"),
     ]

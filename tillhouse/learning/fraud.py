@@ -20,8 +20,9 @@ from tillhouse.sources.scratch import materialize, scratch_folder
 # The columns of a typed transaction that features and label are made from.
 MODEL_COLUMNS = ("transaction_ts", "amount", "payment_method", "channel", "merchant_category", "currency", "fraud_flag")
 
-# The model keeps a weight for this many of the most common traits. Rarer and unseen ones are neutral.
-_MAX_TRAITS = 512
+# The values of a feature are free text, so they are hashed into this many traits. However many there are, each has a
+# weight. All traits together stay below the 4,096 that Spark's least-squares solver takes.
+_TRAITS_PER_FEATURE = 811
 
 # Roughly the prior standard deviation of a trait's weight in log-odds. It keeps rare traits from fitting noise.
 _WEIGHT_SPREAD = 0.5
@@ -39,12 +40,13 @@ def _features() -> dict[str, Column]:
         "time_of_day": F.floor(F.hour("transaction_ts") / 3),
         "size": F.concat_ws(" ", F.trim("currency"), magnitude),
     }
-    return {name: F.coalesce(value.cast("string"), F.lit("")) for name, value in features.items()}
+    texts = {name: F.coalesce(value.cast("string"), F.lit("")) for name, value in features.items()}
+    return {name: F.pmod(F.xxhash64(text), F.lit(_TRAITS_PER_FEATURE)).cast("string") for name, text in texts.items()}
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """Log-odds of fraud: the intercept plus the weight of each trait, written ``feature=value``, that a sale has."""
+    """Log-odds of fraud: the intercept plus the weight of each trait, written ``feature=hash``, that a sale has."""
 
     intercept: float
     weights: dict[str, float]
@@ -79,7 +81,7 @@ def _fit(combinations: DataFrame) -> FraudModel:
     sales, frauds = combinations.agg(total("sales"), total("frauds")).first()
     if frauds in (0, sales):
         return FraudModel(math.log((frauds + 1) / (sales - frauds + 1)), {})
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS).fit(combinations)
+    encoder = CountVectorizer(inputCol="traits", outputCol="features").fit(combinations)
     # Rows weigh in by share, not by count. The solver's first guess grows with the weights, and it diverges from there.
     examples = encoder.transform(combinations).withColumns(
         {"label": F.col("frauds") / F.col("sales"), "share": F.col("sales") / sales}

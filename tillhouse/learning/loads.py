@@ -46,17 +46,22 @@ def load_metrics(raw: DataFrame) -> DataFrame:
     """Per load_day and metric: its ``value``, its ``norm`` and its ``score`` in standard deviations.
 
     Volume is the log of the row count and is compared with the same weekday. The other metrics are shares of the rows,
-    and their spread is never taken as smaller than chance would make it in a load of that size.
+    and their spread is never taken as smaller than chance would make it in a load of that size. A day between two
+    loads that has none is judged by its volume alone, as if it had half a row.
     """
     rows = F.col("row_count")
     timed = raw.withColumns(
         {"sold_at": parse_timestamp(F.col("transaction_date")), "updated_ts": parse_timestamp(F.col("updated_at"))}
     )
-    values = {"volume": F.log(F.count("*"))} | {name: F.count_if(t) / F.count("*") for name, t in _traits().items()}
+    shares = ((F.count_if(trait) / F.count("*")).alias(name) for name, trait in _traits().items())
+    loads = timed.groupBy(ingestion_day().alias("load_day")).agg(F.count("*").alias("row_count"), *shares)
+    every_day = raw.agg(F.explode(F.sequence(F.min(ingestion_day()), F.max(ingestion_day()))).alias("load_day"))
     metrics = (
-        timed.groupBy(ingestion_day().alias("load_day"))
-        .agg(F.count("*").alias("row_count"), *(value.alias(name) for name, value in values.items()))
+        every_day.join(loads, "load_day", "left")
+        .withColumn("row_count", F.coalesce(rows, F.lit(0)))
+        .withColumn("volume", F.log(F.greatest(rows, F.lit(0.5))))
         .unpivot(["load_day", "row_count"], None, "metric", "value")
+        .where(F.col("value").isNotNull())
     )
     is_volume = F.col("metric") == "volume"
     peers = Window.partitionBy("metric", F.when(is_volume, F.dayofweek("load_day")))
