@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -73,6 +74,20 @@ def test_files_of_a_killed_write_are_never_read_and_are_listed_as_retired(table)
     assert all(Path(folder).exists() for folder in retired)
 
 
+def test_a_run_frees_what_it_wrote_and_replaced_but_nothing_in_use_or_of_another_run(spark, table):
+    later_run = Table(spark, table.path, BY_DAY)
+    later_run.append(events(spark, (5, "05-02"), (6, "05-03")))
+    later_run.drop_days({day("05-02")})
+    live = sorted(later_run.read().inputFiles())
+    assert (later_run.reclaim(), later_run.stored_rows()) == (0, 6)
+
+    no_grace = timedelta(0)
+    assert later_run.reclaim(no_grace) > 0 and later_run.stored_rows() == 5
+    assert table.reclaim(no_grace) > 0 and table.stored_rows() == 4
+    assert table.reclaim(no_grace) == later_run.reclaim(no_grace) == 0
+    assert sorted(table.read().inputFiles()) == live and values(table.read(), "id") == [1, 3, 4, 6]
+
+
 def test_columns_can_be_added_or_left_out_but_not_retyped(spark, table):
     table.append(events(spark, (5, "05-01")).select("at", F.lit("new").alias("note")))
     assert values(table.read(), "note", "id") == [("new", None), (None, 1), (None, 2), (None, 3), (None, 4)]

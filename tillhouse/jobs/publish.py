@@ -1,19 +1,27 @@
-"""From workbook deliveries to the landing area: one all-text CSV file per entity."""
+"""From workbook deliveries or ready CSV files to the landing area: one all-text CSV file per entity."""
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.entities import ENTITIES
 from tillhouse.functions.text import csv_record
 from tillhouse.plans.workbooks import entity_sheets, is_published, sheet_record, with_outcome
-from tillhouse.sources.csv_files import CsvFile, field_name, read_fields, write_csv_files
-from tillhouse.sources.landing import LandingArea, LandingFile
+from tillhouse.sources.csv_files import (
+    CsvFile,
+    copy_csv_files,
+    keep_if_empty,
+    measure_files,
+    read_records,
+    write_csv_files,
+)
+from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.landing import LandingArea, LandingFile, source_file_of
 from tillhouse.sources.literals import literal_frame
 
 log = logging.getLogger(__name__)
@@ -32,18 +40,13 @@ def split_deliveries(workbooks: DataFrame, rows: DataFrame, folder: str) -> list
 def measure_split_files(spark: SparkSession, sheets: Sequence[Row], folder: str) -> DataFrame:
     """Read split files back. Per file and column: the rows, the cells that are not blank, and their characters."""
     written = [sheet for sheet in sheets if not sheet.missing_sheets and sheet.header]
-    paths_by_header = defaultdict(list)
-    for sheet in written:
-        paths_by_header[tuple(sheet.header)].append(f"{folder}/{_sheet_path(sheet)}")
-
-    def lengths(header: tuple[str, ...], paths: list[str]) -> DataFrame:
-        cells = F.array(*(F.length(field_name(position)) for position in range(len(header))))
-        return read_fields(spark, paths, header).select("file_path", F.posexplode(cells))
-
-    nothing = literal_frame(spark, [], "file_path string, column_no int, length int")
+    paths = [f"{folder}/{_sheet_path(sheet)}" for sheet in written]
+    nothing = literal_frame(spark, [], "file_path string, fields array<string>")
     measures = {"row_count": F.count("*"), "filled_cells": F.count("length"), "characters": F.sum("length")}
     per_part = (
-        reduce(DataFrame.union, (lengths(*files) for files in paths_by_header.items()), nothing)
+        (read_records(spark, paths) if paths else nothing)
+        .select("file_path", F.posexplode("fields").alias("column_no", "cell"))
+        .withColumn("length", F.length("cell"))
         .groupBy("file_path", "column_no")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
@@ -84,6 +87,35 @@ def publish_deliveries(workbooks: DataFrame, rows: DataFrame, landing: LandingAr
     )
 
 
+def publish_ready_files(source_folder: str, day: date, landing: LandingArea, overwrite: bool = False) -> list[str]:
+    """Copy ``ENTITY.csv`` of every entity from ``source_folder`` to the drop of ``day``, unchanged and in one step.
+
+    Returns the entities whose file is absent or holds nothing at all; if there are any, nothing is published. Raises
+    ``FileExistsError`` if the day has a drop already, unless ``overwrite`` is set.
+    """
+    fs = FileSystem(landing.spark, source_folder)
+    names = {entity.name: f"{entity.name}.csv" for entity in ENTITIES}
+    if absent := sorted(entity for entity, name in names.items() if not fs.size(f"{source_folder}/{name}")):
+        log.warning("%s is not published: %s has no file for %s", day, source_folder, ", ".join(absent))
+        return absent
+    if landing.has_drop(day) and not overwrite:
+        raise FileExistsError(f"{day} is published already")
+    with landing.fs.new_folder(landing.folder, "_preparing") as prepared:
+        copy_csv_files(landing.spark, source_folder, list(names.values()), f"{prepared}/drop")
+        landing.publish_drop(day, f"{prepared}/drop", overwrite)
+    return []
+
+
+def measure_drops(landing: LandingArea) -> DataFrame:
+    """Read the landing area back. Per file: its path, its header, and the line feeds and bytes of its records."""
+    paths = [landing.location(file) for file in landing.files()]
+    if not paths:
+        return literal_frame(landing.spark, [], "path string, header string, line_feeds bigint, byte_count bigint")
+    per_file = measure_files(landing.spark, paths).groupBy(source_file_of(F.col("file_path")).alias("path"))
+    totals = (F.sum(name).alias(name) for name in ("line_feeds", "byte_count"))
+    return per_file.agg(F.min("header").alias("header"), *totals)
+
+
 def _sheet_path(sheet: Row) -> str:
     return f"{sheet.delivery_id}/{sheet.entity}.csv"
 
@@ -102,8 +134,9 @@ def _write_sheets(sheets: Sequence[Row], rows: DataFrame, folder: str) -> None:
         [(number, s.delivery_id, s.sheet_no, len(s.header or ())) for number, s in enumerate(sheets)],
         "file_id bigint, delivery_id bigint, sheet_no int, width int",
     )
+    record = keep_if_empty(sheet_record(F.col("cells"), F.col("width")))
     records = rows.join(layout, ["delivery_id", "sheet_no"]).select(
-        "file_id", F.col("row_id").alias("record_id"), sheet_record(F.col("cells"), F.col("width")).alias("record")
+        "file_id", F.col("row_id").alias("record_id"), record.alias("record")
     )
-    files = [CsvFile(number, _sheet_path(s), s.header_line or '""', s.row_count) for number, s in enumerate(sheets)]
+    files = [CsvFile(number, _sheet_path(s), s.header_line or '""') for number, s in enumerate(sheets)]
     write_csv_files(files, records, folder)

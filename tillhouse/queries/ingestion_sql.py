@@ -99,3 +99,23 @@ SELECT transaction_id,
 FROM {sql.top_version(sql.versions("(FROM raw_transactions UNION ALL BY NAME FROM loaded)"))}
 WHERE transaction_id IN (SELECT transaction_id FROM loaded)
 """
+
+PUBLISHED_FILES = """
+WITH wanted AS (
+    SELECT DISTINCT drop_date, unnest(['customers', 'transactions', 'branches']) AS entity FROM landing_files
+), ready AS (
+    FROM landing_files QUALIFY file_id = max(file_id) OVER (PARTITION BY drop_date, entity)
+), measured AS (
+    SELECT file_id, sum(len(string_split(record, chr(10)))) AS feeds, sum(strlen(record) + 1) AS bytes
+    FROM landing_records GROUP BY file_id
+), judged AS (
+    SELECT *, count(file_id) OVER (PARTITION BY drop_date) = 3 AS is_complete
+    FROM wanted LEFT JOIN ready USING (drop_date, entity) LEFT JOIN measured USING (file_id)
+)
+SELECT drop_date, entity, strftime(drop_date, 'landing/%Y/%m/%d/') || entity || '.csv' AS path,
+    if(is_complete, 'published', if(file_id IS NULL, 'absent', 'withheld')) AS outcome,
+    if(is_complete, header, NULL) AS header,
+    if(is_complete, coalesce(feeds, 0), NULL)::BIGINT AS line_feeds,
+    if(is_complete, coalesce(bytes, 0), NULL)::BIGINT AS byte_count
+FROM judged
+"""

@@ -30,8 +30,8 @@ class FileSystem:
         return self._fs.isFile(self._path(path))
 
     def size(self, path: str) -> int:
-        """The length of a file in bytes."""
-        return self._fs.getFileStatus(self._path(path)).getLen()
+        """The bytes in a file or below a folder, and 0 if there is neither."""
+        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden. Empty if it does not exist."""
@@ -76,6 +76,10 @@ class OwnFolder:
         self._fs = hadoop_fs
         self._hadoop_path = hadoop_path
 
+    def subfolder(self, name: str) -> OwnFolder:
+        """A folder that this run's writer put directly inside."""
+        return OwnFolder(f"{self.path}/{name}", self._fs, self._hadoop_path.suffix(f"/{name}"))
+
     def discard(self) -> None:
         self._fs.cancelDeleteOnExit(self._hadoop_path)
         self._fs.delete(self._hadoop_path, True)

@@ -15,6 +15,8 @@ _SCHEMAS = {
     "exchange_rates": RATE_SCHEMA,
     "landing_files": "file_id bigint, path string, entity string, drop_date date, header string",
     "landing_records": "record_id bigint, file_id bigint, record string",
+    "late_customer_files": "file_id bigint, path string, drop_date date, header string, delivered_at timestamp",
+    "late_customer_records": "record_id bigint, file_id bigint, record string",
     "workbooks": (
         "delivery_id bigint, drop_date date, allow_overwrite boolean, "
         "sheets array<struct<name: string, header: array<string>>>"

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.csv_files import CSV_DIALECT
-
 RATE_SCHEMA = "currency string, rate_date date, rate_to_idr decimal(18,4)"
 
+# RFC 4180: quotes are doubled, a backslash is ordinary text, and spaces belong to the value.
+_DIALECT = {
+    "header": True,
+    "multiLine": True,
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a seed with declared types. A wrong header or a value of the wrong type is an error, never a null."""
     # With a marker of its own for null, a quoted empty field stays empty text.
-    reader = spark.read.options(**CSV_DIALECT, nullValue=r"\N")
+    reader = spark.read.options(**_DIALECT, nullValue=r"\N")
     return reader.csv(path, schema=schema, mode="FAILFAST", enforceSchema=False)
 
 
 def export_seed(rows: DataFrame, path: str) -> None:
     """Write a list out as a seed, for people to edit. An existing seed is never overwritten."""
-    rows.write.options(**CSV_DIALECT).csv(path)
+    rows.write.options(**_DIALECT).csv(path)

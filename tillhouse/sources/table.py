@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import json
 import posixpath
+import time
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,34 +25,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import day_literal
-from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.filesystem import FileSystem, OwnFolder
 from tillhouse.sources.literals import literal_frame
 
 # None stands for the rows without a day, which in an unpartitioned table are all of them.
 Day = date | None
 
+# How long a reader may go on using a version after it was replaced.
+READER_GRACE = timedelta(hours=6)
+
 _WRITE_COLUMN = "table_write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class DayPartitioning:
-    """Partition by ``column``, the UTC day of the timestamp ``day_of``, and sort each file by ``cluster_by``."""
+    """Partition by ``column``, the UTC day of the timestamp ``day_of``, and sort each file by ``cluster_by``.
+
+    With ``by_month``, every day of a month is stored under its first.
+    """
 
     column: str
     day_of: str
     cluster_by: tuple[str, ...] = ()
+    by_month: bool = False
+
+    @property
+    def value(self) -> Column:
+        return F.trunc(self.day_of, "month") if self.by_month else F.to_date(self.day_of)
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of after one change. Number 0 is the table before it exists."""
+    """What a table consists of after one change. Number 0 is the table before it exists.
+
+    ``newest`` holds, for the folders whose writer knew it, the latest update time of their rows.
+    """
 
     number: int = 0
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     notes: dict = field(default_factory=dict)
+    newest: dict[str, str] = field(default_factory=dict)
+    published_at: float = 0.0
 
     def with_columns(self, incoming: StructType) -> Version:
         """Schemas only grow: new columns are added, absent ones stay, and a change of type is refused."""
@@ -66,6 +83,18 @@ class Version:
     def without_days(self, days: Collection[Day]) -> Version:
         return replace(self, folders=[folder for folder in self.folders if _day_of(folder) not in days])
 
+    def with_notes(self, notes: dict) -> Version:
+        return replace(self, notes=self.notes | notes)
+
+
+@dataclass(frozen=True)
+class _OwnWrite:
+    """A write of this run: its folder, when it ended, and the names of those of its data folders that are left."""
+
+    folder: OwnFolder
+    ended_at: float
+    remaining: set[str]
+
 
 def _day_of(folder: str) -> Day:
     value = folder.partition("/")[2].partition("=")[2]
@@ -80,7 +109,8 @@ class Table:
         self.path = path
         self.partitioning = partitioning
         self._fs = FileSystem(spark, path)
-        self._scan_once = lru_cache(maxsize=1)(self._scan)
+        self._scan_once = lru_cache(maxsize=1)(lambda number: self._scan(self.version(number)))
+        self._own_writes: list[_OwnWrite] = []
 
     @property
     def name(self) -> str:
@@ -94,7 +124,7 @@ class Table:
     def with_day(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the partition column that they would be stored under."""
         layout = self.partitioning
-        return rows.withColumn(layout.column, F.to_date(layout.day_of)) if layout else rows
+        return rows.withColumn(layout.column, layout.value) if layout else rows
 
     def on_days(self, days: Collection[Day]) -> Column:
         """Whether a stored row is on one of ``days``. As a filter, it keeps the other partitions from being read."""
@@ -124,6 +154,12 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return self._scan_once(number)
 
+    def read_since(self, start: datetime) -> DataFrame:
+        """The latest version without the appends known to be older than ``start``. Their files are not even listed."""
+        version = self.version()
+        old = {folder for folder, newest in version.newest.items() if datetime.fromisoformat(newest) < start}
+        return self._scan(replace(version, folders=[folder for folder in version.folders if folder not in old]))
+
     def ensure_columns(self, schema: StructType) -> None:
         """Add the columns that the table lacks, or start it without rows."""
         version = self.version()
@@ -139,26 +175,60 @@ class Table:
         """Make ``rows`` the whole table. ``notes`` are published with them, in the same step."""
         self._commit(Version(self._latest_number(), notes=notes), rows)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, creating the table if need be."""
-        self._commit(self.version(), rows)
+    def append(self, rows: DataFrame, newest: datetime | None = None) -> None:
+        """Add ``rows``, creating the table if need be. Their ``newest`` update time serves :meth:`read_since`."""
+        self._commit(self.version(), rows, newest)
 
-    def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
+    def annotate(self, **notes: object) -> None:
+        """Publish ``notes`` without changing a row."""
+        self._publish_after(self.version().with_notes(notes))
+
+    def replace_days(self, rows: DataFrame, days: Collection[Day], **notes: object) -> None:
         """Swap the content of ``days`` for ``rows``. Days left empty go; the files of other days are not touched."""
-        self._commit(self.version().without_days(days), rows)
+        self._commit(self.version().without_days(days).with_notes(notes), rows)
 
     def drop_days(self, days: Collection[Day]) -> None:
         """Take whole days out of the table, without reading or writing a row."""
         self._publish_after(self.version().without_days(days))
 
     def retired_folders(self) -> list[str]:
-        """Folders that the latest version does not use. They can be reclaimed while no job runs."""
+        """Folders that the latest version does not use. They can be deleted while no job runs."""
         data = f"{self.path}/data"
         found = {folder for write in self._fs.names_in(data) for folder in self._folders_of(write) or [write]}
         return [f"{data}/{folder}" for folder in sorted(found - set(self.version().folders))]
 
-    def _scan(self, number: int) -> DataFrame:
-        version = self.version(number)
+    def reclaim(self, grace: timedelta = READER_GRACE) -> int:
+        """Delete what this object wrote and no version has used within ``grace``, and return the bytes freed.
+
+        That covers expired days, replaced days and writes that were never published. What an earlier run wrote is not
+        this run's to delete; :meth:`retired_folders` lists it.
+        """
+        horizon = time.time() - grace.total_seconds()
+        settled = [write for write in self._own_writes if write.remaining and write.ended_at <= horizon]
+        in_use = self._folders_used_since(horizon) if settled else set()
+        freed = 0
+        for write in settled:
+            for name in write.remaining - in_use:
+                write.remaining.remove(name)
+                folder = write.folder.subfolder(posixpath.basename(name)) if write.remaining else write.folder
+                freed += self._fs.size(folder.path)
+                folder.discard()
+        return freed
+
+    def stored_rows(self) -> int:
+        """The rows in all data files that the table keeps, whether or not a version shows them."""
+        reader = self.spark.read.schema(self.read().schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.path}/data").count() if self._fs.exists(f"{self.path}/data") else 0
+
+    def _folders_used_since(self, moment: float) -> set[str]:
+        version = self.version()
+        used = set(version.folders)
+        while version.published_at > moment:
+            version = self.version(version.number - 1)
+            used.update(version.folders)
+        return used
+
+    def _scan(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if version.folders:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
@@ -167,10 +237,12 @@ class Table:
             rows = literal_frame(self.spark, [], schema)
         return rows.unionByName(self.spark.read.schema(schema).parquet(version.adopted)) if version.adopted else rows
 
-    def _commit(self, kept: Version, rows: DataFrame) -> None:
+    def _commit(self, kept: Version, rows: DataFrame, newest: datetime | None = None) -> None:
         rows = self.with_day(rows)
         widened = kept.with_columns(rows.schema)
-        self._publish_after(replace(widened, folders=kept.folders + self._write(rows)))
+        written = self._write(rows)
+        times = dict.fromkeys(written, newest.isoformat()) if newest else {}
+        self._publish_after(replace(widened, folders=kept.folders + written, newest=kept.newest | times))
 
     def _write(self, rows: DataFrame) -> list[str]:
         layout = self.partitioning
@@ -185,7 +257,9 @@ class Table:
         except BaseException:
             target.discard()
             raise
-        return self._folders_of(posixpath.basename(target.path))
+        written = self._folders_of(posixpath.basename(target.path))
+        self._own_writes.append(_OwnWrite(target, time.time(), set(written)))
+        return written
 
     def _folders_of(self, write: str) -> list[str]:
         """The day folders of a write, or the write's own folder if it holds its files directly."""
@@ -194,7 +268,7 @@ class Table:
 
     def _publish_after(self, changed: Version) -> None:
         """Publish a changed copy of a version as its successor."""
-        successor = replace(changed, number=changed.number + 1)
+        successor = replace(changed, number=changed.number + 1, published_at=time.time())
         self._fs.publish_line(self._version_file(successor.number), json.dumps(asdict(successor)))
 
     def _latest_number(self) -> int:
