@@ -1,11 +1,14 @@
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support.comparison import assert_same_frame, values
-from tests.support.tables import at, customer, transaction
+from tests.support.tables import at, customer, day, transaction
 from tillhouse.entities import CUSTOMERS, TRANSACTIONS
 from tillhouse.jobs.build import Build, MergePolicy, table_inventory
+from tillhouse.jobs.load import load_landing
 from tillhouse.jobs.watch import alert_on_warehouse
 from tillhouse.operators.dimensions import BEGINNING_OF_TIME
 from tillhouse.plans import star
@@ -57,21 +60,55 @@ def test_a_stopped_build_raises_the_alert_and_is_finished_by_running_it_again(sh
     shop.run(now)
     assert values(alert_on_warehouse(shop.warehouse, at(now)), "signal", "exit_code") == [("healthy", 0)]
     assert_same_frame(shop.fact, after_the_stop)
-    rows = dict(values(table_inventory(Build.of(shop.warehouse, at(now)).models()), "table_name", "row_count"))
+    rows = dict(values(table_inventory(shop.warehouse), "table_name", "row_count"))
     assert (rows["stg_transactions"], rows["transactions_rejected"], rows["snap_customers"]) == (2, 1, 1)
 
 
-def test_a_daily_run_tests_what_it_wrote_and_a_full_test_everything(shop):
-    def failing_columns(results):
-        return values(results.where("status = 'fail'"), "column_name")
-
+def test_every_build_tests_the_whole_tables_so_an_old_fault_stays_red(shop):
     sets_both_watermarks = transaction("recent", amount=None)
-    shop.deliver("05-02", TRANSACTIONS, transaction("old", "04-01", "04-01", currency="EUR"), sets_both_watermarks)
+    old = [transaction("euros", "04-01", "04-01", currency="EUR"), transaction("undated", "04-02", updated_at=None)]
+    shop.deliver("05-02", TRANSACTIONS, *old, sets_both_watermarks)
+    first, second = (shop.run(now).test_results for now in ("05-02 06:00", "05-02 07:00"))
+    assert_same_frame(first, second)
+    assert values(second.where("status = 'fail'"), "column_name") == ["currency"] * 2 + ["updated_at"] * 2
+    assert values(alert_on_warehouse(shop.warehouse, at("05-02 08:00")), "status") == ["CRITICAL"]
+
+    shop.warehouse.table("fact_transactions").append(shop.fact.where("transaction_id = 'euros'"))
+    broken = shop.run("05-02 09:00").test_results.where("test = 'unique' AND NOT passed")
+    assert values(broken, "column_name") == ["transaction_id", "transaction_pk"]
+
+
+def test_an_increment_is_staged_without_opening_the_files_of_old_loads(shop):
+    shop.deliver("04-02", TRANSACTIONS, transaction("old", "04-01", "04-01"), transaction("odd", updated_at="n/a"))
+    load_landing(shop.warehouse, str(shop.landing))
+    old_files = shop.warehouse.read("raw_transactions").inputFiles()
+    shop.deliver("05-02", TRANSACTIONS, transaction("recent", amount=None))
     shop.run("05-02 06:00")
-    shop.deliver("05-03", TRANSACTIONS, transaction("new", transaction_status="LOST"))
-    assert failing_columns(shop.run("05-03 06:00").test_results) == ["transaction_status"] * 2
-    everything = Build.of(shop.warehouse, at("05-03 07:00")).tests()
-    assert failing_columns(everything) == ["currency"] * 2 + ["transaction_status"] * 2
+    shop.deliver("05-03", TRANSACTIONS, transaction("new", updated="05-02"))
+    load_landing(shop.warehouse, str(shop.landing))
+
+    for file in old_files:
+        Path(urlparse(file).path).write_text("made up for the test: a file that cannot be read")
+    Build.of(shop.warehouse, at("05-03 06:00")).marts()
+    assert values(shop.fact, "transaction_id") == ["new", "odd", "old", "recent"]
+
+
+def test_an_ordinary_build_rekeys_old_facts_after_a_late_customer_file_or_a_new_calendar(shop):
+    shop.deliver("05-20", CUSTOMERS, customer("C1", kyc_status="VERIFIED"))
+    sales = (transaction(sold, sold, sold) for sold in ("05-05", "05-15", "05-21", "05-29"))
+    shop.deliver("05-30", TRANSACTIONS, *sales)
+    shop.run("05-30 06:00")
+    shop.deliver("05-10", CUSTOMERS, customer("C1", kyc_status="VERIFIED"))
+    load_landing(shop.warehouse, str(shop.landing))
+    # This run stops after the dimensions. The next is told nothing, and has to notice both changes.
+    Build.of(shop.warehouse, at("05-31"), calendar=star.Calendar(day("05-06"), day("12-31"))).dimensions()
+    assert shop.run("05-31 06:00").test_results.where("status = 'fail'").isEmpty()
+    assert values(shop.fact, "transaction_id", "customer_valid_from", "date_sk", "loaded_at") == [
+        ("05-05", BEGINNING_OF_TIME, -1, at("05-30 06:00")),
+        ("05-15", at("05-10"), 20260515, at("05-30 06:00")),
+        ("05-21", at("05-10"), 20260521, at("05-30 06:00")),
+        ("05-29", at("05-10"), 20260529, at("05-31 06:00")),
+    ]
 
 
 @pytest.mark.parametrize(("cap_watermark", "expected"), [(False, ["ahead"]), (True, ["ahead", "honest"])])

@@ -1,7 +1,15 @@
 from pyspark.sql import functions as F
 
 from tests.support.comparison import values
-from tillhouse.operators.expectations import accepted_values, never, not_null, relationship, run_expectations, unique
+from tillhouse.operators.expectations import (
+    accepted_values,
+    list_failures,
+    never,
+    not_null,
+    relationship,
+    run_expectations,
+    unique,
+)
 from tillhouse.operators.rules import Rule, with_verdict
 from tillhouse.sources.literals import literal_frame
 
@@ -27,6 +35,20 @@ def test_each_kind_of_test_counts_its_own_kind_of_failure(spark):
     assert values(results.where("model = 'empty'"), "passed") == [True] * 5
 
 
+def test_failures_are_listed_as_rows_or_as_values(spark):
+    rows = literal_frame(spark, [(1, "a"), (1, "a"), (2, "b"), (3, ""), (4, None)], "id int, code string")
+    parent = literal_frame(spark, [("b",), ("",)], "code string")
+    tests = [unique("code"), not_null("code"), accepted_values("code", ["a", "b"]), relationship("code", parent)]
+    failures = list_failures({"codes": rows}, {"codes": tests}, {"codes": "id"})
+    assert values(failures, "test", "record_key", "value", "row_count") == [
+        ("accepted_values", None, "", 1),
+        ("not_null", "4", None, 1),
+        ("relationships", "1", "a", 1),
+        ("relationships", "1", "a", 1),
+        ("unique", None, "a", 2),
+    ]
+
+
 def test_an_undecided_rule_has_a_null_flag_and_is_no_reason(spark):
     rules = [Rule("negative", "is_negative", F.col("n") < 0), Rule("even", "is_even", F.col("n") % 2 == 0)]
     assert values(with_verdict(literal_frame(spark, [(-2,), (1,), (None,)], "n int"), rules)) == [

@@ -3,9 +3,10 @@ from pyspark.sql import functions as F
 from tests.support.awkward import EXTRACTS
 from tests.support.comparison import assert_matches_sql, values
 from tests.support.tables import at, customer, day, frame
+from tillhouse.jobs.customers import continue_dimension, continue_history
 from tillhouse.operators.history import apply_snapshots, build_history
 from tillhouse.plans.customers import snapshots_after_each_load, snapshots_of_extracts
-from tillhouse.queries import staging_sql
+from tillhouse.queries import marts_sql, staging_sql
 from tillhouse.sources.inputs import Inputs
 
 
@@ -44,26 +45,45 @@ def test_a_history_continued_in_steps_with_repeats_equals_one_built_at_once(spar
     raw, table = Inputs(spark, data["awkward"]).read("raw_customers"), warehouse.table("snap_customers")
     for now in ("01-01", "04-15", "04-15", "05-25", "07-01", "07-01"):
         apply_snapshots(table, snapshots_after_each_load(raw.where(F.col("ingestion_ts") < at(now))))
-    assert_matches_sql(table.read(), data["awkward"], staging_sql.CUSTOMER_HISTORY)
+    assert_matches_sql(warehouse.read(table.name), data["awkward"], staging_sql.CUSTOMER_HISTORY)
 
 
 def test_extracts_applied_one_by_one_with_repeats_equal_all_at_once(spark, data, warehouse):
     extracts, table = Inputs(spark, data["awkward"]).read("customer_extracts"), warehouse.table("snap_customers")
     for extract in (*EXTRACTS[:2], *EXTRACTS[1:], EXTRACTS[0]):
         apply_snapshots(table, snapshots_of_extracts(extracts.where(F.col("extract_date") == day(extract))))
-    assert_matches_sql(table.read(), data["awkward"], staging_sql.HISTORY_OF_EXTRACTS)
-
-
-def test_a_load_that_turns_up_late_takes_effect_without_rewriting_the_past(spark, warehouse):
-    table = warehouse.table("snap_customers")
-    on_time = [customer("C1", "05-01"), customer("C2", "05-05")]
-    late = [customer(id_, "05-03", kyc_status="VERIFIED") for id_ in ("C1", "C2", "C3")]
-    for rows in (on_time, on_time + late, on_time + late):
-        apply_snapshots(table, loads(spark, *rows))
-    noticed = at("05-05 00:00:00.000001")
-    assert values(table.read(), "customer_id", "valid_from", "valid_to", "kyc_status") == [
-        ("C1", at("05-01"), noticed, "PENDING"),
-        ("C1", noticed, None, "VERIFIED"),
-        ("C2", at("05-05"), None, "PENDING"),
-        ("C3", noticed, None, "VERIFIED"),
+    assert_matches_sql(warehouse.read(table.name), data["awkward"], staging_sql.HISTORY_OF_EXTRACTS)
+
+
+def test_an_extract_older_than_the_last_is_ignored_even_if_the_last_changed_nothing(spark, warehouse):
+    table = warehouse.table_in("snapshots", "extracts")
+    for extract, status in [("03-01", "PENDING"), ("05-01", "PENDING"), ("04-01", "REJECTED"), ("05-01", "PENDING")]:
+        rows = [customer("C1", extract_date=day(extract), kyc_status=status)]
+        apply_snapshots(table, snapshots_of_extracts(frame(spark, "customer_extracts", rows)))
+    assert values(table.read(), "valid_from", "valid_to", "kyc_status") == [(at("03-01"), None, "PENDING")]
+
+
+def test_loads_applied_in_any_order_give_the_history_and_dimension_of_a_rebuild(spark, data, warehouse):
+    raw, history = Inputs(spark, data["awkward"]).read("raw_customers"), warehouse.table("snap_customers")
+    for share in (0, 1, 2, 2, 3):
+        continue_history(history, raw.where(F.pmod(F.xxhash64("ingestion_ts"), F.lit(3)) < share))
+        continue_dimension(warehouse.table("dim_customer"), history)
+    assert_matches_sql(warehouse.read("snap_customers"), data["awkward"], staging_sql.CUSTOMER_HISTORY)
+    assert_matches_sql(warehouse.read("dim_customer"), data["awkward"], marts_sql.CUSTOMER_DIMENSION)
+
+
+def test_late_loads_take_their_own_dates_and_a_timely_one_leaves_closed_months_alone(spark, warehouse):
+    history = warehouse.table("snap_customers")
+    rows = [customer("C1", "03-01"), customer("C2", "03-01"), customer("C2", "04-05", email=None)]
+    continue_history(history, frame(spark, "raw_customers", rows))
+    rows += [customer("C1", "03-02", kyc_status="REJECTED"), customer("C1", "03-03", kyc_status="VERIFIED")]
+    continue_history(history, frame(spark, "raw_customers", rows))
+    continue_history(history, frame(spark, "raw_customers", [*rows, customer("C1", "05-07")]))
+    assert values(history.read().where("customer_id = 'C1'"), "valid_from", "valid_to", "kyc_status") == [
+        (at("03-01"), at("03-02"), "PENDING"),
+        (at("03-02"), at("03-03"), "REJECTED"),
+        (at("03-03"), at("05-07"), "VERIFIED"),
+        (at("05-07"), None, "PENDING"),
     ]
+    assert history.days_changed_since(2) == {None, day("05-01")}
+    assert history.version().notes["restatements"] == 1

@@ -3,13 +3,13 @@
 Every table is published in one step and every step can be repeated, so a build that stopped is finished by running it
 again. The steps are public, for runs that need only some of the tables.
 
-Staging is three views and stores nothing. A run stages, merges and tests only the transactions within the lookback and
-their days, so it shuffles the day's data and not the whole history.
+Staging is three views and stores nothing. A run stages and merges only the transactions within the lookback, and
+derives only the customers of new loads. It then tests the whole tables, so a fault stays red until it is mended.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import TRANSACTIONS, RawTables
 from tillhouse.functions.times import utc_day
+from tillhouse.jobs.customers import continue_dimension, continue_history
 from tillhouse.jobs.load import FileOutcome, load_landing
-from tillhouse.operators.history import apply_snapshots
+from tillhouse.jobs.rekey import rekey_customers, rekey_dates
+from tillhouse.operators.expectations import list_failures
 from tillhouse.operators.merge import LOOKBACK, lookback_start, upsert
 from tillhouse.plans import star, suites
 from tillhouse.plans.branches import staged_branches
-from tillhouse.plans.customers import snapshots_after_each_load, staged_customers
+from tillhouse.plans.customers import staged_customers
 from tillhouse.plans.freshness import mart_freshness
 from tillhouse.plans.transactions import increment_since, rejected_transactions, staged_transactions
 from tillhouse.session import in_parallel
@@ -48,6 +50,9 @@ MODEL_KEYS = {
     "transactions_rejected": "transaction_id",
 }
 
+_MERGED_TABLES = ("fact_transactions", "transactions_rejected")
+_VERSIONED_TABLES = ("snap_customers", "dim_customer")
+
 
 @dataclass(frozen=True)
 class MergePolicy:
@@ -75,10 +80,19 @@ class BuildResult:
 
 
 class Build:
-    """One run of the build at the time ``now``. ``statuses`` says how far it got with each model."""
+    """One run of the build at the time ``now``. ``statuses`` says how far it got with each model.
+
+    Without a ``calendar``, the warehouse keeps the one that it has.
+    """
 
     def __init__(
-        self, warehouse: Warehouse, raw: RawTables, rates: DataFrame, now: datetime, policy: MergePolicy = INCREMENTAL
+        self,
+        warehouse: Warehouse,
+        raw: RawTables,
+        rates: DataFrame,
+        now: datetime,
+        policy: MergePolicy = INCREMENTAL,
+        calendar: star.Calendar | None = None,
     ) -> None:
         self.spark = warehouse.spark
         self.warehouse = warehouse
@@ -88,12 +102,27 @@ class Build:
         self.today = utc_day(now)
         self.policy = policy
         self.statuses = dict.fromkeys(["exchange_rates", *MODEL_KEYS], "skipped")
+        self._calendar = calendar or _calendar_of(warehouse.table("dim_date"))
         self._starts: dict[str, datetime | None] = {}
+        self._loads_since: Callable[[datetime], DataFrame] = lambda start: raw.transactions
 
     @classmethod
-    def of(cls, warehouse: Warehouse, now: datetime, policy: MergePolicy = INCREMENTAL) -> Build:
-        """A run on the warehouse's own raw tables, with the rates of its last build."""
-        return cls(warehouse, warehouse.read_raw(), warehouse.read("exchange_rates"), now, policy)
+    def of(
+        cls,
+        warehouse: Warehouse,
+        now: datetime,
+        policy: MergePolicy = INCREMENTAL,
+        rates: DataFrame | None = None,
+        calendar: star.Calendar | None = None,
+    ) -> Build:
+        """A run on the warehouse's own raw tables, by default with the rates of its last build.
+
+        Raw knows the newest update of each load, so the increment is found without opening older ones.
+        """
+        rates = warehouse.read("exchange_rates") if rates is None else rates
+        build = cls(warehouse, warehouse.read_raw(), rates, now, policy, calendar)
+        build._loads_since = warehouse.raw(TRANSACTIONS).read_since
+        return build
 
     def run(self) -> BuildResult:
         """Build every table in dependency order, test them, and finish with the freshness report.
@@ -113,21 +142,32 @@ class Build:
         freshness = mart_freshness(self.warehouse.read("fact_transactions"), self.now)
         return BuildResult(results, self.warehouse.write_report("freshness", freshness))
 
-    def marts(self, work_folder: str | None = None) -> DataFrame:
-        """Build the dimensions, then the fact and the quarantine from one staged increment, which is returned."""
-        staged, _ = in_parallel(self.spark, partial(self._stage_increment, work_folder), self.dimensions)
-        in_parallel(self.spark, partial(self.fact, staged), partial(self.quarantine, staged))
-        return staged
+    def marts(self, work_folder: str | None = None) -> DataFrame | None:
+        """Build the dimensions, then the fact and the quarantine. Returns the staged transactions if it staged all.
+
+        The fact's increment is staged once and serves the quarantine too. Where the quarantine looks further back, as
+        an empty one does, it finds its rejected rows on its own, which is much cheaper than staging those days in full.
+        """
+        fact_start, quarantine_start = (self._start(self.warehouse.table(name)) for name in _MERGED_TABLES)
+        staged, _ = in_parallel(self.spark, partial(self._stage_since, fact_start, work_folder), self.dimensions)
+        serves_both = fact_start is None or quarantine_start is not None and quarantine_start >= fact_start
+        in_parallel(self.spark, partial(self.fact, staged), partial(self.quarantine, staged if serves_both else None))
+        return None if fact_start else staged
+
+    def star_schema(self) -> None:
+        """Build the dimensions and the fact, without quarantine or tests."""
+        self.dimensions()
+        self.fact()
 
     def dimensions(self) -> None:
-        """Continue the customer history, and replace the four dimensions."""
+        """Continue the customer history and its dimension, and replace the other three."""
         in_parallel(self.spark, self.customer_dimension, self.branch_dimension, self.calendar, self.rate_dimension)
 
     def customer_dimension(self) -> None:
         with self._building("snap_customers") as history:
-            apply_snapshots(history, snapshots_after_each_load(self.raw.customers))
+            continue_history(history, self.raw.customers)
         with self._building("dim_customer") as table:
-            table.replace(star.customer_dimension(history.read()))
+            continue_dimension(table, history)
 
     def branch_dimension(self) -> None:
         with self._building("dim_branch") as table:
@@ -135,7 +175,8 @@ class Build:
 
     def calendar(self) -> None:
         with self._building("dim_date") as table:
-            table.replace(star.date_dimension(self.spark))
+            if not table.exists() or _calendar_of(table) != self._calendar:
+                table.replace(star.date_dimension(self.spark, self._calendar), calendar=str(self._calendar))
 
     def rate_dimension(self) -> None:
         with self._building("dim_exchange_rate") as table:
@@ -144,39 +185,49 @@ class Build:
     def fact(self, staged: DataFrame | None = None) -> None:
         """Merge the increment into the fact, against the stored dimensions. It is cut from ``staged``, if given."""
         with self._building("fact_transactions") as table:
+            if not self._is_rebuilt(table):
+                self.follow_dimensions()
             if staged is None:
-                key_sample = increment_since(self.raw.transactions, self._start(table))
+                key_sample = self._raw_since(self._start(table))
                 increment = staged_transactions(key_sample, self.rates, self.today)
             else:
                 key_sample = increment = self._within_lookback(table, staged)
-            self._merge(table, star.fact_rows(increment, self.stored_dimensions(), self.now, key_sample))
+            rows = star.fact_rows(increment, self.stored_dimensions(), self.now, key_sample)
+            self._merge(table, rows, **self._dimension_state())
+
+    def follow_dimensions(self, unknown_customers_too: bool = False) -> None:
+        """Re-key the stored facts, however old, if the calendar was changed or the customers' past restated.
+
+        The fact notes the state of the dimensions that it follows, so a run that stopped in between is made up for.
+        """
+        fact, state = self.warehouse.table("fact_transactions"), self._dimension_state()
+        followed = fact.version().notes
+        if unknown_customers_too or followed.get("restatements", 0) != state["restatements"]:
+            rekey_customers(fact, self.raw.transactions, self.warehouse.read("dim_customer"), unknown_customers_too)
+        if not followed.items() >= state.items():
+            rekey_dates(fact, _calendar_of(fact), star.Calendar.parse(state["calendar"]))
+            fact.annotate(**state)
 
     def quarantine(self, staged: DataFrame | None = None) -> None:
         """Merge the increment's rejected rows into the quarantine. An entry stays even after the source fixes it."""
         with self._building("transactions_rejected") as table:
             if staged is None:
-                arrivals = increment_since(self.raw.transactions, self._start(table))
-                increment = rejected_transactions(arrivals, self.today)
+                increment = rejected_transactions(self._raw_since(self._start(table)), self.today)
             else:
                 increment = self._within_lookback(table, staged)
             self._merge(table, star.quarantine_rows(increment, self.now))
 
     def tests(self, staged: DataFrame | None = None) -> DataFrame:
-        """Run all 71 dataset tests and store their results.
+        """Run all 71 dataset tests on the whole tables and store their results."""
+        return self.warehouse.write_report("test_results", suites.run_all_tests(self.models(staged), self.today))
 
-        Given a run's ``staged`` increment, the two largest models are tested only where they changed: in that
-        increment, and on the days of the fact written since its last test. Without it, everything is tested.
-        """
-        results, fact = self.warehouse.report("test_results"), self.warehouse.table("fact_transactions")
-        untested = F.lit(True)
-        if staged is not None and results.exists():
-            untested = fact.on_days(fact.days_changed_since(results.version().notes["fact_version"]))
-        tested = suites.run_all_tests(self.models(staged), self.today, fact_scope=untested)
-        results.replace(tested, fact_version=fact.version().number)
-        return results.read()
+    def failures(self, staged: DataFrame | None = None) -> DataFrame:
+        """Every row or value that fails a test of keys, nulls, accepted values or links."""
+        models = self.models(staged)
+        return list_failures(models, suites.column_expectations(models), MODEL_KEYS)
 
     def models(self, staged: DataFrame | None = None) -> dict[str, DataFrame]:
-        """The staging views and the stored tables by name, with ``staged`` in place of all staged transactions."""
+        """The staging views and the stored tables by name. Pass all transactions as ``staged`` if they are at hand."""
         if staged is None:
             staged = staged_transactions(self.raw.transactions, self.rates, self.today)
         views = {
@@ -189,17 +240,23 @@ class Build:
     def stored_dimensions(self) -> dict[str, DataFrame]:
         return {name: self.warehouse.read(name) for name in star.DIMENSION_KEYS}
 
-    def _stage_increment(self, work_folder: str | None) -> DataFrame:
-        """Stage, once, whatever the fact or the quarantine will take. While either is empty, that is everything."""
+    def _stage_since(self, start: datetime | None, work_folder: str | None) -> DataFrame:
         with self._recording("stg_transactions", "stg_customers", "stg_branches"):
-            targets = map(self.warehouse.table, ("fact_transactions", "transactions_rejected"))
-            starts = [self._start(table) for table in targets]
-            arrivals = increment_since(self.raw.transactions, min(starts) if all(starts) else None)
-            return materialize(staged_transactions(arrivals, self.rates, self.today), work_folder)
+            return materialize(staged_transactions(self._raw_since(start), self.rates, self.today), work_folder)
+
+    def _raw_since(self, start: datetime | None) -> DataFrame:
+        return increment_since(self._loads_since(start), start) if start else self.raw.transactions
+
+    def _dimension_state(self) -> dict[str, object]:
+        restatements = self.warehouse.table("dim_customer").version().notes["restatements"]
+        return {"restatements": restatements, "calendar": str(_calendar_of(self.warehouse.table("dim_date")))}
+
+    def _is_rebuilt(self, table: Table) -> bool:
+        return self.policy.full_refresh or not table.exists()
 
     def _start(self, table: Table) -> datetime | None:
         """The earliest update time that ``table`` takes in this run, or None if it takes everything."""
-        if self.policy.full_refresh or not table.exists():
+        if self._is_rebuilt(table):
             return None
         if table.name not in self._starts:
             cap = self.now if self.policy.cap_watermark else None
@@ -210,9 +267,9 @@ class Build:
         start = self._start(table)
         return staged.where(F.col("updated_at") >= start) if start else staged
 
-    def _merge(self, table: Table, rows: DataFrame) -> None:
-        if self.policy.full_refresh or not table.exists():
-            table.replace(rows)
+    def _merge(self, table: Table, rows: DataFrame, **notes_if_rebuilt: object) -> None:
+        if self._is_rebuilt(table):
+            table.replace(rows, **notes_if_rebuilt)
             return
         with scratch_folder(self.spark) as work_folder:
             upsert(table, rows, TRANSACTIONS.key, work_folder=work_folder)
@@ -239,10 +296,29 @@ def landing_to_marts(
 ) -> tuple[list[FileOutcome], BuildResult]:
     """The whole daily run: load the new landing files dropped from ``first`` on, then build and test the marts."""
     outcomes = load_landing(warehouse, landing_folder, first)
-    return outcomes, Build(warehouse, warehouse.read_raw(), rates, now, policy).run()
+    return outcomes, Build.of(warehouse, now, policy, rates).run()
 
 
-def table_inventory(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Per model of the build: its rows, and the distinct values of its key."""
-    counts = (models[name].agg(F.lit(name), F.count("*"), F.count_distinct(key)) for name, key in MODEL_KEYS.items())
-    return reduce(DataFrame.union, counts).toDF("table_name", "row_count", "distinct_keys")
+def table_inventory(warehouse: Warehouse) -> DataFrame:
+    """Per model of the last build: its rows, and the distinct values of its key.
+
+    Where that key is tested for being unique and not null, the two tests have counted both already.
+    """
+    tested_keys = [f"{name}.{key}" for name, key in MODEL_KEYS.items() if name not in _VERSIONED_TABLES]
+    from_tests = (
+        warehouse.report("test_results")
+        .read()
+        .where(F.concat_ws(".", "model", "column_name").isin(tested_keys) & F.col("test").isin("unique", "not_null"))
+        .groupBy("model")
+        .agg(F.sum("suspect_rows"), F.sum(F.when(F.col("test") == "unique", F.col("suspect_values"))))
+    )
+    counted = (
+        warehouse.read(name).agg(F.lit(name), F.count("*"), F.count_distinct(MODEL_KEYS[name]))
+        for name in _VERSIONED_TABLES
+    )
+    return reduce(DataFrame.union, counted, from_tests).toDF("table_name", "row_count", "distinct_keys")
+
+
+def _calendar_of(table: Table) -> star.Calendar:
+    noted = table.version().notes.get("calendar")
+    return star.Calendar.parse(noted) if noted else star.Calendar()

@@ -18,8 +18,9 @@ from tillhouse.operators.merge import changed_rows, distinct_days, upsert
 from tillhouse.plans.star import fact_rows, quarantine_rows, rate_dimension, repriced
 from tillhouse.plans.transactions import KEY, staged_transactions
 from tillhouse.session import in_parallel
+from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import READER_GRACE, Table
 from tillhouse.sources.warehouse import Warehouse
 
 QUARANTINE_RETENTION = timedelta(days=365)
@@ -69,6 +70,15 @@ def repair_marts(build: Build) -> DataFrame:
     return _merge_differences(build, staged_transactions(build.raw.transactions, build.rates, build.today))
 
 
+def restate_customers(build: Build) -> None:
+    """Put customer loads that came late at their own dates, and point every fact at the version now valid for it.
+
+    An ordinary build does the same for the facts that point to a customer. This also resolves the unknown ones.
+    """
+    build.customer_dimension()
+    build.follow_dimensions(unknown_customers_too=True)
+
+
 def restate_amounts(fact: Table, rates: DataFrame, since: date = date.min) -> DataFrame:
     """Bring the rupiah amounts of a stored fact in line with corrected ``rates``, and list the amounts that changed.
 
@@ -101,6 +111,23 @@ def expire_days(table: Table, today: date, retention: timedelta = QUARANTINE_RET
     return expired
 
 
+def free_storage(warehouse: Warehouse, today: date, grace: timedelta = READER_GRACE) -> DataFrame:
+    """Apply the quarantine's retention, and reclaim what this run wrote to it and to the fact and no reader needs.
+
+    Per table: the rows that expired, those it shows, those still in its files, and the bytes freed. Files of earlier
+    runs stay, and count as stored.
+    """
+    report = []
+    for table in map(warehouse.table, ("fact_transactions", "transactions_rejected")):
+        shown = table.read().count()
+        if table.name == "transactions_rejected":
+            expire_days(table, today)
+        freed, live = table.reclaim(grace), table.read().count()
+        report.append((table.name, shown - live, live, table.stored_rows(), freed))
+    schema = "table_name string, expired_rows bigint, live_rows bigint, stored_rows bigint, freed_bytes bigint"
+    return literal_frame(warehouse.spark, report, schema)
+
+
 def _ids_named_in(raw: DataFrame, outcomes: Sequence[FileOutcome]) -> DataFrame:
     """Files that raw held already count too, so a backfill that stopped after its load is completed by a rerun."""
     in_range = raw.where(came_from(outcomes, "loaded", "skipped"))

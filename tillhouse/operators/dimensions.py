@@ -24,7 +24,12 @@ def known_members(dimension: DataFrame, surrogate: str) -> DataFrame:
     return dimension.where(F.col(surrogate) != UNKNOWN_SK)
 
 
-def backdate_first_version(history: DataFrame, key: str) -> DataFrame:
+def mark_first_version(history: DataFrame, key: str) -> DataFrame:
+    """Add ``is_first`` to each key's earliest version, so that any part of the history can be back-dated on its own."""
+    return history.withColumn("is_first", F.col("valid_from") == F.min("valid_from").over(Window.partitionBy(key)))
+
+
+def backdate_first_version(marked: DataFrame) -> DataFrame:
     """Open each key's earliest version in 1900, so that events older than its first record still find it."""
-    is_first = F.col("valid_from") == F.min("valid_from").over(Window.partitionBy(key))
-    return history.withColumn("valid_from", F.when(is_first, F.lit(BEGINNING_OF_TIME)).otherwise(F.col("valid_from")))
+    valid_from = F.when(F.col("is_first"), F.lit(BEGINNING_OF_TIME)).otherwise(F.col("valid_from"))
+    return marked.withColumn("valid_from", valid_from)

@@ -9,11 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.dedup import prefilter_by_key
 from tillhouse.sources.literals import literal_frame
+from tillhouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,11 @@ def relationship(column: str, parent: DataFrame, parent_column: str | None = Non
 
 def run_expectations(models: Mapping[str, DataFrame], expectations: Mapping[str, Sequence[Expectation]]) -> DataFrame:
     """Run the tests listed for each model. One row per test: model, column_name, test, failures and passed."""
+    return tally_expectations(models, expectations).drop("suspect_rows", "suspect_values")
+
+
+def tally_expectations(models: Mapping[str, DataFrame], expectations: Mapping[str, Sequence[Expectation]]) -> DataFrame:
+    """The same with the ``suspect_rows`` and distinct ``suspect_values``. A uniqueness test suspects every key."""
     catalog, suspects, links, parents = [], [], [], []
     for model, listed in expectations.items():
         numbered = dict(enumerate(listed, start=len(catalog)))
@@ -85,8 +93,68 @@ def run_expectations(models: Mapping[str, DataFrame], expectations: Mapping[str,
     chosen = (F.when(F.col("counts") == tally, F.col(tally)) for tally in ("rows", "values", "repeated"))
     failures = F.coalesce(*chosen, F.lit(0))
     return tests.join(tallies, "number", "left").select(
-        "model", "column_name", "test", failures.alias("failures"), (failures == 0).alias("passed")
+        "model",
+        "column_name",
+        "test",
+        failures.alias("failures"),
+        (failures == 0).alias("passed"),
+        *(F.coalesce(tally, F.lit(0)).alias(f"suspect_{tally}") for tally in ("rows", "values")),
+    )
+
+
+def list_failures(
+    models: Mapping[str, DataFrame], expectations: Mapping[str, Sequence[Expectation]], keys: Mapping[str, str]
+) -> DataFrame:
+    """One row per failure that :func:`run_expectations` counts: model, column_name, test, record_key, value, row_count.
+
+    A test that counts rows lists each, with the model's column in ``keys`` and the tested value as text. One that
+    counts values lists each with the number of rows that hold it, and no record.
+    """
+    per_model = (
+        _failures_of(models[model], dict(enumerate(listed)), keys[model]).select(F.lit(model).alias("model"), "*")
+        for model, listed in expectations.items()
     )
+    return reduce(DataFrame.union, per_model)
+
+
+def _failures_of(rows: DataFrame, tests: dict[int, Expectation], key: str) -> DataFrame:
+    by_row = {number: e for number, e in tests.items() if e.counts == "rows"}
+    by_value = {number: e for number, e in tests.items() if number not in by_row}
+    found = []
+    if by_value:
+        least_rows = F.lit([2 if e.counts == "repeated" else 1 for e in tests.values()])[F.col("number")]
+        offending = _count_values([_evidence(rows, by_value)]).where(F.col("rows") >= least_rows)
+        found.append(offending.select("number", F.lit(None).cast("string"), "value", "rows"))
+    if by_row:
+        found.append(_failing_rows(rows, by_row, key).select("number", "record_key", "value", F.lit(1).cast("long")))
+    columns, names = (F.lit(list(labels)) for labels in zip(*((e.column, e.test) for e in tests.values()), strict=True))
+    listed = reduce(DataFrame.union, found).toDF("number", "record_key", "value", "row_count")
+    labels = columns[F.col("number")].alias("column_name"), names[F.col("number")].alias("test")
+    return listed.select(*labels, "record_key", "value", "row_count")
+
+
+def _failing_rows(rows: DataFrame, tests: dict[int, Expectation], key: str) -> DataFrame:
+    """Broken links are found among the distinct values first, so rows with a sound link are not shuffled."""
+
+    def if_suspect(number: int, test: Expectation) -> Column:
+        value = F.col(test.column).cast("string")
+        return F.when(test.evidence.isNotNull(), F.struct(F.lit(number).alias("number"), value.alias("value")))
+
+    def suspects(some: dict[int, Expectation]) -> DataFrame:
+        entries = F.inline(F.array(*starmap(if_suspect, some.items())))
+        return rows.select(F.col(key).cast("string").alias("record_key"), entries).where("number IS NOT NULL")
+
+    alone = {number: e for number, e in tests.items() if e.cleared_by is None}
+    linked = {number: e for number, e in tests.items() if e.cleared_by is not None}
+    found = [suspects(alone)] if alone else []
+    if linked:
+        parents = reduce(DataFrame.union, (_parent_values(number, e.cleared_by) for number, e in linked.items()))
+        link = F.struct("number", "value").alias("link")
+        orphans = _evidence(rows, linked).distinct().join(parents, parents.columns, "left_anti")
+        broken = materialize(orphans.select(link))
+        likely = prefilter_by_key(suspects(linked).select("*", link), broken, "link")
+        found.append(likely.join(broken, "link", "left_semi").drop("link"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _evidence(rows: DataFrame, numbered: dict[int, Expectation]) -> DataFrame:

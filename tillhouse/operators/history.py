@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,35 +35,44 @@ class Snapshots:
     tracked: Sequence[str]
     extract_times: DataFrame | None = None
 
+    @property
+    def values(self) -> list[str]:
+        return [name for name in self.states.columns if name not in (self.key, "seen_at")]
+
 
 def build_history(snapshots: Snapshots) -> DataFrame:
     """The history that applying the snapshots in order to an empty table gives."""
     return _versions(snapshots.states.withColumn("valid_from", F.col("seen_at")), snapshots, snapshots.extract_times)
 
 
-def extend_history(history: DataFrame, snapshots: Snapshots) -> DataFrame:
-    """Continue ``history`` with the snapshots taken after its last change. Repeating a snapshot changes nothing.
+def extend_history(history: DataFrame, snapshots: Snapshots, applied_through: datetime) -> DataFrame:
+    """Continue ``history``, whose last snapshot was taken at ``applied_through``, with the later ``snapshots``.
 
-    The past is never rewritten, because facts point to its versions. A state that turns up late takes effect just after
-    the last change instead, unless a newer one has replaced it. A late full extract is out of date, and is ignored.
+    Earlier ones are repeats or out of date, and change nothing.
     """
-    last_change = from_micros(history.agg(F.unix_micros(F.max(F.greatest("valid_from", "valid_to")))).first()[0])
-    if last_change is None:
-        return build_history(snapshots)
-    still_open = history.where(F.col("valid_to").isNull()).drop("valid_to").withColumn("seen_at", F.lit(last_change))
-    if snapshots.extract_times is None:
-        pending, times = _in_force_from(last_change + timedelta(microseconds=1), snapshots), None
-    else:
-        is_new = F.col("seen_at") > last_change
-        pending = snapshots.states.where(is_new)
-        times = snapshots.extract_times.select("seen_at").where(is_new).union(still_open.select("seen_at").limit(1))
-    states = still_open.unionByName(pending.withColumn("valid_from", F.col("seen_at")))
-    return history.where(F.col("valid_to").isNotNull()).unionByName(_versions(states, snapshots, times))
+    last = F.lit(applied_through)
+    history = history.select(snapshots.key, "valid_from", "valid_to", *snapshots.values)
+    still_open = history.where(F.col("valid_to").isNull()).drop("valid_to").withColumn("seen_at", last)
+    pending = snapshots.states.where(F.col("seen_at") > last).withColumn("valid_from", F.col("seen_at"))
+    times = snapshots.extract_times
+    if times is not None:
+        times = times.select("seen_at").where(F.col("seen_at") > last).union(still_open.select("seen_at").limit(1))
+    versions = _versions(still_open.unionByName(pending), snapshots, times)
+    return history.where(F.col("valid_to").isNotNull()).unionByName(versions)
 
 
 def apply_snapshots(table: Table, snapshots: Snapshots) -> None:
-    """Continue the history stored in ``table``, or start it."""
-    table.replace(extend_history(table.read(), snapshots) if table.exists() else build_history(snapshots))
+    """Continue the history stored in ``table``, or start it.
+
+    The table notes its last snapshot, which its versions cannot tell if that snapshot changed nothing.
+    """
+    times = snapshots.states if snapshots.extract_times is None else snapshots.extract_times
+    (latest,) = times.agg(F.unix_micros(F.max("seen_at"))).first()
+    applied = table.version().notes.get("applied_through")
+    if applied is None:
+        table.replace(build_history(snapshots), applied_through=latest)
+    elif latest is not None and latest > applied:
+        table.replace(extend_history(table.read(), snapshots, from_micros(applied)), applied_through=latest)
 
 
 def change_counts(history: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
@@ -90,14 +99,6 @@ def change_counts(history: DataFrame, key: str, tracked: Sequence[str]) -> DataF
     return summarize_each(steps, "column_name", counts)
 
 
-def _in_force_from(moment: datetime, snapshots: Snapshots) -> DataFrame:
-    """Each key's state at ``moment``, as if first seen then, and its later states."""
-    replaced_at = F.lead("seen_at").over(Window.partitionBy(snapshots.key).orderBy("seen_at"))
-    states = snapshots.states.withColumn("is_outdated", (replaced_at <= moment).eqNullSafe(True))
-    in_force = states.where("NOT is_outdated").drop("is_outdated")
-    return in_force.withColumn("seen_at", F.greatest("seen_at", F.lit(moment)))
-
-
 def _versions(states: DataFrame, snapshots: Snapshots, extract_times: DataFrame | None) -> DataFrame:
     """Keep the states that open a version, and close each at its key's next turning point.
 
@@ -105,7 +106,6 @@ def _versions(states: DataFrame, snapshots: Snapshots, extract_times: DataFrame
     next extract lacks its key. A state with neither is no turning point.
     """
     key = snapshots.key
-    values = [name for name in snapshots.states.columns if name not in (key, "seen_at")]
     timeline = Window.partitionBy(key).orderBy("seen_at")
     tracked = F.struct(*snapshots.tracked)
     opens = ~F.lag(tracked).over(timeline).eqNullSafe(tracked)
@@ -118,7 +118,7 @@ def _versions(states: DataFrame, snapshots: Snapshots, extract_times: DataFrame
     turning_points = states.withColumns({"opens": opens, "gone_at": gone_at}).where("opens OR gone_at IS NOT NULL")
     next_turn = F.lead(F.when(F.col("opens"), F.col("seen_at")).otherwise(F.col("gone_at"))).over(timeline)
     closed = turning_points.withColumn("valid_to", F.coalesce("gone_at", next_turn))
-    return closed.where("opens").select(key, "valid_from", "valid_to", *values)
+    return closed.where("opens").select(key, "valid_from", "valid_to", *snapshots.values)
 
 
 def _with_next_extract(extract_times: DataFrame) -> DataFrame:

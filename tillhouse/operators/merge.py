@@ -68,6 +68,19 @@ def upsert(
     return log
 
 
+def replace_keys(table: Table, rows: DataFrame, key: str, work_folder: str | None = None, **notes: object) -> None:
+    """Make ``rows``, of which a key may have several, all that a partitioned ``table`` holds for their keys.
+
+    Only the days on which a row really appears, changes or vanishes are rewritten.
+    """
+    rows = materialize(table.with_day(rows), work_folder)
+    held = table.read().join(rows.select(key), key, "left_semi").select(*rows.columns)
+    unmatched = held.union(rows).groupBy(*rows.columns).count().where("count = 1")
+    days = distinct_days(unmatched.select(table.day))
+    others = table.read().join(rows.select(key), key, "left_anti")
+    table.replace_days(others.unionByName(rows).where(table.on_days(days)), days, **notes)
+
+
 def changed_rows(rows: DataFrame, stored: DataFrame, key: str, ignoring: Sequence[str] = ()) -> DataFrame:
     """The ``rows`` that ``stored`` lacks or holds with other values. Only a hash of each stored row is shuffled."""
     compared = [F.col(name) for name in rows.columns if name not in ignoring]

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, LOAD_COLUMNS
 from tillhouse.functions.times import parse_date, parse_timestamp
 from tillhouse.operators.dedup import keep_latest
-from tillhouse.operators.history import Snapshots
+from tillhouse.operators.dimensions import mark_first_version
+from tillhouse.operators.history import Snapshots, build_history
 
 KEY = CUSTOMERS.key
 
@@ -27,17 +31,26 @@ def best_record_per_load(raw: DataFrame, load: str = "ingestion_ts") -> DataFram
     return keep_latest(_with_registration_day(raw.select(*CUSTOMERS.columns, load)), [KEY, load], ["registration_day"])
 
 
-def snapshots_after_each_load(raw: DataFrame) -> Snapshots:
+def snapshots_after_each_load(raw: DataFrame, arrivals: Mapping[str, datetime] | None = None) -> Snapshots:
     """What staging showed after each load, for the customers whose staged record that load replaced.
 
-    A load's best record takes over unless an earlier load brought a later registration day.
+    A load is seen at its ``ingestion_ts``, or at the time that ``arrivals`` has for its source file. Either way it
+    ranks as in staging, so its best record takes over only if it outranks all that were seen before.
     """
-    earlier = Window.partitionBy(KEY).orderBy("seen_at").rowsBetween(Window.unboundedPreceding, -1)
-    records = best_record_per_load(raw).withColumnRenamed("ingestion_ts", "seen_at")
-    leading = records.withColumn("to_beat", F.max("registration_day").over(earlier)).where(
-        F.col("to_beat").isNull() | (F.col("registration_day") >= F.col("to_beat"))
-    )
-    return Snapshots(_typed(leading.drop("to_beat")), KEY, TRACKED_COLUMNS)
+    late = (F.when(F.col("source_file") == file, F.lit(moment)) for file, moment in (arrivals or {}).items())
+    seen = raw.select(*CUSTOMERS.columns, "ingestion_ts", F.coalesce(*late, "ingestion_ts").alias("seen_at"))
+    ranked_by = ["registration_day", "ingestion_ts"]
+    records = keep_latest(_with_registration_day(seen), [KEY, "seen_at"], ranked_by)
+
+    rank = F.struct(*ranked_by, *CUSTOMERS.columns[1:])
+    so_far = Window.partitionBy(KEY).orderBy("seen_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    leading = records.withColumn("leads", rank == F.max(rank).over(so_far)).where("leads")
+    return Snapshots(_typed(leading.drop("leads", "ingestion_ts")), KEY, TRACKED_COLUMNS)
+
+
+def customer_history(raw: DataFrame, arrivals: Mapping[str, datetime] | None = None) -> DataFrame:
+    """The type 2 history that a snapshot after each load gives, with each customer's first version marked."""
+    return mark_first_version(build_history(snapshots_after_each_load(raw, arrivals)), KEY)
 
 
 def snapshots_of_extracts(extracts: DataFrame) -> Snapshots:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CUSTOMERS, TRANSACTIONS, RawTables
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.dedup import keep_latest
-from tillhouse.operators.dimensions import BEGINNING_OF_TIME, backdate_first_version
+from tillhouse.operators.dimensions import BEGINNING_OF_TIME, backdate_first_version, mark_first_version
 from tillhouse.plans.transactions import current_transactions
 from tillhouse.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def version_at_time_of_sale(raw_transactions: DataFrame, history: DataFrame, col
 
     Its ``outcome`` is matched, deleted if the customer is in the history but had no version then, or else unknown.
     """
-    backdated = backdate_first_version(history, CUSTOMERS.key)
+    backdated = backdate_first_version(mark_first_version(history, CUSTOMERS.key))
     versions = materialize(backdated.select(CUSTOMERS.key, "valid_from", "valid_to", *columns))
     # A sale older than even the back-dated version is looked up at its start, to learn that the customer is known.
     sold = F.col("transaction_ts")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_label
 from tillhouse.operators.dedup import aggregate_by_key
+from tillhouse.plans.star import with_version_keys
 from tillhouse.plans.transactions import (
     KEY,
     LAST_JUDGED_COLUMN,
@@ -161,3 +162,28 @@ def retention_effect_by_day(before: DataFrame, expired: Collection[date], after:
         day.isin(sorted(expired)).alias("is_expired"),
         F.count_if("is_after").alias("rows_after"),
     )
+
+
+def rekeyed_sales(
+    fact_before: DataFrame, history_before: DataFrame, fact_after: DataFrame, history_after: DataFrame
+) -> DataFrame:
+    """The transactions that point to another customer version than before, with each version's start and status."""
+
+    def versions(history: DataFrame, age: str) -> DataFrame:
+        names = (f"{age}_{name}" for name in ("sk", "customer", "version_from", "kyc_status"))
+        return with_version_keys(history).select("customer_sk", "customer_id", "valid_from", "kyc_status").toDF(*names)
+
+    return (
+        fact_after.select(KEY, "transaction_ts", F.col("customer_sk").alias("new_sk"))
+        .join(fact_before.select(KEY, F.col("customer_sk").alias("old_sk")), KEY)
+        .where("old_sk != new_sk")
+        .join(versions(history_before, "old"), "old_sk", "left")
+        .join(versions(history_after, "new"), "new_sk", "left")
+        .select(
+            KEY,
+            F.coalesce("new_customer", "old_customer").alias("customer_id"),
+            "transaction_ts",
+            *(f"{age}_{name}" for name in ("version_from", "kyc_status") for age in ("old", "new")),
+            F.col("new_sk").alias("customer_sk"),
+        )
+    )

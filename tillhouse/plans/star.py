@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,6 @@ from tillhouse.plans.branches import current_branches
 from tillhouse.plans.transactions import convert_to_idr
 from tillhouse.sources.literals import day_spine
 
-CALENDAR_START = date(2020, 1, 1)
-CALENDAR_END = date(2030, 12, 31)
-
 # Each dimension with its surrogate key, under which the fact points to it.
 DIMENSION_KEYS = {
     "dim_customer": "customer_sk",
@@ -45,16 +43,42 @@ _FACT_ATTRIBUTES = (
 )
 
 
+class Calendar(NamedTuple):
+    """The days that the date dimension has. A sale on any other points to its unknown member."""
+
+    first: date = date(2020, 1, 1)
+    last: date = date(2030, 12, 31)
+
+    @classmethod
+    def parse(cls, text: str) -> Calendar:
+        """From ``FIRST/LAST`` in ISO form, which is also how a calendar prints."""
+        first, last = map(date.fromisoformat, text.split("/"))
+        if first > last:
+            raise ValueError(f"the calendar {text} ends before it begins")
+        return cls(first, last)
+
+    def __str__(self) -> str:
+        return f"{self.first}/{self.last}"
+
+    def covers(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
+
 def is_weekend(day: Column) -> Column:
     """Saturday or Sunday."""
     return F.dayofweek(day).isin(1, 7)
 
 
-def customer_dimension(history: DataFrame) -> DataFrame:
-    """Type 2: one row per version of the customer history. A version's keys depend only on its id and opening time."""
+def with_version_keys(history: DataFrame) -> DataFrame:
+    """Add ``scd_id`` and ``customer_sk``, which depend only on a version's customer and opening time."""
     identified = history.withColumn("scd_id", row_key(F.col(CUSTOMERS.key), F.col("valid_from")))
-    members = backdate_first_version(identified, CUSTOMERS.key).select(
-        surrogate_key(F.col("scd_id")).alias("customer_sk"),
+    return identified.withColumn("customer_sk", surrogate_key(F.col("scd_id")))
+
+
+def customer_dimension(history: DataFrame) -> DataFrame:
+    """Type 2: one row per version of a customer history whose first versions are marked."""
+    members = backdate_first_version(with_version_keys(history)).select(
+        "customer_sk",
         *CUSTOMERS.columns,
         "valid_from",
         "valid_to",
@@ -79,11 +103,11 @@ def branch_dimension(raw_branches: DataFrame) -> DataFrame:
     return with_unknown_member(keyed, "branch_sk", branch_id=UNKNOWN_ID, branch_name="Unknown Branch")
 
 
-def date_dimension(spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
+def date_dimension(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """One row per calendar day. ``day_of_week`` runs from 1 for Sunday to 7 for Saturday."""
     day = F.col("full_date")
     parts = {"year": F.year, "quarter": F.quarter, "month": F.month, "day": F.dayofmonth, "day_of_week": F.dayofweek}
-    members = day_spine(spark, first, last, "full_date").select(
+    members = day_spine(spark, *calendar, "full_date").select(
         day_number(day).alias("date_sk"),
         day,
         *(part(day).cast("long").alias(name) for name, part in parts.items()),

@@ -14,7 +14,7 @@ from tillhouse.operators.expectations import (
     never,
     not_null,
     relationship,
-    run_expectations,
+    tally_expectations,
     unique,
 )
 from tillhouse.plans.monitors import volume_baseline
@@ -36,6 +36,9 @@ ACCEPTED_VALUES = {
     "branch_type": ("FLAGSHIP", "PARTNER", "REGULAR"),
 }
 
+# The kinds of test that look at one column.
+COLUMN_TESTS = ("unique", "not_null", "accepted_values", "relationships")
+
 
 def _expect(keys: Sequence[str], filled: Sequence[str] = (), listed: Sequence[str] = ()) -> list[Expectation]:
     return [
@@ -93,6 +96,11 @@ def mart_expectations(dimensions: Mapping[str, DataFrame]) -> dict[str, list[Exp
     }
 
 
+def column_expectations(models: Mapping[str, DataFrame]) -> dict[str, list[Expectation]]:
+    """The 67 tests of staging, dimensions, fact and quarantine."""
+    return staging_expectations() | dimension_expectations() | mart_expectations(models)
+
+
 def _invariants(today: date) -> dict[str, tuple[str, Column]]:
     """Per invariant of the fact: the column it is about, and the condition that breaks it."""
     unflagged = ~F.col("is_quarantined")
@@ -114,13 +122,12 @@ def invariant_violations(fact: DataFrame, today: date) -> DataFrame:
     )
 
 
-def run_all_tests(models: Mapping[str, DataFrame], today: date, fact_scope: Column) -> DataFrame:
+def run_all_tests(models: Mapping[str, DataFrame], today: date) -> DataFrame:
     """One row per test of the warehouse, with its ``severity`` and its ``status``: pass, warn or fail.
 
-    Of the fact's rows, those in ``fact_scope`` are tested. The test of today's volume counts them all, and it only
-    warns, because a quiet or busy day can be real.
+    The test of today's volume only warns, because a quiet or busy day can be real.
     """
-    expectations = staging_expectations() | dimension_expectations() | mart_expectations(models)
+    expectations = column_expectations(models)
     for test, (column, is_broken) in _invariants(today).items():
         expectations["fact_transactions"].append(never(column, test, is_broken))
     volume = volume_baseline(models["fact_transactions"], today, today).select(
@@ -131,7 +138,7 @@ def run_all_tests(models: Mapping[str, DataFrame], today: date, fact_scope: Colu
         F.col("test_passed").alias("passed"),
         F.lit("warn").alias("severity"),
     )
-    scoped = {**models, "fact_transactions": models["fact_transactions"].where(fact_scope)}
-    results = run_expectations(scoped, expectations).withColumn("severity", F.lit("error")).unionByName(volume)
+    errors = tally_expectations(models, expectations).withColumn("severity", F.lit("error"))
+    results = errors.unionByName(volume, allowMissingColumns=True)
     status = F.when(F.col("passed"), "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
     return results.withColumn("status", status)

@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.build import FULL_REFRESH, INCREMENTAL, Build, MergePolicy
+from tillhouse.jobs.build import INCREMENTAL, MergePolicy
 from tillhouse.jobs.repair import QUARANTINE_RETENTION, expire_days, repair_marts
 from tillhouse.operators.merge import LOOKBACK, lookback_start, upsert
 from tillhouse.plans import lateness, merge_preview, reconciliation
@@ -19,28 +19,12 @@ from tillhouse.plans.replay import replayed_merges
 from tillhouse.plans.star import quarantine_rows
 from tillhouse.plans.transactions import KEY, current_transactions, ingestion_day, rejected_transactions, updated_since
 from tillhouse.queries.defaults import BUILD_TIME, FIRST_RUN, TODAY
+from tillhouse.queries.workspace import marts_after_two_builds, two_builds
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import BY_TRANSACTION_DAY, BY_UPDATE_DAY, Warehouse
 
 
-def _two_builds(
-    inputs: Inputs, warehouse: Warehouse, first_run: datetime, now: datetime, policy: MergePolicy
-) -> tuple[Build, Build]:
-    raw, rates = inputs.read_raw(), inputs.read("exchange_rates")
-    full = Build(warehouse, raw.ingested_before(first_run), rates, first_run, FULL_REFRESH)
-    return full, Build(warehouse, raw, rates, now, policy)
-
-
-def _marts_after_two_builds(
-    inputs: Inputs, warehouse: Warehouse, first_run: datetime, now: datetime, policy: MergePolicy
-) -> Build:
-    for build in _two_builds(inputs, warehouse, first_run, now, policy):
-        with scratch_folder(inputs.spark) as work_folder:
-            build.marts(work_folder)
-    return build
-
-
 def _loaded_before(raw: DataFrame, moment: datetime) -> DataFrame:
     return raw.where(F.col("ingestion_ts") < moment)
 
@@ -55,9 +39,8 @@ def merge_fact_incremental(
 ) -> DataFrame:
     """The stored fact after a full build and an incremental one. Rows outside the lookback stay as they were."""
     warehouse = Warehouse(spark, output_dir)
-    for build in _two_builds(Inputs(spark, data_dir), warehouse, first_run, now, policy):
-        build.dimensions()
-        build.fact()
+    for build in two_builds(Inputs(spark, data_dir), warehouse, first_run, now, policy):
+        build.star_schema()
     return warehouse.read("fact_transactions").drop("transaction_day")
 
 
@@ -71,7 +54,7 @@ def merge_quarantine_incremental(
 ) -> DataFrame:
     """The stored quarantine after a full build and an incremental one. Earlier rejections stay, fixed or not."""
     warehouse = Warehouse(spark, output_dir)
-    for build in _two_builds(Inputs(spark, data_dir), warehouse, first_run, now, policy):
+    for build in two_builds(Inputs(spark, data_dir), warehouse, first_run, now, policy):
         build.quarantine()
     columns = ("customer_id", "branch_id", "transaction_date", "amount", "updated_at", "source_file")
     return warehouse.read("transactions_rejected").select(KEY, *columns, "dq_reason", "rejected_at")
@@ -87,7 +70,7 @@ def check_quarantine_mirror(
 ) -> DataFrame:
     """The transactions on which the fact's flags and the quarantine have come apart after the two builds."""
     warehouse = Warehouse(spark, output_dir)
-    _marts_after_two_builds(Inputs(spark, data_dir), warehouse, first_run, now, policy)
+    marts_after_two_builds(Inputs(spark, data_dir), warehouse, first_run, now, policy)
     fact, quarantine = warehouse.read("fact_transactions"), warehouse.read("transactions_rejected")
     return reconciliation.mirror_differences(fact, quarantine)
 
@@ -101,7 +84,7 @@ def repair_incremental_fact(
 ) -> DataFrame:
     """Make the fact of the two builds equal to a rebuild, and list each transaction that had to be added or mended."""
     warehouse = Warehouse(spark, output_dir)
-    return repair_marts(_marts_after_two_builds(Inputs(spark, data_dir), warehouse, first_run, now, INCREMENTAL))
+    return repair_marts(marts_after_two_builds(Inputs(spark, data_dir), warehouse, first_run, now, INCREMENTAL))
 
 
 def recover_merge_newer_wins(
@@ -158,13 +141,15 @@ def expire_quarantine_partitions(
     today: date = date(2027, 4, 15),
     retention: timedelta = QUARANTINE_RETENTION,
 ) -> DataFrame:
-    """Store the quarantine by the day each row arrived, apply the retention, and account for every partition."""
+    """Store the quarantine by the day each row arrived, expire and free old days, and account for each."""
     raw = Inputs(spark, data_dir).read("raw_transactions")
     quarantine = Warehouse(spark, output_dir).table("transactions_rejected")
     quarantine.replace(quarantine_rows(rejected_transactions(raw, ingestion_day()), rejected_at=F.col("ingestion_ts")))
     before = quarantine.read()
     expired = expire_days(quarantine, today, retention)
-    return reconciliation.retention_effect_by_day(before, expired, quarantine.read(), quarantine.day)
+    effect = materialize(reconciliation.retention_effect_by_day(before, expired, quarantine.read(), quarantine.day))
+    quarantine.reclaim(grace=timedelta(0))
+    return effect
 
 
 def replay_daily_merges(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:

@@ -10,9 +10,8 @@ from tillhouse.entities import ENTITIES
 from tillhouse.jobs.build import FULL_REFRESH, INCREMENTAL, MergePolicy, landing_to_marts, table_inventory
 from tillhouse.operators.asof import point_in_time_join
 from tillhouse.operators.dimensions import known_members
-from tillhouse.operators.history import build_history
 from tillhouse.plans import revenue, star
-from tillhouse.plans.customers import snapshots_after_each_load
+from tillhouse.plans.customers import customer_history
 from tillhouse.plans.reconciliation import partition_totals
 from tillhouse.plans.transactions import (
     STAGED_COLUMNS,
@@ -40,7 +39,7 @@ def run_daily_warehouse_build(
     """Run the whole build from raw, with its tests and freshness report, and say what each table holds."""
     build = open_build(Inputs(spark, data_dir), output_dir, now, policy)
     build.run()
-    return table_inventory(build.models())
+    return table_inventory(build.warehouse)
 
 
 def run_landing_to_marts(
@@ -55,7 +54,7 @@ def run_landing_to_marts(
 
 
 def build_dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Continue the customer history and replace the customer dimension with it."""
+    """Continue the customer history and the customer dimension with it."""
     build = open_build(Inputs(spark, data_dir), output_dir)
     build.customer_dimension()
     return build.warehouse.read("dim_customer")
@@ -93,8 +92,7 @@ def build_fact_transactions(
 ) -> DataFrame:
     """Build the dimensions and then the fact, partitioned by day and clustered by customer and branch."""
     build = open_build(Inputs(spark, data_dir), output_dir, now)
-    build.dimensions()
-    build.fact()
+    build.star_schema()
     return build.warehouse.read("fact_transactions").drop("transaction_day")
 
 
@@ -138,7 +136,7 @@ def revenue_by_kyc_then_and_now(spark: SparkSession, data_dir: str, today: date
     inputs = Inputs(spark, data_dir)
     raw = inputs.read_raw()
     validity = ["customer_id", "customer_sk", "valid_from", "valid_to"]
-    dimension = star.customer_dimension(build_history(snapshots_after_each_load(raw.customers)))
+    dimension = star.customer_dimension(customer_history(raw.customers))
     customers = materialize(known_members(dimension, "customer_sk").select(*validity, "is_current", "kyc_status"))
     sales = point_in_time_join(
         _converted_sales(inputs, today), customers.select(*validity), "customer_id", "transaction_ts", raw.transactions

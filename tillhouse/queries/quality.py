@@ -51,6 +51,17 @@ def run_fact_and_quarantine_tests(
     return build.warehouse.write_report("mart_tests", results)
 
 
+def list_test_failures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = BUILD_TIME
+) -> DataFrame:
+    """Build the warehouse, and store every row or value behind a failure of the three test suites."""
+    build = open_build(Inputs(spark, data_dir), output_dir, now)
+    with scratch_folder(spark) as work_folder:
+        failures = build.failures(build.marts(work_folder))
+        as_in_the_suites = failures.replace({f"stg_{e.name}": f"stage_{e.name}" for e in ENTITIES}, subset="model")
+        return build.warehouse.write_report("test_failures", as_in_the_suites)
+
+
 def preview_stricter_rules(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """What each of some stricter quality rules would add to the quarantine, such as one against unreadable times."""
     return blind_spots.rule_impact(staging.stage_transactions(spark, data_dir, today), blind_spots.stricter_rules())

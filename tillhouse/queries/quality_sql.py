@@ -13,93 +13,112 @@ _DIMENSION_OF = {
 }
 
 
-def _failures(test: str, column: str) -> str:
-    if test == "unique":
-        return f"SELECT {column} FROM tested WHERE {column} IS NOT NULL GROUP BY 1 HAVING count(*) > 1"
-    if test == "accepted_values":
-        return f"SELECT DISTINCT {column} FROM tested WHERE {column} NOT IN {ACCEPTED_VALUES[column]}"
-    if test == "relationships":
-        return f"FROM tested WHERE {column} NOT IN (SELECT {column} FROM ({_DIMENSION_OF[column]}))"
-    return f"FROM tested WHERE {column} IS NULL"
-
-
-def _results(model: str, table: str, **columns_by_test: str) -> str:
-    counts = [
-        f"SELECT '{column}' AS column_name, '{test}' AS test, count(*) AS failures FROM ({_failures(test, column)})"
-        for test, columns in columns_by_test.items()
-        for column in columns.split()
-    ]
-    return f"""
-    WITH tested AS ({table}) SELECT '{model}' AS model, *, failures = 0 AS passed FROM ({sql.union_all(counts)})
-    """
-
-
-STAGING_TEST_RESULTS = sql.union_all(
-    [
-        _results(
-            "stage_transactions",
-            staging_sql.STAGED_TRANSACTIONS,
-            unique="transaction_id",
-            not_null="transaction_id transaction_ts transaction_date currency transaction_status updated_at",
-            accepted_values="currency payment_method transaction_status channel merchant_category device_type",
-        ),
-        _results(
-            "stage_customers",
-            staging_sql.STAGED_CUSTOMERS,
-            unique="customer_id",
-            not_null="customer_id customer_status",
-            accepted_values="customer_status customer_segment kyc_status",
-        ),
-        _results(
-            "stage_branches",
-            staging_sql.STAGED_BRANCHES,
-            unique="branch_id",
-            not_null="branch_id branch_status",
-            accepted_values="branch_status region branch_type",
-        ),
-    ]
-)
-
-DIMENSION_TEST_RESULTS = sql.union_all(
-    [
-        _results(
-            "dim_customer",
-            marts_sql.CUSTOMER_DIMENSION,
-            unique="customer_sk",
-            not_null="customer_sk customer_id valid_from is_current",
-            accepted_values="customer_status kyc_status customer_segment",
-        ),
-        _results(
-            "dim_branch",
-            marts_sql.BRANCH_DIMENSION,
-            unique="branch_sk branch_id",
-            not_null="branch_sk branch_id",
-            accepted_values="branch_status branch_type",
-        ),
-        _results("dim_date", marts_sql.DATE_DIMENSION, unique="date_sk", not_null="date_sk"),
-        _results("dim_exchange_rate", marts_sql.RATE_DIMENSION, unique="rate_sk", not_null="rate_sk currency"),
-    ]
-)
-
-MART_TEST_RESULTS = sql.union_all(
-    [
-        _results(
-            "fact_transactions",
-            marts_sql.TRANSACTION_FACT,
-            unique="transaction_pk transaction_id",
-            not_null="""transaction_pk transaction_id customer_sk branch_sk date_sk rate_sk
-                currency transaction_ts updated_at is_quarantined loaded_at""",
-            relationships="customer_sk branch_sk date_sk rate_sk",
-            accepted_values="currency transaction_status",
-        ),
-        _results(
-            "transactions_rejected",
-            marts_sql.QUARANTINE,
-            unique="transaction_id",
-            not_null="transaction_id dq_reason rejected_at",
-        ),
-    ]
-)
+class _Model:
+    """A tested table, the column that identifies its records, and for each kind of test the columns that it covers."""
+
+    def __init__(self, name: str, table: str, key: str, **columns_by_test: str) -> None:
+        self.name, self.table, self.key = name, table, key
+        self.tests = [(test, column) for test, columns in columns_by_test.items() for column in columns.split()]
+
+    def each_test(self, selected: str) -> str:
+        """``selected`` from the failures of every test."""
+        selects = [
+            f"SELECT '{column}' AS column_name, '{test}' AS test, {selected} FROM ({self._failures(test, column)})"
+            for test, column in self.tests
+        ]
+        return f"WITH tested AS ({self.table}) SELECT '{self.name}' AS model, * FROM ({sql.union_all(selects)})"
+
+    def _failures(self, test: str, column: str) -> str:
+        select = "SELECT {}::VARCHAR AS record_key, {}::VARCHAR AS value, {}::BIGINT AS row_count FROM tested".format
+        values, rows = select("NULL", column, "count(*)"), select(self.key, column, 1)
+        if test == "unique":
+            return f"{values} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1"
+        if test == "accepted_values":
+            return f"{values} WHERE {column} NOT IN {ACCEPTED_VALUES[column]} GROUP BY {column}"
+        if test == "relationships":
+            return f"{rows} WHERE {column} NOT IN (SELECT {column} FROM ({_DIMENSION_OF[column]}))"
+        return f"{rows} WHERE {column} IS NULL"
+
+
+_STAGING_MODELS = [
+    _Model(
+        "stage_transactions",
+        staging_sql.STAGED_TRANSACTIONS,
+        "transaction_id",
+        unique="transaction_id",
+        not_null="transaction_id transaction_ts transaction_date currency transaction_status updated_at",
+        accepted_values="currency payment_method transaction_status channel merchant_category device_type",
+    ),
+    _Model(
+        "stage_customers",
+        staging_sql.STAGED_CUSTOMERS,
+        "customer_id",
+        unique="customer_id",
+        not_null="customer_id customer_status",
+        accepted_values="customer_status customer_segment kyc_status",
+    ),
+    _Model(
+        "stage_branches",
+        staging_sql.STAGED_BRANCHES,
+        "branch_id",
+        unique="branch_id",
+        not_null="branch_id branch_status",
+        accepted_values="branch_status region branch_type",
+    ),
+]
+
+_DIMENSION_MODELS = [
+    _Model(
+        "dim_customer",
+        marts_sql.CUSTOMER_DIMENSION,
+        "customer_id",
+        unique="customer_sk",
+        not_null="customer_sk customer_id valid_from is_current",
+        accepted_values="customer_status kyc_status customer_segment",
+    ),
+    _Model(
+        "dim_branch",
+        marts_sql.BRANCH_DIMENSION,
+        "branch_id",
+        unique="branch_sk branch_id",
+        not_null="branch_sk branch_id",
+        accepted_values="branch_status branch_type",
+    ),
+    _Model("dim_date", marts_sql.DATE_DIMENSION, "date_sk", unique="date_sk", not_null="date_sk"),
+    _Model("dim_exchange_rate", marts_sql.RATE_DIMENSION, "rate_sk", unique="rate_sk", not_null="rate_sk currency"),
+]
+
+_MART_MODELS = [
+    _Model(
+        "fact_transactions",
+        marts_sql.TRANSACTION_FACT,
+        "transaction_id",
+        unique="transaction_pk transaction_id",
+        not_null="""transaction_pk transaction_id customer_sk branch_sk date_sk rate_sk
+            currency transaction_ts updated_at is_quarantined loaded_at""",
+        relationships="customer_sk branch_sk date_sk rate_sk",
+        accepted_values="currency transaction_status",
+    ),
+    _Model(
+        "transactions_rejected",
+        marts_sql.QUARANTINE,
+        "transaction_id",
+        unique="transaction_id",
+        not_null="transaction_id dq_reason rejected_at",
+    ),
+]
+
+
+def _results(models: list[_Model]) -> str:
+    counts = sql.union_all([model.each_test("count(*) AS failures") for model in models])
+    return f"SELECT *, failures = 0 AS passed FROM ({counts})"
+
+
+STAGING_TEST_RESULTS = _results(_STAGING_MODELS)
+DIMENSION_TEST_RESULTS = _results(_DIMENSION_MODELS)
+MART_TEST_RESULTS = _results(_MART_MODELS)
+
+TEST_FAILURES = sql.union_all([model.each_test("*") for model in _STAGING_MODELS + _DIMENSION_MODELS + _MART_MODELS])
 
 _STRICTER_RULES = {
     "no_sale_time": "transaction_ts IS NULL",

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.customers import continue_history
 from tillhouse.operators.history import apply_snapshots, build_history, change_counts
 from tillhouse.plans.branches import staged_branches
 from tillhouse.plans.customers import (
@@ -40,9 +41,9 @@ def stage_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_customer_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Continue the stored type 2 history of customers with a snapshot after every load, and return it."""
-    history = Warehouse(spark, output_dir).table("snap_customers")
-    apply_snapshots(history, snapshots_after_each_load(Inputs(spark, data_dir).read("raw_customers")))
-    return history.read()
+    warehouse = Warehouse(spark, output_dir)
+    continue_history(warehouse.table("snap_customers"), Inputs(spark, data_dir).read("raw_customers"))
+    return warehouse.read("snap_customers")
 
 
 def snapshot_with_hard_deletes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity
-from tillhouse.functions.times import day_literal
+from tillhouse.entities import CUSTOMERS, Entity
+from tillhouse.functions.times import day_literal, from_micros
 from tillhouse.jobs.build import FULL_REFRESH, Build, MergePolicy
+from tillhouse.jobs.load import load_landing
 from tillhouse.queries.defaults import BUILD_TIME
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.landing import LandingArea
+from tillhouse.sources.landing import LandingArea, LandingFile
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -36,8 +39,47 @@ def open_landing(
     return landing.folder
 
 
+def load_late_customers(inputs: Inputs, warehouse: Warehouse) -> dict[str, datetime]:
+    """Append the input's late customer files to raw, and return when each file that raw now holds was delivered.
+
+    Where a path is delivered more than once, its deliveries are offered in turn, and the first sound one counts.
+    """
+    turn = F.row_number().over(Window.partitionBy("path").orderBy("delivered_at", "file_id"))
+    files = inputs.read("late_customer_files").withColumn("turn", turn)
+    listed = files.select("turn", "path", F.unix_micros("delivered_at")).collect()
+    delivered_at = {(turn, LandingFile.at(path)): from_micros(micros) for turn, path, micros in listed}
+
+    deliveries = {}
+    for turn in sorted({turn for turn, _ in delivered_at}):
+        landing = LandingArea(inputs.spark, f"{warehouse.root}/late_landing/{turn}")
+        landing.restore(files.where(F.col("turn") == turn), inputs.read("late_customer_records"))
+        for outcome in load_landing(warehouse, landing.folder, entities=[CUSTOMERS]):
+            if outcome.rows_appended or outcome.status == "skipped":
+                deliveries.setdefault(outcome.path, delivered_at[turn, LandingFile.at(outcome.path)])
+    return deliveries
+
+
 def open_build(
     inputs: Inputs, output_dir: str | None, now: datetime = BUILD_TIME, policy: MergePolicy = FULL_REFRESH
 ) -> Build:
     """A build from the input's raw tables and rates, of which no step has run yet."""
     return Build(Warehouse(inputs.spark, output_dir), inputs.read_raw(), inputs.read("exchange_rates"), now, policy)
+
+
+def two_builds(
+    inputs: Inputs, warehouse: Warehouse, first_run: datetime, now: datetime, policy: MergePolicy
+) -> tuple[Build, Build]:
+    """A full build of what was loaded before ``first_run``, and one of everything at ``now``. Neither has run yet."""
+    raw, rates = inputs.read_raw(), inputs.read("exchange_rates")
+    full = Build(warehouse, raw.ingested_before(first_run), rates, first_run, FULL_REFRESH)
+    return full, Build(warehouse, raw, rates, now, policy)
+
+
+def marts_after_two_builds(
+    inputs: Inputs, warehouse: Warehouse, first_run: datetime, now: datetime, policy: MergePolicy
+) -> Build:
+    """Build the star and the quarantine in both of :func:`two_builds`, and return the second."""
+    for build in two_builds(inputs, warehouse, first_run, now, policy):
+        with scratch_folder(inputs.spark) as work_folder:
+            build.marts(work_folder)
+    return build

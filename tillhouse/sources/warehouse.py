@@ -14,6 +14,7 @@ FACT_LAYOUT = DayPartitioning("transaction_day", day_of="transaction_ts", cluste
 BY_TRANSACTION_DAY = DayPartitioning("transaction_day", day_of="transaction_ts")
 BY_UPDATE_DAY = DayPartitioning("updated_day", day_of="updated_at")
 BY_REJECTION_DAY = DayPartitioning("rejected_day", day_of="rejected_at")
+BY_CLOSING_MONTH = DayPartitioning("closed_month", day_of="valid_to", by_month=True)
 
 # The layer of each table that the daily load and build store.
 LAYERS = {
@@ -27,7 +28,15 @@ LAYERS = {
     "fact_transactions": "marts",
     "transactions_rejected": "quarantine",
 }
-_PARTITIONING = {"fact_transactions": FACT_LAYOUT, "transactions_rejected": BY_REJECTION_DAY}
+_PARTITIONING = {
+    "snap_customers": BY_CLOSING_MONTH,
+    "dim_customer": BY_CLOSING_MONTH,
+    "fact_transactions": FACT_LAYOUT,
+    "transactions_rejected": BY_REJECTION_DAY,
+}
+
+# Columns that serve only the upkeep of a table.
+_UPKEEP_COLUMNS = {"snap_customers": ("closed_month", "is_first"), "dim_customer": ("closed_month",)}
 
 
 class Warehouse:
@@ -45,7 +54,7 @@ class Warehouse:
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return self.table(name).read().drop(*_UPKEEP_COLUMNS.get(name, ()))
 
     def raw(self, entity: Entity) -> Table:
         return self.table(entity.raw_table)
