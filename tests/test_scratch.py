@@ -1,3 +1,4 @@
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -5,14 +6,14 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support.comparison import values
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, session_with
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 
 def test_intermediate_results_live_in_the_checkpoint_folder_until_their_block_ends(spark):
     with scratch_folder(spark) as folder:
         assert values(materialize(spark.range(2), folder)) == [0, 1]
-    assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir())
     assert not Path(urlparse(folder).path).exists()
 
 
@@ -27,3 +28,9 @@ def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]
+
+
+def test_a_session_with_changes_inherits_the_settings_and_leaves_the_first_alone(spark):
+    changed = session_with(spark, {"spark.sql.shuffle.partitions": 3})
+    assert changed.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (spark, changed)] == ["8", "3"]

@@ -15,7 +15,7 @@ from tillhouse.plans.transactions import KEY
 from tillhouse.queries.defaults import TODAY
 from tillhouse.queries.workspace import open_landing
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.warehouse import BY_REJECTION_DAY, BY_TRANSACTION_DAY, BY_UPDATE_DAY, Warehouse
+from tillhouse.sources.warehouse import BY_CLOSING_MONTH, BY_REJECTION_DAY, BY_TRANSACTION_DAY, BY_UPDATE_DAY, Warehouse
 from tillhouse.streaming import transactions
 from tillhouse.streaming.customers import start_customer_history
 from tillhouse.streaming.landing import start_landing_to_fact
@@ -56,7 +56,7 @@ def stream_customer_history(spark: SparkSession, data_dir: str, output_dir: str
     """Keep the type 2 customer history current as customer loads arrive, and return its tracked columns."""
     warehouse = Warehouse(spark, output_dir)
     records = warehouse.table_in("staging", "customer_records")
-    history = warehouse.table_in("snapshots", "live_customers")
+    history = warehouse.table_in("snapshots", "live_customers", BY_CLOSING_MONTH)
     raw = Inputs(spark, data_dir).stream("raw_customers")
     start_customer_history(raw, records, history, warehouse.progress_folder(history.name)).awaitTermination()
     return history.read().select(CUSTOMERS.key, "valid_from", "valid_to", *TRACKED_COLUMNS)
@@ -85,6 +85,9 @@ def stream_hourly_reject_rate(spark: SparkSession, data_dir: str, output_dir: st
     """Keep the arrivals and the reject rate of each hour of update time, against the alert line."""
     warehouse = Warehouse(spark, output_dir)
     hours = warehouse.report("hourly_reject_rate")
-    raw = Inputs(spark, data_dir).stream("raw_transactions")
-    transactions.start_hourly_reject_rate(raw, hours, warehouse.progress_folder(hours.name)).awaitTermination()
+
+    def open_raw(session: SparkSession) -> DataFrame:
+        return Inputs(session, data_dir).stream("raw_transactions")
+
+    transactions.start_hourly_reject_rate(open_raw, hours, warehouse.progress_folder(hours.name)).awaitTermination()
     return hours.read()

@@ -35,6 +35,16 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     return configure(builder.getOrCreate())
 
 
+def session_with(spark: SparkSession, changes: Mapping[str, object]) -> SparkSession:
+    """A new session with the settings of ``spark`` and some ``changes``, which no other job can pick up."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in (inherited | dict(changes)).items():
+        if name in changes or spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

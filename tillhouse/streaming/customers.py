@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.dedup import prefilter_by_key
 from tillhouse.operators.history import build_history
+from tillhouse.operators.merge import replace_keys
 from tillhouse.plans.customers import KEY, best_record_per_load, snapshots_after_each_load
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.streaming.sink import start_batches
 
@@ -18,7 +19,8 @@ def start_customer_history(
     """Keep the type 2 ``history`` equal to what snapshots after every load so far would give.
 
     ``records`` collects each customer's best record of each load. A batch derives the history of the customers in it
-    again from there, so it may hold several loads or part of one, come late, or be replayed.
+    again from there, so it may hold several loads or part of one, come late, or be replayed. Of a history that is
+    partitioned by the end of its versions, it rewrites only the partitions in which a version changes.
     """
 
     def update(batch: DataFrame, work_folder: str) -> None:
@@ -26,8 +28,8 @@ def start_customer_history(
         if not history.exists():
             history.replace(build_history(snapshots_after_each_load(records.read())))
             return
-        touched = materialize(batch.select(KEY).distinct(), work_folder)
-        derived = build_history(snapshots_after_each_load(records.read().join(touched, KEY, "left_semi")))
-        history.replace(history.read().join(touched, KEY, "left_anti").unionByName(derived))
+        derived = build_history(snapshots_after_each_load(prefilter_by_key(records.read(), batch, KEY)))
+        replace_keys(history, derived, KEY, work_folder)
+        history.reclaim()
 
     return start_batches(raw, update, progress_folder, every)

@@ -5,9 +5,10 @@ Columns are picked and rows filtered on the stream itself. Spark cannot push eit
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +28,7 @@ from tillhouse.plans.transactions import (
     typed,
     versions_rejected_on_arrival,
 )
-from tillhouse.session import changed_settings
+from tillhouse.session import session_with
 from tillhouse.sources.table import Table
 from tillhouse.streaming.sink import start_batches
 
@@ -36,9 +37,13 @@ _HOURLY_STATE_PARTITIONS = 4
 
 
 def merge_versions(table: Table, rows: DataFrame, work_folder: str) -> None:
-    """Merge typed ``rows`` that still have their version. A lower version never overwrites a higher one."""
+    """Merge typed ``rows`` that still have their version. A lower version never overwrites a higher one.
+
+    Every batch rewrites days, so the copies that the stream itself has replaced are freed once readers are done.
+    """
     stored, rank = storable(rows)
     upsert(table, stored, KEY, only_if_greater=rank, work_folder=work_folder)
+    table.reclaim()
 
 
 def start_fact_upserts(
@@ -89,21 +94,23 @@ def start_daily_totals(
     def merge(versions: DataFrame, work_folder: str) -> None:
         merge_versions(current, typed(top_versions(versions)), work_folder)
         refresh_rollup(current, totals, daily_currency_totals)
+        totals.reclaim()
 
     return start_batches(transaction_versions(raw, through="currency"), merge, progress_folder, every)
 
 
 def start_hourly_reject_rate(
-    raw: DataFrame, hours: Table, progress_folder: str, every: str | None = None
+    open_raw: Callable[[SparkSession], DataFrame], hours: Table, progress_folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the arrivals and the reject rate of each hour of update time in ``hours``.
 
-    There is no watermark: one future-dated row would move it ahead and silence every honest row after it.
+    There is no watermark: one future-dated row would move it ahead and silence every honest row after it. A stream
+    takes its number of state partitions from its session, so ``open_raw`` is given a session of the stream's own.
     """
 
     def merge(changed_hours: DataFrame, work_folder: str) -> None:
         upsert(hours, changed_hours, "hour_start", work_folder=work_folder)
+        hours.reclaim()
 
-    # A stream takes its number of state partitions from this setting when it starts, and keeps it.
-    with changed_settings(raw.sparkSession, {"spark.sql.shuffle.partitions": _HOURLY_STATE_PARTITIONS}):
-        return start_batches(hourly_reject_rate(raw), merge, progress_folder, every, output_mode="update")
+    raw = open_raw(session_with(hours.spark, {"spark.sql.shuffle.partitions": _HOURLY_STATE_PARTITIONS}))
+    return start_batches(hourly_reject_rate(raw), merge, progress_folder, every, output_mode="update")
