@@ -89,8 +89,10 @@ def source_freshness(raw: RawTables, checks: CheckTimes, hours: Thresholds = SOU
 def classify_builds(reports: DataFrame) -> DataFrame:
     """Per JSON report: its nodes, the failed ones, and success, failed or unknown. An unreadable body is unknown."""
     # JSON parsers stop after the first value. Inside an envelope, the end is reached only if the whole body is valid.
+    # What follows that value may still fit into an object, or into a list, but never into both.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
     envelope = F.from_json(
-        F.concat(F.lit('{"report":'), "body", F.lit(',"is_whole":true}')),
+        F.concat(F.lit('{"report":'), F.when(is_one_value, F.col("body")), F.lit(',"is_whole":true}')),
         "report struct<results: array<string>>, is_whole boolean, unparsed string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"},
     )
