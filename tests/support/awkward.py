@@ -118,6 +118,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         **_landing(random),
         **_workbooks(random),
+        **_late_customers(Random(seed)),
         "job_runs": _with_repeats(random, [_job_run(random, number) for number in range(200)]),
         "build_results": _build_results(),
     }
@@ -236,6 +237,27 @@ def _landing(random: Random) -> dict[str, list[dict]]:
     return {"landing_files": files, "landing_records": [r | {"record_id": n} for n, r in enumerate(records)]}
 
 
+def _late_customers(random: Random) -> dict[str, list[dict]]:
+    """Files out of order, two at one time, one for a day that raw has, and one path that comes three times."""
+    people = list(CUSTOMERS.columns)
+    deliveries = [
+        ("05-10", "06-04 08:00", people, ["C1,short"]),
+        ("05-10", "06-05 08:00", people[::-1], []),
+        ("05-10", "06-07 08:00", people, []),
+        ("02-01", "06-05 08:00", [*people, "referral_code"], []),
+        (LOADS[0], "06-06 08:00", people, []),
+        ("04-20", "06-06 09:30", people[:-1], []),
+    ]
+    files, records = [], []
+    for file_id, (dropped, delivered, header, extra_lines) in enumerate(deliveries):
+        file = {"file_id": file_id, "path": f"landing/{at(dropped):%Y/%m/%d}/customers.csv", "drop_date": day(dropped)}
+        files.append(file | {"header": ",".join(header), "delivered_at": at(delivered)})
+        lines = [csv_line(map(_customer(random).get, header)) for _ in range(40)]
+        records += [{"file_id": file_id, "record": line} for line in lines + lines[:2] + extra_lines]
+    numbered = [record | {"record_id": number} for number, record in enumerate(records)]
+    return {"late_customer_files": files, "late_customer_records": numbered}
+
+
 def _workbooks(random: Random) -> dict[str, list[dict]]:
     complete = ["customers", "transactions", "branches"]
     deliveries = [
@@ -288,6 +310,10 @@ def _build_results() -> list[dict]:
         failed[:-1],
         failed + " and more",
         failed + "}",
+        failed + ',"x":1',
+        failed + ',"is_whole":true}',
+        f"{failed},{failed}",
+        failed + "]",
         failed.replace('"', "'"),
         '{"results": []}',
         '{"results": null}',

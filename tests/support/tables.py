@@ -34,6 +34,8 @@ SCHEMAS = {
     "exchange_rates": {"currency": _TEXT, "rate_date": _DAY, "rate_to_idr": _MONEY},
     "landing_files": {"file_id": _ID, "path": _TEXT, "entity": _TEXT, "drop_date": _DAY, "header": _TEXT},
     "landing_records": {"record_id": _ID, "file_id": _ID, "record": _TEXT},
+    "late_customer_files": {"file_id": _ID, "path": _TEXT, "drop_date": _DAY, "header": _TEXT, "delivered_at": _TIME},
+    "late_customer_records": {"record_id": _ID, "file_id": _ID, "record": _TEXT},
     "workbooks": {"delivery_id": _ID, "drop_date": _DAY, "allow_overwrite": pa.bool_(), "sheets": _SHEETS},
     "workbook_rows": {"row_id": _ID, "delivery_id": _ID, "sheet_no": pa.int32(), "cells": pa.list_(_TEXT)},
     "job_runs": _text("run_id", "job_name", "status") | {"started_at": _TIME, "finished_at": _TIME},

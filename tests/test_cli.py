@@ -1,18 +1,30 @@
 """The command line, on one small warehouse that it loads and builds itself."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.support.comparison import values
 from tests.support.shop import Shop
-from tests.support.tables import land, transaction
+from tests.support.tables import at, customer, land, transaction
 from tillhouse.cli import main
-from tillhouse.entities import TRANSACTIONS
+from tillhouse.entities import CUSTOMERS, TRANSACTIONS
 from tillhouse.jobs.reports import REPORTS
 
 NOW = ("--now", "2026-05-02T06:00")
 
+LISTS_OF_FAULTS = (
+    "future_rows",
+    "quarantine_mirror",
+    "test_failures",
+    "broken_invariants",
+    "gaps",
+    "duplicate_keys",
+    "rows_beyond_lookback",
+    "unknown_branch_rows",
+)
+
 
 def write_rates(folder, to_idr):
     path = folder / "rates.csv"
@@ -22,7 +34,7 @@ def write_rates(folder, to_idr):
 
 def open_shop(spark, folder):
     shop = Shop(spark, folder)
-    shop.deliver("05-02", TRANSACTIONS, transaction("T1"), transaction("T1"), transaction("T2", amount=None))
+    shop.deliver("05-01", TRANSACTIONS, transaction("T1"), transaction("T1"), transaction("T2", amount=None))
     assert main(["load", shop.warehouse.root, str(shop.landing)]) == 0
     assert main(["build", shop.warehouse.root, write_rates(folder, 100), *NOW]) == 0
     return shop
@@ -52,8 +64,20 @@ def test_sql_sees_raw_staging_and_marts(root, output_of):
 
 @pytest.mark.parametrize("report", REPORTS)
 def test_every_report_runs_and_those_that_list_faults_are_empty(root, output_of, report):
-    lists_faults = report in ("future_rows", "quarantine_mirror", "broken_invariants", "gaps", "duplicate_keys")
-    assert output_of("report", root, report, *NOW).isEmpty() == lists_faults
+    assert output_of("report", root, report, *NOW).isEmpty() == (report in LISTS_OF_FAULTS)
+
+
+def test_an_investigation_stores_its_evidence_and_changes_no_table(spark, root, output_of, data):
+    before = sorted(Path(root).glob("*/*/versions/*"))
+    findings = output_of("investigate", root, f"{data['empty']}/job_runs.parquet", *NOW)
+    assert values(findings.where("value > 0"), "finding", "value") == [
+        ("duplicate_ids", 1),
+        ("mart_lag_hours", 18),
+        ("mart_recent_tx", 2),
+        ("raw_recent_tx", 2),
+    ]
+    written = {path.parents[1].name for path in Path(root).glob("*/*/versions/*") if path not in before}
+    assert len(written) == 14 and all(name.startswith("incident_") for name in written)
 
 
 @pytest.mark.parametrize(("now", "code"), [("2026-05-02T19:00+07:00", 0), ("2026-05-02T12:01", 1), ("2026-05-04", 2)])
@@ -115,3 +139,22 @@ def test_upkeep_commands_change_the_warehouse_and_exit_codes_report_faults(spark
     retired = capsys.readouterr().out.splitlines()
     assert any("rejected_day=2026-05-02" in folder for folder in retired)
     assert not any(folder in file for folder in retired for file in shop.fact.inputFiles())
+
+
+def test_a_day_is_run_and_late_customer_files_count_from_their_date_or_from_now(shop, tmp_path):
+    root, landing = shop.warehouse.root, str(shop.landing)
+    run = ["run", root, landing, write_rates(tmp_path, 100), "2026-05-01", *NOW]
+    assert main(run) == 1
+    shop.deliver("05-01", TRANSACTIONS, transaction("T1", customer_id="C2"))
+    assert main(run) == 0
+
+    shop.deliver("04-20", CUSTOMERS, customer("C3"))
+    assert main(["late-customers", root, landing, "--from-now", *NOW]) == 0
+    shop.deliver("04-21", CUSTOMERS, customer("C2"))
+    assert main(["late-customers", root, landing, *NOW]) == 0
+    assert values(shop.warehouse.read("snap_customers"), "customer_id", "valid_from") == [
+        ("C1", at("05-01")),
+        ("C2", at("04-21")),
+        ("C3", at("05-02 06:00")),
+    ]
+    assert shop.fact.where("customer_sk = -1").isEmpty()

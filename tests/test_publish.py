@@ -2,6 +2,7 @@ import pytest
 
 from tests.support.comparison import values
 from tests.support.tables import day, frame
+from tillhouse.cli import main
 from tillhouse.jobs.publish import publish_deliveries
 from tillhouse.sources.landing import LandingArea
 
@@ -22,7 +23,7 @@ def publish(spark, tmp_path):
 
 
 def contents(folder):
-    return {path.stem: path.read_text() for path in folder.glob("*.csv")}
+    return {path.parent.stem: path.read_text() for path in folder.glob("*.csv/part-000000.csv")}
 
 
 def test_a_drop_stays_as_it_is_unless_a_delivery_may_overwrite_it(publish, tmp_path):
@@ -41,3 +42,20 @@ def test_nothing_of_an_incomplete_delivery_is_published_and_the_missing_sheets_a
     assert publish("x", names=["customers"]) == {"incomplete"}
     assert list(tmp_path.iterdir()) == []
     assert "no sheet for branches,transactions" in caplog.text
+
+
+def test_ready_files_are_published_only_together_and_replaced_only_on_request(spark, tmp_path, caplog):
+    command = ["publish-csv", str(tmp_path), str(tmp_path / "landing"), "2026-06-15"]
+    (tmp_path / "customers.csv").write_text("id\nfirst\n")
+    assert main(command) == 1
+    assert "no file for branches, transactions" in caplog.text and not (tmp_path / "landing").exists()
+
+    for name in SHEETS:
+        (tmp_path / f"{name}.csv").write_text("id\nfirst\n")
+    assert main(command) == 0
+    (tmp_path / "branches.csv").write_text("id\n")
+    with pytest.raises(SystemExit):
+        main(command)
+    assert contents(tmp_path / "landing/2026/06/15") == dict.fromkeys(SHEETS, "id\nfirst\n")
+    assert main([*command, "--overwrite"]) == 0
+    assert contents(tmp_path / "landing/2026/06/15")["branches"] == "id\n"

@@ -3,24 +3,49 @@
 import inspect
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.plans import details, plan_of, shuffles
 from tests.support.tables import at, transaction, write_tables
 from tillhouse.plans.transactions import increment_since
-from tillhouse.queries import incidents, monitoring, staging
+from tillhouse.queries import incidents, incremental, ingestion, marts, monitoring, operations, staging, streams
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.sources.inputs import Inputs
 
 READ_ONLY = [query for query in QUERIES.values() if "output_dir" not in inspect.signature(query).parameters]
 
+# The jobs that write the most: loading, building, merging, publishing, re-keying and streaming.
+WRITING = [
+    marts.run_landing_to_marts,
+    incremental.merge_fact_incremental,
+    ingestion.publish_landing_drops,
+    operations.restate_history_and_rekey_facts,
+    streams.stream_fact_upsert,
+]
+
+FORBIDDEN_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
+
 
 @pytest.mark.parametrize("query", READ_ONLY)
 def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, data, query):
     plan = plan_of(query(spark, data["awkward"]))
-    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "ExistingRDD"):
+    for operator in (*FORBIDDEN_OPERATORS, "ExistingRDD"):
         assert operator not in plan
 
 
+@pytest.mark.parametrize("query", WRITING)
+def test_nor_does_any_plan_that_a_job_writes(spark, data, monkeypatch, query):
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        plans.append(plan_of(frame))
+        start_writing(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    query(spark, data["awkward"])
+    assert plans and not [operator for plan in plans for operator in FORBIDDEN_OPERATORS if operator in plan]
+
+
 def test_copies_of_a_key_are_reduced_before_the_only_shuffle(spark, data):
     staged = staging.stage_customers(spark, data["sample"])
     assert shuffles(staged) == 1

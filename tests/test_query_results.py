@@ -20,6 +20,8 @@ from tillhouse.queries import (
     marts_sql,
     monitoring,
     monitoring_sql,
+    operations,
+    operations_sql,
     profiling,
     profiling_sql,
     quality,
@@ -55,6 +57,7 @@ SQL_OF = {
     incremental.check_quarantine_mirror: incremental_sql.MIRROR_DIFFERENCES,
     ingestion.split_workbook_by_entity: ingestion_sql.SPLIT_COLUMNS,
     ingestion.publish_landing_drops: ingestion_sql.DELIVERY_OUTCOMES,
+    ingestion.publish_ready_csv_files: ingestion_sql.PUBLISHED_FILES,
     ingestion.load_landing_to_raw: ingestion_sql.FILE_OUTCOMES,
     ingestion.append_raw_transactions: ingestion_sql.APPENDED_TRANSACTIONS,
     ingestion.load_customers_fixed_schema: ingestion_sql.APPENDED_CUSTOMERS,
@@ -82,6 +85,10 @@ SQL_OF = {
     monitoring.report_slo_attainment: monitoring_sql.SLO_ATTAINMENT,
     monitoring.show_daily_arrivals: monitoring_sql.DAILY_ARRIVALS,
     monitoring.diagnose_stale_mart: monitoring_sql.STALENESS_DIAGNOSIS,
+    operations.run_incident_investigations: operations_sql.INCIDENT_FINDINGS,
+    operations.load_late_customer_file: operations_sql.HISTORY_BY_ARRIVAL,
+    operations.restate_history_and_rekey_facts: operations_sql.REKEYED_SALES,
+    operations.extend_calendar_range: operations_sql.WIDER_CALENDAR_USAGE,
     profiling.profile_against_baseline: profiling_sql.METRICS_AGAINST_BASELINE,
     profiling.profile_table_shapes: profiling_sql.TABLE_SHAPES,
     profiling.profile_duplicate_keys: profiling_sql.DUPLICATE_KEYS,
@@ -97,6 +104,7 @@ SQL_OF = {
     quality.run_staging_tests: quality_sql.STAGING_TEST_RESULTS,
     quality.run_fact_and_quarantine_tests: quality_sql.MART_TEST_RESULTS,
     quality.run_dimension_tests: quality_sql.DIMENSION_TEST_RESULTS,
+    quality.list_test_failures: quality_sql.TEST_FAILURES,
     quality.find_orphan_keys: quality_sql.ORPHAN_KEYS,
     quality.check_raw_schema_drift: quality_sql.SCHEMA_DRIFT,
     quality.check_landing_contract: quality_sql.HEADER_VIOLATIONS,
@@ -144,7 +152,7 @@ def test_query_returns_what_its_sql_states(results, data, query, data_set):
     assert_same_table(results[query, data_set].result(), run_sql(data[data_set], SQL_OF[query]))
 
 
-def test_only_estimates_and_models_go_without_sql():
+def test_only_estimates_models_and_the_run_of_many_days_go_without_sql():
     assert {name for name, query in QUERIES.items() if query not in SQL_OF} == {
-        name for name in QUERIES if name.startswith(("approx_", "learn_"))
+        name for name in QUERIES if name.startswith(("approx_", "learn_", "run_drops_day_by_day"))
     }

@@ -1,7 +1,7 @@
 """Load, build, watch and repair a warehouse of shop transactions.
 
-A command exits with 0 if all is well, and with 1 if a file failed to load or a test failed. The alert exits with its
-severity instead: 0 for OK, 1 for WARNING and 2 for CRITICAL.
+A command exits with 0 if all is well, and with 1 if a file is absent or faulty or a test failed. The alert exits with
+its severity instead: 0 for OK, 1 for WARNING and 2 for CRITICAL.
 """
 
 from __future__ import annotations
@@ -15,15 +15,20 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.entities import CUSTOMERS
 from tillhouse.functions.times import utc_day
 from tillhouse.jobs import repair, watch
 from tillhouse.jobs.build import Build, MergePolicy
-from tillhouse.jobs.load import LoadPolicy, load_landing, outcome_frame
-from tillhouse.jobs.publish import publish_deliveries
+from tillhouse.jobs.customers import continue_history
+from tillhouse.jobs.daily import day_report_frame, run_day
+from tillhouse.jobs.investigate import investigate
+from tillhouse.jobs.load import LoadPolicy, exit_code, load_landing, outcome_frame
+from tillhouse.jobs.publish import publish_deliveries, publish_ready_files
 from tillhouse.jobs.reports import REPORTS, Reports, register_views
 from tillhouse.operators.merge import LOOKBACK
 from tillhouse.plans import source_metrics
 from tillhouse.plans.freshness import ALERT_HOURS, Thresholds
+from tillhouse.plans.star import Calendar
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.session import create_session
 from tillhouse.sources.filesystem import FileSystem
@@ -40,6 +45,11 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     _output(publish_deliveries(inputs.read("workbooks"), inputs.read("workbook_rows"), landing), args)
 
 
+def _publish_csv(spark: SparkSession, args: Namespace) -> int:
+    """Publish a folder's three ready CSV files, unchanged, as the drop of one day."""
+    return int(bool(publish_ready_files(args.source, args.day, LandingArea(spark, args.landing), args.overwrite)))
+
+
 def _load(spark: SparkSession, args: Namespace) -> int:
     """Append the landing files that raw does not hold yet."""
     if not FileSystem(spark, args.landing).exists(args.landing):
@@ -47,7 +57,16 @@ def _load(spark: SparkSession, args: Namespace) -> int:
     policy = LoadPolicy(args.fixed_schema, loaded_at=args.now if args.stamp_now else None)
     outcomes = load_landing(Warehouse(spark, args.warehouse), args.landing, args.first, args.last, policy=policy)
     _output(outcome_frame(spark, outcomes), args)
-    return int(any(outcome.status == "failed" for outcome in outcomes))
+    return exit_code(outcomes)
+
+
+def _run(spark: SparkSession, args: Namespace) -> int:
+    """Load one day's drop and, unless a file is absent or fails, build and test. Exits as the load does."""
+    rates = read_seed(spark, args.rates, RATE_SCHEMA)
+    policy = MergePolicy(timedelta(days=args.lookback_days), args.cap_watermark)
+    report = run_day(Warehouse(spark, args.warehouse), args.landing, rates, args.day, args.now, policy)
+    _output(day_report_frame(spark, [report]), args)
+    return report.load_exit_code
 
 
 def _build(spark: SparkSession, args: Namespace) -> int:
@@ -55,11 +74,11 @@ def _build(spark: SparkSession, args: Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
     rates = read_seed(spark, args.rates, RATE_SCHEMA)
     policy = MergePolicy(timedelta(days=args.lookback_days), args.cap_watermark, args.full_refresh)
-    return _report_tests(Build(warehouse, warehouse.read_raw(), rates, args.now, policy).run().test_results, args)
+    return _report_tests(Build.of(warehouse, args.now, policy, rates, args.calendar).run().test_results, args)
 
 
 def _test(spark: SparkSession, args: Namespace) -> int:
-    """Run the dataset tests on the whole history, where a build tests only what it changed."""
+    """Run the dataset tests without building. The report test_failures lists the rows behind those that fail."""
     return _report_tests(Build.of(Warehouse(spark, args.warehouse), args.now).tests(), args)
 
 
@@ -81,6 +100,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _output(REPORTS[args.report](Reports(Warehouse(spark, args.warehouse), args.now)), args)
 
 
+def _investigate(spark: SparkSession, args: Namespace) -> None:
+    """Look into lost rows, join faults, schema drift and staleness, and store the evidence as reports."""
+    _output(investigate(Warehouse(spark, args.warehouse), spark.read.parquet(args.job_log), args.now), args)
+
+
 def _profile(spark: SparkSession, args: Namespace) -> None:
     """Compare the metrics of raw with recorded ones, or with what they were before today's load."""
     raw = Warehouse(spark, args.warehouse).read_raw()
@@ -104,6 +128,20 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     _output(log.groupBy("action").count(), args)
 
 
+def _late_customers(spark: SparkSession, args: Namespace) -> int:
+    """Load customer files for past days. They restate the history and re-key the facts, unless told otherwise."""
+    warehouse = Warehouse(spark, args.warehouse)
+    outcomes = load_landing(warehouse, args.landing, args.first, args.last, entities=[CUSTOMERS])
+    if args.from_now:
+        arrivals = {outcome.path: args.now for outcome in outcomes if outcome.status in ("loaded", "skipped")}
+        continue_history(warehouse.table("snap_customers"), warehouse.read(CUSTOMERS.raw_table), arrivals)
+        Build.of(warehouse, args.now).customer_dimension()
+    else:
+        repair.restate_customers(Build.of(warehouse, args.now))
+    _output(outcome_frame(spark, outcomes), args)
+    return exit_code(outcomes)
+
+
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Merge whatever the daily builds missed: late transactions, and keys of late customers and branches."""
     log = repair.repair_marts(Build.of(Warehouse(spark, args.warehouse), args.now))
@@ -161,6 +199,9 @@ _ARGUMENTS = {
     "landing": {"help": "the landing area, which holds yyyy/MM/dd/ENTITY.csv"},
     "data_dir": {"help": "a folder of input tables, each as NAME.parquet"},
     "rates": {"help": "a CSV file of currency, rate_date and rate_to_idr"},
+    "source": {"help": "a folder that holds customers.csv, transactions.csv and branches.csv"},
+    "day": {"type": date.fromisoformat, "help": "the date of the drop"},
+    "job_log": {"help": "the scheduler's runs as Parquet, with job_name, status and finished_at"},
     "statement": {"help": "the SQL text"},
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of the names below"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of the names below"},
@@ -172,6 +213,9 @@ _ARGUMENTS = {
     "--lookback-days": {"type": float, "default": LOOKBACK.days, "help": "how far behind the watermark to take rows"},
     "--cap-watermark": {"action": "store_true", "help": "keep future-dated rows from moving the watermark past now"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the fact and the quarantine from all of raw"},
+    "--calendar": {"type": Calendar.parse, "metavar": "FIRST/LAST", "help": "a new range for the date dimension"},
+    "--overwrite": {"action": "store_true", "help": "replace the day's drop if it has one"},
+    "--from-now": {"action": "store_true", "help": "let the files count from the time of the run, and move no version"},
     "--warning-hours": {"type": float, "default": ALERT_HOURS.warning, "help": "the lag above which to warn"},
     "--critical-hours": {"type": float, "default": ALERT_HOURS.critical, "help": "the lag above which it is critical"},
     "--expected": {"help": "a CSV file of metric and expected"},
@@ -183,15 +227,19 @@ _ARGUMENTS = {
 # The arguments of each command, which is named after its function.
 _COMMANDS = {
     _publish: "data_dir landing --output --rows",
+    _publish_csv: "source landing day --overwrite",
+    _run: "warehouse landing rates day --now --lookback-days --cap-watermark --output --rows",
     _load: "warehouse landing --first --last --fixed-schema --stamp-now --now --output --rows",
-    _build: "warehouse rates --now --lookback-days --cap-watermark --full-refresh --output --rows",
+    _build: "warehouse rates --now --lookback-days --cap-watermark --full-refresh --calendar --output --rows",
     _test: "warehouse --now --output --rows",
     _alert: "warehouse --now --warning-hours --critical-hours",
     _dashboard: "warehouse --now --output --rows",
     _report: "warehouse report --now --output --rows",
+    _investigate: "warehouse job_log --now --output --rows",
     _profile: "warehouse --expected --now --output --rows",
     _sql: "warehouse statement --now --output --rows",
     _backfill: "warehouse landing --first --last --now --output --rows",
+    _late_customers: "warehouse landing --first --last --from-now --now --output --rows",
     _repair: "warehouse --now --output --rows",
     _restate: "warehouse rates --first --output --rows",
     _expire: "warehouse --now",
@@ -210,7 +258,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in _COMMANDS.items():
         command = commands.add_parser(
-            run.__name__.lstrip("_"),
+            run.__name__.lstrip("_").replace("_", "-"),
             help=run.__doc__,
             description=run.__doc__,
             formatter_class=RawDescriptionHelpFormatter,
@@ -228,5 +276,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     try:
         return args.run(create_session(), args) or 0
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         parser.error(str(error))

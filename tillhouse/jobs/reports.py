@@ -12,6 +12,7 @@ from tillhouse.jobs.build import Build
 from tillhouse.operators.check_times import CheckTimes
 from tillhouse.operators.profiling import most_repeated_keys
 from tillhouse.plans import drift, freshness, integrity, lateness, monitors, reconciliation, revenue, suites
+from tillhouse.plans.transactions import current_transactions
 from tillhouse.sources.warehouse import LAYERS, Warehouse
 
 
@@ -62,6 +63,10 @@ class Reports:
         """The transactions on which the fact's flags and the quarantine disagree."""
         return reconciliation.mirror_differences(self._fact, self._quarantine)
 
+    def test_failures(self) -> DataFrame:
+        """Every row or value behind a failing test of keys, nulls, accepted values or links."""
+        return Build.of(self._warehouse, self._now).failures()
+
     def broken_invariants(self) -> DataFrame:
         """The fact rows behind a failing invariant test."""
         return suites.invariant_violations(self._fact, self._today)
@@ -79,8 +84,16 @@ class Reports:
         return most_repeated_keys(self._fact, TRANSACTIONS.key, limit=20, count_as="rows_in_fact")
 
     def late_arrivals(self) -> DataFrame:
-        """How many transactions were updated more than a day after the sale."""
-        return lateness.late_arrivals(self._fact)
+        """How many transactions were updated more than a day after the sale, those that the fact lost included."""
+        return lateness.late_arrivals(self._current)
+
+    def rows_beyond_lookback(self) -> DataFrame:
+        """The transactions whose update lag exceeds the lookback."""
+        return lateness.rows_beyond_lookback(self._current)
+
+    def repeated_transactions(self) -> DataFrame:
+        """The 50 ids repeated most often in raw, and how many update times each has."""
+        return integrity.most_repeated_transactions(self._raw, limit=50)
 
     def lookback_coverage(self) -> DataFrame:
         """How many arriving rows each lookback of up to 14 days would catch."""
@@ -90,6 +103,19 @@ class Reports:
         """How many rows an inner join of the raw tables would add and drop."""
         return integrity.inner_join_fanout(self._warehouse.read_raw())
 
+    def ambiguous_attributes(self) -> DataFrame:
+        """20 transactions whose customer attributes depend on which raw record a join picks."""
+        return integrity.ambiguous_attributes(self._warehouse.read_raw(), limit=20)
+
+    def unknown_branch_rows(self) -> DataFrame:
+        """The raw transactions that name a branch the master lacks."""
+        rows = self._raw.select(*TRANSACTIONS.raw_schema.names)
+        return integrity.rows_not_in(rows, self._warehouse.read("raw_branches"), "branch_id")
+
+    def unknown_members(self) -> DataFrame:
+        """How many transactions resolve to the unknown customer or branch."""
+        return integrity.unknown_member_check(self._current, self._warehouse.read_raw())
+
     def schema_drift(self) -> DataFrame:
         """The columns of the raw transactions against the agreed ones."""
         return drift.schema_drift(self._raw, TRANSACTIONS)
@@ -114,6 +140,10 @@ class Reports:
     def _raw(self) -> DataFrame:
         return self._warehouse.read("raw_transactions")
 
+    @property
+    def _current(self) -> DataFrame:
+        return current_transactions(self._raw, through="transaction_date")
+
     @property
     def _fact(self) -> DataFrame:
         return self._warehouse.read("fact_transactions")

@@ -141,15 +141,23 @@ def ambiguous_attributes(raw: RawTables, limit: int) -> DataFrame:
     They can only belong to the ``limit`` customers whose own first transaction ranks highest. So those are found first,
     and only their transactions are compared.
     """
-    spread = {"distinct_emails": "email", "distinct_income_bands": "income_band", "distinct_kyc_statuses": "kyc_status"}
     order = [F.desc("distinct_kyc_statuses"), TRANSACTIONS.key, CUSTOMERS.key]
-    conflicted = (
-        raw.customers.groupBy(CUSTOMERS.key)
-        .agg(*(F.count_distinct(column).alias(name) for name, column in spread.items()))
-        .where(F.greatest(*spread) > 1)
-    )
+    conflicted = _conflicted_customers(raw.customers)
     pairs = raw.transactions.select(TRANSACTIONS.key, CUSTOMERS.key)
     first_sales = aggregate_by_key(pairs, [CUSTOMERS.key], F.min(TRANSACTIONS.key).alias(TRANSACTIONS.key))
     leading = conflicted.join(first_sales, CUSTOMERS.key).orderBy(*order).limit(limit).drop(TRANSACTIONS.key)
-    candidates = pairs.join(F.broadcast(leading), CUSTOMERS.key).select(TRANSACTIONS.key, CUSTOMERS.key, *spread)
+    candidates = pairs.join(F.broadcast(leading), CUSTOMERS.key).select(TRANSACTIONS.key, *conflicted.columns)
     return candidates.distinct().orderBy(*order).limit(limit)
+
+
+def ambiguous_pair_count(raw: RawTables) -> DataFrame:
+    """One row: how many ``ambiguous_pairs`` of a transaction and a customer whose records disagree there are in all."""
+    per_customer = raw.transactions.groupBy(CUSTOMERS.key).agg(F.count_distinct(TRANSACTIONS.key).alias("pairs"))
+    ambiguous = per_customer.join(_conflicted_customers(raw.customers), CUSTOMERS.key)
+    return ambiguous.agg(total("pairs").alias("ambiguous_pairs"))
+
+
+def _conflicted_customers(customers: DataFrame) -> DataFrame:
+    spread = {"distinct_emails": "email", "distinct_income_bands": "income_band", "distinct_kyc_statuses": "kyc_status"}
+    counts = (F.count_distinct(column).alias(name) for name, column in spread.items())
+    return customers.groupBy(CUSTOMERS.key).agg(*counts).where(F.greatest(*spread) > 1)

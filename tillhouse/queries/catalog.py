@@ -14,15 +14,30 @@ from tillhouse.queries import (
     learning,
     marts,
     monitoring,
+    operations,
     profiling,
     quality,
     staging,
     streams,
 )
 
+_MODULES = (
+    ingestion,
+    staging,
+    marts,
+    incremental,
+    operations,
+    quality,
+    monitoring,
+    incidents,
+    profiling,
+    streams,
+    learning,
+)
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (ingestion, staging, marts, incremental, quality, monitoring, incidents, profiling, streams, learning)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

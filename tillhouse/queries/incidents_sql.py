@@ -30,7 +30,7 @@ FROM (
 )
 """
 
-AMBIGUOUS_ATTRIBUTES = """
+AMBIGUOUS_PAIRS = """
 SELECT * FROM (SELECT DISTINCT transaction_id, customer_id FROM raw_transactions)
 JOIN (
     SELECT customer_id, count(DISTINCT email) AS distinct_emails, count(DISTINCT income_band) AS distinct_income_bands,
@@ -38,9 +38,10 @@ JOIN (
     FROM raw_customers GROUP BY customer_id
 ) USING (customer_id)
 WHERE greatest(distinct_emails, distinct_income_bands, distinct_kyc_statuses) > 1
-ORDER BY 5 DESC, 1, 2 LIMIT 20
 """
 
+AMBIGUOUS_ATTRIBUTES = f"{AMBIGUOUS_PAIRS} ORDER BY 5 DESC, 1, 2 LIMIT 20"
+
 ROWS_WITH_UNKNOWN_BRANCH = """
 SELECT transaction_id, customer_id, branch_id, amount, transaction_date
 FROM raw_transactions WHERE branch_id != ALL (SELECT branch_id FROM raw_branches)

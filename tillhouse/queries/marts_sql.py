@@ -16,13 +16,18 @@ SELECT {sql.hash_key("branch_id")} AS branch_sk, * EXCLUDE (ingestion_ts, source
 UNION ALL BY NAME SELECT -1 AS branch_sk, 'UNKNOWN' AS branch_id, 'Unknown Branch' AS branch_name
 """
 
-DATE_DIMENSION = """
-SELECT strftime(d, '%Y%m%d')::BIGINT AS date_sk, d::DATE AS full_date,
-    unnest(date_part(['year', 'quarter', 'month', 'day'], d)), isodow(d) % 7 + 1 AS day_of_week,
-    isodow(d) >= 6 AS is_weekend
-FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) calendar (d)
-UNION ALL BY NAME SELECT -1 AS date_sk
-"""
+
+def calendar(first_year: int, last_year: int) -> str:
+    return f"""
+    SELECT strftime(d, '%Y%m%d')::BIGINT AS date_sk, d::DATE AS full_date,
+        unnest(date_part(['year', 'quarter', 'month', 'day'], d)), isodow(d) % 7 + 1 AS day_of_week,
+        isodow(d) >= 6 AS is_weekend
+    FROM range(DATE '{first_year}-01-01', DATE '{last_year + 1}-01-01', INTERVAL 1 DAY) calendar (d)
+    UNION ALL BY NAME SELECT -1 AS date_sk
+    """
+
+
+DATE_DIMENSION = calendar(2020, 2030)
 
 DATE_DIMENSION_WITH_USAGE = f"""
 WITH calendar AS ({DATE_DIMENSION}), usage AS (

@@ -76,11 +76,7 @@ SOURCE_FRESHNESS = sql.union_all(
 STALENESS_DIAGNOSIS = f"""
 SELECT checked_at, max_updated_at, {sql.whole_hours("max_updated_at", "checked_at")} AS mart_lag_hours,
     last_success_at, {sql.whole_hours("last_success_at", "checked_at")} AS run_lag_hours,
-    CASE
-        WHEN mart_lag_hours IS NULL OR run_lag_hours IS NULL THEN 'healthy'
-        WHEN run_lag_hours > 24 THEN if(mart_lag_hours > 24, 'pipeline_failure', 'orchestrator_broken_but_data_current')
-        ELSE if(mart_lag_hours > 24, 'source_delay', 'healthy')
-    END AS diagnosis
+    {sql.DIAGNOSIS} AS diagnosis
 FROM (
     SELECT checked_at, {_LAST_UPDATE_BY_THEN} AS max_updated_at, (
         SELECT max(finished_at) FROM job_runs

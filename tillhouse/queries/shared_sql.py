@@ -140,10 +140,10 @@ def best_customer_records(rows: str, key: str, *loads: str) -> str:
     )"""
 
 
-def customer_history(raw: str = "raw_customers") -> str:
+def customer_history(raw: str = "raw_customers", seen_at: str = "ingestion_ts") -> str:
     """Stages the customers afresh at every load, and keeps the states that differ from the one before."""
     visible = f"""(
-        FROM {raw} JOIN (SELECT DISTINCT ingestion_ts::TIMESTAMP AS valid_from FROM {raw}) ON ingestion_ts <= valid_from
+        FROM {raw} JOIN (SELECT DISTINCT {seen_at}::TIMESTAMP AS valid_from FROM {raw}) ON {seen_at} <= valid_from
     )"""
     return f"""(
         SELECT customer_id, valid_from,
@@ -223,15 +223,30 @@ def quarantine(now: str = BUILD_TIME, current: str = CURRENT) -> str:
     )"""
 
 
-LANDING_FILES = "(SELECT *, [trim(name) FOR name IN string_split(header, ',')] AS names FROM landing_files)"
+DIAGNOSIS = """CASE
+    WHEN mart_lag_hours IS NULL OR run_lag_hours IS NULL THEN 'healthy'
+    WHEN run_lag_hours > 24 THEN if(mart_lag_hours > 24, 'pipeline_failure', 'orchestrator_broken_but_data_current')
+    ELSE if(mart_lag_hours > 24, 'source_delay', 'healthy')
+END"""
 
-LANDING_RECORDS = f"""(
-    SELECT *, [
-        nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
-        FOR field IN regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
-    ] AS fields
-    FROM {LANDING_FILES} JOIN landing_records USING (file_id)
-)"""
+
+def with_header_names(files: str) -> str:
+    return f"(SELECT *, [trim(name) FOR name IN string_split(header, ',')] AS names FROM {files})"
+
+
+def records_of(files: str, records: str) -> str:
+    """Each record with its file's columns and header ``names``, and with its ``fields``."""
+    return f"""(
+        SELECT *, [
+            nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
+            FOR field IN regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
+        ] AS fields
+        FROM {with_header_names(files)} JOIN {records} USING (file_id)
+    )"""
+
+
+LANDING_FILES = with_header_names("landing_files")
+LANDING_RECORDS = records_of("landing_files", "landing_records")
 
 
 def delivered(entity: Entity, *added_columns: str) -> str:
