@@ -14,7 +14,7 @@ from tillhouse.plans.customers import TRACKED_COLUMNS
 from tillhouse.plans.transactions import KEY
 from tillhouse.queries.defaults import TODAY
 from tillhouse.queries.workspace import open_landing
-from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.inputs import STREAM_BATCH_BYTES, Inputs
 from tillhouse.sources.warehouse import BY_CLOSING_MONTH, BY_REJECTION_DAY, BY_TRANSACTION_DAY, BY_UPDATE_DAY, Warehouse
 from tillhouse.streaming import transactions
 from tillhouse.streaming.customers import start_customer_history
@@ -32,12 +32,16 @@ def stream_landing_to_fact(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_fact_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    today: date = TODAY,
+    batch_bytes: int = STREAM_BATCH_BYTES,
 ) -> DataFrame:
     """Keep a converted, flagged fact current from raw versions that arrive late and out of order."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     fact = warehouse.mart("live_transactions", BY_TRANSACTION_DAY)
-    raw, rates = inputs.stream("raw_transactions"), inputs.read("exchange_rates")
+    raw, rates = inputs.stream("raw_transactions", batch_bytes), inputs.read("exchange_rates")
     transactions.start_fact_upserts(raw, rates, today, fact, warehouse.progress_folder(fact.name)).awaitTermination()
     columns = ("transaction_ts", "updated_at", "amount", "currency", "amount_idr", "transaction_status")
     return fact.read().select(KEY, *columns, "is_quarantined", "ingestion_ts")
