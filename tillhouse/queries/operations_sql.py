@@ -24,21 +24,26 @@ _ALL_CUSTOMERS = f"""(
 HISTORY_BY_ARRIVAL = f"SELECT * FROM {sql.customer_history(_ALL_CUSTOMERS, seen_at='arrived_at')}"
 
 
-def _versions_of_sales(customers: str) -> str:
+def _version_of_each_sale(history: str) -> str:
+    """The earliest version that has not ended by the time of the sale. For an early sale that is the first."""
     return f"""(
-        SELECT transaction_id, customer_sk, valid_from, kyc_status
-        FROM {sql.fact(customers=customers)} LEFT JOIN {sql.customer_history(customers)}
-            ON customer_sk = {sql.hash_key("md5(customer_id || '|' || valid_from)")}
+        SELECT transaction_id, valid_from, kyc_status, {sql.hash_key("md5(customer_id || '|' || valid_from)")} AS sk
+        FROM sales JOIN {history} USING (customer_id)
+        WHERE transaction_ts < coalesce(valid_to, 'infinity')
+        QUALIFY valid_from = min(valid_from) OVER (PARTITION BY transaction_id)
     )"""
 
 
 REKEYED_SALES = f"""
+WITH sales AS MATERIALIZED {sql.CURRENT}, customers AS MATERIALIZED {_ALL_CUSTOMERS},
+    old_history AS MATERIALIZED {sql.customer_history()},
+    new_history AS MATERIALIZED {sql.customer_history("customers")}
 SELECT transaction_id, customer_id, transaction_ts, old.valid_from AS old_version_from,
     new.valid_from AS new_version_from, old.kyc_status AS old_kyc_status, new.kyc_status AS new_kyc_status,
-    new.customer_sk
-FROM {sql.CURRENT}
-JOIN {_versions_of_sales("raw_customers")} old USING (transaction_id)
-JOIN {_versions_of_sales(_ALL_CUSTOMERS)} new USING (transaction_id)
+    coalesce(new.sk, -1) AS customer_sk
+FROM sales
+LEFT JOIN {_version_of_each_sale("old_history")} old USING (transaction_id)
+LEFT JOIN {_version_of_each_sale("new_history")} new USING (transaction_id)
 WHERE old.valid_from IS DISTINCT FROM new.valid_from
 """
 
