@@ -116,15 +116,15 @@ def text_measures(text: Column) -> Column:
 
 
 def _repeated_words(tokens: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(tokens, start, REPEAT_WINDOW)))
+    number = F.size(tokens) - REPEAT_WINDOW + 1
 
-    def covered_words(every: Column) -> Column:
-        # Most texts repeat no window, and are spared the sort.
-        has_repeats = F.size(F.array_distinct(every)) < F.size(every)
-        return F.when(has_repeats, let(_repeated_starts(every), _words_covered)).otherwise(0)
+    def each_window(form: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(1), number), lambda start: form(F.slice(tokens, start, REPEAT_WINDOW)))
 
-    return let(windows, covered_words)
+    # Windows with different hashes differ. Most texts end there, and are spared spelling out and sorting theirs.
+    may_repeat = F.size(F.array_distinct(each_window(F.xxhash64))) < number
+    starts = _repeated_starts(each_window(lambda window: F.concat_ws(" ", window)))
+    return F.when(may_repeat, let(starts, _words_covered)).otherwise(0)
 
 
 def _repeated_starts(windows: Column) -> Column:
