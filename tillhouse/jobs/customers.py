@@ -63,9 +63,10 @@ def continue_dimension(dimension: Table, history: Table) -> None:
     """Bring the customer ``dimension`` up to the ``history``. Both are partitioned alike, so it copies what changed."""
     source = history.version()
     notes = {"history_version": source.number, "restatements": source.notes["restatements"]}
-    if not dimension.exists():
+    followed = dimension.version().notes.get("history_version")
+    if followed is None:
         dimension.replace(star.customer_dimension(history.read()), **notes)
-    elif (followed := dimension.version().notes["history_version"]) != source.number:
+    elif followed != source.number:
         months = history.days_changed_since(followed)
         members = dimension.with_day(star.customer_dimension(history.read().where(history.on_days(months))))
         # The unknown member is open, and is written only with the other open ones.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import from_micros
+from tillhouse.operators.dedup import prefilter_by_key
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Day, Table
 
@@ -74,7 +75,7 @@ def replace_keys(table: Table, rows: DataFrame, key: str, work_folder: str | Non
     Only the days on which a row really appears, changes or vanishes are rewritten.
     """
     rows = materialize(table.with_day(rows), work_folder)
-    held = table.read().join(rows.select(key), key, "left_semi").select(*rows.columns)
+    held = prefilter_by_key(table.read(), rows, key).join(rows.select(key), key, "left_semi").select(*rows.columns)
     unmatched = held.union(rows).groupBy(*rows.columns).count().where("count = 1")
     days = distinct_days(unmatched.select(table.day))
     others = table.read().join(rows.select(key), key, "left_anti")
