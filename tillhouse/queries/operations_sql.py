@@ -25,11 +25,11 @@ HISTORY_BY_ARRIVAL = f"SELECT * FROM {sql.customer_history(_ALL_CUSTOMERS, seen_
 
 
 def _version_of_each_sale(history: str) -> str:
-    """The earliest version that has not ended by the time of the sale. For an early sale that is the first."""
+    """The earliest version that has not ended by the time of the sale. The first reaches back to 1900."""
     return f"""(
         SELECT transaction_id, valid_from, kyc_status, {sql.hash_key("md5(customer_id || '|' || valid_from)")} AS sk
         FROM sales JOIN {history} USING (customer_id)
-        WHERE transaction_ts < coalesce(valid_to, 'infinity')
+        WHERE transaction_ts >= '1900-01-01' AND transaction_ts < coalesce(valid_to, 'infinity')
         QUALIFY valid_from = min(valid_from) OVER (PARTITION BY transaction_id)
     )"""
 
