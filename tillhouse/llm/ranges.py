@@ -45,7 +45,7 @@ def find_ranges(keyed: DataFrame, ranges: int, seed: int = 0) -> KeyRanges:
     measured, and one with more than twice its share is sampled and cut again, now also between the ties of a key. So a
     key that holds a third of the data spreads over a third of the ranges. Only rows equal in both always stay together.
 
-    The driver sees a few samples and one total for each range, however many rows there are.
+    Only a few samples and one total are collected for each range, however many rows there are.
     """
     totals = keyed.groupBy("key", "tie").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     records = materialize(totals)
