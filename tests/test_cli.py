@@ -22,6 +22,7 @@ LISTS_OF_FAULTS = (
     "gaps",
     "duplicate_keys",
     "rows_beyond_lookback",
+    "ambiguous_attributes",
     "unknown_branch_rows",
 )
 
@@ -112,7 +113,8 @@ def test_a_query_runs_by_name(data, output_of):
 
 def test_deliveries_are_published(data, output_of, tmp_path):
     live = output_of("publish", data["sample"], str(tmp_path / "landing")).where("is_live")
-    assert values(live, "path") == sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*/*/*/*.csv"))
+    published = tmp_path.glob("landing/[0-9]*/*/*/*.csv")
+    assert values(live, "path") == sorted(str(path.relative_to(tmp_path)) for path in published)
 
 
 def test_upkeep_commands_change_the_warehouse_and_exit_codes_report_faults(spark, tmp_path, capsys):
