@@ -18,6 +18,7 @@ from tests.llm.corpus import (
 )
 from tests.support.comparison import values
 from tests.support.environment import sample_folder
+from tillhouse.llm import near_duplicates
 from tillhouse.llm.minhash import MinHash
 from tillhouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tillhouse.llm.queries import minhash_dedup
@@ -90,6 +91,34 @@ def test_dropping_leaves_one_row_of_each_group_with_all_its_columns(spark):
     assert values(kept, "doc_id", "kept") == [(n, "the caller's") for n in (0, 1, 2, 3, 4, 6, 7, 9, None, None)]
 
 
+def test_texts_alone_decide_the_links_where_ids_are_null_or_shared(spark):
+    first, bridge, far = (counting(start, start + 100) for start in (0, 8, 16))
+    story, tale, nameless = prose(1, 200), prose(2, 200), prose(3, 200)
+    rows = [(1, first), (None, bridge), (2, far), (3, story), (4, f"{story} end"), (4, tale), (5, f"{tale} end")]
+    docs = documents(spark, [document(*row) for row in (*rows, (None, nameless), (None, f"{nameless} end"))])
+    assert values(find_near_duplicates(docs), "doc_id", "component_id") == [
+        *((1, 1), (2, 1), (3, 3), (4, 3), (4, 4), (5, 4)),
+        *((None, 1), (None, None), (None, None)),
+    ]
+    *named, (no_id, text) = values(drop_near_duplicates(docs), "doc_id", "text")
+    assert named == [(1, first), (3, story), (4, tale)]
+    assert no_id is None and text.startswith(nameless)
+
+
+def test_tiles_stay_small_when_one_row_or_one_id_holds_a_third_of_the_table(spark, monkeypatch):
+    story, sizes, confirm = prose(1, 200), [], near_duplicates._confirmed_links
+
+    def measure(tiles, scheme):
+        sizes.extend(values(tiles.groupBy("bucket", "low_block", "high_block").count(), "count"))
+        return confirm(tiles, scheme)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", measure)
+    rows = [document(1, story)] * 40
+    rows += [document(doc_id, f"{story} end{n}") for n, doc_id in enumerate([2] * 40 + list(range(3, 43)))]
+    assert values(find_near_duplicates(documents(spark, rows), block_documents=4), "component_id") == [1] * 120
+    assert max(sizes) < 30
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(drop_near_duplicates(documents(spark, []))) == []
 

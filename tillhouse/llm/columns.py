@@ -17,6 +17,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def document_key() -> Column:
+    """What ties a result to its row, also where ids are null or repeated. As a struct, it joins on a null id too."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 

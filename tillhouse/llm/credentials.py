@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import ROW, let, pack_rows, unpack_rows
+from tillhouse.llm.columns import ROW, document_key, let, pack_rows, unpack_rows
 from tillhouse.llm.joins import salted_join, split_by_keys
 from tillhouse.sources.scratch import materialize
 
@@ -39,11 +39,6 @@ _STAND_IN = r"(?i:example|sample|dummy|change_?me|placeholder|redacted|your[_-]|
 _LEAST_DISTINCT_CHARACTERS = 5
 
 
-def document_key() -> Column:
-    """What ties a finding to its row, also where ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
 def find_secrets(
     docs: DataFrame,
     repository: str = "doc_id",

@@ -3,7 +3,7 @@
 Only connectivity is wanted, so pairs never become rows. Documents meet in tiles of bounded size, where a pair is
 skipped once its ends are connected, and a tile returns at most one link per document. There are three steps:
 
-1. Documents with equal sets collapse into one.
+1. Documents with equal sets collapse into one node. Ids only name the groups in the end, so they need not be unique.
 2. Each document meets others that have the same least bucket mate. This takes linear work, and connects nearly all of a
    group of near copies however large it is.
 3. Buckets that still span several components are searched completely, except for the pairs inside their largest
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_matrix
-from tillhouse.llm.columns import ROW, pack_rows, text_or_empty, unpack_rows
+from tillhouse.llm.columns import ROW, document_key, pack_rows, text_or_empty, unpack_rows
 from tillhouse.llm.joins import likely_matches, salted_join, split_by_keys
 from tillhouse.llm.minhash import MinHash
 from tillhouse.operators.components import connected_components
@@ -40,84 +40,104 @@ def find_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), block_doc
     ``component_id`` is the least id that a chain of similar documents reaches, and ``kept`` marks that document.
     ``block_documents`` bounds what a task compares at once.
 
-    A null or wordless text is linked with nothing, and texts of any length are read whole. Repeated rows get the same
-    result each. Different texts under one id may inherit each other's links. A row without an id joins a document with
-    the very same set; failing that, it is kept and has no component. Other columns are ignored; no rows give no rows.
+    A null or wordless text is linked with nothing, and texts of any length are read whole. Texts alone decide the
+    links, so repeated rows get the same result each, and different texts under one id are judged apart. A row without
+    an id links like any other; where its whole group lacks ids, it is kept and has no component. Other columns are
+    ignored; no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    load = F.greatest(F.lit(1 / block_documents), F.least(F.octet_length("text") / _BLOCK_BYTES, F.lit(1.0)))
-    sketched = texts.select("doc_id", load.alias("load"), scheme.sketch(F.col("text")).alias("sketch"))
-    sketches = materialize(sketched.select("doc_id", "load", "sketch.*"))
-
-    distinct_sets = materialize(
-        sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        .groupBy("fingerprint")
-        .agg(F.min_by(F.struct("doc_id", "load", "signature", "buckets"), "doc_id").alias("first"))
-        .select("fingerprint", "first.*")
-    )
-    roots = _connect(distinct_sets, texts, scheme)
-    by_set = _with_component(distinct_sets, roots).select("fingerprint", "component")
-    component = F.coalesce("component", "doc_id")
-    return salted_join(sketches, by_set, "fingerprint", "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    doc_id, component = (F.col(name)["doc_id"].cast("long") for name in ("document", "first"))
+    return _with_first_of_group(docs, scheme, block_documents).select(
+        doc_id.alias("doc_id"),
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(doc_id).alias("kept"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, with all their columns.
+def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), block_documents: int = 256) -> DataFrame:
+    """One row of each group that ``find_near_duplicates`` finds, with all its columns.
 
-    Of rows with the same id and text one stays, the same one in every run. Rows without an id all stay.
+    It is the row with the least id. Where that id is repeated or null, a hash picks the same row in every run.
     """
-    verdicts = find_near_duplicates(docs, scheme).where("doc_id IS NOT NULL")
-    by_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    affected = materialize(by_id.where("NOT kept OR rows > 1"))
+    is_first = F.col("document") == F.col("first")
+    verdicts = _with_first_of_group(docs, scheme, block_documents).groupBy("document", is_first.alias("kept")).count()
+    affected = materialize(verdicts.where("NOT kept OR count > 1"))
 
-    packed = pack_rows(docs, doc_id=F.col("doc_id").cast("long"))
-    maybe, untouched = split_by_keys(packed, affected, "doc_id")
+    maybe, untouched = split_by_keys(pack_rows(docs, document=document_key()), affected, "document")
     one_of_each = (
-        maybe.join(affected.where("kept"), "doc_id", "left_semi")
-        .groupBy("doc_id", F.xxhash64(F.col(ROW)["text"]))
+        maybe.join(affected.where("kept"), "document", "left_semi")
+        .groupBy("document")
         .agg(F.min_by(ROW, F.xxhash64(F.to_json(ROW))).alias(ROW))
     )
-    single = untouched.select(ROW).union(maybe.join(affected, "doc_id", "left_anti").select(ROW))
+    single = untouched.select(ROW).union(maybe.join(affected, "document", "left_anti").select(ROW))
     return unpack_rows(single.union(one_of_each.select(ROW)))
 
 
-def _connect(distinct_sets: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
-    """(node, root) for every document that is not the least of its component."""
-    entries = distinct_sets.select("doc_id", "load", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("least_mate"), F.count("*").alias("size"))
+def _with_first_of_group(docs: DataFrame, scheme: MinHash, block_documents: int) -> DataFrame:
+    """For each row: its key as ``document``, its ``n_shingles``, and the key of the ``first`` document of its group."""
+    texts = docs.select(document_key().alias("document"), text_or_empty().alias("text"))
+    load = F.greatest(F.lit(1 / block_documents), F.least(F.octet_length("text") / _BLOCK_BYTES, F.lit(1.0)))
+    sketched = texts.select("document", load.alias("load"), scheme.sketch(F.col("text")).alias("sketch"))
+    sketches = materialize(sketched.select("document", "load", "sketch.*"))
+
+    details = F.struct("document", "load", "signature", "buckets")
+    # Storing the numbers of the nodes keeps them the same when a later task is retried.
+    nodes = materialize(
+        sketches.where("n_shingles > 0")
+        .groupBy("fingerprint")
+        .agg(F.min_by(details, _id_order("document")).alias("first"))
+        .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first.*")
+    )
+
+    def least(document: str) -> Column:
+        return F.min_by(document, _id_order(document))
+
+    linked = _with_component(nodes.select("node", "fingerprint", "document"), _connect(nodes, texts, scheme))
+    named = with_group_aggregate(linked, "component", "node", "first", least("document"), least)
+    rows = salted_join(sketches, named.select("fingerprint", "first"), "fingerprint", "document", "left")
+    return rows.select("document", "n_shingles", F.coalesce("first", "document").alias("first"))
+
+
+def _id_order(document: str) -> Column:
+    """Sorts document keys by id, with null last, and then by the hash of the text."""
+    return F.struct(F.col(document)["doc_id"].isNull(), document)
+
+
+def _connect(nodes: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """(node, root) for every node that is not the least of its component."""
+    entries = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("least_mate"), F.count("*").alias("size"))
     shared = materialize(buckets.where("size > 1").drop("size"))
-    members = materialize(salted_join(likely_matches(entries, shared, "bucket"), shared, "bucket", "doc_id"))
+    members = materialize(salted_join(likely_matches(entries, shared, "bucket"), shared, "bucket", "node"))
 
-    suspects = members.groupBy("doc_id").agg(F.min("least_mate").alias("least_mate"))
-    for details in (distinct_sets.drop("fingerprint"), texts):
-        suspects = suspects.join(likely_matches(details, members, "doc_id"), "doc_id")
-    suspects = materialize(suspects)
+    mates = members.groupBy("node").agg(F.min("least_mate").alias("least_mate"))
+    wanted = materialize(mates.join(likely_matches(nodes.drop("fingerprint"), members, "node"), "node"))
+    # Repeated rows are reduced to one in the tasks that read them.
+    one_text_each = likely_matches(texts, wanted, "document").dropDuplicates(["document"])
+    suspects = materialize(wanted.join(one_text_each, "document").drop("document"))
 
     roots = connected_components(_confirmed_links(_tiles_by_least_mate(suspects), scheme))
     undecided = _with_candidates(_tiles_of_open_buckets(_with_component(members, roots), suspects), scheme)
-    late_links = _confirmed_links(undecided.join(suspects.select("doc_id", "text"), "doc_id"), scheme)
+    late_links = _confirmed_links(undecided.join(suspects.select("node", "text"), "node"), scheme)
     if late_links.isEmpty():
         return roots
     return connected_components(late_links.union(roots))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return rooted.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
+    return rows.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
 def _random_block(blocks: Column, draw: int = 0) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(draw)), blocks)
+    return F.pmod(F.xxhash64("node", F.lit(draw)), blocks)
 
 
 def _tiles_by_least_mate(suspects: DataFrame) -> DataFrame:
     """One tile for each group that fits a block. In a larger group each document joins two blocks, which ties them."""
-    groups = with_group_aggregate(suspects, "least_mate", "doc_id", "group_load", F.sum("load"), F.sum)
+    groups = with_group_aggregate(suspects, "least_mate", "node", "group_load", F.sum("load"), F.sum)
     blocks = F.when(F.col("group_load") > 1, F.ceil(2 * F.col("group_load"))).otherwise(1)
     block = F.explode(F.array_distinct(F.array(_random_block(blocks), _random_block(blocks, draw=1))))
-    tile = {"bucket": "least_mate", "low_block": "block", "high_block": "block", "component": "doc_id"}
+    tile = {"bucket": "least_mate", "low_block": "block", "high_block": "block", "component": "node"}
     # The group stands in for a bucket, and is the only one that its documents are in.
     own_bucket = {"buckets": F.array("least_mate")}
     return groups.withColumn("block", block).withColumns({name: F.col(of) for name, of in tile.items()} | own_bucket)
@@ -146,12 +166,12 @@ def _tiles_of_open_buckets(members: DataFrame, suspects: DataFrame) -> DataFrame
     block = F.when(is_settled, open_blocks + _random_block(settled_blocks)).otherwise(_random_block(open_blocks))
     partners = F.when(is_settled, open_blocks).otherwise(open_blocks + settled_blocks)
     return (
-        salted_join(likely_matches(members, layout, "bucket"), layout, "bucket", "doc_id")
-        .join(suspects.select("doc_id", "signature", "buckets"), "doc_id")
+        salted_join(likely_matches(members, layout, "bucket"), layout, "bucket", "node")
+        .join(suspects.select("node", "signature", "buckets"), "node")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .select(*_TILE, "block", "doc_id", "component", "signature", "buckets")
+        .select(*_TILE, "block", "node", "component", "signature", "buckets")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import credentials
-from tillhouse.llm.columns import text_or_empty, word_count
+from tillhouse.llm.columns import document_key, text_or_empty, word_count
 from tillhouse.llm.language import identify_languages, learn_profiles
 from tillhouse.llm.line_quality import clean_lines
 from tillhouse.llm.minhash import MinHash
@@ -87,7 +87,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     live = spans(F.lit(credentials.LIVE), "secret_start", F.col("verdict") == credentials.LIVE)
     found = credentials.find_secrets(docs).groupBy("document").agg(matches.alias("base"), live.alias("live"))
     return (
-        docs.select("doc_id", credentials.document_key().alias("document"))
+        docs.select("doc_id", document_key().alias("document"))
         .join(found, "document", "left")
         .select(
             "doc_id",
