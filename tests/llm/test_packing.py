@@ -91,6 +91,22 @@ def test_odd_rows_are_all_placed_and_repeats_lie_apart(spark):
     assert sorted(row["copy"] for row in rows if row["doc_id"] == 7) == [0, 1]
 
 
+def test_sequences_hold_the_right_text_where_ids_are_null_shared_or_repeated(spark):
+    rows = [*odd_documents(), document(None, prose(20, 30)), document(5, prose(21, 30)), *[document(8, "a b")] * 50]
+    docs = with_clashing_columns(documents(spark, rows))
+    sequences = rows_of(assemble_sequences(docs, pack_documents(docs), "END"))
+    expected = Counter(token for _, text, *_ in rows for token in [*(text or "").encode().split(), b"END"])
+    assert Counter(token.encode() for sequence in sequences for token in sequence["tokens"]) == expected
+
+
+def test_bins_are_filled_although_there_are_more_sources_than_a_pool_has_pieces(spark):
+    source = "if(id % 3 = 0, 'huge', concat('site', id % 1000)) AS source"
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "string(id) AS text", source, "20 + id % 157 AS tokens")
+    rows = rows_of(pack_documents(docs, length=F.col("tokens"), pool_pieces=900))
+    assert len(rows) == 60_000
+    assert sum(row["length"] for row in rows) / (2048 * len(checked_bins(rows, PackingRules()))) >= 0.95
+
+
 def test_given_lengths_and_clusters_are_used(spark):
     pieces = pack_documents(documents(spark, odd_documents()[:3] * 2), length=F.col("n_chars"), cluster=F.col("lang"))
     assert values(pieces, "doc_id", "length", "offset") == [(3, 6, 0), (3, 6, 0)]

@@ -4,8 +4,9 @@ See Ding et al., "Fewer Truncations Improve Language Modeling" (ICML 2024). Only
 cut. Bins are kept in the order of the room they have left, and each carries two bitmaps: the sources and the duplicate
 clusters in it. A piece starts at the tightest bin that has room for it, and moves on until one is compatible.
 
-Pieces are dealt at random into pools of bounded size, and each task packs whole pools. So a huge source or cluster
-spreads over all of them, and no text is shuffled.
+Each source is cut at random into small lots, lots are dealt into pools of bounded size, and each task packs whole
+pools. So a huge source or cluster spreads over all pools, while the pieces of a small source still find each other and
+can fill a bin that admits few sources. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -19,10 +20,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import let, text_or_empty, word_count, words
+from tillhouse.llm.columns import document_key, let, text_or_empty, word_count, words
+from tillhouse.llm.joins import salted_join
+from tillhouse.operators.skew import with_group_aggregate
 from tillhouse.sources.scratch import materialize
 
-_PIECE = ("doc_id", "copy", "source", "cluster", "start", "length")
+_PIECE = ("doc_id", "text_hash", "copy", "source", "cluster", "start", "length")
+
+# Fewer and larger lots fill bins better, but make pools less even in size.
+_LOTS_PER_POOL = 32
+
+# A pool is packed in the order that needs fewer bins. Longest first suits long pieces. Among short ones it gives every
+# bin its last source long before it is full, which going source by source avoids.
+_ORDERS = ([("length", "descending"), ("source", "ascending")], [("source", "ascending"), ("length", "descending")])
 
 
 @dataclass(frozen=True)
@@ -50,9 +60,10 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece: ``length`` tokens of a document from ``start``, which lie at ``offset`` in bin ``bin_id``.
 
-    The other columns are ``doc_id``, ``source``, a hash of the ``cluster``, and ``copy``, which numbers repeated rows
-    from 0. ``length`` defaults to the document's words and one end token; pass a tokenizer's count to pack by that.
-    ``cluster`` defaults to the text, and can be a near-duplicate component. Bin ids are unique but have gaps.
+    The other columns are ``doc_id``, ``text_hash``, ``source``, a hash of the ``cluster``, and ``copy``, which numbers
+    repeated rows from 0. ``length`` defaults to the document's words and one end token; pass a tokenizer's count to
+    pack by that. ``cluster`` defaults to the text, and can be a near-duplicate component. Bin ids are unique but have
+    gaps.
 
     Every token is placed once. A long document fills whole bins and leaves one shorter piece. A null or empty text is
     its end token, while a null or non-positive ``length`` leaves nothing to place. Null is a source like any other, and
@@ -61,9 +72,10 @@ def pack_documents(
     """
     length = word_count(text_or_empty()) + 1 if length is None else length.cast("long")
     cluster = F.col("text") if cluster is None else cluster
+    cluster_hash = F.when(cluster.isNotNull(), F.xxhash64(cluster))
     described = docs.select(
-        "doc_id", "source", F.when(cluster.isNotNull(), F.xxhash64(cluster)).alias("cluster"), length.alias("tokens")
-    )
+        document_key().alias("document"), "source", cluster_hash.alias("cluster"), length.alias("tokens")
+    ).select("document.*", "source", "cluster", "tokens")
     counted = materialize(described.groupBy(*described.columns).count()).where("tokens > 0")
     pieces = (
         counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
@@ -74,29 +86,33 @@ def pack_documents(
     pools = max(math.ceil(pieces.count() / pool_pieces), 1)
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("cluster", "source", "doc_id", "copy", "start")]
-        pool, number = pool.sort_by([("length", "descending"), *ties]), pool["pool"][0].as_py()
-        places = list(best_fit(*(pool[name].to_pylist() for name in ("length", "source", "cluster")), rules))
+        number = pool["pool"][0].as_py()
+        pool, places = min((_pack_in_order(pool, order, rules) for order in _ORDERS), key=lambda one: max(one[1])[0])
         bin_ids = pa.array([bin_number * pools + number for bin_number, _ in places], pa.int64())
         offsets = pa.array([offset for _, offset in places], pa.int64())
         return pa.table([*pool.select(_PIECE).columns, bin_ids, offsets], [*_PIECE, "bin_id", "offset"])
 
     schema = pieces.schema.toNullable().add("bin_id", "long").add("offset", "long")
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64(*_PIECE), F.lit(pools)))
+    pooled = _with_pool(pieces, pools, lot_pieces=max(pool_pieces / _LOTS_PER_POOL, 1))
     return pooled.groupBy("pool").applyInArrow(pack_pool, schema)
 
 
 def assemble_sequences(docs: DataFrame, pieces: DataFrame, end_token: str = "<|endoftext|>") -> DataFrame:
-    """Each ``bin_id`` with its ``tokens``, for ``pieces`` of the default length and docs with one text per id."""
-    placed = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("bin_id", "offset", "start", "length")).alias("at"))
-    texts = docs.groupBy("doc_id").agg(F.max("text").alias("text"))
+    """Each ``bin_id`` with its ``tokens``, for the ``pieces`` into which ``docs`` were packed by the default length.
+
+    A piece finds its text by id and hash, so ids may be null or shared, and the copies of a row spread over the tasks.
+    """
+    place = F.struct("bin_id", "offset", "start", "length")
+    copies = pieces.groupBy(F.struct("doc_id", "text_hash").alias("document"), "source", "copy")
+    placed = materialize(copies.agg(F.collect_list(place).alias("at")))
+    texts = docs.select(document_key().alias("document"), "text").dropDuplicates(["document"])
 
     def cut(tokens: Column) -> Column:
         return F.transform(
             "at", lambda at: at.withField("tokens", F.slice(tokens, at.start.cast("int") + 1, at.length.cast("int")))
         )
 
-    joined = texts.join(placed, texts["doc_id"].eqNullSafe(placed["doc_id"]))
+    joined = salted_join(placed, texts, "document", F.struct("source", "copy"))
     parts = joined.select(F.inline(let(F.array_append(words(text_or_empty()), end_token), cut)))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "tokens")))
     return parts.groupBy("bin_id").agg(F.flatten(in_order.tokens).alias("tokens"))
@@ -143,6 +159,24 @@ def best_fit(
         yield number, rules.capacity - room
 
 
+def _pack_in_order(
+    pool: pa.Table, order: list[tuple[str, str]], rules: PackingRules
+) -> tuple[pa.Table, list[tuple[int, int]]]:
+    """The sorted pool, and the bin number and offset of each of its pieces."""
+    ties = [(name, "ascending") for name in ("cluster", "doc_id", "text_hash", "copy", "start")]
+    pool = pool.sort_by(order + ties)
+    return pool, list(best_fit(*(pool[name].to_pylist() for name in ("length", "source", "cluster")), rules))
+
+
+def _with_pool(pieces: DataFrame, pools: int, lot_pieces: float) -> DataFrame:
+    """Add each piece's ``pool``. It goes there in a lot of about ``lot_pieces`` of its source, or with all of them."""
+    # As a struct, the null source is a group like any other.
+    drawn = pieces.withColumns({"origin": F.struct("source"), "draw": F.xxhash64(*_PIECE)})
+    sized = with_group_aggregate(drawn, "origin", "draw", "source_pieces", F.count("*"), F.sum)
+    lot = F.pmod("draw", F.ceil(F.col("source_pieces") / lot_pieces))
+    return sized.select(*_PIECE, F.pmod(F.xxhash64("source", lot), F.lit(pools)).alias("pool"))
+
+
 def _bits(values: Sequence[Hashable]) -> dict[Hashable, int]:
     """A bit of its own for each distinct value, so the bitmaps are exact."""
     return {value: 1 << number for number, value in enumerate(dict.fromkeys(values))}
