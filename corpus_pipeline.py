@@ -2,20 +2,28 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns that they were given. What a stage makes of nulls, repeats and other odd rows is said by the operator it calls.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.credentials import find_secrets, redact_secrets
 from tillhouse.llm.language import keep_known_languages, learn_profiles
 from tillhouse.llm.mixing import mix_sources, rotating_weights
 from tillhouse.llm.near_duplicates import drop_near_duplicates
-from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.queries import MIX_BUDGET, MIX_MOST_COPIES, MIX_WEIGHTS
 from tillhouse.llm.tables import read_table
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import create_session
+from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.scratch import scratch_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +60,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the documents in ``sf_dir``. Each result is stored as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the ``STAGES`` to the documents in ``sf_dir``, and return the places of the pieces.
+
+    Each result is stored as Parquet under its stage's name, for the next to read. Without an ``output_dir`` these last
+    until the application ends. With one, a stage that is stored there is not run again, so a stopped run is finished by
+    repeating it, and new documents need a new folder.
+    """
+    folder = output_dir or scratch_folder(spark).path
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = _stored_once(spark, folder, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """``run`` the stages, then store the sequences themselves, cut from the masked texts, as ``sequences``."""
+    pieces = run(spark, sf_dir, output_dir)
+    mixed = spark.read.parquet(f"{output_dir}/source_mix")
+    return _stored_once(spark, output_dir, "sequences", partial(assemble_sequences, mixed, pieces))
+
+
+def _stored_once(spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``folder/name``, computed if it is not there. It gets its name only when it is complete."""
+    files, path = FileSystem(spark, folder), f"{folder}/{name}"
+    if not files.exists(path):
+        with files.new_folder(folder, "_writing") as draft:
+            compute().write.parquet(f"{draft}/{name}")
+            files.move(f"{draft}/{name}", path)
+    return spark.read.parquet(path)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where the result of each stage and the sequences are stored")
+    arguments = parser.parse_args()
+    write_sequences(create_session(), arguments.data_dir, arguments.output_dir)

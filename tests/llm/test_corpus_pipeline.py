@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import document, documents, odd_documents, rows_of, sample_rows, with_clashing_columns
 from tillhouse.sources.scratch import materialize
@@ -37,6 +39,30 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert sum(row["length"] for row in results[4]) == sum(len(row["text"].encode().split()) + 1 for row in results[3])
 
 
+def test_a_stopped_run_goes_on_from_its_last_stage_and_its_sequences_hold_no_secret(spark, tmp_path, monkeypatch):
+    rows = [tuple(row.values()) for row in sample_rows("documents")[:40]]
+    longest = max((text for _, text, *_ in rows), key=lambda text: len(set(text.split())))
+    leaky = document(904, f"{' '.join(reversed(longest.split()))} {LEAK}")
+    docs = documents(spark, [(*row[:3], "web", row[4]) for row in (*rows, leaky)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    output, (*early, last) = tmp_path / "output", corpus_pipeline.STAGES
+
+    def fail(spark, docs, sf_dir):
+        return docs.selectExpr("string(raise_error('stopped')) AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*early, (last[0], fail)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.write_sequences(spark, str(tmp_path), str(output))
+    assert {path.name for path in output.iterdir()} == {name for name, _ in early}
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, fail) for name, _ in early), last])
+    sequences = rows_of(corpus_pipeline.write_sequences(spark, str(tmp_path), str(output)))
+    tokens = Counter(token for sequence in sequences for token in sequence["tokens"])
+    mixed = rows_of(spark.read.parquet(str(output / "source_mix")))
+    assert tokens == Counter(token for row in mixed for token in [*row["text"].split(), "<|endoftext|>"])
+    assert '"[REDACTED]"' in tokens and LEAK.split()[-1] not in tokens
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
