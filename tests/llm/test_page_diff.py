@@ -100,6 +100,20 @@ def test_markup_settles_what_two_pages_cannot(spark):
     assert values(found, "text") == [f"Title {n}\nA quoted line.\nBody {n}" for n in (1, 2)]
 
 
+def test_a_wrapper_around_the_page_is_no_frame_and_lines_of_links_are_no_text(spark):
+    story, links = prose(1, 40), "<div><a href=/a>Older story</a> | <a href=/b>Newer story</a></div>"
+    body = f"<h1>Title</h1><p>{story}</p>"
+    wanted = {
+        f"<form><nav>Menu</nav><article>{body}</article><div class=comments>Nice</div></form>": f"Title\n{story}",
+        f"<div class=sidebar-layout>{body}<div class=sidebar>See also</div></div>": f"Title\n{story}",
+        f"{links}{body}<p>See <a href=/c>this</a>.<p><a name=end>The end": f"Title\n{story}\nSee this.\nThe end",
+        f"<article><p>Brief.</article><aside>{body}</aside>": "Brief.",
+        f"<header><h1>A site with a long name</h1>{links}</header><footer>Legal</footer>": "",
+    }
+    found = by_id(extract_main_text(pages(spark, [(n, None, page) for n, page in enumerate(wanted)])), "page_id")
+    assert [found[n]["text"] for n in range(len(wanted))] == list(wanted.values())
+
+
 def test_no_pages_give_no_rows(spark):
     assert rows_of(extract_main_text(pages(spark, []))) == []
 
@@ -112,6 +126,7 @@ def test_no_pages_give_no_rows(spark):
         ("<script>x='</p>'</script><style>p{}</style><!-- <p>no -->yes<p hidden>no<p>so", ["yes", "so"]),
         ("</div>1 < 2<![odd[ x ]]><ul><li>a<li>b", ["1 < 2", "a", "b"]),
         ("<p>one <span class=ad>buy</span> sentence", ["one sentence"]),
+        ("<body style='display:none'><p style='color:red; DISPLAY: none'>no<p style>yes", ["yes"]),
     ],
 )
 def test_lines_are_the_visible_blocks(page, lines):

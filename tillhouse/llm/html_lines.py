@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Elements that begin a new line, that have no content, and whose content is not shown as text.
@@ -29,16 +30,20 @@ _FRAME_WORDS = frozenset(
 # Class names that describe an element instead of naming it, such as "has-sidebar", or that name an article's title.
 _DESCRIPTION = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with)[-_]|^(?:article|entry|post|story)[-_]+header$")
 
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
 
 class Line(NamedTuple):
     text: str
-    # In a menu, header, footer, sidebar, notice, advert, form or reader's comment.
-    in_frame: bool
+    # The number of the innermost menu, header, footer, sidebar, notice, advert, form or comment around it, or 0.
+    frame: int
     # In an <article> or <main>.
     in_article: bool
     # An unadorned paragraph, heading or the like inside an <article> or <main>.
     is_prose: bool
     is_headline: bool
+    # Nothing but links and what separates them.
+    is_links: bool
 
 
 def read_lines(html: str | None) -> list[Line]:
@@ -58,7 +63,7 @@ class _Element(NamedTuple):
     tag: str = ""
     block: str = ""
     unshown: bool = False
-    in_frame: bool = False
+    frame: int = 0
     in_article: bool = False
     is_prose: bool = False
 
@@ -68,6 +73,9 @@ class _LineReader(HTMLParser):
         super().__init__()
         self.lines: list[Line] = []
         self._pieces: list[str] = []
+        self._unlinked: list[str] = []
+        self._in_link = False
+        self._frames = count(1)
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
 
@@ -81,18 +89,20 @@ class _LineReader(HTMLParser):
             self.handle_endtag("p")
             if tag == self._open[-1].block and tag in ("li", "dd", "dt", "td", "th"):
                 self.handle_endtag(tag)
+        if tag == "a":
+            self._in_link = any(name == "href" for name, _ in attrs)
 
         parent, names = self._open[-1], _name_words(attrs)
         is_main = tag == "main" or ("role", "main") in attrs
         in_article = parent.in_article or is_main or tag == "article"
-        in_frame = not is_main and (parent.in_frame or _is_frame(tag, names, in_article))
-        if in_frame != parent.in_frame and not is_block and self._pieces:
+        frame = 0 if is_main else next(self._frames) if _is_frame(tag, names, in_article) else parent.frame
+        if frame != parent.frame and not is_block and self._pieces:
             # An advert within a sentence must not cut the sentence in two.
             element = parent._replace(tag=tag, unshown=True)
         else:
-            unshown = parent.unshown or tag in _UNSHOWN or any(name == "hidden" for name, _ in attrs)
+            unshown = parent.unshown or tag in _UNSHOWN or _is_hidden(tag, attrs)
             is_prose = in_article and tag in _PROSE and not names if is_block else parent.is_prose
-            element = _Element(tag, tag if is_block else parent.block, unshown, in_frame, in_article, is_prose)
+            element = _Element(tag, tag if is_block else parent.block, unshown, frame, in_article, is_prose)
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -101,7 +111,7 @@ class _LineReader(HTMLParser):
             return
         while True:
             element, parent = self._open[-1], self._open[-2]
-            if element.tag in _BLOCKS or element.in_frame != parent.in_frame:
+            if element.tag in _BLOCKS or element.frame != parent.frame:
                 self.end_line()
             self._open.pop()
             self._open_tags[element.tag] -= 1
@@ -111,14 +121,26 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unshown and (self._pieces or not data.isspace()):
             self._pieces.append(data)
+            if not (self._in_link and self._open_tags["a"]):
+                self._unlinked.append(data)
 
     def end_line(self) -> None:
         if self._pieces:
             where = self._open[-1]
             text = " ".join("".join(self._pieces).split())
+            is_links = len(self._unlinked) < len(self._pieces) and not any(map(str.isalnum, "".join(self._unlinked)))
             self._pieces.clear()
+            self._unlinked.clear()
             if text:
-                self.lines.append(Line(text, where.in_frame, where.in_article, where.is_prose, where.block == "h1"))
+                is_headline = where.block == "h1"
+                self.lines.append(Line(text, where.frame, where.in_article, where.is_prose, is_headline, is_links))
+
+
+def _is_hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    # A page that hides all of itself does so only until its scripts have run.
+    if tag in ("html", "body"):
+        return False
+    return any(name == "hidden" or name == "style" and _HIDING_STYLE.search(value or "") for name, value in attrs)
 
 
 def _name_words(attrs: list[tuple[str, str | None]]) -> set[str]:

@@ -4,8 +4,8 @@ Pages that lie side by side on a host come from one template. Their lines are al
 the aligned lines are that template. Markup settles only what two pages cannot:
 
 - Plain paragraphs of a marked article stay even if the partner has them too, since articles get quoted and reprinted.
-- What is left of marked adverts, comments and the like goes, as does what is left outside a marked article. Such lines
-  differ from page to page, and a host's only page has no partner at all.
+- What is left of marked adverts, comments and the like goes, as does what is left outside a marked article or, on a
+  page without one, in lines of mere links. Such lines differ from page to page, and a host's only page has no partner.
 
 Pages are shuffled once, into ranges of the URL order, so a large host spreads over many tasks. The pages at the edge of
 a range visit the ranges beside it, and the result does not depend on where the ranges are cut.
@@ -13,7 +13,7 @@ a range visit the ranges beside it, and the result does not depend on where the
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator
 from itertools import batched, chain, groupby, repeat
 from operator import itemgetter
@@ -168,7 +168,19 @@ def _extract(page: _Page, neighbours: list[_Page], use_markup: bool) -> dict[str
 
 
 def _may_be_main_text(lines: list[Line]) -> list[int]:
-    unframed = [place for place, line in enumerate(lines) if not line.in_frame]
+    outer = {0, _page_wrapper(lines)}
+    unframed = [place for place, line in enumerate(lines) if line.frame in outer]
     if any(lines[place].in_article for place in unframed):
         return [place for place in unframed if lines[place].in_article or lines[place].is_headline]
-    return unframed
+    return [place for place in unframed if lines[place].is_headline or not lines[place].is_links]
+
+
+def _page_wrapper(lines: list[Line]) -> int:
+    """A frame that is really the page, such as a form around everything: it holds a headline and most of the text."""
+    if any(not line.frame and (line.in_article or line.is_headline) for line in lines):
+        return 0
+    sizes: Counter[int] = Counter()
+    for line in lines:
+        sizes[line.frame] += 0 if line.is_links or line.is_headline else len(line.text)
+    half = sum(len(line.text) for line in lines) / 2
+    return next((line.frame for line in lines if line.is_headline and sizes[line.frame] > half), 0)
