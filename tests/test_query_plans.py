@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide whether a query survives a much larger input."""
 
 import inspect
+import traceback
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,20 +10,13 @@ from pyspark.sql import DataFrameWriter
 from tests.support.plans import details, plan_of, shuffles
 from tests.support.tables import at, transaction, write_tables
 from tillhouse.plans.transactions import increment_since
-from tillhouse.queries import incidents, incremental, ingestion, marts, monitoring, operations, staging, streams
+from tillhouse.queries import incidents, monitoring, staging
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.sources.inputs import Inputs
 
 READ_ONLY = [query for query in QUERIES.values() if "output_dir" not in inspect.signature(query).parameters]
 
-# The jobs that write the most: loading, building, merging, publishing, re-keying and streaming.
-WRITING = [
-    marts.run_landing_to_marts,
-    incremental.merge_fact_incremental,
-    ingestion.publish_landing_drops,
-    operations.restate_history_and_rekey_facts,
-    streams.stream_fact_upsert,
-]
+WRITING = [query for query in QUERIES.values() if query not in READ_ONLY]
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
@@ -33,17 +28,20 @@ def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, data, query):
         assert operator not in plan
 
 
-@pytest.mark.parametrize("query", WRITING)
-def test_nor_does_any_plan_that_a_job_writes(spark, data, monkeypatch, query):
-    plans, start_writing = [], DataFrameWriter.__init__
+def test_nor_does_any_plan_that_a_job_writes(spark, data, monkeypatch):
+    """The jobs run several at once, so each write is known by the calls that led to it."""
+    writes, start_writing = [], DataFrameWriter.__init__
 
     def record(writer, frame):
-        plans.append(plan_of(frame))
+        plan, callers = plan_of(frame), [call.name for call in traceback.extract_stack(limit=8)]
+        writes.append((callers, [operator for operator in FORBIDDEN_OPERATORS if operator in plan]))
         start_writing(writer, frame)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    query(spark, data["awkward"])
-    assert plans and not [operator for plan in plans for operator in FORBIDDEN_OPERATORS if operator in plan]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        list(pool.map(lambda query: query(spark, data["awkward"]), WRITING))
+    assert len(writes) >= len(WRITING)
+    assert [(callers, forbidden) for callers, forbidden in writes if forbidden] == []
 
 
 def test_copies_of_a_key_are_reduced_before_the_only_shuffle(spark, data):
