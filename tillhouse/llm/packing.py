@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import document_key, let, text_or_empty, word_count, words
 from tillhouse.llm.joins import salted_join
+from tillhouse.llm.repeats import each_copy
 from tillhouse.operators.skew import with_group_aggregate
 from tillhouse.sources.scratch import materialize
 
@@ -78,7 +79,7 @@ def pack_documents(
     ).select("document.*", "source", "cluster", "tokens")
     counted = materialize(described.groupBy(*described.columns).count()).where("tokens > 0")
     pieces = (
-        counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        each_copy(counted)
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(rules.capacity))))
         .withColumn("length", F.least(F.col("tokens") - F.col("start"), F.lit(rules.capacity)))
         .select(*_PIECE)
