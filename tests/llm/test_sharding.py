@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     COLUMNS,
+    document,
     documents,
     numbered,
     odd_documents,
@@ -52,6 +53,16 @@ def test_a_key_with_half_the_bytes_is_subdivided_and_the_order_of_keys_holds(spa
     assert sizes == pytest.approx([sum(sizes) / 5] * 5, rel=1 / 32)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_a_third_of_the_table_spreads_over_even_shards(spark, doc_id):
+    given = [document(n, prose(n, 20)) if n % 3 else document(doc_id, prose(0, 20)) for n in range(3000)]
+    runs = [rows_of(assign_shards(documents(spark, given).repartition(parts), 8)) for parts in (1, 5)]
+    assert Counter(tuple(row[name] for name in COLUMNS) for row in runs[0]) == Counter(given)
+    sizes = [sum(len(row["text"]) + 1 for row in shard) for shard in by_shard(runs[0]).values()]
+    assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=1 / 32)
+    assert by_shard(runs[0]) == by_shard(runs[1])
+
+
 def test_ranges_follow_size_not_rows_and_none_stays_overfull(spark):
     keyed = spark.range(6000).selectExpr("if(id < 2000, NULL, id) AS key", "id AS tie", "if(id < 5000, 1, 20) AS size")
     ranges = find_ranges(keyed, 50)

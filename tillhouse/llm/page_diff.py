@@ -71,7 +71,7 @@ def extract_main_text(pages: DataFrame, reach: int = 2, use_markup: bool = True)
     )
     ranges = find_ranges(keyed, shuffle_partitions(pages))
     dealt = (
-        keyed.withColumn("home", ranges.index())
+        ranges.keyed.withColumn("home", ranges.index())
         .join(F.broadcast(_visits(ranges, reach)), ["key", "tie"], "left")
         .withColumn("range", F.explode(F.array_append(F.coalesce("visits", F.array()), F.col("home"))))
         .select("range", "key", F.expr("range = home").alias("at_home"), "page_id", "url", "html")

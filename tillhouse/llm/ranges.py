@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import uniform
+from tillhouse.llm.repeats import tell_apart
 from tillhouse.sources.scratch import materialize
 
 _SAMPLES_PER_RANGE = 16
@@ -25,12 +26,13 @@ Position = tuple[bool, object, int]
 class KeyRanges:
     """Consecutive ranges of (key, tie), with the exact ``sizes`` and ``rows`` of each.
 
-    ``records`` holds one narrow row for each (key, tie) that was measured.
+    ``keyed`` holds the rows with the ties that were measured, and ``records`` one narrow row for each (key, tie).
     """
 
     splitters: list[Position]
     sizes: list[int]
     rows: list[int]
+    keyed: DataFrame
     records: DataFrame
 
     def index(self) -> Column:
@@ -43,13 +45,18 @@ def find_ranges(keyed: DataFrame, ranges: int, seed: int = 0) -> KeyRanges:
 
     Keys are integers or strings, and null sorts first. The first splitters lie between keys. Every range is then
     measured, and one with more than twice its share is sampled and cut again, now also between the ties of a key. So a
-    key that holds a third of the data spreads over a third of the ranges. Only rows equal in both always stay together.
+    key that holds a third of the data spreads over a third of the ranges. Rows equal in both stay together unless they
+    alone exceed a share; then each gets a new tie.
 
     Only a few samples and one total are collected for each range, however many rows there are.
     """
-    totals = keyed.groupBy("key", "tie").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    records = materialize(totals)
-    share = (records.agg(F.sum("size")).first()[0] or 1) / ranges
+    records = _records(keyed)
+    repeats_size = F.when(F.col("rows") > 1, F.col("size"))
+    total, largest_repeats = records.agg(F.sum("size"), F.max(repeats_size)).first()
+    share = (total or 1) / ranges
+    if (largest_repeats or 0) > share:
+        keyed = tell_apart(keyed, "tie", records.where(repeats_size > share))
+        records = _records(keyed)
 
     splitters = sorted({(*cut[:2], _BEFORE_EVERY_TIE) for cut in _quantiles(_sample(records, share, seed), share)})
     for attempt in count(seed + 1):
@@ -68,10 +75,15 @@ def find_ranges(keyed: DataFrame, ranges: int, seed: int = 0) -> KeyRanges:
         splitters=[splitters[one.range - 1] for one in measured[1:]],
         sizes=[one.size for one in measured],
         rows=[one.rows for one in measured],
+        keyed=keyed,
         records=records,
     )
 
 
+def _records(keyed: DataFrame) -> DataFrame:
+    return materialize(keyed.groupBy("key", "tie").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
+
+
 def _position(key: object, tie: int) -> Position:
     return (False, 0, tie) if key is None else (True, key, tie)
 

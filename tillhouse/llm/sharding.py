@@ -29,8 +29,9 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, seed:
     texts side by side. Equal keys share a shard unless their range is overfull, and are ordered by a hash of the id and
     the text. A shard's ``stored_size`` is within about 3% and one document of the mean.
 
-    A null text has no bytes, and a null key sorts first. Repeated rows get neighbouring slots. With fewer documents
-    than shards, or a document larger than a shard, some shards stay empty; no rows give no rows.
+    A null text has no bytes, and a null key sorts first. Repeated rows get a slot each, and run over
+    several shards if there are enough of them. With fewer documents than shards, or a document larger than a shard,
+    some shards stay empty; no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -42,7 +43,7 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, seed:
     schema = "range int, shard int, part int, first_slot long"
     layout = literal_frame(docs.sparkSession, _deal_ranges(ranges, shards, parts_per_shard), schema)
 
-    placed = keyed.withColumn("range", ranges.index()).join(F.broadcast(layout), "range")
+    placed = ranges.keyed.withColumn("range", ranges.index()).join(F.broadcast(layout), "range")
     in_part = F.row_number().over(Window.partitionBy("shard", "part").orderBy("key", "tie")) - 1
     parts = placed.repartitionById(shards * parts_per_shard, "part")
     return unpack_rows(parts, shard=F.col("shard"), slot=F.col("first_slot") + in_part)
