@@ -73,6 +73,16 @@ def test_the_mix_is_the_same_however_rows_are_partitioned_and_sources_joined(spa
     assert values(again, "doc_id", "copies") == values(planned, "doc_id", "copies")
 
 
+@pytest.mark.parametrize("texts", [1, 300])
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_source_meets_its_target_when_most_of_its_rows_agree_in_id_and_size(spark, doc_id, texts):
+    given = [document(doc_id, prose(n % texts, 10)) if n % 4 else document(n, prose(n, 10)) for n in range(400)]
+    runs = [mix_sources(documents(spark, given).repartition(parts), F.lit(1.0), budget=0.5) for parts in (1, 5)]
+    first, second = (Counter(values(mixed, *COLUMNS)) for mixed in runs)
+    assert first.total() == 200
+    assert first == second <= Counter(given)
+
+
 def test_the_sample_has_its_fixed_size_and_follows_the_priorities(spark):
     docs = spark.range(9000).selectExpr("id AS doc_id", "'web' AS source", "array(NULL, 1, 3)[id % 3] AS quality")
     planned = plan_copies(docs, F.lit(1.0), budget=0.4, size=F.lit(1), priority=F.col("quality"))
@@ -92,7 +102,8 @@ def test_odd_rows_are_mixed_unchanged(spark):
     assert mixed.columns == docs.columns
     assert Counter(values(mixed, *COLUMNS)) == Counter(odd_documents() * 2)
     planned = plan_copies(docs, F.lit(1.0), budget=0.5)
-    assert len(set(values(planned.where("doc_id = 7"), "copies", "weight"))) == 1
+    assert Counter(values(planned, *COLUMNS)) == Counter(odd_documents())
+    assert set(values(planned, "weight")) == {"the caller's"}
 
 
 def test_no_documents_give_no_rows(spark):

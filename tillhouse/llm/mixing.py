@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import ROW, pack_rows, text_or_empty, uniform, unpack_rows, word_count
 from tillhouse.llm.joins import salted_join
+from tillhouse.llm.repeats import tell_apart
 from tillhouse.sources.scratch import materialize
 
 # Up to this many sources, their rows are broadcast. Beyond it they are joined with salt.
@@ -64,17 +65,16 @@ def plan_copies(
     agree.
 
     Null is a source like any other. A null text has size 0, and a null or negative weight, size or priority counts as
-    0. Rows of a source that agree in id, size and priority, as repeats do, tie and are taken or left together. No rows
-    give no rows.
+    0. Every row has a draw of its own, also among repeated rows and under a null or shared id, so a sample may take
+    some repeats and leave others. No rows give no rows.
     """
     size = word_count(text_or_empty()) if size is None else F.greatest(size.cast("long"), F.lit(0))
     # As a struct, the null source joins like any other.
     given = {"origin": F.struct("source"), "doc_id": F.col("doc_id"), "size": size}
     sized = pack_rows(docs, **given, **({} if priority is None else {"priority": priority}))
     priority = favour_longer(F.col("size")) if priority is None else F.col("priority").cast("double")
-    rows = sized.withColumns({"priority": F.greatest(priority, F.lit(0.0)), "draw": uniform(seed, "doc_id", "size")})
+    rows, narrow = _with_draws(sized.withColumn("priority", F.greatest(priority, F.lit(0.0))), seed)
 
-    narrow = materialize(rows.drop(ROW, "doc_id"))
     targets = materialize(_targets(narrow, weight, budget, most_copies))
     attach = _broadcast_sources if targets.count() <= _BROADCAST_SOURCES else _join_sources
     plan = materialize(targets.join(_cutoffs(narrow, targets, attach), "origin", "left"))
@@ -92,6 +92,25 @@ def mix_sources(docs: DataFrame, weight: Column, budget: float = 1.0, most_copie
     return unpack_rows(planned.select(F.explode(F.array_repeat(ROW, F.col("copies").cast("int"))).alias(ROW)))
 
 
+def _with_draws(sized: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``draw`` each, and the same stored without the caller's columns.
+
+    The id and the size decide a draw. Only where rows agree in these does the rest of the row count.
+    """
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return materialize(rows.drop(ROW, "doc_id"))
+
+    rows = sized.withColumn("ticket", F.xxhash64("doc_id", "size"))
+    narrow = stored(rows)
+    shared = materialize(narrow.groupBy("ticket").count().where("count > 1"))
+    if not shared.isEmpty():
+        rows = tell_apart(rows, "ticket", shared)
+        narrow = stored(rows)
+    draw = uniform(seed, "ticket")
+    return rows.withColumn("draw", draw), narrow.withColumn("draw", draw)
+
+
 def _broadcast_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(sources), "origin")
 
