@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Sequence
 
@@ -71,3 +72,7 @@ def by_id(frame: DataFrame, key: str = "doc_id") -> dict[int | None, dict]:
 
 def sample_rows(table: str) -> list[dict]:
     return pq.read_table(f"{sample_folder('sf0.01')}/{table}.parquet").to_pylist()
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

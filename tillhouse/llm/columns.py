@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space. ``bytes.split`` cuts at the same characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+END_TOKEN = "<|endoftext|>"
+
 ROW = "row"
 
 
@@ -53,6 +55,14 @@ def unpack_rows(packed: DataFrame, **added: Column) -> DataFrame:
     )
 
 
+def with_text(packed: DataFrame, text: Column) -> DataFrame:
+    """The rows that ``pack_rows`` put away, with a new ``text``. Their ``n_chars``, if they have any, follows it."""
+    rows = unpack_rows(packed.select(F.col(ROW).withField("text", text).alias(ROW)))
+    if "n_chars" not in rows.columns:
+        return rows
+    return rows.withColumn("n_chars", F.length("text").cast(rows.schema["n_chars"].dataType))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Compute ``struct`` once for each row and add its fields as columns."""
     packed = pack_rows(rows, added=struct)

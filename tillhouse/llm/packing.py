@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import document_key, let, text_or_empty, word_count, words
+from tillhouse.llm.columns import END_TOKEN, document_key, let, text_or_empty, word_count, words
 from tillhouse.llm.joins import salted_join
 from tillhouse.llm.repeats import each_copy
 from tillhouse.operators.skew import with_group_aggregate
@@ -98,25 +98,42 @@ def pack_documents(
     return pooled.groupBy("pool").applyInArrow(pack_pool, schema)
 
 
-def assemble_sequences(docs: DataFrame, pieces: DataFrame, end_token: str = "<|endoftext|>") -> DataFrame:
-    """Each ``bin_id`` with its ``tokens``, for the ``pieces`` into which ``docs`` were packed by the default length.
+def pack_sequences(docs: DataFrame, tokens: Column, rules: PackingRules = PackingRules()) -> DataFrame:
+    """Pack ``docs`` by their ``tokens``, such as ``token_ids``, and return what ``assemble_sequences`` makes of them.
 
+    Each text is tokenized once. Rows with null or no tokens are left out; no rows give no rows.
+    """
+    # From here on texts are only compared, so a digest stands in for each.
+    tokenized = materialize(docs.select("doc_id", "source", F.sha2("text", 256).alias("text"), tokens.alias("tokens")))
+    pieces = pack_documents(tokenized, rules, length=F.array_size("tokens"))
+    return assemble_sequences(tokenized, pieces, tokens=F.col("tokens"))
+
+
+def assemble_sequences(
+    docs: DataFrame, pieces: DataFrame, end_token: str = END_TOKEN, tokens: Column | None = None
+) -> DataFrame:
+    """Each ``bin_id`` with its ``tokens``, and the ``offsets`` at which its pieces begin, for attention masks.
+
+    ``tokens`` are those by whose number ``docs`` were packed into ``pieces``: by default the words and ``end_token``.
     A piece finds its text by id and hash, so ids may be null or shared, and the copies of a row spread over the tasks.
     """
     place = F.struct("bin_id", "offset", "start", "length")
     copies = pieces.groupBy(F.struct("doc_id", "text_hash").alias("document"), "source", "copy")
     placed = materialize(copies.agg(F.collect_list(place).alias("at")))
-    texts = docs.select(document_key().alias("document"), "text").dropDuplicates(["document"])
+    # A text is smaller than its words, so it is split only after the shuffle.
+    content = text_or_empty() if tokens is None else tokens
+    split = F.array_append(words(F.col("content")), end_token) if tokens is None else F.col("content")
+    texts = docs.select(document_key().alias("document"), content.alias("content")).dropDuplicates(["document"])
 
-    def cut(tokens: Column) -> Column:
+    def cut(whole: Column) -> Column:
         return F.transform(
-            "at", lambda at: at.withField("tokens", F.slice(tokens, at.start.cast("int") + 1, at.length.cast("int")))
+            "at", lambda at: at.withField("tokens", F.slice(whole, at.start.cast("int") + 1, at.length.cast("int")))
         )
 
     joined = salted_join(placed, texts, "document", F.struct("source", "copy"))
-    parts = joined.select(F.inline(let(F.array_append(words(text_or_empty()), end_token), cut)))
+    parts = joined.select(F.inline(let(split, cut)))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "tokens")))
-    return parts.groupBy("bin_id").agg(F.flatten(in_order.tokens).alias("tokens"))
+    return parts.groupBy("bin_id").agg(F.flatten(in_order.tokens).alias("tokens"), in_order.offset.alias("offsets"))
 
 
 def best_fit(
