@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import ROW, document_key, let, pack_rows, unpack_rows
+from tillhouse.llm.columns import ROW, document_key, let, pack_rows, unpack_rows, with_text
 from tillhouse.llm.joins import salted_join, split_by_keys
 from tillhouse.sources.scratch import materialize
 
@@ -83,10 +83,7 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "[REDACTED]
         return F.array_join(parts, mask)
 
     # Slices of the characters take linear time in all, where each substring would count from the start of the text.
-    text = let(F.split(F.col(ROW)["text"], ""), masked)
-    changed = unpack_rows(maybe.join(cuts, "document").select(F.col(ROW).withField("text", text).alias(ROW)))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    changed = with_text(maybe.join(cuts, "document"), let(F.split(F.col(ROW)["text"], ""), masked))
     return unpack_rows(clean.unionByName(maybe.join(cuts, "document", "left_anti"))).union(changed)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import WORD, let, text_or_empty, with_fields, word_count, words
+from tillhouse.llm.columns import ROW, WORD, let, pack_rows, text_or_empty, with_fields, with_text, word_count, words
 
 LineRule = Callable[[Column], Column]
 
@@ -89,6 +89,14 @@ def clean_lines(docs: DataFrame, rules: Mapping[str, LineRule] = LINE_RULES, mos
     return cleaned.withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= most_lost))
 
 
+def keep_clean_text(docs: DataFrame, rules: Mapping[str, LineRule] = LINE_RULES, most_lost: float = 0.5) -> DataFrame:
+    """The rows that ``clean_lines`` keeps, with their own columns and the clean ``text``. ``n_chars`` follows it."""
+    judged = clean_lines(pack_rows(docs, text=F.col("text")), rules, most_lost)
+    # A filter would be pushed below the rules, and evaluate them a second time.
+    kept = judged.select(ROW, F.explode(F.when(F.col("kept"), F.array("clean_text"))).alias("text"))
+    return with_text(kept, F.col("text"))
+
+
 def text_measures(text: Column) -> Column:
     """A struct of counts that need no rules.
 
