@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns that they were given. What a stage makes of nulls, repeats and other odd rows is said by the operator it calls.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--tokenizer FILE]
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from tillhouse.llm.credentials import find_secrets, redact_secrets
 from tillhouse.llm.language import keep_known_languages, learn_profiles
 from tillhouse.llm.mixing import mix_sources, rotating_weights
 from tillhouse.llm.near_duplicates import drop_near_duplicates
-from tillhouse.llm.packing import assemble_sequences, pack_documents
+from tillhouse.llm.packing import assemble_sequences, pack_documents, pack_sequences
 from tillhouse.llm.queries import MIX_BUDGET, MIX_MOST_COPIES, MIX_WEIGHTS
 from tillhouse.llm.tables import read_table
+from tillhouse.llm.tokens import token_ids
 from tillhouse.session import create_session
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.scratch import scratch_folder
@@ -81,6 +82,14 @@ def write_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFr
     return _stored_once(spark, output_dir, "sequences", partial(assemble_sequences, mixed, pieces))
 
 
+def write_token_sequences(spark: SparkSession, sf_dir: str, output_dir: str, tokenizer_file: str) -> DataFrame:
+    """``run`` the stages, then pack the mix by a tokenizer's ids and store the result as ``token_sequences``."""
+    tokens = token_ids(spark, tokenizer_file)
+    run(spark, sf_dir, output_dir)
+    mixed = spark.read.parquet(f"{output_dir}/source_mix")
+    return _stored_once(spark, output_dir, "token_sequences", partial(pack_sequences, mixed, tokens))
+
+
 def _stored_once(spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """The table ``folder/name``, computed if it is not there. It gets its name only when it is complete."""
     files, path = FileSystem(spark, folder), f"{folder}/{name}"
@@ -95,5 +104,9 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="where the result of each stage and the sequences are stored")
+    parser.add_argument("--tokenizer", help="a JSON file of the tokenizers library; without one, sequences hold words")
     arguments = parser.parse_args()
-    write_sequences(create_session(), arguments.data_dir, arguments.output_dir)
+    if arguments.tokenizer:
+        write_token_sequences(create_session(), arguments.data_dir, arguments.output_dir, arguments.tokenizer)
+    else:
+        write_sequences(create_session(), arguments.data_dir, arguments.output_dir)

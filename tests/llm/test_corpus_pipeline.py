@@ -1,9 +1,18 @@
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import document, documents, odd_documents, rows_of, sample_rows, with_clashing_columns
+from tests.llm.corpus import (
+    document,
+    documents,
+    odd_documents,
+    rows_of,
+    sample_rows,
+    tokenizer_file,
+    with_clashing_columns,
+)
 from tillhouse.sources.scratch import materialize
 
 # A credential made up for this test.
@@ -62,6 +71,11 @@ def test_a_stopped_run_goes_on_from_its_last_stage_and_its_sequences_hold_no_sec
     assert tokens == Counter(token for row in mixed for token in [*row["text"].split(), "<|endoftext|>"])
     assert '"[REDACTED]"' in tokens and LEAK.split()[-1] not in tokens
 
+    encode = Tokenizer.from_file(tokenizer_file()).encode
+    sequences = rows_of(corpus_pipeline.write_token_sequences(spark, str(tmp_path), str(output), tokenizer_file()))
+    ids = Counter(token for sequence in sequences for token in sequence["tokens"])
+    assert ids == Counter(token for row in mixed for token in encode(f"{row['text']}<|endoftext|>").ids)
+
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
