@@ -55,6 +55,14 @@ def test_a_version_holds_from_its_start_until_just_before_its_end(spark, strateg
     ]
 
 
+def test_a_side_of_known_size_is_not_read_to_plan_the_join(spark):
+    left = spark.range(3).selectExpr("'a' AS key", "id AS at")
+    right = spark.range(3).selectExpr("'a' AS key", "id AS since", "'four' AS name")
+    assert asof.measure_bytes(right) == 3 * (3 * 8 + 5)
+    unreadable = right.withColumn("name", F.raise_error("the right side was read").cast("string"))
+    assert "BroadcastHashJoin" in plan_of(asof.asof_join(left, unreadable, "key", "at", "since", right_bytes=87))
+
+
 def test_ten_years_of_daily_rates_leave_staging_with_one_shuffle_of_the_transactions(spark, data):
     raw = Inputs(spark, data["sample"]).read("raw_transactions")
     rates = spark.range(3653).selectExpr(

@@ -23,6 +23,7 @@ def asof_join(
     left_time: str,
     right_time: str,
     key_sample: DataFrame | None = None,
+    right_bytes: int | None = None,
 ) -> DataFrame:
     """Add to each left row the columns of the right row with its key and the latest time at or before its own.
 
@@ -30,9 +31,10 @@ def asof_join(
     ``right`` must hold one row per key and time, share no column name with ``left`` but the key, and be cheap to read
     again, because it is measured first. If it is small it is broadcast and ``left`` is not shuffled. Otherwise both
     sides are sorted together once, with hot keys split. They are found in ``key_sample``, or else in ``left``.
+    A caller that joins one ``right`` many times passes its ``measure_bytes`` as ``right_bytes``.
     """
     right = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
-    if _fits_broadcast(right):
+    if (measure_bytes(right) if right_bytes is None else right_bytes) <= BROADCAST_BYTES:
         return _probe_intervals(left, right, key, left_time, right_time)
     salting = Salting(left if key_sample is None else key_sample, key)
     return _carry_forward(left, right, key, left_time, right_time, salting)
@@ -50,11 +52,11 @@ def point_in_time_join(
     return nearest.withColumns({name: F.when(holds, F.col(name)) for name in history.columns if name != key})
 
 
-def _fits_broadcast(right: DataFrame) -> bool:
-    """Measures the size with a plain scan, and of the columns reads only those whose width varies."""
+def measure_bytes(right: DataFrame) -> int:
+    """The size of a right side, from a plain scan that reads only the columns whose width varies."""
     varying = (field.name for field in right.schema if not isinstance(field.dataType, _FIXED_WIDTH_TYPES))
     rows, *sizes = right.agg(F.count("*"), *(F.sum(F.octet_length(F.col(n).cast("string"))) for n in varying)).first()
-    return 8 * len(right.columns) * rows + sum(filter(None, sizes)) <= BROADCAST_BYTES
+    return 8 * len(right.columns) * rows + sum(filter(None, sizes))
 
 
 def _probe_intervals(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str) -> DataFrame:

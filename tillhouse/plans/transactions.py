@@ -182,10 +182,14 @@ def top_rejections(rejected_versions: DataFrame) -> DataFrame:
 
 
 def convert_to_idr(
-    rows: DataFrame, rates: DataFrame, amount: str = "amount", day: str = "transaction_date"
+    rows: DataFrame,
+    rates: DataFrame,
+    amount: str = "amount",
+    day: str = "transaction_date",
+    rate_bytes: int | None = None,
 ) -> DataFrame:
     """Add the columns of the currency's latest rate on or before ``day``, and the exact ``amount_idr``."""
-    with_rate = asof_join(rows, rates, "currency", day, "rate_date")
+    with_rate = asof_join(rows, rates, "currency", day, "rate_date", right_bytes=rate_bytes)
     return with_rate.withColumn("amount_idr", (F.col(amount) * F.col("rate_to_idr")).cast(CONVERTED_MONEY))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import parse_timestamp
+from tillhouse.operators.asof import measure_bytes
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.merge import insert_unseen, refresh_rollup, upsert
 from tillhouse.plans.monitors import hourly_reject_rate
@@ -50,10 +51,11 @@ def start_fact_upserts(
     raw: DataFrame, rates: DataFrame, today: date | Column, fact: Table, progress_folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the current version of each transaction in ``fact``, converted and flagged."""
+    rate_bytes = measure_bytes(rates)
 
     def merge(versions: DataFrame, work_folder: str) -> None:
         flagged = typed(top_versions(versions)).withColumn("is_quarantined", is_rejected(today))
-        merge_versions(fact, convert_to_idr(flagged, rates), work_folder)
+        merge_versions(fact, convert_to_idr(flagged, rates, rate_bytes=rate_bytes), work_folder)
 
     return start_batches(transaction_versions(raw, through="currency"), merge, progress_folder, every)
 
