@@ -83,3 +83,11 @@ def test_a_rollup_makes_up_for_refreshes_that_it_missed(spark, table, warehouse)
     upsert(table, sales(spark, ("d", "05-09", 2)), "id")
     refresh_rollup(table, rollup, per_day)
     assert values(rollup.read()) == [(day("05-02"), 2), (day("05-03"), 1), (day("05-09"), 1)]
+
+
+def test_a_day_that_many_merges_add_to_is_gathered_into_few_files_again(spark, table):
+    for number in range(12):
+        table.append(sales(spark, (f"n{number:02}", "05-01", 1)))
+    upsert(table, sales(spark, ("a", "05-01", 2)), "id")
+    assert values(table.read().where(table.on_days({day("05-01")})), "revision") == [1] * 12 + [2]
+    assert len(table.read().inputFiles()) == len(table.days())

@@ -12,7 +12,9 @@ from tillhouse.entities import TRANSACTIONS
 from tillhouse.jobs.reports import REPORTS, Reports
 from tillhouse.operators.check_times import CheckTimes
 from tillhouse.plans import freshness, integrity
+from tillhouse.plans.transactions import sifted_transactions
 from tillhouse.session import in_parallel
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 
 # The reports that an investigation leaves behind as evidence, beside the diagnosis.
@@ -37,12 +39,14 @@ def investigate(warehouse: Warehouse, job_runs: DataFrame, now: datetime) -> Dat
 
     The warehouse's tables are only read. The two findings about lag carry the ``diagnosis`` that they give together.
     """
-    reports, raw, fact = Reports(warehouse, now), warehouse.read_raw(), warehouse.read("fact_transactions")
-    evidence = {name: REPORTS[name](reports) for name in _EVIDENCE}
-    updates = freshness.updates_in_fact(fact, now)
-    evidence["diagnosis"] = freshness.staleness_diagnosis(updates, job_runs, CheckTimes.once(now))
-    writes = (partial(warehouse.write_report, f"incident_{name}", rows) for name, rows in evidence.items())
-    stored = dict(zip(evidence, in_parallel(warehouse.spark, *writes), strict=True))
+    raw, fact = warehouse.read_raw(), warehouse.read("fact_transactions")
+    with scratch_folder(warehouse.spark) as work_folder:
+        reports = Reports(warehouse, now, sifted_transactions(raw.transactions, "transaction_date", work_folder))
+        evidence = {name: REPORTS[name](reports) for name in _EVIDENCE}
+        updates = freshness.updates_in_fact(fact, now)
+        evidence["diagnosis"] = freshness.staleness_diagnosis(updates, job_runs, CheckTimes.once(now))
+        writes = (partial(warehouse.write_report, f"incident_{name}", rows) for name, rows in evidence.items())
+        stored = dict(zip(evidence, in_parallel(warehouse.spark, *writes), strict=True))
 
     def columns_that_are(status: str) -> Column:
         return F.count_if(F.col("status") == status).alias(f"{status}_columns")

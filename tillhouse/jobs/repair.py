@@ -15,11 +15,12 @@ from tillhouse.jobs.build import Build
 from tillhouse.jobs.load import FileOutcome, came_from, load_landing
 from tillhouse.operators.dedup import prefilter_by_key
 from tillhouse.operators.merge import changed_rows, distinct_days, upsert
-from tillhouse.plans.star import fact_rows, quarantine_rows, rate_dimension, repriced
+from tillhouse.operators.sieve import split_by_keys
+from tillhouse.plans.star import fact_rows, outdated_facts, quarantine_rows, rate_dimension, repriced
 from tillhouse.plans.transactions import KEY, staged_transactions
 from tillhouse.session import in_parallel
 from tillhouse.sources.literals import literal_frame
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.table import READER_GRACE, Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -58,7 +59,7 @@ def backfill_marts(warehouse: Warehouse, now: datetime, landing_folder: str, fir
     build = Build.of(warehouse, now)
     named = materialize(_ids_named_in(build.raw.transactions, outcomes))
     stage = partial(staged_transactions, rates=build.rates, today=build.today)
-    return _merge_differences(build, _current_rows_of(named, build.raw.transactions, stage))
+    return _merge_differences(build, partial(materialize, _current_rows_of(named, build.raw.transactions, stage)))
 
 
 def repair_marts(build: Build) -> DataFrame:
@@ -67,7 +68,8 @@ def repair_marts(build: Build) -> DataFrame:
     That brings in the rows that came too late for the lookback, and re-keys those whose customer or branch did. Unlike
     a full refresh, it leaves sound rows with their load times and the quarantine with its earlier entries.
     """
-    return _merge_differences(build, staged_transactions(build.raw.transactions, build.rates, build.today))
+    raw, work_folder = build.raw.transactions, scratch_folder(build.spark).path
+    return _merge_differences(build, partial(staged_transactions, raw, build.rates, build.today, work_folder), raw)
 
 
 def restate_customers(build: Build) -> None:
@@ -139,11 +141,17 @@ def _current_rows_of(ids: DataFrame, raw: DataFrame, to_current_rows: Callable[[
     return to_current_rows(prefilter_by_key(raw, ids, KEY)).join(ids, KEY, "left_semi")
 
 
-def _merge_differences(build: Build, staged: DataFrame) -> DataFrame:
-    """Bring the quarantine and the fact in line with the ``staged`` transactions and the latest dimensions."""
-    staged, _ = in_parallel(build.spark, partial(materialize, staged), build.dimensions)
+def _merge_differences(build: Build, stage: Callable[[], DataFrame], key_sample: DataFrame | None = None) -> DataFrame:
+    """Bring the quarantine and the fact in line with the transactions that ``stage`` gives and the latest dimensions.
+
+    Whole fact rows are made only for the ids that differ.
+    """
+    staged, _ = in_parallel(build.spark, stage, build.dimensions)
     quarantine, fact = map(build.warehouse.table, ("transactions_rejected", "fact_transactions"))
     entries = quarantine_rows(staged, build.now)
     upsert(quarantine, changed_rows(entries, quarantine.read(), KEY, ignoring=["rejected_at"]), KEY)
-    rows = fact_rows(staged, build.stored_dimensions(), build.now)
-    return upsert(fact, changed_rows(rows, fact.read(), KEY, ignoring=["loaded_at"]), KEY)
+    dimensions = build.stored_dimensions()
+    outdated = materialize(outdated_facts(fact.read(), staged, dimensions, key_sample))
+    likely, _ = split_by_keys(staged, outdated, KEY)
+    due = materialize(likely.join(outdated, KEY, "left_semi"))
+    return upsert(fact, fact_rows(due, dimensions, build.now, gather=fact.gather), KEY, gathered=True)

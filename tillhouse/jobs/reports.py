@@ -24,10 +24,14 @@ def register_views(warehouse: Warehouse, now: datetime) -> None:
 
 
 class Reports:
-    """Each public method is one report on the warehouse as it stands at ``now``."""
+    """Each public method is one report on the warehouse as it stands at ``now``.
 
-    def __init__(self, warehouse: Warehouse, now: datetime) -> None:
+    To save several reports from deduplicating raw each, pass its ``current`` transactions through transaction_date.
+    """
+
+    def __init__(self, warehouse: Warehouse, now: datetime, current: DataFrame | None = None) -> None:
         self._warehouse = warehouse
+        self._given_current = current
         self._now = now
         self._today = utc_day(now)
 
@@ -73,7 +77,8 @@ class Reports:
 
     def completeness(self) -> DataFrame:
         """The fact's transactions against raw's, overall and for the last 48 hours."""
-        return reconciliation.mart_completeness(self._raw, self._fact, self._now - timedelta(hours=48))
+        recent_since = self._now - timedelta(hours=48)
+        return reconciliation.mart_completeness(self._raw, self._fact, recent_since, self._given_current)
 
     def gaps(self) -> DataFrame:
         """The transactions that the fact lacks or holds in an old version, and why."""
@@ -142,7 +147,7 @@ class Reports:
 
     @property
     def _current(self) -> DataFrame:
-        return current_transactions(self._raw, through="transaction_date")
+        return self._given_current or current_transactions(self._raw, through="transaction_date")
 
     @property
     def _fact(self) -> DataFrame:

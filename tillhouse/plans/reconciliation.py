@@ -23,13 +23,16 @@ from tillhouse.plans.transactions import (
 )
 
 
-def mart_completeness(raw: DataFrame, mart: DataFrame, recent_since: datetime) -> DataFrame:
+def mart_completeness(
+    raw: DataFrame, mart: DataFrame, recent_since: datetime, current: DataFrame | None = None
+) -> DataFrame:
     """One row: the transactions of a stored mart against those of raw, overall and the recently updated ones.
 
     A gap among recent rows lies between raw and the mart. If raw has no recent rows either, it lies at the source.
+    Pass the ``current`` transactions of raw if they are at hand.
     """
     is_recent = (F.col("updated_at") >= recent_since).alias("is_recent")
-    in_raw = current_transactions(raw).select(F.lit(True).alias("is_raw"), is_recent)
+    in_raw = (current or current_transactions(raw)).select(F.lit(True).alias("is_raw"), is_recent)
     is_raw = F.col("is_raw")
     return in_raw.union(mart.select(F.lit(False), is_recent)).agg(
         F.count_if(is_raw).alias("raw_unique_tx"),
