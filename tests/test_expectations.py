@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tests.support.comparison import values
+from tillhouse.operators import sieve
 from tillhouse.operators.expectations import (
     accepted_values,
     list_failures,
@@ -8,6 +9,7 @@ from tillhouse.operators.expectations import (
     not_null,
     relationship,
     run_expectations,
+    tally_expectations,
     unique,
 )
 from tillhouse.operators.rules import Rule, with_verdict
@@ -35,6 +37,13 @@ def test_each_kind_of_test_counts_its_own_kind_of_failure(spark):
     assert values(results.where("model = 'empty'"), "passed") == [True] * 5
 
 
+def test_keys_are_counted_exactly_when_their_fingerprints_collide(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "fingerprint", lambda *columns: F.pmod(F.xxhash64(*columns), F.lit(1000)))
+    rows = spark.range(1000).union(spark.range(10)).union(spark.range(5))
+    results = tally_expectations({"keys": rows}, {"keys": [unique("id")]})
+    assert values(results, "failures", "suspect_rows", "suspect_values") == [(10, 1015, 1000)]
+
+
 def test_failures_are_listed_as_rows_or_as_values(spark):
     rows = literal_frame(spark, [(1, "a"), (1, "a"), (2, "b"), (3, ""), (4, None)], "id int, code string")
     parent = literal_frame(spark, [("b",), ("",)], "code string")

@@ -1,5 +1,7 @@
 """How much the warehouse's jobs shuffle. One pass of whole rows through a shuffle costs 60 to 100 bytes a sale."""
 
+import shutil
+
 import pytest
 
 from tests.support.tables import at
@@ -14,13 +16,20 @@ def month(tmp_path_factory):
     return write_month_of_sales(tmp_path_factory.mktemp("month"))
 
 
+@pytest.fixture(scope="module")
+def built(spark, month, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("built"))
+    open_build(Inputs(spark, month), root, at("05-02 06:00")).marts()
+    return root
+
+
 @pytest.fixture
-def next_build(spark, month, warehouse):
-    open_build(Inputs(spark, month), warehouse.root, at("05-02 06:00")).marts()
+def next_build(spark, month, built, warehouse):
+    shutil.copytree(built, warehouse.root)
     return open_build(Inputs(spark, month), warehouse.root, at("05-03 06:00"), INCREMENTAL)
 
 
 def test_a_later_build_merges_and_tests_without_shuffling_all_sales_in_full(spark, next_build):
     with shuffle_traffic(spark) as traffic:
         next_build.run()
-    assert 0 < traffic.bytes_per_sale < LIMIT_1
+    assert 0 < traffic.bytes_per_sale < 60
