@@ -7,6 +7,7 @@ import pytest
 from tests.support.tables import at
 from tests.support.traffic import shuffle_traffic, write_month_of_sales
 from tillhouse.jobs.build import INCREMENTAL
+from tillhouse.jobs.repair import repair_marts
 from tillhouse.queries.workspace import open_build
 from tillhouse.sources.inputs import Inputs
 
@@ -33,3 +34,9 @@ def test_a_later_build_merges_and_tests_without_shuffling_all_sales_in_full(spar
     with shuffle_traffic(spark) as traffic:
         next_build.run()
     assert 0 < traffic.bytes_per_sale < 60
+
+
+def test_a_repair_finds_a_sound_fact_sound_without_shuffling_its_rows(spark, next_build):
+    with shuffle_traffic(spark) as traffic:
+        assert repair_marts(next_build).count() == 0
+    assert 0 < traffic.bytes_per_sale < 60
