@@ -3,11 +3,14 @@
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.tables import at
 from tests.support.traffic import shuffle_traffic, write_month_of_sales
 from tillhouse.jobs.build import INCREMENTAL
+from tillhouse.jobs.rekey import rekey_customers
 from tillhouse.jobs.repair import repair_marts
+from tillhouse.plans.reconciliation import rekeyed_sales
 from tillhouse.queries.workspace import open_build
 from tillhouse.sources.inputs import Inputs
 
@@ -40,3 +43,17 @@ def test_a_repair_finds_a_sound_fact_sound_without_shuffling_its_rows(spark, nex
     with shuffle_traffic(spark) as traffic:
         assert repair_marts(next_build).count() == 0
     assert 0 < traffic.bytes_per_sale < 60
+
+
+def test_only_facts_that_move_are_shuffled_to_rekey_and_list_them(spark, next_build, warehouse):
+    fact, history = warehouse.table("fact_transactions"), warehouse.read("snap_customers")
+    key = fact.read().first().customer_sk
+    lost = fact.read().where(F.col("customer_sk") == key).orderBy("transaction_id").collect()
+    fact.replace(fact.read().withColumn("customer_sk", F.coalesce(F.nullif("customer_sk", F.lit(key)), F.lit(-1))))
+    before = fact.read()
+    with shuffle_traffic(spark) as traffic:
+        moved = rekey_customers(fact, next_build.raw.transactions, warehouse.read("dim_customer"))
+        assert len(rekeyed_sales(before, history, fact.read(), history, moved).collect()) == len(lost)
+    assert fact.read().where(F.col("customer_sk") == key).orderBy("transaction_id").collect() == lost
+    assert fact.read().count() == before.count()
+    assert 0 < traffic.bytes_per_sale < 30

@@ -72,13 +72,14 @@ def repair_marts(build: Build) -> DataFrame:
     return _merge_differences(build, partial(staged_transactions, raw, build.rates, build.today, work_folder), raw)
 
 
-def restate_customers(build: Build) -> None:
+def restate_customers(build: Build) -> DataFrame:
     """Put customer loads that came late at their own dates, and point every fact at the version now valid for it.
 
     An ordinary build does the same for the facts that point to a customer. This also resolves the unknown ones.
+    Returns the ids of the facts that moved.
     """
     build.customer_dimension()
-    build.follow_dimensions(unknown_customers_too=True)
+    return build.follow_dimensions(unknown_customers_too=True)
 
 
 def restate_amounts(fact: Table, rates: DataFrame, since: date = date.min) -> DataFrame:

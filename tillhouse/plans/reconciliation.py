@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_label
 from tillhouse.operators.dedup import aggregate_by_key
+from tillhouse.operators.sieve import split_by_keys
 from tillhouse.plans.star import with_version_keys
 from tillhouse.plans.transactions import (
     KEY,
@@ -168,9 +169,18 @@ def retention_effect_by_day(before: DataFrame, expired: Collection[date], after:
 
 
 def rekeyed_sales(
-    fact_before: DataFrame, history_before: DataFrame, fact_after: DataFrame, history_after: DataFrame
+    fact_before: DataFrame,
+    history_before: DataFrame,
+    fact_after: DataFrame,
+    history_after: DataFrame,
+    changed: DataFrame | None = None,
 ) -> DataFrame:
-    """The transactions that point to another customer version than before, with each version's start and status."""
+    """The transactions that point to another customer version than before, with each version's start and status.
+
+    Pass the ids of all rows that ``changed`` in between if they are at hand, so that the others are not shuffled.
+    """
+    if changed is not None:
+        fact_before, fact_after = (split_by_keys(fact, changed, KEY)[0] for fact in (fact_before, fact_after))
 
     def versions(history: DataFrame, age: str) -> DataFrame:
         names = (f"{age}_{name}" for name in ("sk", "customer", "version_from", "kyc_status"))
