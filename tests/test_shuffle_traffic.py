@@ -10,6 +10,7 @@ from tests.support.traffic import shuffle_traffic, write_month_of_sales
 from tillhouse.jobs.build import INCREMENTAL
 from tillhouse.jobs.rekey import rekey_customers
 from tillhouse.jobs.repair import repair_marts
+from tillhouse.plans.integrity import ambiguous_pair_count
 from tillhouse.plans.reconciliation import rekeyed_sales
 from tillhouse.queries.workspace import open_build
 from tillhouse.sources.inputs import Inputs
@@ -57,3 +58,9 @@ def test_only_facts_that_move_are_shuffled_to_rekey_and_list_them(spark, next_bu
     assert fact.read().where(F.col("customer_sk") == key).orderBy("transaction_id").collect() == lost
     assert fact.read().count() == before.count()
     assert 0 < traffic.bytes_per_sale < 30
+
+
+def test_sales_of_customers_whose_records_agree_are_not_shuffled_to_count_ambiguous_ones(spark, month):
+    with shuffle_traffic(spark) as traffic:
+        assert ambiguous_pair_count(Inputs(spark, month).read_raw()).first().ambiguous_pairs == 0
+    assert 0 < traffic.bytes_per_sale < 2

@@ -15,6 +15,8 @@ from tillhouse.entities import BRANCHES, CUSTOMERS, MASTERS, TRANSACTIONS, Entit
 from tillhouse.functions.keys import UNKNOWN_ID
 from tillhouse.operators.dedup import aggregate_by_key
 from tillhouse.operators.profiling import most_repeated_keys, summarize, summarize_each, total
+from tillhouse.operators.sieve import split_by_keys
+from tillhouse.sources.scratch import materialize
 
 
 def key_usage(transactions: DataFrame, raw: RawTables) -> DataFrame:
@@ -152,8 +154,10 @@ def ambiguous_attributes(raw: RawTables, limit: int) -> DataFrame:
 
 def ambiguous_pair_count(raw: RawTables) -> DataFrame:
     """One row: how many ``ambiguous_pairs`` of a transaction and a customer whose records disagree there are in all."""
-    per_customer = raw.transactions.groupBy(CUSTOMERS.key).agg(F.count_distinct(TRANSACTIONS.key).alias("pairs"))
-    ambiguous = per_customer.join(_conflicted_customers(raw.customers), CUSTOMERS.key)
+    conflicted = materialize(_conflicted_customers(raw.customers).select(CUSTOMERS.key))
+    likely, _ = split_by_keys(raw.transactions, conflicted, CUSTOMERS.key)
+    per_customer = likely.groupBy(CUSTOMERS.key).agg(F.count_distinct(TRANSACTIONS.key).alias("pairs"))
+    ambiguous = per_customer.join(conflicted, CUSTOMERS.key)
     return ambiguous.agg(total("pairs").alias("ambiguous_pairs"))
 
 
