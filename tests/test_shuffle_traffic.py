@@ -1,6 +1,7 @@
 """How much the warehouse's jobs shuffle. One pass of whole rows through a shuffle costs 60 to 100 bytes a sale."""
 
 import shutil
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +65,14 @@ def test_sales_of_customers_whose_records_agree_are_not_shuffled_to_count_ambigu
     with shuffle_traffic(spark) as traffic:
         assert ambiguous_pair_count(Inputs(spark, month).read_raw()).first().ambiguous_pairs == 0
     assert 0 < traffic.bytes_per_sale < 2
+
+
+def test_a_stored_table_is_rewritten_and_reclaimed_without_a_shuffle(spark, next_build, warehouse):
+    fact = warehouse.table("fact_transactions")
+    rows = fact.read().count()
+    with shuffle_traffic(spark) as traffic:
+        for _ in range(2):
+            fact.replace(fact.read_to_copy(), gathered=True)
+        assert fact.reclaim(timedelta(0)) > 0
+    assert fact.read().count() == rows
+    assert traffic.bytes_per_sale == 0
