@@ -13,6 +13,7 @@ from tillhouse.jobs.rekey import rekey_customers
 from tillhouse.jobs.repair import repair_marts
 from tillhouse.plans.integrity import ambiguous_pair_count
 from tillhouse.plans.reconciliation import rekeyed_sales
+from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.workspace import open_build
 from tillhouse.sources.inputs import Inputs
 
@@ -76,3 +77,9 @@ def test_a_stored_table_is_rewritten_and_reclaimed_without_a_shuffle(spark, next
         assert fact.reclaim(timedelta(0)) > 0
     assert fact.read().count() == rows
     assert traffic.bytes_per_sale == 0
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, month, warehouse):
+    with shuffle_traffic(spark) as traffic:
+        QUERIES["merge_fact_incremental"](spark, month, warehouse.root).count()
+    assert 0 < traffic.bytes_per_sale < 70
