@@ -83,3 +83,9 @@ def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, month, warehouse):
     with shuffle_traffic(spark) as traffic:
         QUERIES["merge_fact_incremental"](spark, month, warehouse.root).count()
     assert 0 < traffic.bytes_per_sale < 70
+
+
+def test_comparing_fact_and_quarantine_adds_little_to_their_builds(spark, month, warehouse):
+    with shuffle_traffic(spark) as traffic:
+        QUERIES["check_quarantine_mirror"](spark, month, warehouse.root).count()
+    assert 0 < traffic.bytes_per_sale < 80
