@@ -89,3 +89,9 @@ def test_comparing_fact_and_quarantine_adds_little_to_their_builds(spark, month,
     with shuffle_traffic(spark) as traffic:
         QUERIES["check_quarantine_mirror"](spark, month, warehouse.root).count()
     assert 0 < traffic.bytes_per_sale < 80
+
+
+def test_the_run_from_landing_to_marts_shuffles_whole_rows_only_once(spark, month, warehouse):
+    with shuffle_traffic(spark) as traffic:
+        QUERIES["run_landing_to_marts"](spark, month, warehouse.root).count()
+    assert 0 < traffic.bytes_per_sale < 100
