@@ -95,3 +95,9 @@ def test_the_run_from_landing_to_marts_shuffles_whole_rows_only_once(spark, mont
     with shuffle_traffic(spark) as traffic:
         QUERIES["run_landing_to_marts"](spark, month, warehouse.root).count()
     assert 0 < traffic.bytes_per_sale < 100
+
+
+def test_a_first_build_with_its_tests_shuffles_whole_rows_only_once(spark, month, warehouse):
+    with shuffle_traffic(spark) as traffic:
+        QUERIES["run_daily_warehouse_build"](spark, month, warehouse.root).count()
+    assert 0 < traffic.bytes_per_sale < 100
