@@ -11,8 +11,10 @@ from tests.support.traffic import shuffle_traffic, write_month_of_sales
 from tillhouse.jobs.build import INCREMENTAL
 from tillhouse.jobs.rekey import rekey_customers
 from tillhouse.jobs.repair import repair_marts
+from tillhouse.operators import expectations
 from tillhouse.plans.integrity import ambiguous_pair_count
 from tillhouse.plans.reconciliation import rekeyed_sales
+from tillhouse.plans.suites import mart_expectations
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.workspace import open_build
 from tillhouse.sources.inputs import Inputs
@@ -101,3 +103,11 @@ def test_a_first_build_with_its_tests_shuffles_whole_rows_only_once(spark, month
     with shuffle_traffic(spark) as traffic:
         QUERIES["run_daily_warehouse_build"](spark, month, warehouse.root).count()
     assert 0 < traffic.bytes_per_sale < 100
+
+
+def test_failures_are_listed_without_shuffling_sound_keys_in_full(spark, next_build, warehouse):
+    tests = mart_expectations(next_build.stored_dimensions())
+    models, keys = {name: warehouse.read(name) for name in tests}, dict.fromkeys(tests, "transaction_id")
+    with shuffle_traffic(spark) as traffic:
+        assert expectations.list_failures(models, tests, keys).collect() == []
+    assert 0 < traffic.bytes_per_sale < 25

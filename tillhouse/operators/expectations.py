@@ -128,12 +128,12 @@ def list_failures(
 
 def _failures_of(rows: DataFrame, tests: dict[int, Expectation], key: str) -> DataFrame:
     by_row = {number: e for number, e in tests.items() if e.counts == "rows"}
-    by_value = {number: e for number, e in tests.items() if number not in by_row}
-    found = []
-    if by_value:
-        least_rows = F.lit([2 if e.counts == "repeated" else 1 for e in tests.values()])[F.col("number")]
-        offending = _count_values([_evidence(rows, by_value)]).where(F.col("rows") >= least_rows)
-        found.append(offending.select("number", F.lit(None).cast("string"), "value", "rows"))
+    keyed = {number: e for number, e in tests.items() if e.counts == "repeated"}
+    by_value = {number: e for number, e in tests.items() if number not in by_row | keyed}
+    offending = [_count_values([_evidence(rows, by_value)])] if by_value else []
+    if keyed:
+        offending.append(_count_keys([_evidence(rows, keyed)]).where(F.col("value").isNotNull() & (F.col("rows") > 1)))
+    found = [values.select("number", F.lit(None).cast("string"), "value", "rows") for values in offending]
     if by_row:
         found.append(_failing_rows(rows, by_row, key).select("number", "record_key", "value", F.lit(1).cast("long")))
     columns, names = (F.lit(list(labels)) for labels in zip(*((e.column, e.test) for e in tests.values()), strict=True))
@@ -157,9 +157,8 @@ def _failing_rows(rows: DataFrame, tests: dict[int, Expectation], key: str) -> D
     linked = {number: e for number, e in tests.items() if e.cleared_by is not None}
     found = [suspects(alone)] if alone else []
     if linked:
-        parents = reduce(DataFrame.union, (_parent_values(number, e.cleared_by) for number, e in linked.items()))
         link = F.struct("number", "value").alias("link")
-        orphans = _evidence(rows, linked).distinct().join(parents, parents.columns, "left_anti")
+        orphans = reduce(DataFrame.union, (_count_orphans(rows, number, e) for number, e in linked.items()))
         broken = materialize(orphans.select(link))
         likely = prefilter_by_key(suspects(linked).select("*", link), broken, "link")
         found.append(likely.join(broken, "link", "left_semi").drop("link"))
@@ -172,10 +171,6 @@ def _evidence(rows: DataFrame, numbered: dict[int, Expectation]) -> DataFrame:
     return found.select(F.lit(list(numbered))[F.col("position")].alias("number"), "value")
 
 
-def _parent_values(number: int, parent: DataFrame) -> DataFrame:
-    return parent.select(F.lit(number).alias("number"), parent[0].cast("string").alias("value"))
-
-
 def _count_values(evidence: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, evidence).groupBy("number", "value").agg(F.count("*").alias("rows"))
 
