@@ -111,3 +111,11 @@ def test_failures_are_listed_without_shuffling_sound_keys_in_full(spark, next_bu
     with shuffle_traffic(spark) as traffic:
         assert expectations.list_failures(models, tests, keys).collect() == []
     assert 0 < traffic.bytes_per_sale < 25
+
+
+def test_the_marts_are_tested_without_shuffling_sound_keys_in_full(spark, next_build, warehouse):
+    tests = mart_expectations(next_build.stored_dimensions())
+    with shuffle_traffic(spark) as traffic:
+        results = expectations.run_expectations({name: warehouse.read(name) for name in tests}, tests).collect()
+    assert [result.passed for result in results] == [True] * 23
+    assert 0 < traffic.bytes_per_sale < 25
