@@ -119,3 +119,9 @@ def test_the_marts_are_tested_without_shuffling_sound_keys_in_full(spark, next_b
         results = expectations.run_expectations({name: warehouse.read(name) for name in tests}, tests).collect()
     assert [result.passed for result in results] == [True] * 23
     assert 0 < traffic.bytes_per_sale < 25
+
+
+def test_building_the_fact_shuffles_whole_rows_only_once(spark, month, warehouse):
+    with shuffle_traffic(spark) as traffic:
+        QUERIES["build_fact_transactions"](spark, month, warehouse.root).count()
+    assert 0 < traffic.bytes_per_sale < 60
