@@ -125,3 +125,9 @@ def test_building_the_fact_shuffles_whole_rows_only_once(spark, month, warehouse
     with shuffle_traffic(spark) as traffic:
         QUERIES["build_fact_transactions"](spark, month, warehouse.root).count()
     assert 0 < traffic.bytes_per_sale < 60
+
+
+def test_a_wider_calendar_adds_little_to_the_build_of_the_fact(spark, month, warehouse):
+    with shuffle_traffic(spark) as traffic:
+        QUERIES["extend_calendar_range"](spark, month, warehouse.root).count()
+    assert 0 < traffic.bytes_per_sale < 60
