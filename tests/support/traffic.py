@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 from random import Random
@@ -12,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from tests.support.tables import branch, customer, rate, transaction, write_tables
+from tests.support.tables import at, branch, customer, rate, transaction, write_tables
 from tillhouse.plans.suites import ACCEPTED_VALUES
 
 SALES = 40_000
@@ -61,3 +62,26 @@ def write_month_of_sales(folder: Path) -> str:
         raw_branches=[branch("B1")],
         exchange_rates=[rate("USD", "01-01", 100)],
     )
+
+
+def write_month_of_many_customers(folder: Path) -> str:
+    """Input tables made up for the tests: ten sales a customer, timed to the second and updated within two days."""
+    random, customers = Random(0), SALES // 10
+
+    def sale(number: int) -> dict:
+        sold = at("04-01") + timedelta(days=number * 30 // SALES, seconds=random.randrange(86_400))
+        times = (f"{moment:%m-%d %H:%M:%S}" for moment in (sold, sold + timedelta(seconds=random.randrange(172_800))))
+        amount = Decimal(random.randrange(-5, 1000))
+        return transaction(f"T{number:06}", *times, customer_id=f"C{random.randrange(customers)}", amount=amount)
+
+    def record(number: int, loaded: str) -> dict:
+        return customer(f"C{number}", loaded, email=f"{random.randbytes(20).hex()}@example.com")
+
+    changes = [record(number, "04-15") for number in range(0, customers, 20)]
+    return write_tables(
+        folder,
+        raw_transactions=list(map(sale, range(SALES))),
+        raw_customers=[record(number, "03-01") for number in range(customers)] + changes,
+        raw_branches=[branch("B1")],
+        exchange_rates=[rate("USD", "01-01", 100)],
+    )

@@ -147,8 +147,9 @@ def _days_in_play(table: Table, incoming: DataFrame, key: str) -> set[Day]:
 def _merge_log(stored: DataFrame, incoming: DataFrame, key: str, day: Column, rank: Column | None) -> DataFrame:
     old_rank, new_rank = (F.lit(0), F.lit(1)) if rank is None else (rank, rank)
     new = incoming.select(key, day.alias("new_day"), new_rank.alias("new_rank"))
-    # The semi-join comes first so that a small increment is broadcast and the stored rows are not shuffled.
-    old = stored.join(incoming.select(key), key, "left_semi").select(
+    # The sieve keeps the other stored keys out of the shuffle, also when the increment is too large to broadcast.
+    likely, _ = split_by_keys(stored, incoming, key)
+    old = likely.join(incoming.select(key), key, "left_semi").select(
         key, F.lit(True).alias("is_stored"), day.alias("old_day"), old_rank.alias("old_rank")
     )
     action = (
