@@ -110,3 +110,10 @@ def test_adopted_data_is_continued_without_being_touched(spark, tmp_path):
     table.append(spark.range(2, 3))
     assert values(table.read()) == [0, 1, 2]
     assert sorted(source.iterdir()) == files
+
+
+def test_the_key_that_files_are_sorted_by_costs_little_more_than_its_distinct_values(spark, table):
+    keys = 10_000
+    table.replace(spark.range(3 * keys).select(F.xxhash64(F.col("id") % keys), F.lit(at("05-01"))).toDF("id", "at"))
+    assert values(table.read().groupBy("id").count(), "count") == [3] * keys
+    assert sum(Path(urlparse(path).path).stat().st_size for path in table.read().inputFiles()) / keys < 10
