@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparison import values
 from tests.support.tables import at, day
+from tillhouse.operators import sieve
 from tillhouse.operators.merge import changed_rows, lookback_start, refresh_rollup, upsert
 from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.table import DayPartitioning
@@ -91,3 +92,12 @@ def test_a_day_that_many_merges_add_to_is_gathered_into_few_files_again(spark, t
     upsert(table, sales(spark, ("a", "05-01", 2)), "id")
     assert values(table.read().where(table.on_days({day("05-01")})), "revision") == [1] * 12 + [2]
     assert len(table.read().inputFiles()) == len(table.days())
+
+
+def test_rows_that_a_full_key_filter_mistakes_for_replaced_ones_stay(spark, table, monkeypatch):
+    monkeypatch.setattr(sieve, "_FILTER_WORDS", 1)
+    stored = [(f"n{number:03}", "05-01", 1) for number in range(200)]
+    table.replace(sales(spark, *stored, stored[1], (None, "05-01", 1)))
+    log = upsert(table, sales(spark, *stored[::2]).withColumn("revision", F.lit(2)), "id")
+    assert values(log, "action") == ["updated"] * 100
+    assert values(table.read(), "revision") == [1] * 102 + [2] * 100

@@ -44,3 +44,11 @@ def test_the_log_of_a_merge_into_every_day_does_not_shuffle_all_stored_keys(spar
         with shuffle_traffic(spark) as traffic:
             assert values(log.where("old_day = new_day"), "action") == ["updated"] * (SALES // 100)
     assert 0 < traffic.bytes_per_sale < 2
+
+
+def test_a_merge_shuffles_only_the_keys_of_the_rows_that_it_replaces(spark, fact):
+    incoming = fact.read().where(F.col("transaction_id").rlike("[02468]$")).withColumn("promo_code", F.lit("NEW"))
+    with changed_settings(spark, NO_BROADCASTS), shuffle_traffic(spark) as traffic:
+        upsert(fact, incoming, "transaction_id", gathered=True)
+    assert tuple(fact.read().agg(F.count("*"), F.count_if(F.col("promo_code") == "NEW")).first()) == (SALES, SALES // 2)
+    assert 0 < traffic.bytes_per_sale < 40

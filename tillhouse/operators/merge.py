@@ -70,7 +70,7 @@ def upsert(
 
     if days:
         doubtful, staying = split_by_keys(table.read_to_copy().where(table.on_days(days)), replaced_keys, key)
-        spared = doubtful.join(replaced_keys, key, "left_anti")
+        spared = _without_keys(doubtful, replaced_keys, key)
         if gathered:
             table.amend_days(staying.unionByName(incoming, allowMissingColumns=True), spared, days)
         else:
@@ -144,6 +144,12 @@ def _days_in_play(table: Table, incoming: DataFrame, key: str) -> set[Day]:
     return distinct_days(matched.select(table.day).union(incoming.select(table.day)))
 
 
+def _without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """An anti-join for ``rows`` of which few remain. The others are ruled out by key, and not shuffled whole."""
+    likely, _ = split_by_keys(rows, rows.select(key).join(keys, key, "left_anti"), key)
+    return likely.join(keys, key, "left_anti")
+
+
 def _merge_log(stored: DataFrame, incoming: DataFrame, key: str, day: Column, rank: Column | None) -> DataFrame:
     old_rank, new_rank = (F.lit(0), F.lit(1)) if rank is None else (rank, rank)
     new = incoming.select(key, day.alias("new_day"), new_rank.alias("new_rank"))
