@@ -7,6 +7,7 @@ from tests.support.comparison import values
 from tests.support.traffic import SALES, shuffle_traffic, write_month_of_many_customers
 from tillhouse.operators import asof
 from tillhouse.operators.merge import upsert
+from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.workspace import open_build
 from tillhouse.session import changed_settings
 from tillhouse.sources.inputs import Inputs
@@ -52,3 +53,9 @@ def test_a_merge_shuffles_only_the_keys_of_the_rows_that_it_replaces(spark, fact
         upsert(fact, incoming, "transaction_id", gathered=True)
     assert tuple(fact.read().agg(F.count("*"), F.count_if(F.col("promo_code") == "NEW")).first()) == (SALES, SALES // 2)
     assert 0 < traffic.bytes_per_sale < 40
+
+
+def test_the_builds_before_a_mirror_check_shuffle_the_times_of_a_sale_as_one_number(spark, month, warehouse):
+    with shuffle_traffic(spark) as traffic:
+        assert QUERIES["check_quarantine_mirror"](spark, month, warehouse.root).count() == 0
+    assert 0 < traffic.bytes_per_sale < 100
