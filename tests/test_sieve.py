@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_same_frame, values
 from tillhouse.operators import sieve
+from tillhouse.plans.customers import sifted_customers, staged_customers
 from tillhouse.plans.transactions import current_transactions, sifted_transactions
 from tillhouse.sources.inputs import Inputs
 
@@ -21,3 +22,8 @@ def test_no_wanted_or_repeated_key_is_missed_however_full_the_filter(spark, monk
 def test_sifting_finds_the_same_current_versions_as_shuffling_all(spark, data, tmp_path):
     raw = Inputs(spark, data["awkward"]).read("raw_transactions")
     assert_same_frame(sifted_transactions(raw, "source_file", str(tmp_path)), current_transactions(raw, "source_file"))
+
+
+def test_sifting_finds_the_same_customers_as_shuffling_all(spark, data):
+    raw = Inputs(spark, data["awkward"]).read("raw_customers")
+    assert_same_frame(sifted_customers(raw), staged_customers(raw))

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.comparison import values
+from tests.support.comparison import assert_same_frame, values
 from tests.support.traffic import SALES, shuffle_traffic, write_month_of_many_customers
 from tillhouse.operators import asof
 from tillhouse.operators.merge import upsert
+from tillhouse.plans.customers import staged_customers
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.workspace import open_build
 from tillhouse.session import changed_settings
@@ -59,3 +60,13 @@ def test_the_builds_before_a_mirror_check_shuffle_the_times_of_a_sale_as_one_num
     with shuffle_traffic(spark) as traffic:
         assert QUERIES["check_quarantine_mirror"](spark, month, warehouse.root).count() == 0
     assert 0 < traffic.bytes_per_sale < 100
+
+
+def test_customers_with_one_record_are_staged_for_the_tests_without_a_shuffle(spark, month, warehouse):
+    build = open_build(Inputs(spark, month), warehouse.root)
+    build.marts()
+    staged = build.models()["stg_customers"]
+    with shuffle_traffic(spark) as traffic:
+        assert len(staged.collect()) == SALES // 10
+    assert_same_frame(staged, staged_customers(build.raw.customers))
+    assert 0 < traffic.bytes_per_sale < 3

@@ -27,7 +27,7 @@ from tillhouse.operators.expectations import list_failures
 from tillhouse.operators.merge import LOOKBACK, lookback_start, upsert
 from tillhouse.plans import star, suites
 from tillhouse.plans.branches import staged_branches
-from tillhouse.plans.customers import staged_customers
+from tillhouse.plans.customers import sifted_customers
 from tillhouse.plans.freshness import mart_freshness
 from tillhouse.plans.transactions import increment_since, rejected_transactions, staged_transactions
 from tillhouse.session import in_parallel
@@ -236,7 +236,7 @@ class Build:
             staged = staged_transactions(self.raw.transactions, self.rates, self.today)
         views = {
             "stg_transactions": staged,
-            "stg_customers": staged_customers(self.raw.customers),
+            "stg_customers": sifted_customers(self.raw.customers),
             "stg_branches": staged_branches(self.raw.branches),
         }
         return views | {name: self.warehouse.read(name) for name in MODEL_KEYS if name not in views}

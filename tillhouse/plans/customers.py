@@ -27,6 +27,12 @@ def staged_customers(raw: DataFrame) -> DataFrame:
     return _typed(keep_latest(ranked, [KEY], ["registration_day", "ingestion_ts"]))
 
 
+def sifted_customers(raw: DataFrame) -> DataFrame:
+    """The same rows as :func:`staged_customers`, for a stored ``raw``. Only ids with several records are shuffled."""
+    repeated, single = split_by_repetition(raw.select(*CUSTOMERS.columns, *LOAD_COLUMNS), [KEY])
+    return _typed(_with_registration_day(single)).unionByName(staged_customers(repeated))
+
+
 def best_record_per_load(raw: DataFrame, load: str = "ingestion_ts") -> DataFrame:
     """One record per customer and load, still as text, with its ``registration_day``. No other can ever be staged."""
     return keep_latest(_with_registration_day(raw.select(*CUSTOMERS.columns, load)), [KEY, load], ["registration_day"])
