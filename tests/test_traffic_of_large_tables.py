@@ -70,3 +70,10 @@ def test_customers_with_one_record_are_staged_for_the_tests_without_a_shuffle(sp
         assert len(staged.collect()) == SALES // 10
     assert_same_frame(staged, staged_customers(build.raw.customers))
     assert 0 < traffic.bytes_per_sale < 3
+
+
+def test_a_first_build_shuffles_the_open_versions_of_customers_only_once(spark, month, warehouse):
+    with shuffle_traffic(spark) as traffic:
+        open_build(Inputs(spark, month), warehouse.root).customer_dimension()
+    assert values(warehouse.read("snap_customers").groupBy(F.isnull("valid_to")).count(), "count") == [200, 4000]
+    assert 0 < traffic.bytes_per_sale < 9

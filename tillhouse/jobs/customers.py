@@ -52,7 +52,7 @@ def continue_history(history: Table, raw: DataFrame, arrivals: Mapping[str, date
         "restatements": notes.get("restatements", 0) + restates,
     }
     if not (applied and has_only_grown):
-        history.replace(customer_history(raw, arrivals), **notes)
+        history.replace(_gather_closed(history, customer_history(raw, arrivals)), gathered=True, **notes)
         return
     named = raw.where(F.col("source_file").isin([file for file, _, _ in loads - applied]))
     records, _ = split_by_keys(raw, named, KEY)
@@ -72,3 +72,9 @@ def continue_dimension(dimension: Table, history: Table) -> None:
         members = dimension.with_day(star.customer_dimension(history.read_to_copy().where(history.on_days(months))))
         # The unknown member is open, and is written only with the other open ones.
         dimension.replace_days(members.where(dimension.on_days(months)), months, gathered=True, **notes)
+
+
+def _gather_closed(history: Table, versions: DataFrame) -> DataFrame:
+    """Shuffle only the closed versions by month. The open ones, which are most, all go to one partition as they lie."""
+    is_open = F.col("valid_to").isNull()
+    return history.with_day(versions.where(is_open)).unionByName(history.gather(versions.where(~is_open)))
