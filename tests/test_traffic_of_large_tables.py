@@ -77,3 +77,9 @@ def test_a_first_build_shuffles_the_open_versions_of_customers_only_once(spark,
         open_build(Inputs(spark, month), warehouse.root).customer_dimension()
     assert values(warehouse.read("snap_customers").groupBy(F.isnull("valid_to")).count(), "count") == [200, 4000]
     assert 0 < traffic.bytes_per_sale < 9
+
+
+def test_the_marts_of_many_customers_are_built_and_tested_with_narrow_shuffles(spark, month, warehouse):
+    with shuffle_traffic(spark) as traffic:
+        assert QUERIES["run_fact_and_quarantine_tests"](spark, month, warehouse.root).count() == 23
+    assert 0 < traffic.bytes_per_sale < 105
