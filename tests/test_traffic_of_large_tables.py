@@ -83,3 +83,9 @@ def test_the_marts_of_many_customers_are_built_and_tested_with_narrow_shuffles(s
     with shuffle_traffic(spark) as traffic:
         assert QUERIES["run_fact_and_quarantine_tests"](spark, month, warehouse.root).count() == 23
     assert 0 < traffic.bytes_per_sale < 105
+
+
+def test_the_fact_of_many_customers_is_built_with_narrow_shuffles(spark, month, warehouse):
+    with shuffle_traffic(spark) as traffic:
+        assert QUERIES["build_fact_transactions"](spark, month, warehouse.root).count() == SALES
+    assert 0 < traffic.bytes_per_sale < 85
