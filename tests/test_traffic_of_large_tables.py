@@ -89,3 +89,9 @@ def test_the_fact_of_many_customers_is_built_with_narrow_shuffles(spark, month,
     with shuffle_traffic(spark) as traffic:
         assert QUERIES["build_fact_transactions"](spark, month, warehouse.root).count() == SALES
     assert 0 < traffic.bytes_per_sale < 85
+
+
+def test_a_wider_calendar_adds_little_to_the_build_for_many_customers(spark, month, warehouse):
+    with shuffle_traffic(spark) as traffic:
+        assert QUERIES["extend_calendar_range"](spark, month, warehouse.root).count() == 4749
+    assert 0 < traffic.bytes_per_sale < 85
