@@ -1,4 +1,6 @@
 import re
+from datetime import timedelta
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -6,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_matches_sql, values
 from tests.support.plans import plan_of
-from tests.support.tables import day
-from tillhouse.operators import asof
-from tillhouse.operators.skew import SALT, Salting
+from tests.support.tables import at, day
+from tillhouse.operators import asof, skew
+from tillhouse.operators.skew import DAY, SALT, TASK, DayTasks, Salting
 from tillhouse.plans.transactions import staged_transactions
 from tillhouse.queries import marts, marts_sql, staging, staging_sql
 from tillhouse.session import changed_settings
@@ -55,6 +57,45 @@ def test_a_version_holds_from_its_start_until_just_before_its_end(spark, strateg
     ]
 
 
+def test_a_join_by_day_finds_what_a_search_of_all_versions_finds(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 100)
+    random = Random(2)
+    start = at("01-01").replace(year=1970)
+    moments = [start + timedelta(hours=hours) for hours in range(-120, 120, 8)]
+    keys = ["hot"] * 30 + [f"k{number}" for number in range(60)] + [None]
+    versions = [
+        (key, *span)
+        for key in dict.fromkeys(keys)
+        for span in pairwise([*sorted(random.sample(moments, 6)), None])
+        if random.random() < 0.8
+    ]
+    probes = [(number, random.choice([*keys, "absent"]), random.choice([*moments, None])) for number in range(2000)]
+    probes = sorted(probes + probes[::50], key=lambda probe: probe[0])
+
+    def search(key, moment):
+        own = (span for k, *span in versions if None not in (key, moment) and k == key)
+        return next(((a, b) for a, b in own if a <= moment and (b is None or moment < b)), (None, None))
+
+    left = literal_frame(spark, probes, "id int, key string, at timestamp")
+    history = literal_frame(spark, versions, "key string, valid_from timestamp, valid_to timestamp")
+    for typical_rows in left, left.where(F.col("at") >= start), left.limit(0):
+        tasks = DayTasks(typical_rows, F.col("at"))
+        joined = asof.point_in_time_join_by_day(tasks.deal(left, F.col("at"), "id"), history, "key", "at", tasks.count)
+        assert values(joined) == [(*probe, *search(*probe[1:])) for probe in probes]
+
+
+def test_busy_and_null_days_are_spread_and_quiet_ones_left_whole(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 2000)
+    number = F.col("id")
+    days = F.when(number % 3 == 0, 0).when(number % 3 == 1, 1 + number % 50)
+    rows = spark.range(60_000).withColumn("at", F.timestamp_seconds(days * 86_400))
+    dealt = DayTasks(rows, F.col("at")).deal(rows, F.col("at"), "id")
+    assert max(values(dealt.groupBy(TASK).count(), "count")) < 3 * 2000
+    tasks_of_day = dict(values(dealt.groupBy(DAY).agg(F.count_distinct(TASK).alias("tasks"))))
+    assert tasks_of_day.pop(0) > 8 and tasks_of_day.pop(None) > 8
+    assert set(tasks_of_day.values()) == {1}
+
+
 def test_a_side_of_known_size_is_not_read_to_plan_the_join(spark):
     left = spark.range(3).selectExpr("'a' AS key", "id AS at")
     right = spark.range(3).selectExpr("'a' AS key", "id AS since", "'four' AS name")

@@ -8,6 +8,7 @@ from tests.support.traffic import SALES, shuffle_traffic, write_month_of_many_cu
 from tillhouse.operators import asof
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.customers import staged_customers
+from tillhouse.plans.transactions import staged_transactions
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.workspace import open_build
 from tillhouse.session import changed_settings
@@ -95,3 +96,15 @@ def test_a_wider_calendar_adds_little_to_the_build_for_many_customers(spark, mon
     with shuffle_traffic(spark) as traffic:
         assert QUERIES["extend_calendar_range"](spark, month, warehouse.root).count() == 4749
     assert 0 < traffic.bytes_per_sale < 85
+
+
+def test_sales_are_shuffled_once_to_find_their_customer_and_their_day(spark, month, warehouse, tmp_path):
+    build = open_build(Inputs(spark, month), warehouse.root)
+    build.dimensions()
+    staged = staged_transactions(build.raw.transactions, build.rates, build.today, str(tmp_path / "work"))
+    with shuffle_traffic(spark) as traffic:
+        build.fact(staged)
+    stored = warehouse.read("fact_transactions")
+    assert stored.where(F.col("customer_sk") != -1).count() == SALES
+    assert len(stored.inputFiles()) == 30
+    assert 0 < traffic.bytes_per_sale < 55

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from tillhouse.operators.skew import SALT, Salting
+from tillhouse.functions.times import epoch_day
+from tillhouse.operators.skew import DAY, SALT, TASK, Salting
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -36,22 +37,55 @@ def asof_join(
     """
     at = _as_column(left_time)
     right = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
-    if (measure_bytes(right) if right_bytes is None else right_bytes) <= BROADCAST_BYTES:
+    if is_broadcast(measure_bytes(right) if right_bytes is None else right_bytes):
         return _probe_intervals(left, right, key, at, right_time)
     salting = Salting(left if key_sample is None else key_sample, key)
-    return _carry_forward(left, right, key, at, right_time, salting)
+    entries = salting.replicate(right).select(key, SALT, _entry_of(right, key))
+    together = salting.scatter(left).unionByName(entries, allowMissingColumns=True).repartition(key, SALT)
+    return _carry_forward(together, [key, SALT], at, right_time).select(*left.columns, "_match.*")
 
 
 def point_in_time_join(
-    left: DataFrame, history: DataFrame, key: str, left_time: str | Column, key_sample: DataFrame | None = None
+    left: DataFrame,
+    history: DataFrame,
+    key: str,
+    left_time: str | Column,
+    key_sample: DataFrame | None = None,
+    history_bytes: int | None = None,
 ) -> DataFrame:
     """Add to each left row the columns of the version whose ``[valid_from, valid_to)`` holds its time.
 
     Versions must not overlap. The added columns are null before a key's first version, and after a closed one.
     """
-    nearest = asof_join(left, history, key, left_time, "valid_from", key_sample)
-    holds = F.col("valid_to").isNull() | (_as_column(left_time) < F.col("valid_to"))
-    return nearest.withColumns({name: F.when(holds, F.col(name)) for name in history.columns if name != key})
+    nearest = asof_join(left, history, key, left_time, "valid_from", key_sample, history_bytes)
+    return _unless_closed(nearest, history, key, _as_column(left_time))
+
+
+def point_in_time_join_by_day(
+    dealt: DataFrame, history: DataFrame, key: str, left_time: str | Column, tasks: int
+) -> DataFrame:
+    """The rows of :func:`point_in_time_join`, gathered in the ``tasks`` that ``DayTasks`` dealt them to by their time.
+
+    The rows are shuffled once, straight to their task, and a version is sent to each task that has its key on one of
+    its days. To find those tasks, the keys and days are read beforehand, so ``dealt`` must give the same rows again.
+    """
+    at = _as_column(left_time)
+    # A day and a task travel as one number, which sorts by day.
+    places = F.collect_set(F.col(DAY).cast("long") * tasks + F.col(TASK))
+    wanted = dealt.groupBy(key).agg(places.alias("_places"))
+    first, last = (epoch_day(F.col(bound)).cast("long") * tasks for bound in ("valid_from", "valid_to"))
+    while_valid = F.filter("_places", lambda place: (place >= first) & (last.isNull() | (place < last + tasks)))
+    task = F.explode(F.array_distinct(F.transform(while_valid, lambda place: F.pmod(place, F.lit(tasks)).cast("int"))))
+    entries = history.join(wanted, key).select(key, task.alias(TASK), _entry_of(history, key))
+
+    together = dealt.drop(DAY).unionByName(entries, allowMissingColumns=True).repartitionById(tasks, TASK)
+    nearest = _carry_forward(together, [key, TASK], at, "valid_from").select(*dealt.drop(DAY, TASK).columns, "_match.*")
+    return _unless_closed(nearest, history, key, at)
+
+
+def is_broadcast(right_bytes: int) -> bool:
+    """Whether a right side of this :func:`measure_bytes` is joined without shuffling the left."""
+    return right_bytes <= BROADCAST_BYTES
 
 
 def measure_bytes(right: DataFrame) -> int:
@@ -106,20 +140,23 @@ def _probe_intervals(left: DataFrame, right: DataFrame, key: str, at: Column, ri
     )
 
 
-def _carry_forward(
-    left: DataFrame, right: DataFrame, key: str, at: Column, right_time: str, salting: Salting
-) -> DataFrame:
-    """Put both sides on one timeline per key and carry the last right row forward. No pairs are ever formed."""
-    values = F.struct(*(name for name in right.columns if name != key))
-    entries = salting.replicate(right).select(key, SALT, values.alias("_entry"))
-    # What the window sorts by is worked out after the shuffle, so that it is not carried through it.
-    together = salting.scatter(left).unionByName(entries, allowMissingColumns=True).repartition(key, SALT)
+def _entry_of(right: DataFrame, key: str) -> Column:
+    return F.struct(*(name for name in right.columns if name != key)).alias("_entry")
+
+
+def _carry_forward(together: DataFrame, group: list[str], at: Column, right_time: str) -> DataFrame:
+    """Put both sides on one timeline per group and carry the last right row forward. No pairs are ever formed."""
     entry = F.col("_entry")
+    # What the window sorts by is worked out after the shuffle, so that it is not carried through it.
     timeline = together.withColumns({"_at": F.coalesce(at, entry[right_time]), "_is_probe": entry.isNull()})
     so_far = (
-        Window.partitionBy(F.xxhash64(key, SALT), key, SALT)
+        Window.partitionBy(F.xxhash64(*group), *group)
         .orderBy("_at", "_is_probe")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = timeline.withColumn("_match", F.last("_entry", ignorenulls=True).over(so_far))
-    return matched.where("_is_probe").select(*left.columns, "_match.*")
+    return timeline.withColumn("_match", F.last("_entry", ignorenulls=True).over(so_far)).where("_is_probe")
+
+
+def _unless_closed(nearest: DataFrame, history: DataFrame, key: str, at: Column) -> DataFrame:
+    holds = F.col("valid_to").isNull() | (at < F.col("valid_to"))
+    return nearest.withColumns({name: F.when(holds, F.col(name)) for name in history.columns if name != key})

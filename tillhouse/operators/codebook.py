@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SAMPLED_SHARE = 0.02
@@ -32,10 +33,7 @@ class Codebook:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the columns by ``_codes``, or by the struct ``_texts`` in rows that have a value without a code."""
-        codes = sum(
-            F.when(F.col(name).isNull(), 0).otherwise(F.nullifzero(F.array_position(values, F.col(name)))) * place
-            for name, values, place, _ in self._digits
-        )
+        codes = sum(starmap(_code_of, self._digits))
         texts = F.when(F.col("_codes").isNull(), F.struct(*self._columns))
         return rows.withColumn("_codes", codes).withColumn("_texts", texts).drop(*self._columns)
 
@@ -46,3 +44,9 @@ class Codebook:
             for name, values, place, base in self._digits
         }
         return rows.withColumns(texts).drop("_codes", "_texts")
+
+
+def _code_of(name: str, values: Column, place: int, base: int) -> Column:
+    """A column's share of the number. A single lookup keeps the generated code small enough for the JVM to compile."""
+    shares = F.map_from_arrays(values, F.lit(list(range(place, place * base, place))).cast("array<bigint>"))
+    return F.when(F.col(name).isNull(), 0).otherwise(shares[F.col(name)])

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import epoch_day
+from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.scratch import materialize
 
 SALT = "_salt"
+DAY = "_day"
+TASK = "_task"
 
 # A hot key is cut into pieces well below the size of a shuffle partition, so that a few in one do not overload it.
 _PIECES_PER_PARTITION = 8
@@ -17,6 +22,11 @@ _PIECES_PER_PARTITION = 8
 # With this many sampled rows for each piece, a hot key's share is known to about a tenth.
 _SAMPLED_ROWS_PER_PIECE = 100
 
+# A day with more rows than this is spread over several tasks, so that each can sort its rows in memory.
+_ROWS_PER_TASK = 500_000
+
+_SAMPLED_SHARE = 0.02
+
 
 def with_group_aggregate(
     rows: DataFrame, group: str, member: str, name: str, aggregate: Column, combine: Callable[[str], Column]
@@ -64,5 +74,33 @@ class Salting:
         return rows.join(self._hot, self._key, "left").select(*rows.columns, every_salt.alias(SALT))
 
 
+class DayTasks:
+    """Deals rows to ``count`` tasks, so that neighbouring quiet days share one and a busy day has as many as it needs.
+
+    The size of each day is estimated from ``typical_rows`` and their ``time``. A wrong estimate costs balance, never
+    rows. There are as many tasks as the rows need, whatever the session's number of shuffle partitions.
+    """
+
+    def __init__(self, typical_rows: DataFrame, time: Column) -> None:
+        spark = typical_rows.sparkSession
+        sample = typical_rows.select(epoch_day(time).alias(DAY)).sample(_SAMPLED_SHARE, seed=0)
+        sizes = [(day, rows / _SAMPLED_SHARE) for day, rows in sample.groupBy(DAY).count().collect()]
+        share = min(sum(rows for _, rows in sizes) / spark.sparkContext.defaultParallelism, _ROWS_PER_TASK)
+        places, before = [], 0
+        for day, rows in sorted(sizes, key=lambda size: size[0] or 0):
+            places.append((day, int(before / share), ceil(rows / _ROWS_PER_TASK)))
+            before += rows
+        self.count = max((first + tasks for _, first, tasks in places), default=1)
+        self._places = F.broadcast(literal_frame(spark, places, "_sampled_day int, _first int, _tasks int"))
+
+    def deal(self, rows: DataFrame, time: Column, member: str) -> DataFrame:
+        """Add each row's ``DAY`` since 1970 and its ``TASK``. A busy day is split by the hash of ``member``."""
+        dated = rows.withColumn(DAY, epoch_day(time))
+        placed = dated.join(self._places, F.col(DAY).eqNullSafe(F.col("_sampled_day")), "left")
+        if_sampled = F.col("_first") + F.pmod(F.xxhash64(member), F.col("_tasks"))
+        task = F.coalesce(if_sampled, F.pmod(F.xxhash64(DAY), F.lit(self.count)))
+        return placed.select(*dated.columns, task.cast("int").alias(TASK))
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
