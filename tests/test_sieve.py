@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_same_frame, values
+from tests.support.tables import at, customer, frame
 from tillhouse.operators import sieve
-from tillhouse.plans.customers import sifted_customers, staged_customers
+from tillhouse.plans.customers import customer_history, sifted_customers, sifted_history, staged_customers
 from tillhouse.plans.transactions import current_transactions, sifted_transactions
 from tillhouse.sources.inputs import Inputs
 
@@ -27,3 +28,11 @@ def test_sifting_finds_the_same_current_versions_as_shuffling_all(spark, data, t
 def test_sifting_finds_the_same_customers_as_shuffling_all(spark, data):
     raw = Inputs(spark, data["awkward"]).read("raw_customers")
     assert_same_frame(sifted_customers(raw), staged_customers(raw))
+
+
+def test_sifting_finds_the_same_history_as_shuffling_all(spark, data, tmp_path):
+    late = customer("late", "01-02")
+    added = [late, customer(None), customer("untimed", ingestion_ts=None), customer("twice"), customer("twice")]
+    raw = Inputs(spark, data["awkward"]).read("raw_customers").unionByName(frame(spark, "raw_customers", added))
+    arrivals = {late["source_file"]: at("06-01")}
+    assert_same_frame(sifted_history(raw, arrivals, str(tmp_path)), customer_history(raw, arrivals))

@@ -108,3 +108,10 @@ def test_sales_are_shuffled_once_to_find_their_customer_and_their_day(spark, mon
     assert stored.where(F.col("customer_sk") != -1).count() == SALES
     assert len(stored.inputFiles()) == 30
     assert 0 < traffic.bytes_per_sale < 55
+
+
+def test_a_first_build_does_not_shuffle_customers_with_one_record(spark, month, warehouse):
+    with shuffle_traffic(spark) as traffic:
+        open_build(Inputs(spark, month), warehouse.root).customer_dimension()
+    assert warehouse.read("dim_customer").count() == 4201
+    assert 0 < traffic.bytes_per_sale < 4

@@ -17,7 +17,7 @@ from tillhouse.functions.times import from_micros
 from tillhouse.operators.merge import replace_keys
 from tillhouse.operators.sieve import split_by_keys
 from tillhouse.plans import star
-from tillhouse.plans.customers import KEY, customer_history
+from tillhouse.plans.customers import KEY, customer_history, sifted_history
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.table import Table
 
@@ -52,7 +52,8 @@ def continue_history(history: Table, raw: DataFrame, arrivals: Mapping[str, date
         "restatements": notes.get("restatements", 0) + restates,
     }
     if not (applied and has_only_grown):
-        history.replace(_gather_closed(history, customer_history(raw, arrivals)), gathered=True, **notes)
+        with scratch_folder(raw.sparkSession) as work_folder:
+            history.replace(_gather_closed(history, sifted_history(raw, arrivals, work_folder)), gathered=True, **notes)
         return
     named = raw.where(F.col("source_file").isin([file for file, _, _ in loads - applied]))
     records, _ = split_by_keys(raw, named, KEY)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, LOAD_COLUMNS
@@ -44,8 +44,7 @@ def snapshots_after_each_load(raw: DataFrame, arrivals: Mapping[str, datetime] |
     A load is seen at its ``ingestion_ts``, or at the time that ``arrivals`` has for its source file. Either way it
     ranks as in staging, so its best record takes over only if it outranks all that were seen before.
     """
-    late = (F.when(F.col("source_file") == file, F.lit(moment)) for file, moment in (arrivals or {}).items())
-    seen = raw.select(*CUSTOMERS.columns, "ingestion_ts", F.coalesce(*late, "ingestion_ts").alias("seen_at"))
+    seen = raw.select(*CUSTOMERS.columns, "ingestion_ts", _seen_at(arrivals).alias("seen_at"))
     ranked_by = ["registration_day", "ingestion_ts"]
     rivals, unrivalled = split_by_repetition(_with_registration_day(seen), [KEY, "seen_at"])
     # Left to the window, the shuffle would carry each record twice: as its columns, and as its rank.
@@ -62,12 +61,28 @@ def customer_history(raw: DataFrame, arrivals: Mapping[str, datetime] | None = N
     return mark_first_version(build_history(snapshots_after_each_load(raw, arrivals)), KEY)
 
 
+def sifted_history(raw: DataFrame, arrivals: Mapping[str, datetime] | None, work_folder: str) -> DataFrame:
+    """The same rows as :func:`customer_history`, for a stored ``raw``. Only ids with several records are shuffled.
+
+    A customer's only record is their first version, and stays open. The result lasts as long as ``work_folder``.
+    """
+    repeated, single = split_by_repetition(raw, [KEY], work_folder)
+    opened = _typed(_with_registration_day(single.select(*CUSTOMERS.columns, _seen_at(arrivals).alias("valid_from"))))
+    only_version = {"valid_to": F.lit(None).cast("timestamp"), "is_first": F.when(F.isnotnull("valid_from"), True)}
+    return customer_history(repeated, arrivals).unionByName(opened.withColumns(only_version))
+
+
 def snapshots_of_extracts(extracts: DataFrame) -> Snapshots:
     """Each full extract as a snapshot at midnight of its ``extract_date``. An absent customer is deleted."""
     timed = extracts.withColumn("seen_at", F.col("extract_date").cast("timestamp"))
     return Snapshots(_typed(best_record_per_load(timed, "seen_at")), KEY, TRACKED_COLUMNS, extract_times=timed)
 
 
+def _seen_at(arrivals: Mapping[str, datetime] | None) -> Column:
+    late = (F.when(F.col("source_file") == file, F.lit(moment)) for file, moment in (arrivals or {}).items())
+    return F.coalesce(*late, "ingestion_ts")
+
+
 def _with_registration_day(records: DataFrame) -> DataFrame:
     return records.withColumn("registration_day", F.to_date(parse_timestamp(F.col("registration_date"))))
 
