@@ -6,14 +6,16 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import at
+from tests.support.comparison import assert_same_frame, values
+from tests.support.tables import at, day
 from tests.support.traffic import shuffle_traffic, write_month_of_sales
 from tillhouse.jobs.build import INCREMENTAL
-from tillhouse.jobs.rekey import rekey_customers
+from tillhouse.jobs.rekey import rekey_customers, rekey_dates
 from tillhouse.jobs.repair import repair_marts
 from tillhouse.operators import expectations
 from tillhouse.plans.integrity import ambiguous_pair_count
 from tillhouse.plans.reconciliation import rekeyed_sales
+from tillhouse.plans.star import Calendar
 from tillhouse.plans.suites import mart_expectations
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.workspace import open_build
@@ -131,3 +133,14 @@ def test_a_wider_calendar_adds_little_to_the_build_of_the_fact(spark, month, war
     with shuffle_traffic(spark) as traffic:
         QUERIES["extend_calendar_range"](spark, month, warehouse.root).count()
     assert 0 < traffic.bytes_per_sale < 60
+
+
+def test_facts_follow_another_calendar_without_a_shuffle(spark, next_build):
+    fact, without_april = next_build.warehouse.table("fact_transactions"), Calendar(last=day("03-31"))
+    built = fact.read()
+    rekey_dates(fact, Calendar(), without_april)
+    assert values(fact.read().select("date_sk").distinct()) == [-1]
+    with shuffle_traffic(spark) as traffic:
+        rekey_dates(fact, without_april, Calendar())
+    assert_same_frame(fact.read(), built)
+    assert traffic.bytes_per_sale == 0

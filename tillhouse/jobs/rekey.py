@@ -20,11 +20,15 @@ _MOVES_PER_PIECE = 500_000
 
 
 def rekey_dates(fact: Table, before: Calendar, after: Calendar) -> None:
-    """Set ``date_sk`` on the days that only one of the two calendars covers. Other days are not read."""
+    """Set ``date_sk`` on the days that only one of the two calendars covers. Other days are not read.
+
+    No fact changes its day, so they are copied as they lie, without a shuffle.
+    """
     if days := {day for day in fact.days() if day and before.covers(day) != after.covers(day)}:
         is_covered = fact.on_days({day for day in days if after.covers(day)})
         date_sk = or_unknown(F.when(is_covered, day_number(fact.day)))
-        fact.replace_days(fact.read().where(fact.on_days(days)).withColumn("date_sk", date_sk), days)
+        rekeyed = fact.read_to_copy().where(fact.on_days(days)).withColumn("date_sk", date_sk)
+        fact.replace_days(rekeyed, days, gathered=True)
 
 
 def rekey_customers(fact: Table, raw: DataFrame, dim_customer: DataFrame, unknown_too: bool = True) -> DataFrame:
